@@ -17,7 +17,7 @@ def value_clusters(users: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     row's own cluster, in those units.
     """
     points = _standardised(users)
-    if points.rows:
+    if points.metrics["differ"]:
         learner = KMeans(featuresCol="point", predictionCol="cluster", k=k, seed=seed, tol=0.01)
         assigned = learner.fit(points.df).transform(points.df)
     else:
@@ -56,4 +56,7 @@ def _standardised(users: DataFrame) -> Stored:
         task_count(users.sparkSession, complete.rows), "row_order"
     ).sortWithinPartitions("row_order")
     point = F.array(*(F.coalesce(score, F.lit(0.0)) for score in scores))
-    return store(laid_out.select("row_order", "id", point.alias("point")))
+    return store(
+        laid_out.select("row_order", "id", point.alias("point")),
+        differ=F.max(F.array_max("point")) > 0,
+    )
