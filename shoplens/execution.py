@@ -26,6 +26,7 @@ ROWS_PER_TASK_SETTING = "spark.shoplens.rowsPerTask"
 _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _CONCURRENT_ACTIONS = 8
 _SMALLEST_USEFUL_TASK = 25_000
+_TINY_BYTES = 2 * 2**20
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -91,7 +92,11 @@ class Stored:
 
 
 def store(df: DataFrame, **metrics: Column) -> Stored:
-    """Compute ``df`` once into a reliable checkpoint, taking ``metrics`` in the same pass."""
+    """Compute ``df`` once into a reliable checkpoint, taking ``metrics`` in the same pass.
+
+    A result that turns out tiny is read back as one partition, which Spark can group and sort
+    without any further shuffle.
+    """
     checkpoint_folder(df.sparkSession)
     observation = Observation()
     checkpointed = df.observe(
@@ -101,7 +106,10 @@ def store(df: DataFrame, **metrics: Column) -> Stored:
         *(metric.alias(name) for name, metric in metrics.items()),
     ).checkpoint()
     observed = observation.get
-    return Stored(checkpointed, observed.pop("_rows"), observed.pop("_bytes"), observed)
+    n_rows, n_bytes = observed.pop("_rows"), observed.pop("_bytes")
+    if n_bytes <= _TINY_BYTES and task_count(df.sparkSession, n_rows) == 1:
+        checkpointed = checkpointed.coalesce(1)
+    return Stored(checkpointed, n_rows, n_bytes, observed)
 
 
 def _row_bytes(schema: T.StructType) -> str:

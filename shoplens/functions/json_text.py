@@ -1,26 +1,30 @@
 """Strict reading of JSON text: a cell is valid only if it is exactly one RFC 8259 value.
 
 Spark's parsers stop after the first value and ignore what follows. So the text is parsed as
-``[<text>,<hash of text>]``: the hash comes back as the second element only if the text was one
-whole value. That checks and parses a cell in a single pass.
+``[<text>,<seal>]``: the seal comes back as the second element only if the text was one whole
+value. That checks and parses a cell in a single pass.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The seal is an object with this key. It is drawn at random so that no cell can imitate it.
+_SEAL_KEY = f"s{secrets.token_hex(8)}"
+
 
 def _framed(text: Column) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_KEY}":0}}]')))
 
 
-def _is_sealed(framed: Column, text: Column) -> Column:
-    return F.try_variant_get(framed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+def _is_sealed(framed: Column) -> Column:
+    return F.try_variant_get(framed, f"$[1].{_SEAL_KEY}", "variant").isNotNull()
 
 
 def is_invalid_json(text: Column) -> Column:
     """True for text that is not one JSON value; false for valid text and for null."""
-    return text.isNotNull() & ~_is_sealed(_framed(text), text)
+    return text.isNotNull() & ~_is_sealed(_framed(text))
 
 
 def opens_object(text: Column) -> Column:
@@ -31,9 +35,8 @@ def opens_object(text: Column) -> Column:
 def with_document(df: DataFrame, text: Column, name: str) -> DataFrame:
     """Add column ``name``: the parsed text for use with ``field``, or null if it is invalid."""
     document = F.col(name)
-    return df.withColumn(name, _framed(text)).withColumn(
-        name, F.when(_is_sealed(document, text), document)
-    )
+    framed = df.withColumn(name, _framed(text))
+    return framed.withColumn(name, F.when(_is_sealed(document), document))
 
 
 def field(document: Column, key: str, data_type: str) -> Column:

@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.execution import store
-from shoplens.operators.combining import join_on, lookup, union_tables
+from shoplens.execution import Stored, store, task_count
+from shoplens.operators.combining import lookup, union_tables
 from shoplens.operators.sampling import sample_rows
 
 ITEM_SEPARATOR = ", "
@@ -20,6 +20,9 @@ ITEM_SEPARATOR = ", "
 # ln(2 × sets / risk) for a million sets and a one-in-a-million risk that any misses its bound.
 _HOEFFDING_EXPONENT = 28.4
 
+# About this many steps through a basket cost as much as handling one ordinary row.
+_WORK_PER_ROW = 4
+
 
 def as_text(df: DataFrame) -> DataFrame:
     """Join the members of ``items``, ``antecedents`` and ``consequents`` into readable text."""
@@ -29,48 +32,53 @@ def as_text(df: DataFrame) -> DataFrame:
 
 def grow_patterns(
     records: DataFrame,
+    roots: Stored,
     extend: Callable[[DataFrame], DataFrame],
     min_support: float | Column,
-    by: Sequence[str] = (),
     repeats_allowed: bool = False,
 ) -> DataFrame:
-    """All frequent patterns of any length: ``by``, ``total``, ``pattern`` and ``freq``.
+    """All frequent patterns of any length: the columns of ``roots``, ``pattern`` and ``freq``.
 
-    Each record has a ``weight`` and its group's ``total``. ``extend`` turns a record that matches
-    a ``pattern`` into one row for every pattern, one member longer, that the record matches too.
+    Patterns form a tree whose nodes are numbered in column ``node``. ``roots`` has one node for
+    each group, with the group's ``total``. Each record has a ``weight`` and starts at its group's
+    root. ``extend`` turns a record into one row for each ``member`` that it can add next.
 
     A level is broadcast if it is small. If it is not, it holds so many frequent patterns that none
     of them is a hot key, and a shuffle join spreads evenly.
     """
-    matches = records.withColumn("pattern", F.array().cast("array<string>"))
+    inherited = [name for name in roots.df.columns if name != "node"]
+    parents = roots.select("*", "CAST(array() AS array<string>) AS pattern")
     levels = []
     while True:
-        extended = extend(matches)
-        level = store(
-            extended.groupBy(*by, "total", "pattern")
-            .agg(F.sum("weight").alias("freq"))
-            .where(F.col("freq") / F.col("total") >= min_support)
+        offers = extend(records)
+        parents = store(
+            offers.groupBy("node", "member")
+            .agg(F.sum("weight").alias("offered"))
+            .join(parents.for_join(), "node")
+            .where(F.col("offered") / F.col("total") >= min_support)
+            .selectExpr(
+                *inherited,
+                "concat(pattern, array(member)) AS pattern",
+                "offered AS freq",
+                "node AS parent",
+                "monotonically_increasing_id() AS node",
+            )
         )
-        levels.append(level.df)
+        levels.append(parents.df)
         # A frequent set of k + 1 different members has k + 1 frequent subsets of size k.
-        if level.rows < (1 if repeats_allowed else len(levels) + 1):
-            return union_tables(levels)
-        matches = join_on(extended, level.for_join(), [*by, "pattern"], "left_semi")
+        if parents.rows < (1 if repeats_allowed else len(levels) + 1):
+            return union_tables(levels).drop("parent", "node")
+        steps = parents.select("parent AS node", "element_at(pattern, -1) AS member", "node AS child")
+        records = offers.join(steps.for_join(), ["node", "member"]).selectExpr(
+            "* EXCEPT (node, member, child)", "child AS node"
+        )
 
 
-def _add_later_member(matches: DataFrame) -> DataFrame:
-    """Extend a pattern only by members that sort after it, so each set is reached once."""
-    later = F.expr("posexplode(slice(items, passed + 1, size(items))) AS (skipped, member)")
-    return (
-        matches.select("*", later)
-        .withColumns(
-            {
-                "pattern": F.expr("concat(pattern, array(member))"),
-                "passed": F.expr("passed + skipped + 1"),
-            }
-        )
-        .drop("skipped", "member")
-    )
+def _later_members(baskets: DataFrame) -> DataFrame:
+    """Offer only members that sort after those already ``passed``, so each set is reached once."""
+    return baskets.selectExpr(
+        "*", "posexplode(slice(items, passed + 1, size(items))) AS (skipped, member)"
+    ).selectExpr("* EXCEPT (passed, skipped)", "passed + skipped + 1 AS passed")
 
 
 def _weighted(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -87,15 +95,24 @@ def frequent_itemsets(
     Returns ``by``, the sorted ``items``, ``size``, ``freq``, ``support`` and ``n_baskets``.
     ``min_support`` may be an expression over the ``by`` columns.
     """
-    weighted = store(_weighted(baskets, by), total=F.sum("weight"))
+    spark = baskets.sparkSession
+    weighted = store(_weighted(baskets, by), work=F.sum(F.size("items") ** 2))
+    roots = store(
+        weighted.df.groupBy(*by)
+        .agg(F.sum("weight").alias("total"))
+        .withColumn("node", F.monotonically_increasing_id() if by else F.lit(0))
+    )
     if by:
-        totals = weighted.df.groupBy(*by).agg(F.sum("weight").alias("total"))
-        records = lookup(weighted.df, totals, by)
+        records = lookup(weighted.df, roots.select(*by, "node"), by)
     else:
-        records = weighted.df.withColumn("total", F.lit(weighted.metrics["total"]).cast("bigint"))
-    patterns = grow_patterns(
-        records.withColumn("passed", F.lit(0)), _add_later_member, min_support, by
-    )
+        records = weighted.df.withColumn("node", F.lit(0))
+    records = records.selectExpr("node", "items", "weight", "0 AS passed")
+
+    # Few baskets can be much work if they are long, and then deserve more tasks than their bytes.
+    n_tasks = task_count(spark, int(weighted.metrics["work"] or 0) // _WORK_PER_ROW)
+    if n_tasks > task_count(spark, weighted.rows):
+        records = records.repartition(n_tasks, "items").checkpoint()
+    patterns = grow_patterns(records, roots, _later_members, min_support)
     return patterns.selectExpr(
         *by,
         "pattern AS items",

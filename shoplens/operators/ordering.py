@@ -10,48 +10,56 @@ from shoplens.operators.combining import join_on
 
 _SLICE = "_slice"
 _MOST_SLICES = 50_000
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def running_totals(
     df: DataFrame,
     n_rows: int,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     running: Mapping[str, str],
     overall: Mapping[str, str] | None = None,
     by: Sequence[str] = (),
+    with_ties: bool = False,
 ) -> DataFrame:
     """Add sums up to each row (``running``) and over its whole group (``overall``).
 
-    Both map a new column's name to the SQL expression that is summed. A plain window would send
-    each group through one task. Here the order is cut into equally filled slices, each slice is
-    summed by its own task, and a group that spans slices is stitched together from the slices'
-    subtotals. ``df`` is read twice, so it should come from a checkpoint, which also gives
-    ``n_rows``; that number only sizes the slices.
+    Both map a new column's name to the SQL expression that is summed. ``with_ties`` makes a
+    running sum include all rows that are equal in the order.
+
+    A plain window would send each group through one task. Here the order is cut into equally
+    filled slices, each slice is summed by its own task, and a group that spans slices is stitched
+    together from the slices' subtotals. ``df`` is read twice, so it should come from a checkpoint,
+    which also gives ``n_rows``; that number only sizes the slices.
     """
     overall = overall or {}
+    terms = {**running, **overall}
+    own_frame = f"{'RANGE' if with_ties else 'ROWS'} UNBOUNDED PRECEDING"
+
+    def within_slice(name: str) -> str:
+        frame = own_frame if name in running else _ALL_ROWS
+        return f"sum({terms[name]}) {_over([_SLICE, *by], order_by, frame)}"
+
     n_slices = min(task_count(df.sparkSession, n_rows), _MOST_SLICES)
     if n_slices == 1:
         sliced = df.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
-    else:
-        ranged = df.repartitionByRange(n_slices, *by, *order_by)
-        # Range bounds come from a sample, so the slices are pinned before they are used twice.
-        sliced = store(ranged.withColumn(_SLICE, F.spark_partition_id())).df
-        carried = _sums_of_other_slices(sliced, running, overall, by)
-        sliced = sliced.repartitionById(n_slices, _SLICE)
-
-    in_order = Window.partitionBy(_SLICE, *by).orderBy(*order_by)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summed = sliced.withColumns(
-        {name: F.expr(f"sum({term})").over(so_far) for name, term in running.items()}
-        | {name: F.expr(f"sum({term})").over(throughout) for name, term in overall.items()}
+        return sliced.selectExpr(*df.columns, *(f"{within_slice(n)} AS {n}" for n in terms))
+
+    ranged = df.repartitionByRange(n_slices, *by, *order_by)
+    # Range bounds come from a sample, so the slices are pinned before they are used twice.
+    sliced = store(ranged.withColumn(_SLICE, F.spark_partition_id())).df
+    summed = sliced.repartitionById(n_slices, _SLICE).selectExpr(
+        "*", *(f"{within_slice(name)} AS {name}" for name in terms)
     )
-    names = [*running, *overall]
-    if n_slices > 1:
-        summed = join_on(summed, F.broadcast(carried), [_SLICE, *by], "left").withColumns(
-            {name: F.expr(f"{name} + coalesce(_carried_{name}, 0)") for name in names}
-        )
-    return summed.select(*df.columns, *names)
+    carried = _sums_of_other_slices(sliced, running, overall, by)
+    return join_on(summed, F.broadcast(carried), [_SLICE, *by], "left").selectExpr(
+        *df.columns, *(f"{name} + coalesce(_carried_{name}, 0) AS {name}" for name in terms)
+    )
+
+
+def _over(by: Sequence[str], order_by: Sequence[str], frame: str) -> str:
+    partition = f"PARTITION BY {', '.join(by)}" if by else ""
+    return f"OVER ({partition} ORDER BY {', '.join(order_by)} {frame})"
 
 
 def _sums_of_other_slices(
@@ -62,29 +70,22 @@ def _sums_of_other_slices(
     Only the first and the last group of a slice can continue in another, so this table has at
     most two rows per slice, whatever the number of groups.
     """
-    terms = {**running, **overall}
     subtotals = sliced.groupBy(_SLICE, *by).agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
+        *(F.expr(f"sum({term}) AS {name}") for name, term in {**running, **overall}.items())
     )
-    group = Window.partitionBy(*by).orderBy(_SLICE)
-    before = group.rowsBetween(Window.unboundedPreceding, -1)
-    throughout = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = subtotals.select(
+    before = _over(by, [_SLICE], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    throughout = _over(by, [_SLICE], _ALL_ROWS)
+    carried = subtotals.selectExpr(
         _SLICE,
         *by,
-        F.count("*").over(throughout).alias("_n_slices"),
-        *(F.sum(name).over(before).alias(f"_carried_{name}") for name in running),
-        *(
-            (F.sum(name).over(throughout) - F.col(name)).alias(f"_carried_{name}")
-            for name in overall
-        ),
+        f"count(*) {throughout} AS _n_slices",
+        *(f"sum({name}) {before} AS _carried_{name}" for name in running),
+        *(f"sum({name}) {throughout} - {name} AS _carried_{name}" for name in overall),
     )
     return carried.where("_n_slices > 1").drop("_n_slices")
 
 
-def with_position(
-    df: DataFrame, order_by: Sequence[str | Column], by: Sequence[str] = ()
-) -> DataFrame:
+def with_position(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Number all rows of each group from 1, in column ``position``."""
     stored = store(df)
     return running_totals(stored.df, stored.rows, order_by, {"position": "1"}, by=by)

@@ -53,15 +53,16 @@ def explode_items(purchases: DataFrame) -> DataFrame:
     )
 
 
-def purchase_facts(users: DataFrame, catalog: DataFrame | Stored) -> DataFrame:
-    """Every purchased item with its buyer, time, payment, category and price.
-
-    A product that the catalog lacks gets the unknown category and price 0.
-    """
-    items = explode_items(parse_purchases(users))
+def with_products(items: DataFrame, catalog: DataFrame | Stored) -> DataFrame:
+    """Add ``category`` and ``price``: unknown and 0 for a product that the catalog lacks."""
     return lookup(items, catalog, ["item_id"]).fillna({"category": UNKNOWN, "price": 0.0})
 
 
+def purchase_facts(users: DataFrame, catalog: DataFrame | Stored) -> DataFrame:
+    """Every purchased item with its buyer, time, payment, category and price."""
+    return with_products(explode_items(parse_purchases(users)), catalog)
+
+
 def rejected_purchases(users: DataFrame) -> DataFrame:
     """The user rows that add no item to the fact table, each with the first ``reason`` why."""
 

@@ -7,14 +7,15 @@ zero, so one running total serves all users, and ``running_totals`` cuts it into
 through a user who holds most of the data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.domain import UNKNOWN
 from shoplens.execution import Stored, store
 from shoplens.functions.dates import epoch_micros
-from shoplens.operators.combining import lookup, union_labelled, union_tables
+from shoplens.operators.combining import constant_table, lookup, union_labelled, union_tables
 from shoplens.operators.itemsets import grow_patterns
 from shoplens.operators.ordering import running_totals, top
 
@@ -34,35 +35,44 @@ def _closing_time(max_days: int) -> Column:
     return F.expr(f"ts + INTERVAL {max_days + 1} DAYS")
 
 
-def _with_open_items(
-    items: Stored, events: Sequence[Column], order_by: Sequence[str], looks: Column
+def _sweep(
+    items: Stored,
+    events: Sequence[Column],
+    order_by: Sequence[str],
+    tally: Callable[[DataFrame, Mapping[int, str]], DataFrame],
 ) -> DataFrame:
-    """Expand each item into ``events`` and tell those that satisfy ``looks`` what is open.
+    """Expand each item into ``events``, keep count of the open items, and ``tally`` the pairs.
 
-    An event is a struct with a ``change`` to the open items of its category. The result has a row
-    for each such event and category (``other``) with open items, and their number, ``n_open``.
+    An event is a struct with a ``change`` to the open items of its category, which goes by a
+    number, its ``code``. ``tally`` gets the events and, by code, the names of their running totals.
+    It returns ``antecedent`` and ``consequent`` as codes, which are turned back into names.
     """
-    categories = sorted(items.metrics["categories"])
-    names = F.lit(categories).cast("array<string>")
+    categories = sorted(items.metrics["categories"]) or [UNKNOWN]
+    names = F.lit(categories)
     timeline = (
         items.df.withColumn("code", (F.array_position(names, F.col("category")) - 1).cast("int"))
         .select("*", F.inline(F.array(*events)))
         .drop("category", "ts")
     )
+    codes = range(len(categories))
     passes = []
-    for first in range(0, max(len(categories), 1), _CATEGORIES_PER_PASS):
-        codes = range(first, max(min(first + _CATEGORIES_PER_PASS, len(categories)), 1))
-        totals = {f"open_{code}": f"if(code = {code}, change, 0)" for code in codes}
-        swept = running_totals(timeline, items.rows * len(events), order_by, totals).where(looks)
-        passes.append(
-            swept.selectExpr(
-                *timeline.columns, f"posexplode(array({', '.join(totals)})) AS (other, n_open)"
-            )
-            .where("n_open > 0")
-            .withColumn("other", F.col("other") + first)
-        )
+    for first in codes[::_CATEGORIES_PER_PASS]:
+        totals = {code: f"open_{code}" for code in codes[first : first + _CATEGORIES_PER_PASS]}
+        changes = {name: f"if(code = {code}, change, 0)" for code, name in totals.items()}
+        swept = running_totals(timeline, items.rows * len(events), order_by, changes, with_ties=True)
+        passes.append(tally(swept, totals))
     return union_tables(passes).withColumns(
-        {"category": F.get(names, "code"), "other": F.get(names, "other")}
+        {side: F.get(names, side) for side in ("antecedent", "consequent")}
+    )
+
+
+def _per_other_category(df: DataFrame, totals: Mapping[int, str]) -> DataFrame:
+    """Turn the columns ``totals`` into rows of the code, ``other``, and its total, ``n_open``."""
+    kept = [name for name in df.columns if name not in totals.values()]
+    return (
+        df.selectExpr(*kept, f"posexplode(array({', '.join(totals.values())})) AS (other, n_open)")
+        .where("n_open > 0")
+        .withColumn("other", F.col("other") + min(totals))
     )
 
 
@@ -87,14 +97,16 @@ def sequential_patterns(
         F.struct(F.col("ts").alias("at"), F.lit(1).alias("change")),
         F.struct(_closing_time(max_days).alias("at"), F.lit(-1).alias("change")),
     ]
-    order = [*by, "user_id", "at", "change", "row_order", "item_pos"]
-    itself = (F.col("other") == F.col("category")).cast("int")
-    return (
-        _with_open_items(items, events, order, looks=F.col("change") == 1)
-        .groupBy(*by, F.col("other").alias("antecedent"), F.col("category").alias("consequent"))
-        .agg(F.sum(F.col("n_open") - itself).alias("count"))
-        .where("count > 0")
-    )
+
+    def tally(swept: DataFrame, totals: Mapping[int, str]) -> DataFrame:
+        # An item that has just opened is among the open ones, but does not pair with itself.
+        sums = (F.expr(f"sum({name} - int(code = {code})) AS {name}") for code, name in totals.items())
+        completed = swept.where("change = 1").groupBy(*by, "code").agg(*sums)
+        return _per_other_category(completed, totals).selectExpr(
+            *by, "other AS antecedent", "code AS consequent", "n_open AS count"
+        )
+
+    return _sweep(items, events, [*by, "user_id", "at", "change", "row_order", "item_pos"], tally)
 
 
 def later_purchase_pairs(
@@ -102,9 +114,9 @@ def later_purchase_pairs(
 ) -> DataFrame:
     """Pairs whose second item is strictly later: their ``count``, users and mean wait in days.
 
-    An item looks at the open items twice. Just before it opens, they are its antecedents; just
-    after it closes, they are its consequents. Adding its time for each of the first and
-    subtracting it for each of the second sums the waits.
+    An item looks at the open items twice. Just before it opens, they are its antecedents; once it
+    has closed, they are its consequents. Adding its time for each of the first (``role`` 1) and
+    subtracting it for each of the second (``role`` -1) sums the waits.
     """
     items = store(
         facts.where("user_id IS NOT NULL")
@@ -119,28 +131,41 @@ def later_purchase_pairs(
             "struct<at: timestamp_ntz, step: int, change: bigint, role: int>"
         )
 
-    # At one moment, items close (step 0), then look (step 1), then open (step 2).
-    opening, closing, n = F.col("ts"), _closing_time(max_days), F.col("n")
     events = [
-        event(opening, 1, F.lit(0), role=1),
-        event(opening, 2, n, role=0),
-        event(closing, 0, -n, role=0),
-        event(closing, 1, F.lit(0), role=-1),
+        event(_closing_time(max_days), step=0, change=-F.col("n"), role=-1),
+        event(F.col("ts"), step=1, change=F.lit(0), role=1),
+        event(F.col("ts"), step=2, change=F.col("n"), role=0),
     ]
-    seen = _with_open_items(items, events, [*by, "user_id", "at", "step"], F.col("step") == 1)
-    per_user = seen.groupBy(
-        *by,
-        "user_id",
-        F.expr("if(role = 1, other, category) AS antecedent"),
-        F.expr("if(role = 1, category, other) AS consequent"),
-    ).agg(
-        F.expr("sum(n * n_open) FILTER (WHERE role = 1) AS pairs"),
-        F.expr("sum(role * n * n_open * bought) AS waited"),
-    )
-    return per_user.groupBy(*by, "antecedent", "consequent").agg(
-        F.sum("pairs").alias("count"),
-        F.count("*").alias("n_users"),
-        (F.sum("waited") / F.sum("pairs")).alias("mean_gap_days"),
+
+    def tally(swept: DataFrame, totals: Mapping[int, str]) -> DataFrame:
+        return (
+            _per_other_category(swept.where("role != 0"), totals)
+            .groupBy(
+                *by,
+                "user_id",
+                F.expr("if(role = 1, other, code) AS antecedent"),
+                F.expr("if(role = 1, code, other) AS consequent"),
+            )
+            .agg(
+                F.expr("sum(n * n_open) FILTER (WHERE role = 1) AS count"),
+                F.expr("sum(role * n * n_open * bought) AS waited"),
+            )
+            .groupBy(*by, "antecedent", "consequent")
+            .agg(
+                F.sum("count").alias("count"),
+                F.count("count").alias("n_users"),
+                F.sum("waited").alias("waited"),
+            )
+        )
+
+    return (
+        _sweep(items, events, [*by, "user_id", "at", "step"], tally)
+        .groupBy(*by, "antecedent", "consequent")
+        .agg(
+            F.sum("count").alias("count"),
+            F.sum("n_users").alias("n_users"),
+            (F.sum("waited") / F.sum("count")).alias("mean_gap_days"),
+        )
     )
 
 
@@ -171,18 +196,15 @@ def top_sequences(pairs: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "antecedent", "consequent", "count")
 
 
-def _add_later_category(matches: DataFrame) -> DataFrame:
-    """Extend a chain by each category bought after it ``ended``, on the earliest such day."""
+def _later_categories(timelines: DataFrame) -> DataFrame:
+    """Offer each category bought after the chain ``ended``, on the earliest such day."""
+    # Sorting the next day into the list finds its place without a lambda, which Spark interprets.
+    place = "array_position(sort_array(concat(days, array(ended + 1))), ended + 1)"
     return (
-        matches.select("*", F.inline("timeline"))
+        timelines.where("ended < last_day")
+        .selectExpr("*", "inline(timeline) AS (member, days)")
         .where("element_at(days, -1) > ended")
-        .withColumns(
-            {
-                "pattern": F.expr("concat(pattern, array(category))"),
-                "ended": F.expr("array_min(filter(days, day -> day > ended))"),
-            }
-        )
-        .drop("category", "days")
+        .selectExpr("* EXCEPT (ended, days)", f"get(days, int({place}) - 1) AS ended")
     )
 
 
@@ -204,9 +226,12 @@ def frequent_chains(facts: DataFrame, min_support: float = CHAIN_SUPPORT) -> Dat
         )
     )
     returning_users = timelines.df.where("first_day < last_day").selectExpr(
-        "timeline", "first_day - 1 AS ended", "1 AS weight", f"{timelines.rows}L AS total"
+        "timeline", "last_day", "first_day - 1 AS ended", "1 AS weight", "0 AS node"
+    )
+    root = store(constant_table(facts.sparkSession, [(0, timelines.rows)], "node int, total bigint"))
+    chains = grow_patterns(
+        returning_users, root, _later_categories, min_support, repeats_allowed=True
     )
-    chains = grow_patterns(returning_users, _add_later_category, min_support, repeats_allowed=True)
     return chains.where("size(pattern) > 1").select(
         F.array_join("pattern", CHAIN_SEPARATOR).alias("sequence"),
         F.size("pattern").alias("length"),

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.execution import concurrently, store
 from shoplens.operators.catalog import product_catalog
-from shoplens.operators.purchases import purchase_facts
+from shoplens.operators.purchases import explode_items, parse_purchases, with_products
 from shoplens.sources.tables import read_for_parsing, read_table
 
 
@@ -26,6 +27,14 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_catalog(read_table(spark, data_dir, "catalog_entries"))
 
 
+def items(spark: SparkSession, data_dir: str, table: str = "user_records") -> DataFrame:
+    """The purchased items of one of the user tables."""
+    return explode_items(parse_purchases(read_for_parsing(spark, data_dir, table)))
+
+
 def facts(spark: SparkSession, data_dir: str, table: str = "user_records") -> DataFrame:
     """The item-level facts of one of the user tables."""
-    return purchase_facts(read_for_parsing(spark, data_dir, table), catalog(spark, data_dir))
+    bought, products = concurrently(
+        spark, lambda: items(spark, data_dir, table), lambda: store(catalog(spark, data_dir))
+    )
+    return with_products(bought, products)

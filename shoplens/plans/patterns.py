@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.domain import ELECTRONICS
-from shoplens.execution import scratch_folder, store
+from shoplens.execution import concurrently, scratch_folder, store
 from shoplens.jobs.rule_refresh import RuleStore
 from shoplens.operators import baskets, itemsets, rules, sequences, shop_patterns
 from shoplens.operators.itemsets import as_text
-from shoplens.operators.purchases import purchase_facts
+from shoplens.operators.purchases import with_products
 from shoplens.operators.rules import RULE_COUNTS, MiningLimits
 from shoplens.operators.shop_patterns import LIMITS, BasketPatterns, rules_of_kind
 from shoplens.plans import inputs
-from shoplens.plans.purchases import explode_items
 from shoplens.sources.sinks import write_listings
-from shoplens.sources.tables import read_for_parsing
 from shoplens.sources.versions import publish
 
 # Single products are far rarer than categories, so their rules need a lower support.
@@ -75,7 +73,7 @@ def refund_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which single products are bought together on one day."""
-    daily = baskets.product_baskets(explode_items(spark, data_dir), PRODUCT_LIMITS.support)
+    daily = baskets.product_baskets(inputs.items(spark, data_dir), PRODUCT_LIMITS.support)
     return as_text(rules.mine_rules(daily, PRODUCT_LIMITS)).select(*BRIEF_RULE_COLUMNS)
 
 
@@ -98,8 +96,11 @@ def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the category rules hold in the purchases that were delivered afterwards."""
-    mined = rules_of_kind(inputs.facts(spark, data_dir), "category")
-    later = baskets.category_baskets(inputs.facts(spark, data_dir, "user_feed"))
+    mined, later = concurrently(
+        spark,
+        lambda: rules_of_kind(inputs.facts(spark, data_dir), "category"),
+        lambda: baskets.category_baskets(inputs.facts(spark, data_dir, "user_feed")),
+    )
     return as_text(rules.check_rules(mined, later, LIMITS["category"]))
 
 
@@ -148,6 +149,6 @@ def refresh_category_rules(
     rule_store = RuleStore(spark, output_dir or scratch_folder(spark, "rule-store"))
     catalog = store(inputs.catalog(spark, data_dir))
     if rule_store.is_empty():
-        rule_store.add(purchase_facts(inputs.users_to_parse(spark, data_dir), catalog))
-    rule_store.add(purchase_facts(read_for_parsing(spark, data_dir, "user_feed"), catalog))
+        rule_store.add(with_products(inputs.items(spark, data_dir), catalog))
+    rule_store.add(with_products(inputs.items(spark, data_dir, "user_feed"), catalog))
     return as_text(rule_store.refresh()).select(*BRIEF_RULE_COLUMNS)

@@ -28,8 +28,7 @@ def parse_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchased item, before the catalog is consulted."""
-    parsed = purchases.parse_purchases(inputs.users_to_parse(spark, data_dir))
-    return purchases.explode_items(parsed)
+    return inputs.items(spark, data_dir)
 
 
 def purchase_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def rejected_purchases(
 
 def unmatched_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchased products that the catalog lacks."""
-    return sales.unmatched_products(explode_items(spark, data_dir), inputs.catalog(spark, data_dir))
+    return sales.unmatched_products(inputs.items(spark, data_dir), inputs.catalog(spark, data_dir))
 
 
 def category_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

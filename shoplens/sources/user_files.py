@@ -6,7 +6,6 @@ first inspect every footer, and the files are read layout by layout.
 """
 
 import logging
-from collections.abc import Iterator
 from functools import cached_property
 from urllib.parse import quote
 
@@ -21,11 +20,12 @@ from shoplens.execution import store
 from shoplens.functions.columns import column, is_floating
 from shoplens.operators.combining import constant_table, lookup, union_tables
 from shoplens.operators.ordering import running_totals
-from shoplens.sources.filesystem import list_entries, literal_path
+from shoplens.sources.filesystem import Entry, list_entries, literal_path
 from shoplens.sources.tables import spread
 
 logger = logging.getLogger(__name__)
 
+_FEW_FILES = 32
 _FOOTER_SCHEMA = (
     "path string, file_name string, n_rows bigint, n_bytes bigint, columns array<string>, "
     "layout string, error string"
@@ -48,15 +48,14 @@ class UserFiles:
     def __init__(self, spark: SparkSession, path: str, verify_pages: bool = False):
         self._spark = spark
         candidates = [
-            (entry.path, entry.name)
+            entry
             for entry in list_entries(spark, path)
             if entry.is_file
             and not entry.name.startswith(("_", "."))
             and (entry.name.endswith(".parquet") or entry.path.endswith(path))
         ]
-        listing = constant_table(spark, candidates, "path string, file_name string")
         self._footers = store(
-            _inspect(listing, verify_pages),
+            _inspect(spark, candidates, verify_pages),
             n_usable=F.count("n_rows"),
             n_rows=F.sum("n_rows"),
             n_bytes=F.sum("n_bytes"),
@@ -126,33 +125,37 @@ class UserFiles:
         return ends.selectExpr("file_name AS _file", "end - n_rows AS _first_row")
 
 
-def _inspect(listing: DataFrame, verify_pages: bool) -> DataFrame:
-    """Read the footer of each listed file on the executors."""
-
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def footer(path: str) -> dict:
-            # Arrow knows Hadoop's s3a as s3. Failing to open a file fails the task, which Spark
-            # retries; only content that is no Parquet counts as unreadable.
-            uri = quote(path.replace("s3a://", "s3://"), safe=":/@")
-            filesystem, inner_path = fs.FileSystem.from_uri(uri)
-            with filesystem.open_input_file(inner_path) as source:
-                try:
-                    file = parquet.ParquetFile(source, page_checksum_verification=True)
-                    if verify_pages:
-                        file.scan_contents()
-                except (pa.ArrowException, OSError) as problem:
-                    return {"error": str(problem)}
-                return {
-                    "n_rows": file.metadata.num_rows,
-                    "n_bytes": source.size(),
-                    "columns": file.schema_arrow.names,
-                    "layout": repr([(field.name, str(field.type)) for field in file.schema_arrow]),
-                }
-
-        for batch in batches:
-            found = [file | footer(file["path"]) for file in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(found, arrow_schema)
-
+def _inspect(spark: SparkSession, files: list[Entry], verify_pages: bool) -> DataFrame:
+    """Read each file's footer: on the executors, unless there are too few to be worth a job."""
     schema = T.StructType.fromDDL(_FOOTER_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
-    return listing.mapInArrow(read_footers, schema)
+
+    def footer(path: str) -> dict:
+        # Arrow knows Hadoop's s3a as s3. Failing to open a file fails the task, which Spark
+        # retries; only content that is no Parquet counts as unreadable.
+        uri = quote(path.replace("s3a://", "s3://"), safe=":/@")
+        filesystem, inner_path = fs.FileSystem.from_uri(uri)
+        with filesystem.open_input_file(inner_path) as source:
+            try:
+                file = parquet.ParquetFile(source, page_checksum_verification=True)
+                if verify_pages:
+                    file.scan_contents()
+            except (pa.ArrowException, OSError) as problem:
+                return {"error": str(problem)}
+            return {
+                "n_rows": file.metadata.num_rows,
+                "n_bytes": source.size(),
+                "columns": file.schema_arrow.names,
+                "layout": repr([(field.name, str(field.type)) for field in file.schema_arrow]),
+            }
+
+    def with_footers(listed: list[dict]) -> pa.RecordBatch:
+        found = [file | footer(file["path"]) for file in listed]
+        return pa.RecordBatch.from_pylist(found, arrow_schema)
+
+    listing = [{"path": file.path, "file_name": file.name} for file in files]
+    if len(listing) <= _FEW_FILES and not verify_pages:
+        return spark.createDataFrame(pa.table(with_footers(listing)), schema).coalesce(1)
+    return constant_table(spark, map(dict.values, listing), "path string, file_name string").mapInArrow(
+        lambda batches: (with_footers(batch.to_pylist()) for batch in batches), schema
+    )
