@@ -172,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--catalog", help=_PATH_HELP["catalog"])
     stream.add_argument("--baseline", help="the user files that high-value thresholds come from")
-    stream.add_argument("--every", help="an interval like '1 minute'; leave out to catch up and stop")
+    stream.add_argument("--every", help="like '1 minute'; leave out to catch up and stop")
 
     analyse = add("analyse", "run one ready-made analysis", _analyse, "data")
     analyse.add_argument("name", choices=analyses(), metavar="name", help="one of: %(choices)s")

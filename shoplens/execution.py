@@ -26,7 +26,7 @@ ROWS_PER_TASK_SETTING = "spark.shoplens.rowsPerTask"
 _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _CONCURRENT_ACTIONS = 8
 _SMALLEST_USEFUL_TASK = 25_000
-_TINY_BYTES = 2 * 2**20
+_TINY_BYTES = 8 * 2**20
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

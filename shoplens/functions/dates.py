@@ -10,6 +10,8 @@ _ISO_WALL_CLOCK = (
     r"\A((?!0000)\d{4}-\d\d-\d\d(?:\z|[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?))(?:Z|[+-]\d\d:\d\d)?\z"
 )
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 GRAINS = ("quarter", "month", "weekday")
 
 
@@ -31,10 +33,16 @@ def parse_wall_clock(text: Column, other_formats: Sequence[str] = ()) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Wall-clock microseconds since 1970, so that every day has 24 hours."""
-    seconds = (ts - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18, 6)")
+    seconds = (ts - F.expr(_EPOCH)).cast("decimal(18, 6)")
     return (seconds * 1_000_000).cast("bigint")
 
 
+def from_epoch_nanos(nanos: Column) -> Column:
+    """The wall-clock time that many nanoseconds after 1970, cut to microseconds."""
+    micros = F.call_function("div", nanos, F.lit(1000))
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
+
+
 def period_label(grain: str, day: Column) -> Column:
     """'2024-Q1' for a quarter, '2024-3' for a month, '0' (Monday) to '6' for a weekday."""
     if grain == "quarter":

@@ -27,7 +27,7 @@ from shoplens.sources.versions import publish
 
 
 def distribution_summary(users: DataFrame, counts: ValueCounts) -> DataFrame:
-    """Gender shares, each measure's statistics and the login bands as ``subject``, ``metric`` rows."""
+    """Gender shares, measure statistics and login bands, by ``subject`` and ``metric``."""
     statistics = numeric_summary(counts).unpivot(
         ["measure", "count"], ["mean", "median", "min", "max"], "metric", "value"
     )
@@ -59,6 +59,7 @@ def report_distributions(
     summary = store(distribution_summary(users, counts))
 
     with publish(spark, output_dir) as run:
+        files.report_unreadable(run)
         writes = [
             lambda: write_csv(files.manifest(), f"{run}/files", ["file_name"]),
             lambda: write_csv(summary, f"{run}/summary", ["subject", "metric"]),

@@ -30,7 +30,8 @@ def export_high_value_users(
     The input is taken as it is, so a user can appear several times. The returned table holds the
     exported rows.
     """
-    segment = Segment(UserFiles(spark, input_path, verify_pages).read())
+    files = UserFiles(spark, input_path, verify_pages)
+    segment = Segment(files.read())
     exported = store(export_layout(segment.members))
     logger.info(
         "%d of %d rows are above all thresholds: %s",
@@ -39,6 +40,7 @@ def export_high_value_users(
         segment.thresholds,
     )
     with publish(spark, output_dir) as run:
+        files.report_unreadable(run)
         concurrently(
             spark,
             lambda: write_csv(exported, f"{run}/high_value_users"),

@@ -36,16 +36,14 @@ def mine_purchase_patterns(
     The JSON is parsed once, into a checkpointed fact table that all analyses read side by side.
     The returned table lists every finding as ``result, label, detail, count, value``.
     """
-    users, catalog = concurrently(
-        spark,
-        lambda: UserFiles(spark, input_path, verify_pages).read(),
-        lambda: store(read_catalog(spark, catalog_path)),
-    )
+    files = UserFiles(spark, input_path, verify_pages)
+    users, catalog = concurrently(spark, files.read, lambda: read_catalog(spark, catalog_path))
     facts = store(purchase_facts(users, catalog).drop("item_id"))
     logger.info("Kept %d purchased items.", facts.rows)
     totals = constant_table(spark, [(facts.rows,)], "n_items bigint")
 
     with publish(spark, output_dir) as run:
+        files.report_unreadable(run)
         *findings, _ = concurrently(
             spark,
             *(

@@ -60,8 +60,10 @@ def assess_quality(
 
     The returned table holds both profiles.
     """
-    cleaning, profiles = profile_and_clean(UserFiles(spark, input_path, verify_pages).read())
+    files = UserFiles(spark, input_path, verify_pages)
+    cleaning, profiles = profile_and_clean(files.read())
     with publish(spark, output_dir) as run:
+        files.report_unreadable(run)
         concurrently(
             spark,
             lambda: write_cleaned(cleaning, f"{run}/cleaned_users", only_if_deleted=True),

@@ -1,11 +1,10 @@
 """The categories that each user is likeliest to buy next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.execution import store
 from shoplens.operators.combining import lookup
-from shoplens.operators.ordering import top
 
 # Everyone is credited with this many days of an average user's shopping.
 PRIOR_DAYS = 4.0
@@ -30,18 +29,26 @@ def next_categories(facts: DataFrame, k: int = 3, prior_days: float = PRIOR_DAYS
         .agg(F.count("user_id").alias("buyers"))
         .select("category", F.try_divide(F.col("buyers") * prior_days, n_users).alias("prior"))
     )
-    favourites = [row.category for row in priors.df.orderBy(F.desc("prior"), "category").take(k)]
 
-    known = habits.where("user_id IS NOT NULL")
-    untried = known.select("user_id").distinct().select(
-        "user_id",
-        F.explode(F.lit(favourites).cast("array<string>")).alias("category"),
-        F.lit(0).alias("days"),
+    def candidate(days: Column) -> Column:
+        return F.struct((-days - F.col("prior")).alias("minus_score"), "category")
+
+    favourites = (
+        priors.df.orderBy(F.desc("prior"), "category")
+        .limit(k)
+        .agg(F.collect_list(candidate(F.lit(0))))
+    )
+    own = (
+        lookup(habits.where("user_id IS NOT NULL"), priors, ["category"])
+        .groupBy("user_id")
+        .agg(F.collect_list(candidate(F.col("days"))).alias("candidates"))
+    )
+    best_first = F.sort_array(F.concat("candidates", favourites.scalar()))["category"]
+    return (
+        own.withColumn("likeliest", F.slice(F.array_distinct(best_first), 1, k))
+        .select("user_id", F.posexplode_outer("likeliest").alias("place", "category"))
+        .selectExpr("user_id", "place + 1 AS rank", "category")
     )
-    candidates = known.unionByName(untried).groupBy("user_id", "category").agg(F.max("days").alias("days"))
-    score = F.col("days") + F.col("prior")
-    ranked = top(lookup(candidates, priors, ["category"]), k, [score.desc(), "category"], ["user_id"])
-    return ranked.select("user_id", "rank", "category")
 
 
 def with_hits(predictions: DataFrame, later_facts: DataFrame) -> DataFrame:

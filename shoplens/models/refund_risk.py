@@ -25,10 +25,11 @@ def refund_risk(facts: DataFrame, users: DataFrame, score_from: date) -> DataFra
         bounded_log(F.sum("price")).alias("value"),
         bounded_log(F.count("*")).alias("size"),
     )
-    profile = F.array(token("method", F.col("method")), token("age", F.floor(as_number("age") / 10)))
+    decade = F.floor(as_number("age") / 10)
+    tokens = F.concat("categories", F.array(token("method", F.col("method")), token("age", decade)))
     examples = store(
         purchases.join(users.select("row_order", "age"), "row_order").select(
-            "row_order", "day", "label", "value", "size", F.concat("categories", profile).alias("tokens")
+            "row_order", "day", "label", "value", "size", tokens.alias("tokens")
         )
     ).df
     is_later = F.col("day") >= score_from

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.execution import Stored, rows_per_task, store
@@ -65,12 +65,12 @@ def _choose_leaders(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
                 leader = leader[leader]
         yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     return (
         edges.repartition(n_tasks, "src", "dst")
-        .select("src", "dst", priority("src").alias("src_priority"), priority("dst").alias("dst_priority"))
+        .withColumns({"src_priority": priority("src"), "dst_priority": priority("dst")})
         .mapInArrow(leaders_within_task, "node bigint, leader bigint")
         .groupBy("node")
         .agg(F.min_by("leader", priority("leader")).alias("leader"))

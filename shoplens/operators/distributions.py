@@ -119,7 +119,7 @@ def box_stats(counts: ValueCounts) -> DataFrame:
 
 
 def band_shares(source: DataFrame | ValueCounts, presets: Mapping[str, Bands]) -> DataFrame:
-    """Per ``preset`` and ``band``: its values and their ``pct``, in one scan. Empty bands show 0."""
+    """Per ``preset`` and ``band``: ``count`` and ``pct``, in one scan. Empty bands show 0."""
     if isinstance(source, ValueCounts):
         values = source.values
     else:

@@ -68,7 +68,9 @@ def grow_patterns(
         # A frequent set of k + 1 different members has k + 1 frequent subsets of size k.
         if parents.rows < (1 if repeats_allowed else len(levels) + 1):
             return union_tables(levels).drop("parent", "node")
-        steps = parents.select("parent AS node", "element_at(pattern, -1) AS member", "node AS child")
+        steps = parents.select(
+            "parent AS node", "element_at(pattern, -1) AS member", "node AS child"
+        )
         records = offers.join(steps.for_join(), ["node", "member"]).selectExpr(
             "* EXCEPT (node, member, child)", "child AS node"
         )

@@ -26,7 +26,7 @@ def outlier_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 
 def approx_outlier_stats(
-    df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.0005
+    df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.0002
 ) -> DataFrame:
     """``outlier_stats`` from sketched quartiles; no values are shuffled, however many differ.
 

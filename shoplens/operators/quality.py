@@ -1,5 +1,6 @@
 """Data-quality checks of a user table. A check whose column is absent is skipped."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from shoplens.operators.duplicates import deduplicate, duplicate_stats
 from shoplens.operators.outliers import outlier_stats
 from shoplens.operators.quantiles import column_fences
 
+logger = logging.getLogger(__name__)
+
 POSSIBLE_AGES = (0, 120)
 OUTLIER_COLUMNS = ("age", "income")
 
@@ -42,6 +45,10 @@ def data_columns(users: DataFrame) -> list[str]:
     return [name for name in users.columns if name not in LINEAGE_COLUMNS]
 
 
+def _typed_columns(users: DataFrame) -> list[tuple[str, str]]:
+    return [(name, dtype) for name, dtype in users.dtypes if name not in LINEAGE_COLUMNS]
+
+
 def missing_checks(users: DataFrame, columns: Sequence[str] | None = None) -> list[RowCheck]:
     """Null or NaN in each of ``columns``, by default in every data column."""
     columns = data_columns(users) if columns is None else present(users, columns)
@@ -90,7 +97,7 @@ def content_flags(users: DataFrame) -> dict[str, Column]:
 def count_failures(users: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Run all ``checks`` in one scan: ``check_name``, ``subject``, ``count``, ``pct`` of rows."""
     results = F.array(
-        *(F.struct(F.lit(name), F.lit(subject), F.count_if(fails)) for name, subject, fails in checks)
+        *(F.struct(F.lit(c.name), F.lit(c.subject), F.count_if(c.fails)) for c in checks)
     ).cast("array<struct<check_name: string, subject: string, count: bigint>>")
     return (
         users.agg(results.alias("results"), F.count("*").alias("n_rows"))
@@ -102,7 +109,7 @@ def count_failures(users: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
 
 def table_summary(users: DataFrame) -> DataFrame:
     """One row per data column with its type, beside the table's numbers of rows and columns."""
-    columns = [(name, dtype) for name, dtype in users.dtypes if name not in LINEAGE_COLUMNS]
+    columns = _typed_columns(users)
     layout = F.array(*(F.struct(F.lit(name), F.lit(dtype)) for name, dtype in columns))
     return users.agg(F.count("*").alias("n_rows")).select(
         F.inline(layout.cast("array<struct<column_name: string, data_type: string>>")),
@@ -118,7 +125,7 @@ def missing_values(users: DataFrame) -> DataFrame:
 
 
 def distinct_values(users: DataFrame, name: str) -> DataFrame:
-    """Each non-null ``value`` of a column with ``count``, ``pct`` of all rows and ``n_distinct``."""
+    """Each non-null ``value`` with its ``count``, ``pct`` of all rows, and ``n_distinct``."""
     counts = users.groupBy(column(name).cast("string").alias("value")).count()
     totals = counts.agg(F.struct(F.sum("count").alias("rows"), F.count("value").alias("values")))
     return counts.where("value IS NOT NULL").select(
@@ -146,6 +153,7 @@ def invalid_json_cells(users: DataFrame) -> DataFrame:
 
 def quality_profile(users: DataFrame) -> DataFrame:
     """All checks as one table: ``check_name``, ``subject``, ``count``, ``pct`` and the fences."""
+    logger.info("Profiling the columns %s", ", ".join(map(" ".join, _typed_columns(users))))
     checks = [
         RowCheck("rows", "table", F.lit(True)),
         RowCheck("columns", "table", F.lit(False)),

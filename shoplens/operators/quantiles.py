@@ -79,7 +79,7 @@ class ValueCounts:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        """``values`` with ``upto`` (values at or below it) and the group's ``total`` and ``mass``."""
+        """``values`` with the count ``upto`` each, and the group's ``total`` and sum, ``mass``."""
         return running_totals(
             self.values,
             self._stored.rows,

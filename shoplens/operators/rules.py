@@ -88,7 +88,7 @@ def rules_involving(rules: DataFrame, member: str) -> DataFrame:
 
 
 def recommend(histories: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per user and ``category`` they lack: the rules that suggest it, and the best of their measures.
+    """Per user and ``category`` they lack: the rules that suggest it, and their best measures.
 
     A rule fires for a user whose ``items`` hold all of its antecedents.
     """

@@ -32,7 +32,7 @@ def calendar_counts(facts: DataFrame, grains: Sequence[str] = GRAINS) -> DataFra
 
 
 def _periods_in_order(counts: DataFrame) -> DataFrame:
-    """One row per grain with its ``periods`` in calendar order; the calendar bounds their number."""
+    """One row per grain with its ``periods`` in order; the calendar bounds their number."""
     dated = F.struct(period_position(F.col("period")).alias("position"), "period")
     return counts.groupBy("grain").agg(
         F.sort_array(F.collect_set(dated))["period"].alias("periods")

@@ -13,7 +13,7 @@ from shoplens.functions.ratios import percent
 from shoplens.operators.combining import lookup, union_tables
 from shoplens.operators.distributions import for_every_measure
 from shoplens.operators.histories import value_measures
-from shoplens.operators.quantiles import QUARTILES, ValueCounts
+from shoplens.operators.quantiles import ValueCounts
 
 Thresholds = Mapping[str, float | None]
 
@@ -95,7 +95,7 @@ class Segment:
 def describe_segment(members: DataFrame) -> DataFrame:
     """Count, mean, deviation and exact quartiles of age and each measure; empty without members."""
     counts = ValueCounts(members, numeric_columns(members, ["age", *VALUE_MEASURES]))
-    described = counts.statistics.select("measure", "count", "mean", "std", "min", *QUARTILES, "max")
+    described = counts.statistics.drop("lower", "upper")
     if counts.is_empty:
         return described
     return for_every_measure(described, counts.measures).fillna(0, ["count"])
@@ -127,7 +127,7 @@ def segment_by_group(users: DataFrame, group: str) -> DataFrame:
 
 
 def segment_changes(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """The rows that are high-value before or after cleaning, each time by that table's own means."""
+    """The rows that are high-value before or after cleaning, by each table's own means."""
 
     def marked(rows: DataFrame, mark: str) -> DataFrame:
         return rows.select("row_order", F.lit(mark).alias("mark"))

@@ -54,12 +54,12 @@ def _sweep(
         .select("*", F.inline(F.array(*events)))
         .drop("category", "ts")
     )
-    codes = range(len(categories))
+    codes, n_events = range(len(categories)), items.rows * len(events)
     passes = []
     for first in codes[::_CATEGORIES_PER_PASS]:
         totals = {code: f"open_{code}" for code in codes[first : first + _CATEGORIES_PER_PASS]}
         changes = {name: f"if(code = {code}, change, 0)" for code, name in totals.items()}
-        swept = running_totals(timeline, items.rows * len(events), order_by, changes, with_ties=True)
+        swept = running_totals(timeline, n_events, order_by, changes, with_ties=True)
         passes.append(tally(swept, totals))
     return union_tables(passes).withColumns(
         {side: F.get(names, side) for side in ("antecedent", "consequent")}
@@ -100,8 +100,8 @@ def sequential_patterns(
 
     def tally(swept: DataFrame, totals: Mapping[int, str]) -> DataFrame:
         # An item that has just opened is among the open ones, but does not pair with itself.
-        sums = (F.expr(f"sum({name} - int(code = {code})) AS {name}") for code, name in totals.items())
-        completed = swept.where("change = 1").groupBy(*by, "code").agg(*sums)
+        sums = (f"sum({name} - int(code = {code})) AS {name}" for code, name in totals.items())
+        completed = swept.where("change = 1").groupBy(*by, "code").agg(*map(F.expr, sums))
         return _per_other_category(completed, totals).selectExpr(
             *by, "other AS antecedent", "code AS consequent", "n_open AS count"
         )
@@ -176,10 +176,13 @@ def added_pairs(known: DataFrame, arrived: DataFrame, max_days: int = MAX_WHOLE_
     counted with and without the arrivals.
     """
     stretch = F.floor(F.unix_date(F.to_date("ts")) / (max_days + 1))
-    reached = arrived.select(
-        "user_id", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")
-    ).distinct()
-    placed = known.select(*SEQUENCE_COLUMNS, stretch.alias("stretch"))
+    adjoining = F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")
+    reached = store(
+        arrived.select("user_id", adjoining).distinct(), first_day=F.min("stretch") * (max_days + 1)
+    )
+    # A plain bound on `ts` lets the scan skip the files that hold only older items.
+    since = F.date_from_unix_date(F.lit(reached.metrics["first_day"])).cast("timestamp_ntz")
+    placed = known.where(F.col("ts") >= since).select(*SEQUENCE_COLUMNS, stretch.alias("stretch"))
     near = store(lookup(placed, reached, ["user_id", "stretch"], "left_semi").drop("stretch")).df
     sides = {"with": near.unionByName(arrived.select(*SEQUENCE_COLUMNS)), "without": near}
     return (
@@ -228,9 +231,9 @@ def frequent_chains(facts: DataFrame, min_support: float = CHAIN_SUPPORT) -> Dat
     returning_users = timelines.df.where("first_day < last_day").selectExpr(
         "timeline", "last_day", "first_day - 1 AS ended", "1 AS weight", "0 AS node"
     )
-    root = store(constant_table(facts.sparkSession, [(0, timelines.rows)], "node int, total bigint"))
+    root = constant_table(facts.sparkSession, [(0, timelines.rows)], "node int, total bigint")
     chains = grow_patterns(
-        returning_users, root, _later_categories, min_support, repeats_allowed=True
+        returning_users, store(root), _later_categories, min_support, repeats_allowed=True
     )
     return chains.where("size(pattern) > 1").select(
         F.array_join("pattern", CHAIN_SEPARATOR).alias("sequence"),

@@ -17,7 +17,7 @@ PLACE_IN_PERSON = "row_number() OVER (PARTITION BY user_name, fullname, email OR
 def missing_counts(table: str) -> str:
     """Rows of ``subject``, ``missing`` and ``n_rows``, one per column."""
     return " UNION ALL ".join(
-        f"SELECT '{c}' AS subject, count(*) - count({c}) AS missing, count(*) AS n_rows FROM {table}"
+        f"SELECT '{c}' AS subject, count(*) AS n_rows, n_rows - count({c}) AS missing FROM {table}"
         for c in USER_COLUMNS
     )
 

@@ -82,7 +82,8 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``numeric_summary`` estimated from ``sample_rows``."""
     counts = ValueCounts(sample_rows(spark, data_dir), list(CHART_BINS))
-    summary = distributions.for_every_measure(distributions.numeric_summary(counts), counts.measures)
+    summary = distributions.numeric_summary(counts)
+    summary = distributions.for_every_measure(summary, counts.measures)
     return summary.fillna(0, ["count"]).withColumnRenamed("count", "n_sampled")
 
 

@@ -4,6 +4,7 @@ from shoplens.plans.cleaning_sql import CLEANED
 from shoplens.plans.inputs_sql import (
     DISTINCT_FEED,
     VALUE_MEASURES,
+    each_of,
     fences,
     measured,
     stacked,
@@ -104,7 +105,8 @@ SESSION_BANDS = statement(
 
 INCOME_BY_GROUP = statement(
     CLEANED,
-    """SELECT ['country_gender', 'country', 'gender', 'all'][grouping(country, gender) + 1] AS level,
+    """SELECT
+    ['country_gender', 'country', 'gender', 'all'][grouping(country, gender) + 1] AS level,
     country, gender, count(*) AS count, avg(income) AS mean, min(income) AS min,
     quantile_cont(income, 0.25) AS p25, median(income) AS p50, quantile_cont(income, 0.75) AS p75,
     max(income) AS max
@@ -121,8 +123,9 @@ FEED_DRIFT = statement(
     """gaps AS (
     SELECT *, count(b) OVER below / nullif(count(b) OVER whole, 0)
         - count(f) OVER below / nullif(count(f) OVER whole, 0) AS gap
-    FROM pooled WINDOW whole AS (PARTITION BY measure), below AS (PARTITION BY measure ORDER BY v))""",
-    """SELECT measure, count(b) AS n_base, count(f) AS n_feed, avg(b) AS mean_base,
+    FROM pooled
+    WINDOW whole AS (PARTITION BY measure), below AS (PARTITION BY measure ORDER BY v))""",
+    f"""SELECT measure, count(b) AS n_base, count(f) AS n_feed, avg(b) AS mean_base,
     avg(f) AS mean_feed, max(abs(gap)) AS max_gap
-FROM gaps GROUP BY measure""",
+FROM {each_of(VALUE_MEASURES)} LEFT JOIN gaps USING (measure) GROUP BY measure""",
 )

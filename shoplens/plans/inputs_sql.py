@@ -59,6 +59,11 @@ def stacked(name: str, table: str, measures: tuple[str, ...]) -> str:
     return f"{name} AS ({' UNION ALL '.join(selects)})"
 
 
+def each_of(measures: tuple[str, ...]) -> str:
+    """One row per measure, so that a measure without values is reported too."""
+    return f"(SELECT unnest({list(measures)}) AS measure)"
+
+
 def fences(name: str, values: str) -> str:
     return f"""{name} AS (
     SELECT measure, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3,

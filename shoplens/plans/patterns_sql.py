@@ -3,6 +3,7 @@
 from shoplens.plans.inputs_sql import CATALOG, FACTS, REFUNDED, facts, statement
 
 _DAILY = "user_id || ' ' || ts::DATE"
+_TOKEN = "payment_method || '_' || category"
 
 
 def _members(kind: str, basket: str, item: str, limits: str, condition: str = "true") -> str:
@@ -11,7 +12,7 @@ def _members(kind: str, basket: str, item: str, limits: str, condition: str = "t
 
 
 _CATEGORY = _members("'category'", _DAILY, "category", "0.02, 0.5")
-_PAYMENT = _members("'payment'", "user_id::VARCHAR", "payment_method || '_' || category", "0.01, 0.6")
+_PAYMENT = _members("'payment'", "user_id::VARCHAR", _TOKEN, "0.01, 0.6")
 _REFUND = _members("'refund'", _DAILY, "category", "0.005, 0.4", REFUNDED)
 _PRODUCT = _members("'product'", _DAILY, "item_id", "0.002, 0.5")
 _QUARTER = _members("year(ts) || '-Q' || quarter(ts)", _DAILY, "category", "0.02, 0.5")
@@ -205,7 +206,7 @@ FROM pairs WHERE gap > 0 GROUP BY antecedent, consequent""",
 TOP_SEQUENCES = statement(
     FACTS,
     PAIRS,
-    """SELECT CAST(row_number() OVER (ORDER BY count DESC, antecedent, consequent) AS INT) AS rank, *
+    """SELECT (row_number() OVER (ORDER BY count DESC, antecedent, consequent))::INT AS rank, *
 FROM pair_counts QUALIFY rank <= 10""",
 )
 

@@ -1,7 +1,15 @@
 """DuckDB statements of the analyses in ``quality``."""
 
 from shoplens.plans.cleaning_sql import CLEANED, PLACE_IN_PERSON, RAW, RAW_FENCES, missing_counts
-from shoplens.plans.inputs_sql import VALUE_MEASURES, fences, is_json, measured, stacked, statement
+from shoplens.plans.inputs_sql import (
+    VALUE_MEASURES,
+    each_of,
+    fences,
+    is_json,
+    measured,
+    stacked,
+    statement,
+)
 
 INVALID_AGE = "(age < 0 OR age > 120)"
 INVALID_EMAIL = "(email IS NULL OR email NOT LIKE '%@%')"
@@ -63,7 +71,8 @@ QUALITY_FINDINGS = statement(
     """SELECT check_name, subject, coalesce(r.count, 0) AS raw_count, r.pct AS raw_pct,
     coalesce(c.count, 0) AS cleaned_count, c.pct AS cleaned_pct,
     CASE WHEN check_name IN ('rows', 'columns', 'gender_value') THEN 'info'
-        WHEN cleaned_count = 0 THEN 'gone' WHEN raw_count = 0 THEN 'new' ELSE 'remains' END AS status
+        WHEN cleaned_count = 0 THEN 'gone' WHEN raw_count = 0 THEN 'new'
+        ELSE 'remains' END AS status
 FROM raw_profile r FULL JOIN cleaned_profile c USING (check_name, subject)
 WHERE raw_count + cleaned_count > 0 OR check_name IN ('rows', 'columns')""",
 )
@@ -96,7 +105,9 @@ RANGE_VIOLATIONS = _one_check("invalid_age")
 INVALID_EMAILS = _one_check("invalid_email")
 INVALID_JSON = _one_check("invalid_json")
 
-DUPLICATE_STATS = _from_profile("SELECT count, pct FROM raw_profile WHERE check_name = 'duplicates'")
+DUPLICATE_STATS = _from_profile(
+    "SELECT count, pct FROM raw_profile WHERE check_name = 'duplicates'"
+)
 
 DISTINCT_VALUES = _from_profile(
     """SELECT subject AS value, count, pct, count(*) OVER () AS n_distinct
@@ -109,14 +120,17 @@ FROM user_records WHERE NOT {is_json(name)}"""
     for name in ("login_history", "purchase_history")
 )
 
+_MEASURES = ("age", *VALUE_MEASURES)
+
 OUTLIER_STATS = statement(
     measured(),
-    stacked("numbers", "measured", ("age", *VALUE_MEASURES)),
+    stacked("numbers", "measured", _MEASURES),
     fences("limits", "numbers"),
-    """SELECT measure, count(v) AS n_values, q1, q3, lower, upper,
+    f"""SELECT measure, count(v) AS n_values, q1, q3, lower, upper,
     count(*) FILTER (v < lower OR v > upper) AS count,
-    100 * count(*) FILTER (v < lower OR v > upper) / count(*) AS pct
-FROM numbers JOIN limits USING (measure) GROUP BY measure, q1, q3, lower, upper""",
+    100 * count / (SELECT nullif(count(*), 0) FROM measured) AS pct
+FROM {each_of(_MEASURES)} LEFT JOIN numbers USING (measure) LEFT JOIN limits USING (measure)
+GROUP BY measure, q1, q3, lower, upper""",
 )
 
 REPEATED_OUTLIER_TRIMMING = statement(

@@ -1,6 +1,9 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -23,8 +26,14 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     handle, filesystem = _open(spark, path)
     if not filesystem.exists(handle):
         return []
-    found = ((entry.getPath().toString(), entry.isFile()) for entry in filesystem.listStatus(handle))
-    return sorted(Entry(path, path.rpartition("/")[2], is_file) for path, is_file in found)
+    found = {entry.getPath().toString(): entry.isFile() for entry in filesystem.listStatus(handle)}
+    return sorted(Entry(path, path.rpartition("/")[2], is_file) for path, is_file in found.items())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with the scheme of its file system."""
+    handle, filesystem = _open(spark, path)
+    return filesystem.makeQualified(handle).toString()
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -39,6 +48,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(handle, False).close()
 
 
+@contextmanager
+def new_folder(spark: SparkSession, parent: str, prefix: str, suffix: str) -> Iterator[str]:
+    """Give the name of a new, uniquely named subfolder, and take it back if the block fails."""
+    name = f"{prefix}-{uuid.uuid4().hex[:12]}-{suffix}"
+    try:
+        yield name
+    except BaseException:
+        handle, filesystem = _open(spark, f"{parent}/{name}")
+        filesystem.delete(handle, True)
+        raise
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars in it as a pattern."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

@@ -1,36 +1,33 @@
 """Reading a delivered folder of Parquet files whose layouts may differ and which may be damaged.
 
 Spark's own options lose data silently here: schema merging rejects a column that is bigint in one
-file and double in another, and ``ignoreCorruptFiles`` then skips the healthy file. So executors
-first inspect every footer, and the files are read layout by layout.
+file and double in another, and ``ignoreCorruptFiles`` then skips the healthy file. So every footer
+is inspected first, and the files are read layout by layout.
 """
 
 import logging
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs, parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoplens.execution import store
 from shoplens.functions.columns import column, is_floating
-from shoplens.operators.combining import constant_table, lookup, union_tables
+from shoplens.functions.dates import from_epoch_nanos
+from shoplens.operators.combining import lookup, union_tables
 from shoplens.operators.ordering import running_totals
-from shoplens.sources.filesystem import Entry, list_entries, literal_path
+from shoplens.sources.filesystem import literal_path
+from shoplens.sources.footers import read_footers
+from shoplens.sources.sinks import write_csv
 from shoplens.sources.tables import spread
 
 logger = logging.getLogger(__name__)
 
-_FEW_FILES = 32
-_FOOTER_SCHEMA = (
-    "path string, file_name string, n_rows bigint, n_bytes bigint, columns array<string>, "
-    "layout string, error string"
-)
-
 
 class NoUsableFiles(ValueError):
     """A delivery holds no Parquet file that can be read."""
@@ -47,35 +44,29 @@ class UserFiles:
 
     def __init__(self, spark: SparkSession, path: str, verify_pages: bool = False):
         self._spark = spark
-        candidates = [
-            entry
-            for entry in list_entries(spark, path)
-            if entry.is_file
-            and not entry.name.startswith(("_", "."))
-            and (entry.name.endswith(".parquet") or entry.path.endswith(path))
-        ]
-        self._footers = store(
-            _inspect(spark, candidates, verify_pages),
-            n_usable=F.count("n_rows"),
+        footers = store(
+            read_footers(spark, path, verify_pages),
+            n_files=F.count("n_rows"),
             n_rows=F.sum("n_rows"),
             n_bytes=F.sum("n_bytes"),
         )
-        self.n_files = self._footers.metrics["n_usable"]
-        self.n_rows = self._footers.metrics["n_rows"]
-        if self.n_files < len(candidates):
-            for skipped in self.unreadable().toLocalIterator():
+        self.n_files, self.n_rows, self._n_bytes = (
+            footers.metrics[name] for name in ("n_files", "n_rows", "n_bytes")
+        )
+        self.n_unreadable = footers.rows - self.n_files
+        self.unreadable = footers.df.where("error IS NOT NULL").select("path", "file_name", "error")
+        self._usable = footers.df.where("error IS NULL")
+        if self.n_unreadable:
+            for skipped in self.unreadable.toLocalIterator():
                 logger.warning("Skipping unreadable file %s: %s", skipped.path, skipped.error)
         if not self.n_files:
             raise NoUsableFiles(f"There is no readable Parquet file at {path}.")
         logger.info("%s holds %d rows in %d readable files.", path, self.n_rows, self.n_files)
 
-    @property
-    def _usable(self) -> DataFrame:
-        return self._footers.df.where("error IS NULL")
-
-    def unreadable(self) -> DataFrame:
-        """The files that are left out, with the ``error`` that each gave."""
-        return self._footers.df.where("error IS NOT NULL").select("path", "file_name", "error")
+    def report_unreadable(self, folder: str) -> None:
+        """List the files that were left out, if any, in ``unreadable_files`` below ``folder``."""
+        if self.n_unreadable:
+            write_csv(self.unreadable, f"{folder}/unreadable_files", ["file_name"])
 
     def manifest(self) -> DataFrame:
         """Each readable file with its rows, the delivery's total and its column names."""
@@ -87,25 +78,39 @@ class UserFiles:
         )
 
     def read(self) -> DataFrame:
-        """All rows, with columns matched by name, numeric types widened and NaN as null.
+        """All rows, with columns matched by name and NaN as null.
 
-        Files without ``row_order`` and ``source_file`` get them from their name and each row's
-        place, so that "first" means the same in every run.
+        Differing numeric types widen; a column whose types differ otherwise becomes text, and JSON
+        text if it is a struct. Files without ``row_order`` and ``source_file`` get them from their
+        name and each row's place, so that "first" means the same in every run.
         """
-        layouts = (
-            self._usable.groupBy("layout")
-            .agg(F.sort_array(F.collect_list("path")).alias("paths"))
-            .collect()
-        )
-        rows = union_tables(map(self._read_layout, sorted(row.paths for row in layouts)))
+        layouts = self._usable.groupBy("layout").agg(F.sort_array(F.collect_list("path")))
+        parts = [
+            self._read_layout(pa.ipc.read_schema(pa.py_buffer(layout)), paths)
+            for layout, paths in sorted(layouts.collect(), key=lambda row: row[1])
+        ]
+        untyped = _without_common_type(parts)
+        rows = union_tables(_as_text(part, untyped) for part in parts)
         floating = [name for name in rows.columns if is_floating(rows, name)]
         rows = rows.withColumns(
             {name: F.when(~F.isnan(column(name)), column(name)) for name in floating}
         )
-        return spread(rows, self._footers.metrics["n_bytes"])
+        return spread(rows, self._n_bytes)
+
+    def _read_layout(self, layout: pa.Schema, paths: Sequence[str]) -> DataFrame:
+        reader = self._spark.read
+        # Spark refuses the nanosecond timestamps that pandas writes, but reads them as numbers.
+        in_nanos = [f.name for f in layout if pa.types.is_timestamp(f.type) and f.type.unit == "ns"]
+        if in_nanos:
+            fields = (f.with_type(pa.int64()) if f.name in in_nanos else f for f in layout)
+            reader = reader.schema(from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True))
+        rows = self._with_lineage(reader.parquet(*map(literal_path, paths)))
+        return rows.withColumns(
+            {name: from_epoch_nanos(column(name)) for name in in_nanos}
+            | {field.name: F.lit(None) for field in layout if pa.types.is_null(field.type)}
+        )
 
-    def _read_layout(self, paths: list[str]) -> DataFrame:
-        rows = self._spark.read.parquet(*map(literal_path, paths))
+    def _with_lineage(self, rows: DataFrame) -> DataFrame:
         # Spark reports file names percent-encoded, but leaves '+' as it is.
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         if "source_file" not in rows.columns:
@@ -121,41 +126,23 @@ class UserFiles:
     def _first_rows(self) -> DataFrame:
         """The number of each file's first row, with the files in the order of their names."""
         sizes = self._usable.select("file_name", "n_rows")
-        ends = running_totals(sizes, self.n_files, ["file_name"], {"end": "n_rows"})
-        return ends.selectExpr("file_name AS _file", "end - n_rows AS _first_row")
-
-
-def _inspect(spark: SparkSession, files: list[Entry], verify_pages: bool) -> DataFrame:
-    """Read each file's footer: on the executors, unless there are too few to be worth a job."""
-    schema = T.StructType.fromDDL(_FOOTER_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-
-    def footer(path: str) -> dict:
-        # Arrow knows Hadoop's s3a as s3. Failing to open a file fails the task, which Spark
-        # retries; only content that is no Parquet counts as unreadable.
-        uri = quote(path.replace("s3a://", "s3://"), safe=":/@")
-        filesystem, inner_path = fs.FileSystem.from_uri(uri)
-        with filesystem.open_input_file(inner_path) as source:
-            try:
-                file = parquet.ParquetFile(source, page_checksum_verification=True)
-                if verify_pages:
-                    file.scan_contents()
-            except (pa.ArrowException, OSError) as problem:
-                return {"error": str(problem)}
-            return {
-                "n_rows": file.metadata.num_rows,
-                "n_bytes": source.size(),
-                "columns": file.schema_arrow.names,
-                "layout": repr([(field.name, str(field.type)) for field in file.schema_arrow]),
-            }
-
-    def with_footers(listed: list[dict]) -> pa.RecordBatch:
-        found = [file | footer(file["path"]) for file in listed]
-        return pa.RecordBatch.from_pylist(found, arrow_schema)
-
-    listing = [{"path": file.path, "file_name": file.name} for file in files]
-    if len(listing) <= _FEW_FILES and not verify_pages:
-        return spark.createDataFrame(pa.table(with_footers(listing)), schema).coalesce(1)
-    return constant_table(spark, map(dict.values, listing), "path string, file_name string").mapInArrow(
-        lambda batches: (with_footers(batch.to_pylist()) for batch in batches), schema
-    )
+        counted = running_totals(sizes, self.n_files, ["file_name"], {"upto": "n_rows"})
+        return counted.selectExpr("file_name AS _file", "upto - n_rows AS _first_row")
+
+
+def _without_common_type(parts: Iterable[DataFrame]) -> set[str]:
+    """The columns that are, say, numbers in one part and text in another, or untyped in all."""
+    kinds = defaultdict(set)
+    for field in (field for part in parts for field in part.schema):
+        is_number = isinstance(field.dataType, T.NumericType)
+        kinds[field.name].add("number" if is_number else field.dataType.simpleString())
+    return {name for name, found in kinds.items() if len(found - {"void"}) != 1}
+
+
+def _as_text(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    def text(field: T.StructField) -> Column:
+        if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            return F.to_json(column(field.name), {"ignoreNullFields": "false"})
+        return column(field.name).cast("string")
+
+    return rows.withColumns({f.name: text(f) for f in rows.schema if f.name in names})

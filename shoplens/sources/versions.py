@@ -1,19 +1,19 @@
 """Output folders whose content is replaced all at once, or not at all.
 
 Every write goes to a new subfolder and counts only once an empty marker file names it. A stopped
-run therefore leaves nothing that a reader sees, no rename is needed (object stores have no atomic
-one), and nothing is ever deleted. One writer at a time is assumed.
+run therefore leaves nothing that a reader sees, and no rename is needed (object stores have no
+atomic one). A failing run removes its own subfolder; earlier versions are never touched. One
+writer at a time is assumed.
 """
 
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from shoplens.sources.filesystem import create_marker, list_entries
+from shoplens.sources.filesystem import create_marker, list_entries, new_folder
 
 _MARKERS = "_published"
 
@@ -47,6 +47,6 @@ def publish(spark: SparkSession, root: str, label: str = "run") -> Iterator[str]
     if not re.fullmatch(r"[\w.-]+", label):
         raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', unlike {label!r}.")
     number = 1 + max((version.number for version in versions(spark, root)), default=0)
-    name = f"{number:06d}-{uuid.uuid4().hex[:8]}-{label}"
-    yield f"{root}/{name}"
+    with new_folder(spark, root, prefix=f"{number:06d}", suffix=label) as name:
+        yield f"{root}/{name}"
     create_marker(spark, f"{root}/{_MARKERS}/{name}")

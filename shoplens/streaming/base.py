@@ -13,6 +13,20 @@ from shoplens.domain import FEED_SCHEMA
 from shoplens.sources.keyed_table import KeyedTable
 from shoplens.sources.versions import current, publish, versions
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _keep_state_off_heap(spark: SparkSession) -> None:
+    """State that is never dropped outgrows the heap, so RocksDB holds it unless configured else."""
+    for key, value in _STATE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def read_deliveries(
     spark: SparkSession, folder: str, schema: str = FEED_SCHEMA, files_per_batch: int = 1000
@@ -57,6 +71,7 @@ class StreamJob(ABC):
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for files at an interval such as '1 minute', or stop after those already there."""
+        _keep_state_off_heap(deliveries.sparkSession)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self._sink(self.transform(deliveries).writeStream)

@@ -101,8 +101,9 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [(v is not None, v) for v in row if not isinstance(v, float) and v is not None]
-        return repr(exact), [v for v in row if isinstance(v, float) and not math.isnan(v)], repr(row)
+        exact = [v for v in row if not isinstance(v, float)]
+        inexact = [v for v in row if isinstance(v, float) and not math.isnan(v)]
+        return repr(exact), inexact, repr(row)
 
     return sorted(rows, key=key)
 
@@ -127,7 +128,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(data_dir) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 

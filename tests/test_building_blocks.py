@@ -63,7 +63,7 @@ def test_running_totals_continue_across_slices(spark, rows_per_task):
         return sum(amount for other, n, amount in rows if other == kind and n <= upto)
 
     with as_if_huge(spark, rows_per_task):
-        summed = running_totals(table, 200, ["n"], {"upto": "amount"}, {"whole": "amount"}, ["kind"])
+        summed = running_totals(table, 200, ["n"], {"upto": "amount"}, {"sum": "amount"}, ["kind"])
         assert_rows(summed, [(*row, total(*row[:2]), total(row[0], 200)) for row in rows])
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,10 +53,29 @@ def test_a_cluttered_folder_gives_each_healthy_row_once(spark, tmp_path, caplog)
             ("empty.parquet", 0, 4, "income"),
         ],
     )
-    assert_rows(files.unreadable().select("file_name"), [("broken.parquet",), ("zero.parquet",)])
+    assert_rows(files.unreadable.select("file_name"), [("broken.parquet",), ("zero.parquet",)])
     assert "broken.parquet" in caplog.text
 
 
+def test_structs_join_json_text_and_nanosecond_times_are_read(spark, tmp_path):
+    moment = datetime(2024, 3, 10, 2, 30, 0, 7)
+    write_file(tmp_path / "a.parquet", history=['{"n": 1}'], seen=[None])
+    write_file(
+        tmp_path / "b.parquet", history=[{"n": 2}], seen=pa.array([moment], pa.timestamp("ns"))
+    )
+    assert_rows(
+        UserFiles(spark, str(tmp_path)).read().select("history", "seen"),
+        [('{"n": 1}', None), ('{"n":2}', moment)],
+    )
+
+
+def test_many_files_are_inspected_on_executors_and_numbered_by_name(spark, tmp_path):
+    for number in range(40):
+        write_file(tmp_path / f"{number:02}.parquet", n=[2 * number, 2 * number + 1])
+    rows = UserFiles(spark, str(tmp_path)).read()
+    assert_rows(rows.select("row_order", "n"), [(n, n) for n in range(80)])
+
+
 def test_a_single_file_is_accepted_whatever_its_extension(spark, tmp_path):
     write_file(tmp_path / "users.pq", row_order=[7], source_file=["original"])
     assert_rows(UserFiles(spark, str(tmp_path / "users.pq")).read(), [(7, "original")])
@@ -138,6 +158,8 @@ def test_a_stopped_run_is_never_current(spark, tmp_path):
     with pytest.raises(KeyboardInterrupt), publish(spark, root) as stopped:
         Path(stopped).mkdir()
         raise KeyboardInterrupt
+    assert not Path(stopped).exists()
+    (tmp_path / "000002-left-by-a-killed-run").mkdir()
     assert current(spark, root) == first
     with publish(spark, root) as rerun:
         pass

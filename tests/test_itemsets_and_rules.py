@@ -101,7 +101,7 @@ def test_measures_of_a_rule(rules):
     assert measures["C", "E"] == pytest.approx(
         (1, 0.5, 0.75, 0.25, 0.5, 2 / 3, -0.125, 0.5, -0.5, 0.25, -1.0, 5 / 12)
     )
-    assert measures["F", "C, E"] == (1, 0.25, 0.25, 0.25, 1.0, 4.0, 0.1875, None, 1.0, 1.0, 1.0, 1.0)
+    assert measures["F", "C, E"] == (1, 0.25, 0.25, 0.25, 1, 4, 0.1875, None, 1, 1, 1, 1)
 
 
 def test_measures_with_a_zero_denominator(spark):

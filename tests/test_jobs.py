@@ -32,8 +32,8 @@ def outputs(folder) -> set[str]:
 
 
 def csv_rows(folder) -> list[dict]:
-    parts = sorted(Path(folder).glob("*.csv"))
-    return [row for part in parts for row in csv.DictReader(part.read_text("utf-8-sig").splitlines())]
+    parts = (part.read_text("utf-8-sig") for part in sorted(Path(folder).glob("*.csv")))
+    return [row for part in parts for row in csv.DictReader(part.splitlines())]
 
 
 def json_rows(folder) -> list[dict]:
@@ -51,7 +51,7 @@ def test_quality_job_writes_data_only_if_it_removed_something(spark, tmp_path):
     assert cleaned.count() == 2 and "address" not in cleaned.columns
     assert_rows(run.table, [tuple(row.values()) for row in json_rows(f"{run.path}/profiles")])
     columns = json_rows(f"{run.path}/columns")
-    types = {row["stage"]: row["data_type"] for row in columns if row["column_name"] == "last_login"}
+    types = {c["stage"]: c["data_type"] for c in columns if c["column_name"] == "last_login"}
     assert types == {"raw": "string", "cleaned": "timestamp_ntz"}
 
     assess_quality(spark, deliver(spark, tmp_path / "sound", [user(0), user(1)]), output)
@@ -89,8 +89,9 @@ def test_export_leaves_out_personal_columns_and_an_empty_segment(spark, tmp_path
     assert len(csv_rows(f"{run.path}/segment_describe")) == 6
 
     folder = deliver(spark, tmp_path / "b", [user(0)])
+    Path(folder, "broken.parquet").touch()
     run = export_high_value_users(spark, folder, str(tmp_path / "out"))
-    assert outputs(run.path) == {"segment_summary"}
+    assert outputs(run.path) == {"segment_summary", "unreadable_files"}
 
 
 def test_patterns_job_writes_every_result_that_has_rows(spark, tmp_path):

@@ -69,7 +69,8 @@ def test_refund_risk_ranks_later_purchases_without_seeing_their_status(spark, fo
 
     start = predictions.REFUND_HOLDOUT_START
     status = F.when(F.to_date("ts") < start, F.col("payment_status")).otherwise("已退款")
-    blind = refund_risk(facts.withColumn("payment_status", status), inputs.users(spark, folder), start)
+    altered = facts.withColumn("payment_status", status)
+    blind = refund_risk(altered, inputs.users(spark, folder), start)
     risks = {row.row_order: row.risk for row in scored}
     assert dict(rows_of(blind, "row_order", "risk")) == pytest.approx(risks, abs=1e-6)
 
@@ -88,7 +89,8 @@ def test_lookalikes_are_found_from_the_profile_alone(spark, folder):
     newcomers = feed.union(stripped).union(stranger)
     scored = high_value_lookalikes(inputs.users(spark, folder), newcomers).collect()
 
-    assert area_under_roc((row.high_value, row.score) for row in scored if row.row_order > 0) >= 0.75
+    delivered = [row for row in scored if row.row_order > 0]
+    assert area_under_roc((row.high_value, row.score) for row in delivered) >= 0.75
     scores = {row.row_order: row.score for row in scored}
     assert all(0 <= score == scores[-row_order] <= 1 for row_order, score in scores.items())
 
@@ -130,6 +132,7 @@ def test_forecast_beats_the_flat_average_without_seeing_the_future(facts):
 
 
 def test_a_short_history_forecasts_its_average(spark):
-    rows = [(datetime(2024, month, 1), "a") for month in (1, 2, 2, 2)] + [(datetime(2024, 3, 1), "b")]
+    rows = [(datetime(2024, month, 1), "a") for month in (1, 2, 2, 2)]
+    rows.append((datetime(2024, 3, 1), "b"))
     table = constant_table(spark, rows, "ts timestamp_ntz, category string")
     assert_rows(demand_forecast(table, date(2024, 3, 1), n_months=1), [("a", "2024-3", 0, 2.0)])

@@ -1,4 +1,4 @@
-"""JSON histories, dates, the catalog and type coercion. All broken text is made up for the tests."""
+"""JSON histories, dates, the catalog and type coercion. Broken text is made up for the tests."""
 
 import json
 import random

@@ -33,7 +33,8 @@ def random_items(seed, categories="abc", purchases=120):
         buyer = rng.choice([1, 1, 1, 2, 3, None])
         ts = datetime(2024, 2, 8, 2, 30) + rng.choice([0, 1, 30, 31, 32, 62, 200]) * DAY
         ts += timedelta(microseconds=rng.choice([-1, 0, 0, 1]))
-        items += [(buyer, ts, row_order, n, rng.choice(categories)) for n in range(rng.randint(1, 3))]
+        for item_pos in range(rng.randint(1, 3)):
+            items.append((buyer, ts, row_order, item_pos, rng.choice(categories)))
     return items
 
 
@@ -53,7 +54,10 @@ def pair_counts(items):
 @pytest.mark.parametrize("rows_per_task", [37, 100_000])
 def test_pairs_equal_brute_force(spark, rows_per_task):
     items = random_items(1)
-    later = {pair: [(u, gap / DAY) for u, gap in found if gap] for pair, found in all_pairs(items).items()}
+    later = {
+        pair: [(buyer, gap / DAY) for buyer, gap in found if gap]
+        for pair, found in all_pairs(items).items()
+    }
     with as_if_huge(spark, rows_per_task):
         assert_rows(
             sequential_patterns(fact_table(spark, items)),
@@ -119,8 +123,12 @@ def test_tied_sequences_rank_by_their_text(spark):
 
 def test_chains_equal_brute_force(spark):
     rng = random.Random(4)
+
+    def moment():
+        return datetime(2024, 1, 1, rng.randrange(24)) + rng.randrange(5) * 90 * DAY
+
     items = [
-        (buyer, datetime(2024, 1, 1, rng.randrange(24)) + rng.randrange(5) * 90 * DAY, 0, 0, category)
+        (buyer, moment(), 0, 0, category)
         for buyer in [*range(20), None]
         for category in rng.choices("aabc", k=rng.randint(1, 9))
     ]

@@ -78,7 +78,8 @@ def test_trimming_repeats_until_nothing_is_removed(spark, values):
         q1, q3 = np.quantile(remaining, [0.25, 0.75])
         lower, upper = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
         kept = remaining[(remaining >= lower) & (remaining <= upper)]
-        expected.append((len(expected) + 1, len(remaining), lower, upper, len(remaining) - len(kept)))
+        removed = len(remaining) - len(kept)
+        expected.append((len(expected) + 1, len(remaining), lower, upper, removed))
         remaining = kept
     assert_rows(trim_until_stable(numbers(spark, [*values, NAN]), "x"), expected)
 
@@ -150,7 +151,8 @@ def test_shares_leave_out_nulls_but_not_empty_text(spark):
 
 
 def test_level_tells_a_null_group_from_a_subtotal(spark):
-    table = constant_table(spark, [("a", 1), ("a", 3), (None, 8), ("b", None)], "g string, x double")
+    rows = [("a", 1), ("a", 3), (None, 8), ("b", None)]
+    table = constant_table(spark, rows, "g string, x double")
     assert_rows(
         summary_by_groups(table, "x", ["g"]).select("level", "g", "count", "p50"),
         [("all", None, 3, 3.0), ("g", "a", 2, 2.0), ("g", None, 1, 8.0)],

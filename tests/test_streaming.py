@@ -15,6 +15,7 @@ from tests import small_shop
 from tests.support import assert_rows, login, purchase, rows_of, settings, user, user_table
 
 ROWS = small_shop.ROWS
+FIRST_DAY = datetime(2025, 1, 2)
 
 # The latest purchases come first, and rows 2 and 4 are delivered again.
 UNORDERED = [[ROWS[3], ROWS[2], ROWS[2]], [ROWS[1], *ROWS[4:]], [ROWS[0], ROWS[2], ROWS[4]]]
@@ -31,7 +32,7 @@ def run_with_crash(spark, tmp_path):
 
     def catch_up(make_job, deliveries):
         for rows in deliveries:
-            dated = [row | {"exported_at": row.get("exported_at", datetime(2025, 1, 2))} for row in rows]
+            dated = [row | {"exported_at": row.get("exported_at", FIRST_DAY)} for row in rows]
             user_table(spark, dated, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(arrivals)
         return make_job(str(folder)).catch_up(read_deliveries(spark, arrivals, files_per_batch=1))
 
@@ -110,7 +111,11 @@ def test_distribution_counts_add_up_over_batches(spark, run_with_crash):
 
 def test_an_earlier_row_replaces_one_that_arrived_before_it(spark, run_with_crash):
     nobody = {"user_name": None, "fullname": None, "email": None}
-    deliveries = [[user(9, **nobody), user(1)], [user(1), user(1, row_order=5)], [user(3, **nobody)]]
+    deliveries = [
+        [user(9, **nobody), user(1)],
+        [user(1), user(1, row_order=5)],
+        [user(3, **nobody)],
+    ]
     stored = run_with_crash(lambda folder: users.FirstUserRows(spark, folder), deliveries)
     assert_rows(stored.select("row_order", "id"), [(1, 1), (3, 3)])
 
