@@ -6,6 +6,7 @@ may be broadcast.
 """
 
 import math
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,6 +123,11 @@ def _row_bytes(schema: T.StructType) -> str:
     return " + ".join([f"{8 * (len(schema) + 1)}L", *content])
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Ship a module's functions inside the tasks that use them, so executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

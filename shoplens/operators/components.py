@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.execution import Stored, rows_per_task, store
+from shoplens.execution import Stored, rows_per_task, send_with_tasks, store
 from shoplens.operators.combining import lookup
 
+send_with_tasks(__name__)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the bigint edges ``src``, ``dst`` the ``leader`` of its component."""
@@ -46,32 +48,34 @@ def _follow(rows: DataFrame, name: str, leaders: Stored) -> DataFrame:
     return joined.withColumn(name, F.coalesce("_next", name)).drop("_next")
 
 
-def _choose_leaders(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
-    def leaders_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        src, dst, *priorities = (part.to_numpy() for part in pa.Table.from_batches(batches))
-        # The hash of a bigint is one-to-one, so numbering the priorities numbers the nodes.
-        _, first_seen, ends = np.unique(
-            np.concatenate(priorities), return_index=True, return_inverse=True
-        )
-        nodes = np.concatenate([src, dst])[first_seen]
-        ends = ends.reshape(2, -1)
-        leader = np.arange(len(nodes))
-        while (leader[ends[0]] != leader[ends[1]]).any():
-            np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-        yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+def _leaders_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a task's edges, the connected node with the smallest priority."""
+    batches = list(batches)
+    if not batches:
+        return
+    src, dst, *priorities = (part.to_numpy() for part in pa.Table.from_batches(batches))
+    # The hash of a bigint is one-to-one, so numbering the priorities numbers the nodes.
+    _, first_seen, ends = np.unique(
+        np.concatenate(priorities), return_index=True, return_inverse=True
+    )
+    nodes = np.concatenate([src, dst])[first_seen]
+    ends = ends.reshape(2, -1)
+    leader = np.arange(len(nodes))
+    while (leader[ends[0]] != leader[ends[1]]).any():
+        np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+
 
+def _choose_leaders(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     return (
         edges.repartition(n_tasks, "src", "dst")
         .withColumns({"src_priority": priority("src"), "dst_priority": priority("dst")})
-        .mapInArrow(leaders_within_task, "node bigint, leader bigint")
+        .mapInArrow(_leaders_within_task, "node bigint, leader bigint")
         .groupBy("node")
         .agg(F.min_by("leader", priority("leader")).alias("leader"))
     )

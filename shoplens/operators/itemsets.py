@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.execution import Stored, store, task_count
-from shoplens.operators.combining import lookup, union_tables
+from shoplens.operators.combining import join_on, lookup, union_tables
 from shoplens.operators.sampling import sample_rows
 
 ITEM_SEPARATOR = ", "
@@ -32,48 +32,44 @@ def as_text(df: DataFrame) -> DataFrame:
 
 def grow_patterns(
     records: DataFrame,
-    roots: Stored,
     extend: Callable[[DataFrame], DataFrame],
     min_support: float | Column,
+    by: Sequence[str] = (),
     repeats_allowed: bool = False,
 ) -> DataFrame:
-    """All frequent patterns of any length: the columns of ``roots``, ``pattern`` and ``freq``.
+    """All frequent patterns of any length: ``by``, ``total``, ``pattern`` and ``freq``.
 
-    Patterns form a tree whose nodes are numbered in column ``node``. ``roots`` has one node for
-    each group, with the group's ``total``. Each record has a ``weight`` and starts at its group's
-    root. ``extend`` turns a record into one row for each ``member`` that it can add next.
+    Each record has a ``weight`` and its group's ``total``. ``extend`` turns a record into one row
+    for each ``member`` that it can add next. The patterns of one length, a level, are numbered in
+    column ``node``, so that records carry a number around and not a list.
 
     A level is broadcast if it is small. If it is not, it holds so many frequent patterns that none
     of them is a hot key, and a shuffle join spreads evenly.
     """
-    inherited = [name for name in roots.df.columns if name != "node"]
-    parents = roots.select("*", "CAST(array() AS array<string>) AS pattern")
-    levels = []
-    while True:
-        offers = extend(records)
-        parents = store(
-            offers.groupBy("node", "member")
-            .agg(F.sum("weight").alias("offered"))
-            .join(parents.for_join(), "node")
-            .where(F.col("offered") / F.col("total") >= min_support)
-            .selectExpr(
-                *inherited,
-                "concat(pattern, array(member)) AS pattern",
-                "offered AS freq",
-                "node AS parent",
-                "monotonically_increasing_id() AS node",
-            )
-        )
-        levels.append(parents.df)
-        # A frequent set of k + 1 different members has k + 1 frequent subsets of size k.
-        if parents.rows < (1 if repeats_allowed else len(levels) + 1):
-            return union_tables(levels).drop("parent", "node")
-        steps = parents.select(
-            "parent AS node", "element_at(pattern, -1) AS member", "node AS child"
-        )
-        records = offers.join(steps.for_join(), ["node", "member"]).selectExpr(
-            "* EXCEPT (node, member, child)", "child AS node"
+
+    def frequent(counted: DataFrame, pattern: str, *steps: str) -> Stored:
+        level = counted.where(F.col("freq") / F.col("total") >= min_support).selectExpr(
+            *by, "total", f"{pattern} AS pattern", "freq", *steps
         )
+        return store(level.withColumn("node", F.monotonically_increasing_id()))
+
+    freq = F.sum("weight").alias("freq")
+    offers = extend(records)
+    level = frequent(offers.groupBy(*by, "total", "member").agg(freq), "array(member)", "member")
+    step = [*by, "member"]
+    matches = join_on(offers, level.select(*step, "node").for_join(), step).drop(*step, "total")
+    levels = [level.df]
+
+    # A frequent set of k + 1 different members has k + 1 frequent subsets of size k.
+    while level.rows > (0 if repeats_allowed else len(levels)):
+        step = ["parent", "member"]
+        parents = level.select(*by, "total", "pattern", "node AS parent")
+        offers = extend(matches.withColumnRenamed("node", "parent"))
+        counted = offers.groupBy(*step).agg(freq).join(parents.for_join(), "parent")
+        level = frequent(counted, "concat(pattern, array(member))", *step)
+        matches = offers.join(level.select(*step, "node").for_join(), step).drop(*step)
+        levels.append(level.df)
+    return union_tables(levels).select(*by, "total", "pattern", "freq")
 
 
 def _later_members(baskets: DataFrame) -> DataFrame:
@@ -98,23 +94,20 @@ def frequent_itemsets(
     ``min_support`` may be an expression over the ``by`` columns.
     """
     spark = baskets.sparkSession
-    weighted = store(_weighted(baskets, by), work=F.sum(F.size("items") ** 2))
-    roots = store(
-        weighted.df.groupBy(*by)
-        .agg(F.sum("weight").alias("total"))
-        .withColumn("node", F.monotonically_increasing_id() if by else F.lit(0))
+    weighted = store(
+        _weighted(baskets, by), total=F.sum("weight"), work=F.sum(F.size("items") ** 2)
     )
+    records = weighted.df.withColumn("passed", F.lit(0))
     if by:
-        records = lookup(weighted.df, roots.select(*by, "node"), by)
+        records = lookup(records, records.groupBy(*by).agg(F.sum("weight").alias("total")), by)
     else:
-        records = weighted.df.withColumn("node", F.lit(0))
-    records = records.selectExpr("node", "items", "weight", "0 AS passed")
+        records = records.withColumn("total", F.lit(weighted.metrics["total"]).cast("bigint"))
 
     # Few baskets can be much work if they are long, and then deserve more tasks than their bytes.
     n_tasks = task_count(spark, int(weighted.metrics["work"] or 0) // _WORK_PER_ROW)
     if n_tasks > task_count(spark, weighted.rows):
         records = records.repartition(n_tasks, "items").checkpoint()
-    patterns = grow_patterns(records, roots, _later_members, min_support)
+    patterns = grow_patterns(records, _later_members, min_support, by)
     return patterns.selectExpr(
         *by,
         "pattern AS items",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.domain import UNKNOWN
 from shoplens.execution import Stored, store
 from shoplens.functions.dates import epoch_micros
-from shoplens.operators.combining import constant_table, lookup, union_labelled, union_tables
+from shoplens.operators.combining import lookup, union_labelled, union_tables
 from shoplens.operators.itemsets import grow_patterns
 from shoplens.operators.ordering import running_totals, top
 
@@ -229,12 +229,13 @@ def frequent_chains(facts: DataFrame, min_support: float = CHAIN_SUPPORT) -> Dat
         )
     )
     returning_users = timelines.df.where("first_day < last_day").selectExpr(
-        "timeline", "last_day", "first_day - 1 AS ended", "1 AS weight", "0 AS node"
-    )
-    root = constant_table(facts.sparkSession, [(0, timelines.rows)], "node int, total bigint")
-    chains = grow_patterns(
-        returning_users, store(root), _later_categories, min_support, repeats_allowed=True
+        "timeline",
+        "last_day",
+        "first_day - 1 AS ended",
+        "1 AS weight",
+        f"{timelines.rows}L AS total",
     )
+    chains = grow_patterns(returning_users, _later_categories, min_support, repeats_allowed=True)
     return chains.where("size(pattern) > 1").select(
         F.array_join("pattern", CHAIN_SEPARATOR).alias("sequence"),
         F.size("pattern").alias("length"),

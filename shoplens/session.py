@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -21,10 +22,26 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(
-    name: str = "shoplens", settings: Mapping[str, str] | None = None
+    name: str = "shoplens", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; ``settings`` and ``spark-submit --conf`` override the defaults."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    """Start or join a session; ``overrides`` and ``spark-submit --conf`` take precedence."""
+    conf = SparkConf().setAppName(name).setAll(list((overrides or {}).items()))
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,18 +1,24 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
     path: str
-    name: str
     is_file: bool
+    size: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
 
 def _open(spark: SparkSession, path: str):
@@ -26,8 +32,10 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     handle, filesystem = _open(spark, path)
     if not filesystem.exists(handle):
         return []
-    found = {entry.getPath().toString(): entry.isFile() for entry in filesystem.listStatus(handle)}
-    return sorted(Entry(path, path.rpartition("/")[2], is_file) for path, is_file in found.items())
+    return sorted(
+        Entry(status.getPath().toString(), status.isFile(), status.getLen())
+        for status in filesystem.listStatus(handle)
+    )
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -42,6 +50,37 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(handle).getLength()
 
 
+class HadoopFile(io.RawIOBase):
+    """A seekable binary file, for reading small parts such as a footer."""
+
+    def __init__(self, spark: SparkSession, file: Entry):
+        handle, filesystem = _open(spark, file.path)
+        self._stream = filesystem.open(handle)
+        self._size = file.size
+        self._position = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origins = {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}
+        self._position = origins[whence] + offset
+        return self._position
+
+    def readinto(self, buffer: bytearray) -> int:
+        try:
+            self._stream.seek(self._position)
+            content = self._stream.readNBytes(len(buffer))
+        except Py4JJavaError as problem:
+            raise OSError(problem.java_exception.toString()) from problem
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
+
+    def __exit__(self, *_) -> None:
+        self._stream.close()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears whole or not at all. Fails if it exists."""
     handle, filesystem = _open(spark, path)

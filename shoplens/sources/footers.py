@@ -1,9 +1,13 @@
-"""Listing a delivery's Parquet files and reading their footers.
+"""Reading the footers of a delivery's Parquet files.
 
-Python tasks cannot use Hadoop's file systems, so this module reaches the files through Arrow's:
-local, HDFS, S3, Google Cloud Storage and Azure.
+Many footers are read by the executors. Python tasks cannot use Hadoop's file systems and go
+through Arrow's instead, so where Arrow cannot reach the files, or where there are only a few, the
+footers are fetched through Hadoop by threads of this process.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,74 +16,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shoplens.execution import concurrently, send_with_tasks
 from shoplens.operators.combining import constant_table
-from shoplens.sources.filesystem import qualified
+from shoplens.sources.filesystem import Entry, HadoopFile
 
-_LISTING_SCHEMA = "path string, uri string, file_name string, n_bytes bigint"
-_FOOTER_SCHEMA = "n_rows bigint, columns array<string>, layout binary, error string"
+send_with_tasks(__name__)
+
+_LISTING_SCHEMA = "path string, file_name string, n_bytes bigint"
+_FOOTER_SCHEMA = (
+    f"{_LISTING_SCHEMA}, n_rows bigint, columns array<string>, layout binary, error string"
+)
 
 # Reading this many footers takes less time than starting the tasks that would share the work.
-_FEW_FILES = 32
-
-
-def _arrow_uri(path: str) -> str:
-    return quote(path.replace("s3a://", "s3://", 1), safe=":/@")
-
-
-def _list_files(spark: SparkSession, path: str) -> list[dict]:
-    """The file at ``path``, or the visible '.parquet' files directly in that folder."""
-    path = qualified(spark, path)
-    filesystem, inner_path = fs.FileSystem.from_uri(_arrow_uri(path))
-    itself = filesystem.get_file_info(inner_path)
-    if itself.is_file:
-        found = {path: itself}
-    else:
-        entries = filesystem.get_file_info(fs.FileSelector(inner_path, allow_not_found=True))
-        found = {
-            f"{path}/{entry.base_name}": entry
-            for entry in entries
-            if entry.is_file and entry.base_name.endswith(".parquet")
-        }
-    return [
-        {"path": path, "uri": _arrow_uri(path), "file_name": entry.base_name, "n_bytes": entry.size}
-        for path, entry in found.items()
-        if not entry.base_name.startswith(("_", "."))
-    ]
-
-
-def read_footers(spark: SparkSession, path: str, verify_pages: bool = False) -> DataFrame:
+_FEW_FILES = 64
+
+# A passing fault of the storage must not make a healthy file look damaged.
+_ATTEMPTS = 3
+
+
+def read_footers(
+    spark: SparkSession, files: Sequence[Entry], verify_pages: bool = False
+) -> DataFrame:
     """One row per file: its rows, columns and ``layout``, or the ``error`` that reading it gave.
 
-    ``layout`` is the serialised Arrow schema. With ``verify_pages`` all data is decoded too.
+    ``layout`` is the serialised Arrow schema. With ``verify_pages`` all data is decoded too, which
+    is always left to the executors.
     """
-    schema = T.StructType.fromDDL(f"{_LISTING_SCHEMA}, {_FOOTER_SCHEMA}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def footer(uri: str) -> dict:
-        # Failing to open a file fails the task, which Spark retries. Only content that is no
-        # Parquet counts as unreadable.
-        filesystem, inner_path = fs.FileSystem.from_uri(uri)
-        with filesystem.open_input_file(inner_path) as source:
+    listing = [(file.path, file.name, file.size) for file in files]
+    if verify_pages or (len(files) > _FEW_FILES and _arrow_reaches(files[0].path)):
+        schema = to_arrow_schema(T.StructType.fromDDL(_FOOTER_SCHEMA))
+        return constant_table(spark, listing, _LISTING_SCHEMA).mapInArrow(
+            partial(_add_footers, schema, verify_pages), _FOOTER_SCHEMA
+        )
+    footers = concurrently(
+        spark, *(partial(_footer, partial(HadoopFile, spark, file)) for file in files)
+    )
+    return constant_table(spark, map(tuple.__add__, listing, footers), _FOOTER_SCHEMA).coalesce(1)
+
+
+def _footer(open_file: Callable[[], BinaryIO], verify_pages: bool = False) -> tuple:
+    """Rows, columns, layout and error. A file that cannot even be opened raises."""
+    for _ in range(_ATTEMPTS):
+        with open_file() as source:
             try:
                 file = parquet.ParquetFile(
                     source, coerce_int96_timestamp_unit="us", page_checksum_verification=True
                 )
                 if verify_pages:
                     file.scan_contents()
+                layout = file.schema_arrow.remove_metadata()
+                return file.metadata.num_rows, layout.names, layout.serialize().to_pybytes(), None
             except (pa.ArrowException, OSError) as problem:
-                return {"error": str(problem)}
-            return {
-                "n_rows": file.metadata.num_rows,
-                "columns": file.schema_arrow.names,
-                "layout": file.schema_arrow.remove_metadata().serialize().to_pybytes(),
-            }
-
-    def with_footers(files: list[dict]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([f | footer(f["uri"]) for f in files], arrow_schema)
-
-    files = _list_files(spark, path)
-    if 0 < len(files) <= _FEW_FILES and not verify_pages:
-        return spark.createDataFrame(pa.table(with_footers(files)), schema).coalesce(1)
-    return constant_table(spark, map(dict.values, files), _LISTING_SCHEMA).mapInArrow(
-        lambda batches: (with_footers(batch.to_pylist()) for batch in batches), schema
-    )
+                error = str(problem)
+    return None, None, None, error
+
+
+def _add_footers(
+    schema: pa.Schema, verify_pages: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = (
+            (*file.values(), *_footer(partial(_open_with_arrow, file["path"]), verify_pages))
+            for file in batch.to_pylist()
+        )
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def _open_with_arrow(path: str) -> pa.NativeFile:
+    uri = quote(path.replace("s3a://", "s3://", 1), safe=":/@")
+    filesystem, inner_path = fs.FileSystem.from_uri(uri)
+    return filesystem.open_input_file(inner_path)
+
+
+def _arrow_reaches(path: str) -> bool:
+    try:
+        _open_with_arrow(path).close()
+    except (pa.ArrowException, OSError):
+        return False
+    return True

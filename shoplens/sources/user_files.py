@@ -21,7 +21,7 @@ from shoplens.functions.columns import column, is_floating
 from shoplens.functions.dates import from_epoch_nanos
 from shoplens.operators.combining import lookup, union_tables
 from shoplens.operators.ordering import running_totals
-from shoplens.sources.filesystem import literal_path
+from shoplens.sources.filesystem import Entry, list_entries, literal_path, qualified
 from shoplens.sources.footers import read_footers
 from shoplens.sources.sinks import write_csv
 from shoplens.sources.tables import spread
@@ -45,7 +45,7 @@ class UserFiles:
     def __init__(self, spark: SparkSession, path: str, verify_pages: bool = False):
         self._spark = spark
         footers = store(
-            read_footers(spark, path, verify_pages),
+            read_footers(spark, _parquet_files(spark, path), verify_pages),
             n_files=F.count("n_rows"),
             n_rows=F.sum("n_rows"),
             n_bytes=F.sum("n_bytes"),
@@ -130,6 +130,17 @@ class UserFiles:
         return counted.selectExpr("file_name AS _file", "upto - n_rows AS _first_row")
 
 
+def _parquet_files(spark: SparkSession, path: str) -> list[Entry]:
+    itself = qualified(spark, path)
+    return [
+        entry
+        for entry in list_entries(spark, path)
+        if entry.is_file
+        and (entry.name.endswith(".parquet") or entry.path == itself)
+        and not entry.name.startswith(("_", "."))
+    ]
+
+
 def _without_common_type(parts: Iterable[DataFrame]) -> set[str]:
     """The columns that are, say, numbers in one part and text in another, or untyped in all."""
     kinds = defaultdict(set)

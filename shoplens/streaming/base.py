@@ -4,15 +4,18 @@ Purchases arrive up to a year late and rows may be redelivered at any time, so n
 watermark: nothing is dropped for being late, and state is kept for good.
 """
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens.domain import FEED_SCHEMA
+from shoplens.session import settings
 from shoplens.sources.keyed_table import KeyedTable
 from shoplens.sources.versions import current, publish, versions
 
+# State that is never dropped would outgrow the heap, so RocksDB holds it.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,12 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-
-def _keep_state_off_heap(spark: SparkSession) -> None:
-    """State that is never dropped outgrows the heap, so RocksDB holds it unless configured else."""
-    for key, value in _STATE_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def read_deliveries(
@@ -69,20 +68,27 @@ class StreamJob(ABC):
     def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         """Point the writer at the table."""
 
-    def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for files at an interval such as '1 minute', or stop after those already there."""
-        _keep_state_off_heap(deliveries.sparkSession)
+    def start(
+        self, deliveries: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Look for files at an interval such as '1 minute', or stop after those already there.
+
+        ``state_partitions`` defaults to ``spark.sql.shuffle.partitions`` and is fixed for good by
+        the first start.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self._sink(self.transform(deliveries).writeStream)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        sizing = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+        with _STARTING, settings(self.spark, _STATE_SETTINGS | sizing):
+            return writer.start()
 
-    def catch_up(self, deliveries: DataFrame) -> DataFrame:
+    def catch_up(self, deliveries: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived and return the result."""
-        self.start(deliveries).awaitTermination()
+        self.start(deliveries, state_partitions=state_partitions).awaitTermination()
         return self.result()
 
 

@@ -3,8 +3,7 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.domain import USER_SCHEMA
 from shoplens.execution import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from shoplens.operators.combining import constant_table
+from shoplens.session import settings
 
 TABLES = ("user_records", "user_feed", "user_legacy", "user_nested", "catalog_entries")
 
@@ -28,22 +28,6 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def as_if_huge(spark: SparkSession, rows_per_task: int):
     """Make small tables take the paths of huge ones: no broadcasts, salted keys, many slices."""
     return settings(

@@ -11,7 +11,8 @@ from shoplens.execution import BROADCAST_BYTES_SETTING, checkpoint_folder, concu
 from shoplens.functions.ratios import exact_product, four_decimals, fraction_order
 from shoplens.operators.combining import constant_table, lookup, union_tables
 from shoplens.operators.ordering import running_totals, top, with_position
-from tests.support import as_if_huge, assert_rows, rows_of, settings
+from shoplens.session import settings
+from tests.support import as_if_huge, assert_rows, rows_of
 
 
 def test_stored_tables_are_reliable_checkpoints_in_the_shared_folder(spark):

@@ -10,13 +10,14 @@ import pytest
 from pyarrow import parquet
 
 from shoplens.operators.combining import constant_table
+from shoplens.session import settings
 from shoplens.sources.catalog_file import UnreadableCatalog, read_catalog
 from shoplens.sources.keyed_table import KeyedTable
 from shoplens.sources.sinks import read_csv, write_csv, write_listings
 from shoplens.sources.user_files import NoUsableFiles, UserFiles
 from shoplens.sources.versions import current, publish
 from tests.small_shop import CATALOG_DOCUMENT, PRODUCTS
-from tests.support import assert_rows, settings
+from tests.support import assert_rows
 
 NO_MERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -70,10 +71,10 @@ def test_structs_join_json_text_and_nanosecond_times_are_read(spark, tmp_path):
 
 
 def test_many_files_are_inspected_on_executors_and_numbered_by_name(spark, tmp_path):
-    for number in range(40):
+    for number in range(70):
         write_file(tmp_path / f"{number:02}.parquet", n=[2 * number, 2 * number + 1])
     rows = UserFiles(spark, str(tmp_path)).read()
-    assert_rows(rows.select("row_order", "n"), [(n, n) for n in range(80)])
+    assert_rows(rows.select("row_order", "n"), [(n, n) for n in range(140)])
 
 
 def test_a_single_file_is_accepted_whatever_its_extension(spark, tmp_path):

@@ -13,7 +13,8 @@ from shoplens.operators.cleaning import parse_dates
 from shoplens.operators.coercion import coerce_types
 from shoplens.operators.combining import constant_table
 from shoplens.operators.histories import login_features, purchase_features, value_measures
-from tests.support import assert_rows, rows_of, settings
+from shoplens.session import settings
+from tests.support import assert_rows, rows_of
 
 NAN, INF = float("nan"), float("inf")
 

@@ -12,7 +12,7 @@ from shoplens.operators.sequences import sequential_patterns
 from shoplens.streaming import purchases, users
 from shoplens.streaming.base import read_deliveries
 from tests import small_shop
-from tests.support import assert_rows, login, purchase, rows_of, settings, user, user_table
+from tests.support import assert_rows, login, purchase, rows_of, user, user_table
 
 ROWS = small_shop.ROWS
 FIRST_DAY = datetime(2025, 1, 2)
@@ -34,14 +34,14 @@ def run_with_crash(spark, tmp_path):
         for rows in deliveries:
             dated = [row | {"exported_at": row.get("exported_at", FIRST_DAY)} for row in rows]
             user_table(spark, dated, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(arrivals)
-        return make_job(str(folder)).catch_up(read_deliveries(spark, arrivals, files_per_batch=1))
+        stream = read_deliveries(spark, arrivals, files_per_batch=1)
+        return make_job(str(folder)).catch_up(stream, state_partitions=2)
 
     def run(make_job, deliveries):
-        with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-            catch_up(make_job, deliveries[:-1])
-            for record in (folder / "checkpoint" / "commits").glob(f"*{len(deliveries) - 2}*"):
-                record.unlink()
-            return catch_up(make_job, deliveries[-1:])
+        catch_up(make_job, deliveries[:-1])
+        for record in (folder / "checkpoint" / "commits").glob(f"*{len(deliveries) - 2}*"):
+            record.unlink()
+        return catch_up(make_job, deliveries[-1:])
 
     return run
 
