@@ -99,11 +99,13 @@ def _manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _merge_users(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    table, rows = UserTable(spark, args.output), _files(spark, args).read()
-    if args.delivery:
-        table.merge(args.delivery, rows)
+    table, files = UserTable(spark, args.output), _files(spark, args)
+    if args.delivery is None:
+        table.create(files.read())
+    elif files.all_have("row_order"):
+        table.merge(args.delivery, files.read())
     else:
-        table.create(rows)
+        raise SystemExit("A delivery needs a row_order column, by which repeats are recognised.")
     return table.read().groupBy("origin").count()
 
 

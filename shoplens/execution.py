@@ -12,7 +12,9 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from posixpath import normpath
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,12 +55,11 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a local session may run without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = context.getCheckpointDir()
-    if folder is not None:
+    root, folder = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if folder and (root is None or normpath(urlparse(root).path or "/") in folder):
         return folder
-    root = spark.conf.get("spark.checkpoint.dir", None)
     if root is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="shoplens-")
     context.setCheckpointDir(root)

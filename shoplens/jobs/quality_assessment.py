@@ -16,17 +16,37 @@ from shoplens.sources.versions import publish
 logger = logging.getLogger(__name__)
 
 
-def profile_and_clean(users: DataFrame) -> tuple[Cleaning, DataFrame]:
-    """Clean ``users``, and profile it at ``stage`` 'raw' and 'cleaned'."""
+class Assessment:
+    """A user table's cleaning, and its ``profiles`` at ``stage`` 'raw' and 'cleaned'.
 
-    def clean_then_profile() -> tuple[Cleaning, DataFrame]:
-        cleaning = Cleaning(users)
-        return cleaning, store(quality_profile(cleaning.cleaned)).df
+    With a ``cleaned_path``, the cleaned table is written there if anything was removed, and it is
+    the written table that is profiled.
+    """
+
+    def __init__(self, users: DataFrame, cleaned_path: str | None = None):
+        def clean_then_profile() -> DataFrame:
+            self.cleaning = Cleaning(users)
+            self.cleaned = self.cleaning.cleaned
+            if cleaned_path:
+                self.cleaned = write_cleaned(self.cleaning, cleaned_path, only_if_deleted=True)
+            return store(quality_profile(self.cleaned)).df
 
-    raw, (cleaning, cleaned) = concurrently(
-        users.sparkSession, lambda: store(quality_profile(users)).df, clean_then_profile
-    )
-    return cleaning, union_labelled("stage", {"raw": raw, "cleaned": cleaned})
+        raw, cleaned = concurrently(
+            users.sparkSession, lambda: store(quality_profile(users)).df, clean_then_profile
+        )
+        self.profiles = union_labelled("stage", {"raw": raw, "cleaned": cleaned})
+
+    def write_evidence(self, folder: str) -> None:
+        """Write the profiles, both stages' columns, the cleaning log and the findings as JSON."""
+        stages = {"raw": self.cleaning.users, "cleaned": self.cleaned}
+        columns = {stage: table_summary(users) for stage, users in stages.items()}
+        concurrently(
+            self.profiles.sparkSession,
+            lambda: write_json(self.profiles, f"{folder}/profiles"),
+            lambda: write_json(union_labelled("stage", columns), f"{folder}/columns"),
+            lambda: write_json(self.cleaning.audit(), f"{folder}/cleaning_log"),
+            lambda: write_json(quality_findings(self.profiles), f"{folder}/findings"),
+        )
 
 
 def write_cleaned(cleaning: Cleaning, path: str, only_if_deleted: bool = False) -> DataFrame:
@@ -40,19 +60,6 @@ def write_cleaned(cleaning: Cleaning, path: str, only_if_deleted: bool = False)
     return write_parquet(cleaning.cleaned, path)
 
 
-def write_evidence(cleaning: Cleaning, profiles: DataFrame, folder: str) -> None:
-    """Write the profiles, both stages' columns, the cleaning log and the findings as JSON."""
-    stages = {"raw": cleaning.users, "cleaned": cleaning.cleaned}
-    columns = union_labelled("stage", {stage: table_summary(df) for stage, df in stages.items()})
-    concurrently(
-        profiles.sparkSession,
-        lambda: write_json(profiles, f"{folder}/profiles"),
-        lambda: write_json(columns, f"{folder}/columns"),
-        lambda: write_json(cleaning.audit(), f"{folder}/cleaning_log"),
-        lambda: write_json(quality_findings(profiles), f"{folder}/findings"),
-    )
-
-
 def assess_quality(
     spark: SparkSession, input_path: str, output_dir: str, verify_pages: bool = False
 ) -> JobResult:
@@ -61,12 +68,8 @@ def assess_quality(
     The returned table holds both profiles.
     """
     files = UserFiles(spark, input_path, verify_pages)
-    cleaning, profiles = profile_and_clean(files.read())
     with publish(spark, output_dir) as run:
         files.report_unreadable(run)
-        concurrently(
-            spark,
-            lambda: write_cleaned(cleaning, f"{run}/cleaned_users", only_if_deleted=True),
-            lambda: write_evidence(cleaning, profiles, run),
-        )
-    return JobResult(run, profiles)
+        assessment = Assessment(files.read(), cleaned_path=f"{run}/cleaned_users")
+        assessment.write_evidence(run)
+    return JobResult(run, assessment.profiles)

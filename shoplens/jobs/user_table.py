@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shoplens.domain import IDENTITY
 from shoplens.execution import store
-from shoplens.operators.combining import join_on
+from shoplens.functions.columns import present
+from shoplens.operators.combining import join_on, union_tables
 from shoplens.operators.duplicates import deduplicate
 from shoplens.sources.keyed_table import KeyedTable
 
@@ -43,14 +44,14 @@ class UserTable:
         )
         fresh = store(
             arrived.df.join(counted, "row_order", "left_anti")
+            .select(present(delivery, known.columns))
             .withColumns({"n_rows": F.lit(1), "origin": F.lit(FEED_ORIGIN)})
-            .select(known.columns)
         )
         concerned = join_on(
             known, store(fresh.df.select(*IDENTITY).distinct()).for_join(), IDENTITY, "left_semi"
         )
         merged = deduplicate(
-            concerned.unionByName(fresh.df),
+            union_tables([concerned, fresh.df]),
             order_by=F.struct(F.col("origin") == FEED_ORIGIN, "row_order"),
             n_rows=F.sum("n_rows"),
         )

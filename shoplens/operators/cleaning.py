@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.domain import DATE_COLUMNS, LINEAGE_COLUMNS, REQUIRED_COLUMNS, SPARSE_SHARE
+from shoplens.domain import (
+    DATE_COLUMNS,
+    HISTORY_COLUMNS,
+    IDENTITY,
+    LINEAGE_COLUMNS,
+    REQUIRED_COLUMNS,
+    SPARSE_SHARE,
+)
 from shoplens.execution import store
 from shoplens.functions.columns import (
     as_number,
@@ -83,6 +90,24 @@ def drop_outlier_rows(
     return users.where(~fences.excludes(as_number(name)))
 
 
+def trimmed_for_cleaning(
+    users: DataFrame, wanted: Sequence[str], presence_of: Sequence[str] = HISTORY_COLUMNS
+) -> DataFrame:
+    """The least that ``Cleaning`` must shuffle to decide on each row and to clean ``wanted``.
+
+    Catalyst cannot prune for it, because every column's missing share is measured. A column in
+    ``presence_of`` that is not wanted keeps only whether it is missing; the rest are dropped.
+    """
+    whole = {"row_order", *IDENTITY, "income", *wanted}
+    return users.select(
+        *(
+            column(name) if name in whole else F.when(~is_missing(users, name), True).alias(name)
+            for name in users.columns
+            if name in whole or name in presence_of
+        )
+    )
+
+
 class Cleaning:
     """One cleaning of a user table: the result, the audit and the rejected rows.
 

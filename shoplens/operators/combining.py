@@ -78,7 +78,9 @@ def lookup(
         return marked.withColumn("_salt", salt).drop("_hot_key", "_ways")
 
     ways = F.coalesce("_ways", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*map(column, rows.columns)), ways)
+    # The salt comes from the row's content, so a retried task sends each row the same way.
+    hashable = (column(name) for name, data_type in rows.dtypes if "map<" not in data_type)
+    one_salt = F.pmod(F.xxhash64(*hashable), ways)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     joined = join_on(salted(rows, one_salt), salted(stored.df, every_salt), [*keys, "_salt"], how)
     return joined.drop("_salt")

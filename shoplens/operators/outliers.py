@@ -90,8 +90,8 @@ def trim_until_stable(df: DataFrame, measure: str) -> DataFrame:
         positions = (F.lit(start + level * (remaining - 1)) for level in (0.25, 0.75))
         fences = Fences.around(*ranked.df.agg(*map(value_at, positions)).first())
         too_low, not_too_high = ranked.df.agg(
-            F.sum(F.when((value < fences.lower) & ~F.isnan(F.lit(fences.lower)), n).otherwise(0)),
-            F.sum(F.when(value > fences.upper, 0).otherwise(n)),
+            F.sum(F.when(fences.too_low(value), n).otherwise(0)),
+            F.sum(F.when(fences.too_high(value), 0).otherwise(n)),
         ).first()
         start, end = max(start, too_low), min(end, not_too_high)
         removed = remaining - (end - start)

@@ -33,9 +33,16 @@ class Fences(NamedTuple):
         reach = FENCE_REACH * (q3 - q1)
         return cls(q1 - reach, q3 + reach)
 
+    def too_low(self, value: Column) -> Column:
+        # Infinite quartiles give a NaN fence, which Spark would rank above every value.
+        return F.coalesce(value < F.nanvl(F.lit(self.lower), F.lit(None)), F.lit(False))
+
+    def too_high(self, value: Column) -> Column:
+        return F.coalesce(value > self.upper, F.lit(False))
+
     def excludes(self, value: Column) -> Column:
         """True for a value strictly outside; false for all others and for a null."""
-        return F.coalesce((value < self.lower) | (value > self.upper), F.lit(False))
+        return self.too_low(value) | self.too_high(value)
 
 
 def stack_measures(df: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

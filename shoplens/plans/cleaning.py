@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.domain import IDENTITY
+from shoplens.domain import DATE_COLUMNS, IDENTITY
 from shoplens.execution import scratch_folder
 from shoplens.jobs.quality_assessment import write_cleaned
 from shoplens.operators import cleaning, duplicates, linking
 from shoplens.operators.cleaning import Cleaning
+from shoplens.operators.quality import data_columns
 from shoplens.plans import inputs
 from shoplens.sources.versions import publish
 
@@ -21,12 +22,14 @@ def clean_users(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning step affected, its fences, and the table's shape before and after."""
-    return Cleaning(inputs.users(spark, data_dir)).audit()
+    users = inputs.users(spark, data_dir)
+    trimmed = cleaning.trimmed_for_cleaning(users, ["age", *DATE_COLUMNS], data_columns(users))
+    return Cleaning(trimmed).audit()
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that cleaning removes, with the reason."""
-    return Cleaning(inputs.users(spark, data_dir)).rejects()
+    return inputs.cleaning_of(spark, data_dir, "source_file", "id").rejects()
 
 
 def deduplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:

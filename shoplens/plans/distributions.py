@@ -7,7 +7,6 @@ from shoplens.execution import scratch_folder
 from shoplens.functions.columns import as_number
 from shoplens.jobs.distribution_report import report_distributions
 from shoplens.operators import density, distributions, sampling
-from shoplens.operators.cleaning import Cleaning
 from shoplens.operators.distributions import ACTIVITY_BANDS, CHART_BINS, SESSION_BANDS
 from shoplens.operators.histories import login_features, value_measures
 from shoplens.operators.quantiles import ValueCounts
@@ -89,7 +88,7 @@ def sampled_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income of cleaned users by country and gender, with subtotals."""
-    outcome = Cleaning(inputs.users(spark, data_dir))
+    outcome = inputs.cleaning_of(spark, data_dir, "country", "gender")
     cleaned = outcome.in_full_layout(outcome.cleaned)
     return distributions.summary_by_groups(cleaned, "income", ["country", "gender"])
 

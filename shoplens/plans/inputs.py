@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.execution import concurrently, store
 from shoplens.operators.catalog import product_catalog
+from shoplens.operators.cleaning import Cleaning, trimmed_for_cleaning
 from shoplens.operators.purchases import explode_items, parse_purchases, with_products
 from shoplens.sources.tables import read_for_parsing, read_table
 
@@ -18,6 +19,11 @@ def users_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "user_records")
 
 
+def cleaning_of(spark: SparkSession, data_dir: str, *wanted: str) -> Cleaning:
+    """The cleaning of the user export, for work that needs only the ``wanted`` columns."""
+    return Cleaning(trimmed_for_cleaning(users(spark, data_dir), wanted))
+
+
 def distinct_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily deliveries with each redelivered row once."""
     return read_table(spark, data_dir, "user_feed").dropDuplicates(["row_order"])

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.domain import HISTORY_COLUMNS
 from shoplens.models import clusters, demand, lookalikes, next_category, refund_risk
-from shoplens.operators.cleaning import Cleaning
 from shoplens.plans import inputs
 
 REFUND_HOLDOUT_START = date(2024, 7, 1)
@@ -14,7 +14,8 @@ FORECAST_START = date(2024, 10, 1)
 
 def user_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of the cleaned users, learned from the five value measures."""
-    return clusters.value_clusters(Cleaning(inputs.users(spark, data_dir)).cleaned)
+    cleaned = inputs.cleaning_of(spark, data_dir, "id", *HISTORY_COLUMNS).cleaned
+    return clusters.value_clusters(cleaned)
 
 
 def refund_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

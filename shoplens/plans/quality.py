@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.domain import VALUE_MEASURES
 from shoplens.execution import scratch_folder
-from shoplens.jobs.quality_assessment import assess_quality, profile_and_clean
+from shoplens.jobs.quality_assessment import Assessment, assess_quality
 from shoplens.operators import duplicates, outliers, quality
 from shoplens.operators.histories import value_measures
 from shoplens.plans import inputs
@@ -32,8 +32,7 @@ def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each problem before cleaning beside its state afterwards."""
-    _, profiles = profile_and_clean(inputs.users_to_parse(spark, data_dir))
-    return quality.quality_findings(profiles)
+    return quality.quality_findings(Assessment(inputs.users_to_parse(spark, data_dir)).profiles)
 
 
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.domain import VALUE_MEASURES
+from shoplens.domain import HISTORY_COLUMNS, VALUE_MEASURES
 from shoplens.execution import concurrently, scratch_folder
 from shoplens.jobs.high_value_export import export_high_value_users
 from shoplens.operators import sales, segments
-from shoplens.operators.cleaning import Cleaning
 from shoplens.operators.segments import Segment
 from shoplens.plans import inputs
 from shoplens.sources.tables import table_path
@@ -56,8 +55,8 @@ def high_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_value_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who enters or leaves the segment when the table is cleaned first."""
-    users = inputs.users_to_parse(spark, data_dir)
-    return segments.segment_changes(users, Cleaning(inputs.users(spark, data_dir)).cleaned)
+    cleaned = inputs.cleaning_of(spark, data_dir, *HISTORY_COLUMNS).cleaned
+    return segments.segment_changes(inputs.users_to_parse(spark, data_dir), cleaned)
 
 
 def high_value_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:

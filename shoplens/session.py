@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -25,7 +25,10 @@ def build_session(
     name: str = "shoplens", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; ``overrides`` and ``spark-submit --conf`` take precedence."""
-    conf = SparkConf().setAppName(name).setAll(list((overrides or {}).items()))
+    chosen = list((overrides or {}).items())
+    # Only once the JVM runs can a SparkConf see what spark-submit was given.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(name).setAll(chosen)
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

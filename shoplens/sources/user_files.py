@@ -6,6 +6,7 @@ is inspected first, and the files are read layout by layout.
 """
 
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
@@ -28,6 +29,9 @@ from shoplens.sources.tables import spread
 
 logger = logging.getLogger(__name__)
 
+# pandas stores a frame's unnamed index in such columns. They are no data.
+_PANDAS_INDEX = re.compile(r"__index_level_\d+__")
+
 
 class NoUsableFiles(ValueError):
     """A delivery holds no Parquet file that can be read."""
@@ -68,6 +72,10 @@ class UserFiles:
         if self.n_unreadable:
             write_csv(self.unreadable, f"{folder}/unreadable_files", ["file_name"])
 
+    def all_have(self, name: str) -> bool:
+        """Whether every readable file has this column."""
+        return self._usable.where(~F.array_contains("columns", name)).isEmpty()
+
     def manifest(self) -> DataFrame:
         """Each readable file with its rows, the delivery's total and its column names."""
         return self._usable.select(
@@ -105,7 +113,7 @@ class UserFiles:
             fields = (f.with_type(pa.int64()) if f.name in in_nanos else f for f in layout)
             reader = reader.schema(from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True))
         rows = self._with_lineage(reader.parquet(*map(literal_path, paths)))
-        return rows.withColumns(
+        return rows.drop(*filter(_PANDAS_INDEX.fullmatch, layout.names)).withColumns(
             {name: from_epoch_nanos(column(name)) for name in in_nanos}
             | {field.name: F.lit(None) for field in layout if pa.types.is_null(field.type)}
         )

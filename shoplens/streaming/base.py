@@ -8,6 +8,7 @@ import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens.domain import FEED_SCHEMA
@@ -30,13 +31,19 @@ _STARTING = threading.Lock()
 def read_deliveries(
     spark: SparkSession, folder: str, schema: str = FEED_SCHEMA, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
+    """The Parquet files that arrive in a folder, as a stream.
+
+    A job that needs ``row_order`` stops at a row without one: all such rows would look like
+    redeliveries of each other.
+    """
+    unnumbered = F.raise_error("A delivered row has no row_order.")
     return (
         spark.readStream.schema(schema)
         .options(maxFilesPerTrigger=files_per_batch, pathGlobFilter="*.parquet")
         # By default a file is ignored if it is a week older than the newest one seen.
         .option("maxFileAge", "36500d")
         .parquet(folder)
+        .withColumn("row_order", F.coalesce("row_order", unnumbered))
     )
 
 

@@ -78,8 +78,9 @@ def test_many_files_are_inspected_on_executors_and_numbered_by_name(spark, tmp_p
 
 
 def test_a_single_file_is_accepted_whatever_its_extension(spark, tmp_path):
-    write_file(tmp_path / "users.pq", row_order=[7], source_file=["original"])
-    assert_rows(UserFiles(spark, str(tmp_path / "users.pq")).read(), [(7, "original")])
+    path = tmp_path / "users.pq"
+    write_file(path, row_order=[7], source_file=["original"], __index_level_0__=[3])
+    assert_rows(UserFiles(spark, str(path)).read(), [(7, "original")])
 
 
 def test_damage_behind_an_intact_footer_is_found_on_request(spark, tmp_path):

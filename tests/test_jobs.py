@@ -134,7 +134,7 @@ def test_merged_users_do_not_depend_on_order_or_redelivery(spark, tmp_path):
     table.merge("late", late)
     table.merge("early", user_table(spark, [same_person_as(2, 3), same_person_as(2, 9)]))
     table.merge("late", late)
-    table.merge("late-again", late)
+    table.merge("late-again", late.drop("address"))
     expected = [("user_records", 50, 1, 3), ("user_feed", 3, 2, 2)]
     assert_rows(table.read().select("origin", "row_order", "id", "n_rows"), expected)
 

@@ -1,6 +1,6 @@
 """Profiling, deduplicating and cleaning small hand-built tables with made-up flaws."""
 
-from shoplens.operators.cleaning import Cleaning, drop_sparse_columns
+from shoplens.operators.cleaning import Cleaning, drop_sparse_columns, trimmed_for_cleaning
 from shoplens.operators.combining import constant_table, union_labelled
 from shoplens.operators.duplicates import deduplicate, duplicate_rows, duplicate_stats
 from shoplens.operators.quality import (
@@ -128,6 +128,15 @@ def test_cleaning_accounts_for_every_row_cell_and_column(spark):
     }
 
 
+def test_a_trimmed_table_is_cleaned_like_the_whole_one(spark):
+    whole = flawed_users(spark)
+    trimmed = trimmed_for_cleaning(whole, ["age"])
+    assert "address" not in trimmed.columns
+    assert rows_of(Cleaning(trimmed).cleaned, "row_order", "age") == rows_of(
+        Cleaning(whole).cleaned, "row_order", "age"
+    )
+
+
 def test_steps_skip_a_required_column_that_was_dropped(spark):
     rows = [user(n, income=None if n < 3 else 10.0**n, age=None) for n in range(10)]
     cleaning = Cleaning(user_table(spark, rows))

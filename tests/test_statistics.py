@@ -53,6 +53,7 @@ def test_outliers_lie_strictly_outside_the_fences(spark):
     table = numbers(spark, [1, 2, 3, 4, 5, 100, None, NAN])
     assert_rows(outlier_stats(table), [("x", 6, 2.25, 4.75, -1.5, 8.5, 1, 12.5)])
     assert outlier_stats(numbers(spark, [-1, 2, 3, 4, 7])).first()["count"] == 0
+    assert outlier_stats(numbers(spark, [INF, INF, INF])).first()["count"] == 0
 
 
 def test_outlier_stats_skip_text_and_report_measures_without_values(spark):

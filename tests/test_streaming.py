@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoplens.domain import FEED_SCHEMA
 from shoplens.operators.baskets import category_baskets
@@ -60,6 +61,11 @@ def test_facts_are_stored_exactly_once(spark, run_with_crash, facts):
     assert rows_of(stored) == rows_of(facts)
 
 
+def test_rows_without_a_number_stop_the_stream(spark, run_with_crash):
+    with pytest.raises(StreamingQueryException, match="no row_order"):
+        run_with_crash(with_catalog(spark, purchases.FactTable), [[user(1, row_order=None)], []])
+
+
 def test_a_late_purchase_reopens_its_basket(spark, run_with_crash, facts):
     stored = run_with_crash(with_catalog(spark, purchases.DailyBaskets), UNORDERED)
     assert rows_of(stored) == rows_of(category_baskets(facts))
