@@ -14,8 +14,6 @@ from shoplens.execution import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from shoplens.operators.combining import constant_table
 from shoplens.session import settings
 
-TABLES = ("user_records", "user_feed", "user_legacy", "user_nested", "catalog_entries")
-
 FACT_SCHEMA = (
     "row_order bigint, item_pos int, user_id bigint, ts timestamp_ntz, payment_method string, "
     "payment_status string, item_id string, category string, price double"
@@ -110,10 +108,9 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

@@ -1,10 +1,12 @@
-"""Every analysis with a fixed result equals its DuckDB statement on the sample data."""
+"""Every analysis with a fixed result equals its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from shoplens.cli import analyses
+from tests import odd_shop
 from tests.support import as_if_huge, assert_matches_sql, data_folder
 
 ANALYSES = analyses()
@@ -15,13 +17,8 @@ STATEMENT_NAMES = {
     "high_value_export_job": "HIGH_VALUE_EXPORT",
 }
 
-
-def statement_of(name):
-    statements = vars(import_module(f"{ANALYSES[name].__module__}_sql"))
-    return statements[STATEMENT_NAMES.get(name, name.upper())]
-
-
-WITHOUT_FIXED_RESULT = {
+# Estimates, samples, models and a result whose columns depend on the data have their own tests.
+WITHOUT_STATEMENT = {
     "approx_density_curve",
     "approx_distinct_buyers",
     "approx_frequent_itemsets",
@@ -36,30 +33,60 @@ WITHOUT_FIXED_RESULT = {
     "sampled_numeric_summary",
     "user_value_clusters",
 }
+STATED = [name for name in ANALYSES if name not in WITHOUT_STATEMENT]
+
+NEED_OTHER_LAYOUTS = {"coerce_types", "nested_purchase_facts", "union_user_layouts"}
+
+
+def compare(spark, name, folder):
+    statements = vars(import_module(f"{ANALYSES[name].__module__}_sql"))
+    statement = statements[STATEMENT_NAMES.get(name, name.upper())]
+    assert_matches_sql(ANALYSES[name](spark, folder), statement, folder)
+
+
+@pytest.fixture(scope="class")
+def comparisons(request, spark, tmp_path_factory):
+    """Start all selected comparisons, several at a time: one alone leaves most cores idle."""
+    folders = {
+        "sample": data_folder("sf0.01"),
+        "odd": odd_shop.write(spark, tmp_path_factory.mktemp("odd")),
+    }
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            compare, spark, case["name"], folders[case["data"]]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in ANALYSES if name not in WITHOUT_FIXED_RESULT])
-def test_analysis_equals_its_statement(spark, name):
-    folder = data_folder("sf0.01")
-    assert_matches_sql(ANALYSES[name](spark, folder), statement_of(name), folder)
+class TestAnalyses:
+    @pytest.mark.parametrize(
+        ("name", "data"),
+        [(name, "sample") for name in STATED]
+        + [(name, "odd") for name in STATED if name not in NEED_OTHER_LAYOUTS],
+    )
+    def test_result_equals_the_statement(self, comparisons, name, data):
+        comparisons[name, data].result()
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "rows_per_task"),
     [
-        "duplicate_rows",
-        "feed_drift",
-        "high_value_by_country",
-        "income_by_group",
-        "later_purchase_pairs",
-        "linked_accounts",
-        "outlier_stats",
-        "purchase_facts",
-        "rule_recommendations",
-        "sequential_patterns",
+        ("duplicate_rows", 20),
+        ("feed_drift", 200),
+        ("high_value_by_country", 60),
+        ("income_by_group", 100),
+        ("later_purchase_pairs", 400),
+        ("linked_accounts", 10),
+        ("outlier_stats", 200),
+        ("purchase_facts", 10),
+        ("rule_recommendations", 30),
+        ("sequential_patterns", 400),
     ],
 )
-def test_paths_for_huge_tables_give_the_same_result(spark, name):
-    folder = data_folder("sf0.001")
-    with as_if_huge(spark, rows_per_task=400 if "pairs" in name or "patterns" in name else 60):
-        assert_matches_sql(ANALYSES[name](spark, folder), statement_of(name), folder)
+def test_paths_for_huge_tables_give_the_same_result(spark, name, rows_per_task):
+    with as_if_huge(spark, rows_per_task):
+        compare(spark, name, data_folder("sf0.001"))
