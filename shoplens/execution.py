@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import quoted
+from shoplens.sources.filesystem import temporary_folder
 
 BROADCAST_BYTES_SETTING = "spark.shoplens.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.shoplens.rowsPerTask"
@@ -100,18 +101,38 @@ def store(df: DataFrame, **metrics: Column) -> Stored:
     without any further shuffle.
     """
     checkpoint_folder(df.sparkSession)
+    return _measured(df, metrics, lambda observed: observed.checkpoint())
+
+
+def store_columns(df: DataFrame, **metrics: Column) -> Stored:
+    """``store`` as Parquet, for a large table of which several readers need a few columns each."""
+
+    def as_parquet(observed: DataFrame) -> DataFrame:
+        spark = observed.sparkSession
+        path = f"{temporary_folder(spark, checkpoint_folder(spark))}/table"
+        observed.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return _measured(df, metrics, as_parquet)
+
+
+def _measured(
+    df: DataFrame, metrics: dict[str, Column], save: Callable[[DataFrame], DataFrame]
+) -> Stored:
     observation = Observation()
-    checkpointed = df.observe(
-        observation,
-        F.expr("count(*) AS _rows"),
-        F.expr(f"coalesce(sum({_row_bytes(df.schema)}), 0) AS _bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    ).checkpoint()
+    saved = save(
+        df.observe(
+            observation,
+            F.expr("count(*) AS _rows"),
+            F.expr(f"coalesce(sum({_row_bytes(df.schema)}), 0) AS _bytes"),
+            *(metric.alias(name) for name, metric in metrics.items()),
+        )
+    )
     observed = observation.get
     n_rows, n_bytes = observed.pop("_rows"), observed.pop("_bytes")
     if n_bytes <= _TINY_BYTES and task_count(df.sparkSession, n_rows) == 1:
-        checkpointed = checkpointed.coalesce(1)
-    return Stored(checkpointed, n_rows, n_bytes, observed)
+        saved = saved.coalesce(1)
+    return Stored(saved, n_rows, n_bytes, observed)
 
 
 def _row_bytes(schema: T.StructType) -> str:

@@ -47,6 +47,15 @@ def as_number(name: str) -> Column:
     return F.expr(f"nanvl(try_cast({quoted(name)} AS DOUBLE), NULL)")
 
 
+def text_cells(df: DataFrame, names: Iterable[str]) -> Column:
+    """An array of each column's ``column_name`` and ``value`` as text, null if it is missing."""
+    cells = (
+        F.struct(F.lit(name), F.when(~is_missing(df, name), column(name).cast("string")))
+        for name in names
+    )
+    return F.array(*cells).cast("array<struct<column_name: string, value: string>>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

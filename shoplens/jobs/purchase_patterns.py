@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.execution import concurrently, store
+from shoplens.execution import concurrently, store, store_columns
 from shoplens.jobs import JobResult
 from shoplens.operators.combining import constant_table, union_tables
 from shoplens.operators.itemsets import as_text
@@ -33,12 +33,12 @@ def mine_purchase_patterns(
 ) -> JobResult:
     """Publish rules, listings, calendar matrices, sequences, payments and refund rates.
 
-    The JSON is parsed once, into a checkpointed fact table that all analyses read side by side.
+    The JSON is parsed once, into a stored fact table that all analyses read side by side.
     The returned table lists every finding as ``result, label, detail, count, value``.
     """
     files = UserFiles(spark, input_path, verify_pages)
     users, catalog = concurrently(spark, files.read, lambda: read_catalog(spark, catalog_path))
-    facts = store(purchase_facts(users, catalog).drop("item_id"))
+    facts = store_columns(purchase_facts(users, catalog).drop("item_id"))
     logger.info("Kept %d purchased items.", facts.rows)
     totals = constant_table(spark, [(facts.rows,)], "n_items bigint")
 

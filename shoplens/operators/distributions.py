@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.execution import store
-from shoplens.functions.columns import column, is_missing, value_for
+from shoplens.functions.columns import column, text_cells, value_for
 from shoplens.functions.ratios import percent
 from shoplens.operators.combining import union_labelled
 from shoplens.operators.ordering import running_totals
@@ -43,14 +43,8 @@ SUMMARY_BANDS = {bands.measure: bands for bands in (ACTIVITY_BANDS, SESSION_BAND
 
 def value_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and distinct value: ``count``, ``pct`` of the non-missing, and ``n_distinct``."""
-    cells = F.array(
-        *(
-            F.struct(F.lit(name), F.when(~is_missing(df, name), column(name).cast("string")))
-            for name in columns
-        )
-    ).cast("array<struct<column_name: string, value: string>>")
     counts = (
-        df.select(F.inline(cells))
+        df.select(F.inline(text_cells(df, columns)))
         .where("column_name IS NOT NULL AND value IS NOT NULL")
         .groupBy("column_name", "value")
         .count()

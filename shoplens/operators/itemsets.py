@@ -134,6 +134,14 @@ def approx_frequent_itemsets(
     return frequent_itemsets(sample, min_support).select("items", "size", "support")
 
 
+def maximal_itemsets(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The frequent sets that are part of no larger one. Every other follows from these."""
+    extendable = itemsets.withColumn("member", F.explode("items")).select(
+        *by, F.array_remove("items", F.col("member")).alias("items")
+    )
+    return join_on(itemsets, extendable.distinct(), [*by, "items"], "left_anti")
+
+
 def join_contained(baskets: DataFrame, sets: DataFrame, members: str) -> DataFrame:
     """Pair each basket with the rows of ``sets`` whose array column ``members`` it contains.
 

@@ -110,6 +110,17 @@ class ValueCounts:
         )
         return described.withColumns(Fences.around(F.col("p25"), F.col("p75"))._asdict())
 
+    def tile_starts(self, n_tiles: int) -> dict[str, dict[int, float]]:
+        """Per measure, the smallest value of each of ``n_tiles`` equal parts, numbered from 1.
+
+        Equal values all go to the part of the first of them, which may leave later parts out.
+        """
+        tile = F.expr(f"1 + {n_tiles} * (upto - n) div total")
+        starts = {measure: {} for measure in self.measures}
+        for measure, number, value in self.ranked.groupBy("measure", tile).min("value").collect():
+            starts[measure][number] = value
+        return starts
+
 
 def column_fences(df: DataFrame, columns: Sequence[str]) -> dict[str, Fences]:
     """The exact outlier fences of each column, as numbers that filters can be built from."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.execution import store
 from shoplens.functions.columns import first_that_holds
-from shoplens.operators.combining import lookup
+from shoplens.operators.combining import join_on, lookup
 from shoplens.operators.itemsets import count_containing, frequent_itemsets, join_contained
 
 # The published interest measures, from the supports of a rule (s), its antecedents (a) and its
@@ -38,6 +38,16 @@ class MiningLimits(NamedTuple):
     confidence: float | Column
 
 
+def _splits(df: DataFrame, members: str) -> DataFrame:
+    """One row per way to divide an array in two non-empty sides; ``split`` has a bit per member."""
+    numbers = F.expr(f"explode(sequence(1L, shiftleft(1L, size({members})) - 2))")
+    return df.where(F.size(members) > 1).withColumn("split", numbers)
+
+
+def _side(members: str, bit: int) -> Column:
+    return F.expr(f"filter({members}, (member, place) -> bit_get(split, place) = {bit})")
+
+
 def association_rules(
     itemsets: DataFrame, min_confidence: float | Column, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -49,13 +59,12 @@ def association_rules(
     stored = store(itemsets.select(*by, "items", "freq", "n_baskets"))
 
     def with_side(splits: DataFrame, side: str, bit: int) -> DataFrame:
-        members = F.expr(f"filter(items, (member, place) -> bit_get(split, place) = {bit})")
+        members = _side("items", bit)
         counts = stored.select(*by, f"items AS {side}s", f"freq AS {side}_freq")
         return lookup(splits.withColumn(f"{side}s", members), counts, [*by, f"{side}s"], "inner")
 
     return (
-        stored.df.where("size(items) > 1")
-        .withColumn("split", F.expr("explode(sequence(1L, shiftleft(1L, size(items)) - 2))"))
+        _splits(stored.df, "items")
         .transform(with_side, "antecedent", 1)
         .where(F.expr(RULE_MEASURES["confidence"]) >= min_confidence)
         .transform(with_side, "consequent", 0)
@@ -87,6 +96,25 @@ def rules_involving(rules: DataFrame, member: str) -> DataFrame:
     return rules.withColumn("side", first_that_holds(sides)).where("side IS NOT NULL")
 
 
+def essential_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rules in which every antecedent earns its place (Bayardo et al., 1999).
+
+    A rule is dropped if only some of its antecedents, or none at all, predict the same consequents
+    at least as confidently.
+    """
+    rule = [*by, "antecedents", "consequents"]
+    stored = store(rules)
+    simpler = stored.select(*by, "antecedents AS fewer", "consequents", "confidence AS rival")
+    shortened = _splits(stored.df, "antecedents").withColumn("fewer", _side("antecedents", 1))
+    outdone = (
+        lookup(shortened, simpler, [*by, "fewer", "consequents"], "inner")
+        .where("rival >= confidence")
+        .select(rule)
+        .distinct()
+    )
+    return join_on(stored.df.where("confidence > consequent_support"), outdone, rule, "left_anti")
+
+
 def recommend(histories: DataFrame, rules: DataFrame) -> DataFrame:
     """Per user and ``category`` they lack: the rules that suggest it, and their best measures.
 

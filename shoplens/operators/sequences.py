@@ -17,6 +17,7 @@ from shoplens.execution import Stored, store
 from shoplens.functions.dates import epoch_micros
 from shoplens.operators.combining import lookup, union_labelled, union_tables
 from shoplens.operators.itemsets import grow_patterns
+from shoplens.operators.loyalty import shopping_days
 from shoplens.operators.ordering import running_totals, top
 
 SEQUENCE_COLUMNS = ("user_id", "ts", "row_order", "item_pos", "category")
@@ -218,9 +219,7 @@ def frequent_chains(facts: DataFrame, min_support: float = CHAIN_SUPPORT) -> Dat
     calendar bound its size, not the user's number of rows.
     """
     timelines = store(
-        facts.where("user_id IS NOT NULL")
-        .groupBy("user_id", "category")
-        .agg(F.sort_array(F.collect_set(F.unix_date(F.to_date("ts")))).alias("days"))
+        shopping_days(facts)
         .groupBy("user_id")
         .agg(
             F.collect_list(F.struct("category", "days")).alias("timeline"),

@@ -91,13 +91,17 @@ class BasketPatterns:
             union_labelled("basket_kind", baskets), support, by=["basket_kind"]
         )
 
-    @cached_property
-    def rules(self) -> DataFrame:
-        """All rules by ``rule_set``: one set per kind, and the category rules about the focus."""
+    def rules_by_kind(self) -> DataFrame:
+        """The rules of each ``basket_kind``."""
         confidence = value_for(
             "basket_kind", {kind: limits.confidence for kind, limits in self._limits.items()}
         )
-        mined = store(association_rules(self.itemsets, confidence, by=["basket_kind"])).df
+        return association_rules(self.itemsets, confidence, by=["basket_kind"])
+
+    @cached_property
+    def rules(self) -> DataFrame:
+        """All rules by ``rule_set``: one set per kind, and the category rules about the focus."""
+        mined = store(self.rules_by_kind()).df
         focused = rules_involving(mined.where("basket_kind = 'category'"), self._focus)
         return (
             mined.unionByName(focused.drop("side").withColumn("basket_kind", F.lit("electronics")))

@@ -45,6 +45,18 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(itemsets.approx_frequent_itemsets(daily, LIMITS["category"].support))
 
 
+def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent sets that lie in no larger one: the shortest list that implies all."""
+    found = _patterns(spark, data_dir).itemsets
+    return _readable(itemsets.maximal_itemsets(found, by=["basket_kind"]))
+
+
+def essential_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules of each kind of basket, without those that a simpler rule already explains."""
+    kept = rules.essential_rules(_patterns(spark, data_dir).rules_by_kind(), by=["basket_kind"])
+    return as_text(kept).select("basket_kind", *BRIEF_RULE_COLUMNS)
+
+
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four rule sets with all their measures, from one mining run."""
     return _readable(_patterns(spark, data_dir).rules)

@@ -85,6 +85,23 @@ FREQUENT_ITEMSETS = statement(
     FACTS, ALL_PATTERNS, "SELECT kind AS basket_kind, items, size, freq, support FROM itemsets"
 )
 
+MAXIMAL_ITEMSETS = statement(
+    FACTS,
+    ALL_PATTERNS,
+    """SELECT kind AS basket_kind, items, size, freq, support FROM itemsets s
+WHERE NOT EXISTS (FROM itemsets larger
+    WHERE kind = s.kind AND size > s.size AND list_has_all(itemset, s.itemset))""",
+)
+
+ESSENTIAL_RULES = statement(
+    FACTS,
+    ALL_PATTERNS,
+    f"""SELECT kind AS basket_kind, {_BRIEF} FROM rules r
+WHERE lift > 1 AND NOT EXISTS (FROM rules simpler
+    WHERE kind = r.kind AND right_set = r.right_set AND left_set != r.left_set
+        AND list_has_all(r.left_set, left_set) AND confidence >= r.confidence)""",
+)
+
 ASSOCIATION_RULES = statement(FACTS, ALL_PATTERNS, f"SELECT rule_set, {_FULL} FROM rule_sets")
 CATEGORY_RULES = statement(FACTS, _mined(_CATEGORY), f"SELECT {_FULL} FROM rules")
 PAYMENT_RULES = statement(FACTS, _mined(_PAYMENT), f"SELECT {_FULL} FROM rules")

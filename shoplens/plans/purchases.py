@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.execution import scratch_folder, store
 from shoplens.jobs.purchase_patterns import write_matrices
-from shoplens.operators import baskets, purchases, sales, seasonality
+from shoplens.operators import baskets, loyalty, purchases, sales, seasonality
 from shoplens.operators.itemsets import as_text
 from shoplens.plans import inputs
 from shoplens.sources.sinks import write_parquet
@@ -125,3 +125,13 @@ def user_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def method_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payment methods go with which categories."""
     return sales.method_category_affinity(inputs.facts(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new buyers buy again in each later month."""
+    return loyalty.cohort_retention(inputs.facts(spark, data_dir))
+
+
+def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days pass until a user buys the same category again."""
+    return loyalty.repurchase_intervals(inputs.facts(spark, data_dir))

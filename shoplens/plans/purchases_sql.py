@@ -128,3 +128,26 @@ METHOD_CATEGORY_AFFINITY = statement(
     freq / c AS category_confidence, freq * n / (m * c) AS lift
 FROM pairs JOIN methods USING (payment_method) JOIN categories USING (category)""",
 )
+
+COHORT_RETENTION = statement(
+    FACTS,
+    """joined AS (
+    SELECT *, min(ts) OVER (PARTITION BY user_id) AS start FROM facts WHERE user_id IS NOT NULL)""",
+    """active AS (
+    SELECT strftime(start, '%Y-%-m') AS cohort, datediff('month', start, ts)::INT AS months_later,
+        count(DISTINCT user_id) AS n_users
+    FROM joined GROUP BY ALL)""",
+    """SELECT *, n_users / first(n_users) OVER (PARTITION BY cohort ORDER BY months_later) AS share
+FROM active""",
+)
+
+REPURCHASE_INTERVALS = statement(
+    FACTS,
+    """waits AS (
+    SELECT category, day - lag(day) OVER (PARTITION BY user_id, category ORDER BY day) AS wait
+    FROM (SELECT DISTINCT user_id, category, ts::DATE AS day FROM facts)
+    WHERE user_id IS NOT NULL)""",
+    """SELECT category, count(*) AS count, avg(wait) AS mean, quantile_cont(wait, 0.25) AS p25,
+    median(wait) AS p50, quantile_cont(wait, 0.75) AS p75
+FROM waits WHERE wait > 0 GROUP BY category""",
+)

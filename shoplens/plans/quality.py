@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.domain import VALUE_MEASURES
 from shoplens.execution import scratch_folder
 from shoplens.jobs.quality_assessment import Assessment, assess_quality
-from shoplens.operators import duplicates, outliers, quality
+from shoplens.operators import consistency, duplicates, outliers, quality
 from shoplens.operators.histories import value_measures
 from shoplens.plans import inputs
 from shoplens.sources.tables import table_path
@@ -97,3 +97,14 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passes it takes until removing income outliers uncovers no new ones."""
     return outliers.trim_until_stable(inputs.users(spark, data_dir), "income")
+
+
+def conflicting_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose rows disagree on name, email, gender, country, phone or registration."""
+    return consistency.conflicting_profiles(inputs.users(spark, data_dir))
+
+
+def contradictory_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases whose stated category, price or date does not fit their items or their buyer."""
+    users = inputs.users_to_parse(spark, data_dir)
+    return consistency.contradictory_purchases(users, inputs.facts(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from shoplens.plans.cleaning_sql import CLEANED, PLACE_IN_PERSON, RAW, RAW_FENCES, missing_counts
 from shoplens.plans.inputs_sql import (
+    FACTS,
     VALUE_MEASURES,
     each_of,
     fences,
@@ -9,6 +10,7 @@ from shoplens.plans.inputs_sql import (
     measured,
     stacked,
     statement,
+    wall_clock,
 )
 
 INVALID_AGE = "(age < 0 OR age > 120)"
@@ -146,3 +148,26 @@ REPEATED_OUTLIER_TRIMMING = statement(
     """SELECT round, n_values, lower, upper, n_values - len(kept) AS n_removed
 FROM passes WHERE round > 0""",
 )
+
+CONFLICTING_PROFILES = statement(
+    """cells AS (
+    UNPIVOT user_records
+    ON user_name, fullname, email, gender, country, phone_number, registration_date
+    INTO NAME column_name VALUE value)""",
+    """SELECT id, column_name, count(*) AS n_values,
+    first(value ORDER BY n DESC, value) AS commonest, max(n) / sum(n) AS commonest_share
+FROM (SELECT id, column_name, value, count(*) AS n FROM cells GROUP BY ALL)
+WHERE id IS NOT NULL GROUP BY id, column_name HAVING n_values > 1""",
+)
+
+CONTRADICTORY_PURCHASES = statement(
+    measured(),
+    FACTS,
+    "stated AS (FROM measured JOIN facts USING (row_order))",
+    f"""SELECT row_order, id, 'category_not_bought' AS issue FROM stated
+GROUP BY row_order, id HAVING bool_and(category != purchase_category)
+UNION ALL SELECT row_order, id, 'price_differs' FROM stated GROUP BY row_order, id, avg_price
+HAVING bool_and(price > 0) AND abs(avg_price / avg(price) - 1) > 0.3
+UNION ALL SELECT DISTINCT row_order, id, 'before_registration' FROM stated
+WHERE ts < date_trunc('day', {wall_clock("registration_date")})""",
+)

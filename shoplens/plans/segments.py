@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.domain import HISTORY_COLUMNS, VALUE_MEASURES
 from shoplens.execution import concurrently, scratch_folder
 from shoplens.jobs.high_value_export import export_high_value_users
-from shoplens.operators import sales, segments
+from shoplens.operators import loyalty, sales, segments
+from shoplens.operators.correlations import correlations
+from shoplens.operators.histories import value_measures
 from shoplens.operators.segments import Segment
 from shoplens.plans import inputs
 from shoplens.sources.tables import table_path
@@ -65,3 +67,13 @@ def high_value_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: inputs.facts(spark, data_dir), lambda: _segment(spark, data_dir)
     )
     return sales.segment_category_mix(facts, segment.members)
+
+
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's value by what they actually bought: recency, frequency and spending."""
+    return loyalty.rfm_segments(inputs.facts(spark, data_dir))
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the five value measures agree, which decides how many rows can exceed them all."""
+    return correlations(value_measures(inputs.users_to_parse(spark, data_dir)), VALUE_MEASURES)

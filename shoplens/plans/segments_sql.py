@@ -1,5 +1,7 @@
 """DuckDB statements of the analyses in ``segments``."""
 
+from itertools import combinations
+
 from shoplens.plans.cleaning_sql import CLEANED
 from shoplens.plans.inputs_sql import FACTS, REFUNDED, VALUE_MEASURES, measured, stacked, statement
 
@@ -83,3 +85,40 @@ FROM (SELECT *, if(user_id IN (SELECT id FROM members), 'high_value', 'other') A
       FROM facts WHERE user_id IS NOT NULL)
 GROUP BY segment, category""",
 )
+
+
+def _fifth(measure: str) -> str:
+    return f"(1 + 5 * (rank() OVER (ORDER BY {measure}) - 1) // count(*) OVER ())::INT"
+
+
+RFM_SEGMENTS = statement(
+    FACTS,
+    """buyers AS (
+    SELECT user_id, max(ts)::DATE AS last_day, count(DISTINCT ts::DATE)::INT AS n_days,
+        sum(round(100 * price)) / 100 AS total_price
+    FROM facts WHERE user_id IS NOT NULL GROUP BY user_id)""",
+    f"""scored AS (
+    SELECT *, {_fifth("last_day")} AS recency, {_fifth("n_days")} AS frequency,
+        {_fifth("total_price")} AS spending
+    FROM buyers)""",
+    """SELECT *, CASE WHEN frequency < 4 THEN if(recency < 3, 'lapsed', 'occasional')
+    WHEN recency < 3 THEN 'slipping' ELSE if(spending = 5, 'best', 'loyal') END AS segment
+FROM scored""",
+)
+
+_MEAN_RANKS = ", ".join(
+    f"(rank() OVER (ORDER BY {name}) + count(*) OVER (ORDER BY {name})) / 2 AS {name}_rank"
+    for name in VALUE_MEASURES
+)
+
+MEASURE_CORRELATIONS = statement(
+    measured(),
+    f"""ranked AS MATERIALIZED (
+    SELECT *, {_MEAN_RANKS} FROM measured WHERE {" + ".join(VALUE_MEASURES)} IS NOT NULL)""",
+    " UNION ALL ".join(
+        f"""SELECT '{first}' AS measure, '{second}' AS other_measure, count(*) AS n_rows,
+    corr({first}, {second}) AS pearson, corr({first}_rank, {second}_rank) AS spearman
+FROM ranked"""
+        for first, second in combinations(VALUE_MEASURES, 2)
+    ),
+)

@@ -99,6 +99,15 @@ def new_folder(spark: SparkSession, parent: str, prefix: str, suffix: str) -> It
         raise
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """The path of a new, uniquely named subfolder, which is removed when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    handle, filesystem = _open(spark, path)
+    filesystem.mkdirs(handle)
+    filesystem.deleteOnExit(handle)
+    return path
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars in it as a pattern."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.baskets import product_baskets
 from shoplens.operators.combining import constant_table
-from shoplens.operators.itemsets import approx_frequent_itemsets, as_text, frequent_itemsets
+from shoplens.operators.itemsets import (
+    approx_frequent_itemsets,
+    as_text,
+    frequent_itemsets,
+    maximal_itemsets,
+)
 from shoplens.operators.rules import (
     MiningLimits,
     association_rules,
     check_rules,
+    essential_rules,
     mine_rules,
     recommend,
     rules_involving,
@@ -114,6 +120,20 @@ def test_rules_involving_a_member_name_its_side(rules):
     assert_rows(involved, [("U", "E", "antecedent")])
 
 
+def test_maximal_sets_lie_in_no_larger_frequent_set(spark):
+    itemsets = frequent_itemsets(basket_table(spark, ["CEF", "E", "X", "EU"]), 0.25)
+    maximal = as_text(maximal_itemsets(itemsets))
+    assert rows_of(maximal, "items") == [("C, E, F",), ("E, U",), ("X",)]
+
+
+def test_a_rule_is_dropped_if_fewer_antecedents_or_none_do_as_well(rules):
+    def sides(table):
+        return set(rows_of(as_text(table), "antecedents", "consequents"))
+
+    dropped = sides(rules) - sides(essential_rules(rules))
+    assert dropped == {("C", "E"), ("C, F", "E"), ("E, F", "C")}
+
+
 def test_rules_suggest_only_what_a_user_lacks(spark, rules):
     assert_rows(
         recommend(basket_table(spark, ["CF", "E", "CEFU"]), rules),

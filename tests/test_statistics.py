@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from shoplens.operators.combining import constant_table
+from shoplens.operators.correlations import correlations
 from shoplens.operators.density import approx_density_curve, density_curve
 from shoplens.operators.distributions import (
     ACTIVITY_BANDS,
@@ -167,6 +169,21 @@ def test_drift_is_the_largest_gap_between_the_distributions(spark):
     assert_rows(drift(base.limit(0), feed.limit(0), ["x"]), [("x", 0, 0, None, None, None)])
 
 
+def test_correlations_equal_pandas_and_are_null_for_a_constant(spark):
+    table = pd.DataFrame({"x": skewed(300), "y": skewed(300) ** 2 + skewed(300, 2), "same": 0.1})
+    rows = [*table.itertuples(index=False), (NAN, 1.0, 2.0)]
+    df = constant_table(spark, rows, "x double, y double, same double")
+    with as_if_huge(spark, rows_per_task=60):
+        assert_rows(
+            correlations(df, df.columns),
+            [
+                ("x", "y", 300, table.x.corr(table.y), table.x.rank().corr(table.y.rank())),
+                ("x", "same", 300, None, None),
+                ("y", "same", 300, None, None),
+            ],
+        )
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_the_partitions(spark):
     rows = spark.range(20_000).toDF("row_order")
     drawn = rows_of(sample_rows(rows))
