@@ -137,12 +137,20 @@ def _measured(
 
 def _row_bytes(schema: T.StructType) -> str:
     """SQL for a row's size in memory: a word per column plus its variable-length content."""
-    content = (
-        f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)"
+
+    def content(name: str, data_type: T.DataType) -> str:
+        if isinstance(data_type, T.ArrayType):
+            is_text = isinstance(data_type.elementType, T.StringType)
+            as_text = f"concat_ws('', {name})" if is_text else f"CAST({name} AS STRING)"
+            return f"16L * array_size({name}) + octet_length({as_text})"
+        return f"octet_length(CAST({name} AS STRING))"
+
+    sizes = (
+        f"coalesce({content(quoted(field.name), field.dataType)}, 0)"
         for field in schema
         if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)
     )
-    return " + ".join([f"{8 * (len(schema) + 1)}L", *content])
+    return " + ".join([f"{8 * (len(schema) + 1)}L", *sizes])
 
 
 def send_with_tasks(module_name: str) -> None:

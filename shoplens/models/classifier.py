@@ -22,37 +22,44 @@ def token(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), F.trim(value.cast("string")))
 
 
-def bounded_log(value: Column) -> Column:
-    """log(1 + value), finite for any input: missing and negative values count as 0."""
-    return F.log1p(F.least(F.greatest(value, F.lit(0.0)), F.lit(1e12)))
+def coarse_log(value: Column) -> Column:
+    """log(1 + value) in tenths, finite for any input: missing and negative values count as 0."""
+    return F.rint(10 * F.log1p(F.least(F.greatest(value, F.lit(0.0)), F.lit(1e12)))) / 10
 
 
 class Classifier:
     """Learns a boolean ``label`` from the array column ``tokens`` and the columns ``numbers``.
 
-    What it learns is a readable table of weights, and scoring is a plain column expression that
-    also works on streams.
+    Equal examples are merged into one with a weight, so with coarse inputs the optimiser's many
+    passes run over far fewer rows than the table has. What it learns is a readable table of
+    weights, and scoring is a plain column expression that also works on streams.
     """
 
     def __init__(self, examples: DataFrame, numbers: Sequence[str]):
-        stored = store(
-            examples.select(F.col("label").cast("double"), "tokens", *numbers),
-            base_rate=F.avg("label"),
+        merged = store(
+            examples.groupBy(
+                F.col("label").cast("double"), F.sort_array("tokens").alias("tokens"), *numbers
+            ).agg(F.count("*").alias("weight")),
+            n_examples=F.sum("weight"),
+            base_rate=F.expr("sum(label * weight) / sum(weight)"),
         )
-        self.base_rate = stored.metrics["base_rate"] or 0.0
+        self.base_rate = merged.metrics["base_rate"] or 0.0
         self.intercept = 0.0
         self.number_weights: dict[str, float] = {}
         self.token_weights: dict[str, float] = {}
         if 0 < self.base_rate < 1:
-            self._fit(stored.df, stored.rows, numbers)
+            self._fit(merged.df, merged.metrics["n_examples"], numbers)
 
     def _fit(self, examples: DataFrame, n_examples: int, numbers: Sequence[str]) -> None:
-        counted = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
+        uses = examples.select(F.explode("tokens").alias("token"), "weight")
+        counted = uses.groupBy("token").agg(F.sum("weight").alias("count"))
         commonest = counted.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)
         vocabulary = [row.token for row in commonest]
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "token_counts")
         assembler = VectorAssembler(inputCols=[*numbers, "token_counts"], outputCol="features")
-        learner = LogisticRegression(regParam=PRIOR_EXAMPLES / n_examples, tol=1e-4)
+        learner = LogisticRegression(
+            weightCol="weight", regParam=PRIOR_EXAMPLES / n_examples, tol=1e-4
+        )
         model = learner.fit(assembler.transform(encoder.transform(examples)))
 
         weights = model.coefficients.toArray().tolist()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import as_number
-from shoplens.models.classifier import Classifier, bounded_log, token
+from shoplens.models.classifier import Classifier, coarse_log, token
 from shoplens.operators.cleaning import parse_dates
 from shoplens.operators.histories import value_measures
 from shoplens.operators.segments import Thresholds, exceeds, store_measures
@@ -25,7 +25,7 @@ def _examples(measured: DataFrame, thresholds: Thresholds) -> DataFrame:
         {
             "label": F.coalesce(exceeds(thresholds), F.lit(False)),
             "tokens": tokens,
-            "log_income": bounded_log(income),
+            "log_income": coarse_log(income),
         }
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.execution import store
 from shoplens.functions.columns import as_number
-from shoplens.models.classifier import Classifier, bounded_log, token
+from shoplens.models.classifier import Classifier, coarse_log, token
 from shoplens.operators.purchases import is_refunded
 
 
@@ -22,8 +22,8 @@ def refund_risk(facts: DataFrame, users: DataFrame, score_from: date) -> DataFra
         F.bool_or(is_refunded()).alias("label"),
         F.collect_set(token("category", F.col("category"))).alias("categories"),
         F.min("payment_method").alias("method"),
-        bounded_log(F.sum("price")).alias("value"),
-        bounded_log(F.count("*")).alias("size"),
+        coarse_log(F.sum("price")).alias("value"),
+        coarse_log(F.count("*")).alias("size"),
     )
     decade = F.floor(as_number("age") / 10)
     tokens = F.concat("categories", F.array(token("method", F.col("method")), token("age", decade)))

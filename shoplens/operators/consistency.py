@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.domain import IDENTITY
+from shoplens.execution import store
 from shoplens.functions.columns import present, text_cells
 from shoplens.operators.cleaning import parse_dates
+from shoplens.operators.combining import lookup
 from shoplens.operators.histories import purchase_features
 
 # What should be the same in all rows of one user id.
@@ -22,12 +24,16 @@ def conflicting_profiles(users: DataFrame, columns: Sequence[str] = STABLE_COLUM
 
     Missing values disagree with nothing. A tie for the commonest goes to the smallest text.
     """
+    columns = present(users, columns)
+    profiles = store(users.where("id IS NOT NULL").groupBy("id", *columns).count()).df
+    # Most users have one profile, and only the others are looked at column by column.
+    with_several = profiles.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
     counts = (
-        users.where("id IS NOT NULL")
-        .select("id", F.inline(text_cells(users, present(users, columns))))
+        lookup(profiles, with_several, ["id"], "left_semi")
+        .select("id", "count", F.inline(text_cells(profiles, columns)))
         .where("value IS NOT NULL")
         .groupBy("id", "column_name", "value")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     return (
         counts.groupBy("id", "column_name")

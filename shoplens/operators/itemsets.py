@@ -20,8 +20,9 @@ ITEM_SEPARATOR = ", "
 # ln(2 × sets / risk) for a million sets and a one-in-a-million risk that any misses its bound.
 _HOEFFDING_EXPONENT = 28.4
 
-# About this many steps through a basket cost as much as handling one ordinary row.
-_WORK_PER_ROW = 4
+# Matches of short patterns are many and cheaper to find again than to store. Those of long ones
+# are stored now and then, so that no pass has to retrace more than this many levels.
+_LEVELS_PER_CHECKPOINT = 5
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -62,6 +63,8 @@ def grow_patterns(
 
     # A frequent set of k + 1 different members has k + 1 frequent subsets of size k.
     while level.rows > (0 if repeats_allowed else len(levels)):
+        if len(levels) % _LEVELS_PER_CHECKPOINT == 0:
+            matches = matches.checkpoint()
         step = ["parent", "member"]
         parents = level.select(*by, "total", "pattern", "node AS parent")
         offers = extend(matches.withColumnRenamed("node", "parent"))
@@ -95,7 +98,7 @@ def frequent_itemsets(
     """
     spark = baskets.sparkSession
     weighted = store(
-        _weighted(baskets, by), total=F.sum("weight"), work=F.sum(F.size("items") ** 2)
+        _weighted(baskets, by), total=F.sum("weight"), steps=F.sum(F.size("items") ** 2 / 2)
     )
     records = weighted.df.withColumn("passed", F.lit(0))
     if by:
@@ -104,7 +107,7 @@ def frequent_itemsets(
         records = records.withColumn("total", F.lit(weighted.metrics["total"]).cast("bigint"))
 
     # Few baskets can be much work if they are long, and then deserve more tasks than their bytes.
-    n_tasks = task_count(spark, int(weighted.metrics["work"] or 0) // _WORK_PER_ROW)
+    n_tasks = task_count(spark, int(weighted.metrics["steps"] or 0))
     if n_tasks > task_count(spark, weighted.rows):
         records = records.repartition(n_tasks, "items").checkpoint()
     patterns = grow_patterns(records, _later_members, min_support, by)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.execution import store
+from shoplens.execution import Stored, store, task_count
 from shoplens.functions.columns import first_that_holds
 from shoplens.operators.combining import join_on, lookup
 from shoplens.operators.itemsets import count_containing, frequent_itemsets, join_contained
@@ -38,10 +38,19 @@ class MiningLimits(NamedTuple):
     confidence: float | Column
 
 
-def _splits(df: DataFrame, members: str) -> DataFrame:
-    """One row per way to divide an array in two non-empty sides; ``split`` has a bit per member."""
+def _store_and_split(df: DataFrame, members: str) -> tuple[Stored, DataFrame]:
+    """The stored table, and a row for each way to divide its array in two non-empty sides.
+
+    ``split`` has a bit per member. Few long arrays have very many splits, so it is the number of
+    splits that decides how many tasks share them.
+    """
+    stored = store(df, n_splits=F.sum(2 ** F.size(members)))
+    divisible = stored.df.where(F.size(members) > 1)
+    n_tasks = task_count(df.sparkSession, int(stored.metrics["n_splits"] or 0))
+    if n_tasks > 1:
+        divisible = divisible.repartition(n_tasks, members)
     numbers = F.expr(f"explode(sequence(1L, shiftleft(1L, size({members})) - 2))")
-    return df.where(F.size(members) > 1).withColumn("split", numbers)
+    return stored, divisible.withColumn("split", numbers)
 
 
 def _side(members: str, bit: int) -> Column:
@@ -56,16 +65,15 @@ def association_rules(
     Either side may hold several members. Returns ``by``, ``antecedents``, ``consequents``,
     ``freq``, the ``RULE_MEASURES`` and the ``RULE_COUNTS``.
     """
-    stored = store(itemsets.select(*by, "items", "freq", "n_baskets"))
+    stored, splits = _store_and_split(itemsets.select(*by, "items", "freq", "n_baskets"), "items")
 
-    def with_side(splits: DataFrame, side: str, bit: int) -> DataFrame:
+    def with_side(rows: DataFrame, side: str, bit: int) -> DataFrame:
         members = _side("items", bit)
         counts = stored.select(*by, f"items AS {side}s", f"freq AS {side}_freq")
-        return lookup(splits.withColumn(f"{side}s", members), counts, [*by, f"{side}s"], "inner")
+        return lookup(rows.withColumn(f"{side}s", members), counts, [*by, f"{side}s"], "inner")
 
     return (
-        _splits(stored.df, "items")
-        .transform(with_side, "antecedent", 1)
+        splits.transform(with_side, "antecedent", 1)
         .where(F.expr(RULE_MEASURES["confidence"]) >= min_confidence)
         .transform(with_side, "consequent", 0)
         .selectExpr(
@@ -103,9 +111,9 @@ def essential_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     at least as confidently.
     """
     rule = [*by, "antecedents", "consequents"]
-    stored = store(rules)
+    stored, splits = _store_and_split(rules, "antecedents")
     simpler = stored.select(*by, "antecedents AS fewer", "consequents", "confidence AS rival")
-    shortened = _splits(stored.df, "antecedents").withColumn("fewer", _side("antecedents", 1))
+    shortened = splits.withColumn("fewer", _side("antecedents", 1))
     outdone = (
         lookup(shortened, simpler, [*by, "fewer", "consequents"], "inner")
         .where("rival >= confidence")
