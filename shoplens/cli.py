@@ -177,7 +177,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="like '1 minute'; leave out to catch up and stop")
 
     analyse = add("analyse", "run one ready-made analysis", _analyse, "data")
-    analyse.add_argument("name", choices=analyses(), metavar="name", help="one of: %(choices)s")
+    analyse.add_argument("name", choices=analyses(), metavar="name", help="one of those below")
+    analyse.formatter_class = argparse.RawDescriptionHelpFormatter
+    analyse.epilog = "\n".join(
+        f"{name:<28} {analysis.__doc__.replace('``', '')}" for name, analysis in analyses().items()
+    )
     analyse.add_argument("--output", help="also publish the result there as Parquet")
     return parser
 

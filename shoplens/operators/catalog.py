@@ -24,6 +24,7 @@ def product_catalog(entries: DataFrame) -> DataFrame:
             "price": F.coalesce(json_text.number(document, "price"), F.lit(0.0)),
         },
     )
-    listed = products.select("entry_no", "item_id", "category", "price")
-    listed = listed.where("item_id IS NOT NULL")
+    listed = products.where("item_id IS NOT NULL").select(
+        "entry_no", "item_id", "category", "price"
+    )
     return deduplicate(listed, ["item_id"], order_by=-F.col("entry_no")).drop("entry_no")

@@ -52,7 +52,7 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same curves to chart precision, for measures with very many distinct values."""
+    """The density curves to chart precision, for measures with very many distinct values."""
     return density.approx_density_curve(_with_logins(spark, data_dir)).drop("scaled_count")
 
 

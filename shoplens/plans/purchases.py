@@ -39,7 +39,7 @@ def purchase_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_purchase_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same facts from the export whose histories are structs."""
+    """The item-level facts of the export whose histories are structs."""
     return inputs.facts(spark, data_dir, "user_nested")
 
 

@@ -89,7 +89,7 @@ def outlier_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from sketched quartiles, for measures with very many distinct values."""
+    """Outlier fences from sketched quartiles, for measures with very many distinct values."""
     measured = value_measures(inputs.users_to_parse(spark, data_dir))
     return outliers.approx_outlier_stats(measured, _MEASURES).drop("pct")
 

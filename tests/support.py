@@ -3,7 +3,8 @@
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -14,11 +15,6 @@ from shoplens.execution import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from shoplens.operators.combining import constant_table
 from shoplens.session import settings
 
-FACT_SCHEMA = (
-    "row_order bigint, item_pos int, user_id bigint, ts timestamp_ntz, payment_method string, "
-    "payment_status string, item_id string, category string, price double"
-)
-
 _SPARK_TYPE_OF = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -26,6 +22,14 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def run_cases_ahead(request, check: Callable) -> Iterator[dict[tuple, Future]]:
+    """For a class fixture: start its selected cases several at a time, as one leaves cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    yield {tuple(case.values()): pool.submit(check, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def as_if_huge(spark: SparkSession, rows_per_task: int):
     """Make small tables take the paths of huge ones: no broadcasts, salted keys, many slices."""
     return settings(

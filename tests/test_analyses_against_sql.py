@@ -1,13 +1,12 @@
 """Every analysis with a fixed result equals its DuckDB statement."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from shoplens.cli import analyses
 from tests import odd_shop
-from tests.support import as_if_huge, assert_matches_sql, data_folder
+from tests.support import as_if_huge, assert_matches_sql, data_folder, run_cases_ahead
 
 ANALYSES = analyses()
 
@@ -46,20 +45,11 @@ def compare(spark, name, folder):
 
 @pytest.fixture(scope="class")
 def comparisons(request, spark, tmp_path_factory):
-    """Start all selected comparisons, several at a time: one alone leaves most cores idle."""
     folders = {
         "sample": data_folder("sf0.01"),
         "odd": odd_shop.write(spark, tmp_path_factory.mktemp("odd")),
     }
-    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            compare, spark, case["name"], folders[case["data"]]
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    yield from run_cases_ahead(request, lambda name, data: compare(spark, name, folders[data]))
 
 
 class TestAnalyses:
