@@ -10,6 +10,8 @@ import secrets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import with_columns_once
+
 # The seal is an object with this key. It is drawn at random so that no cell can imitate it.
 _SEAL_KEY = f"s{secrets.token_hex(8)}"
 
@@ -34,9 +36,9 @@ def opens_object(text: Column) -> Column:
 
 def with_document(df: DataFrame, text: Column, name: str) -> DataFrame:
     """Add column ``name``: the parsed text for use with ``field``, or null if it is invalid."""
-    document = F.col(name)
-    framed = df.withColumn(name, _framed(text))
-    return framed.withColumn(name, F.when(_is_sealed(document), document))
+    framed = F.col("_framed")
+    parsed = df.withColumn("_framed", _framed(text))
+    return with_columns_once(parsed, {name: F.when(_is_sealed(framed), framed)}).drop("_framed")
 
 
 def field(document: Column, key: str, data_type: str) -> Column:

@@ -1,6 +1,6 @@
 """Reading the login and purchase histories, whether they are JSON text or already structs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,15 +84,25 @@ History = JsonHistory | StructHistory
 
 
 def with_history_fields(
-    users: DataFrame, source: str, fields: Callable[[History], Mapping[str, Column]]
+    users: DataFrame,
+    source: str,
+    fields: Callable[[History], Mapping[str, Column]],
+    on_demand: Collection[str] = (),
 ) -> DataFrame:
-    """Add the columns that ``fields`` picks from history column ``source``, parsing it once."""
+    """Add the columns that ``fields`` picks from history column ``source``, parsing it once.
+
+    Each field is extracted exactly once, except those ``on_demand``: Catalyst leaves them out if
+    nothing uses them, and filters on them run before the other fields are extracted.
+    """
     cell, layout = F.col(source), users.schema[source].dataType
     if isinstance(layout, T.StructType):
-        return with_columns_once(users, fields(StructHistory(cell, layout)))
-    text = cell.cast("string")
-    parsed = json_text.with_document(users, text, _DOCUMENT)
-    return with_columns_once(parsed, fields(JsonHistory(text, F.col(_DOCUMENT)))).drop(_DOCUMENT)
+        history = StructHistory(cell, layout)
+    else:
+        history = JsonHistory(cell.cast("string"), F.col(_DOCUMENT))
+        users = json_text.with_document(users, cell.cast("string"), _DOCUMENT)
+    wanted = dict(fields(history))
+    optional = {name: wanted.pop(name) for name in on_demand}
+    return with_columns_once(users.withColumns(optional), wanted).drop(_DOCUMENT)
 
 
 def login_features(users: DataFrame, keep_source: bool = False) -> DataFrame:
@@ -125,6 +135,7 @@ def purchase_features(users: DataFrame, keep_source: bool = False) -> DataFrame:
             "purchase_items_count": purchase.item_count(),
             "avg_price": purchase.number("avg_price"),
         },
+        on_demand=["purchase_category"],
     )
     usable = F.col("purchase_items_count").isNotNull()
     features = features.withColumns(

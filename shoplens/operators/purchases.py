@@ -10,7 +10,8 @@ from shoplens.functions.dates import parse_wall_clock
 from shoplens.operators.combining import lookup
 from shoplens.operators.histories import History, with_history_fields
 
-_PURCHASE_COLUMNS = ("user_id", "ts", "payment_method", "payment_status")
+_PAYMENT_COLUMNS = ("payment_method", "payment_status")
+_PURCHASE_COLUMNS = ("user_id", "ts", *_PAYMENT_COLUMNS)
 
 
 def is_refunded() -> Column:
@@ -37,7 +38,7 @@ def parse_purchases(users: DataFrame) -> DataFrame:
         }
 
     return (
-        with_history_fields(users, "purchase_history", fields)
+        with_history_fields(users, "purchase_history", fields, on_demand=_PAYMENT_COLUMNS)
         .where("ts IS NOT NULL")
         .withColumns({"user_id": F.col("id"), "n_items": _count_ids(F.col("item_ids"))})
         .select("row_order", *_PURCHASE_COLUMNS, "n_items", "item_ids")

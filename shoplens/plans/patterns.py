@@ -1,6 +1,7 @@
 """What is bought, paid for and refunded together, and what follows what."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.domain import ELECTRONICS
 from shoplens.execution import concurrently, scratch_folder, store
@@ -135,8 +136,9 @@ def pattern_listing(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def sequential_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a user buys one category and then another within 30 whole days."""
-    return sequences.sequential_patterns(inputs.facts(spark, data_dir))
+    """How often a user buys one category and then another within 30 whole days, most first."""
+    pairs = sequences.sequential_patterns(inputs.facts(spark, data_dir))
+    return pairs.orderBy(F.desc("count"), "antecedent", "consequent")
 
 
 def later_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +148,7 @@ def later_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common pairs of ``sequential_patterns``."""
-    return sequences.top_sequences(sequential_patterns(spark, data_dir))
+    return sequences.top_sequences(sequences.sequential_patterns(inputs.facts(spark, data_dir)))
 
 
 def frequent_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

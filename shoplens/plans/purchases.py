@@ -73,13 +73,15 @@ def refund_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_price_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How items priced above 5000 are paid for."""
-    return sales.high_price_payments(inputs.facts(spark, data_dir))
+    """How items priced above 5000 are paid for, the commonest method first."""
+    payments = sales.high_price_payments(inputs.facts(spark, data_dir))
+    return payments.orderBy(F.desc("count"), "payment_method")
 
 
 def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's share of refunded items."""
-    return sales.refund_rates(inputs.facts(spark, data_dir))
+    """Each category's share of refunded items, the highest first."""
+    rates = sales.refund_rates(inputs.facts(spark, data_dir))
+    return rates.orderBy(F.desc("refund_rate"), "category")
 
 
 def calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
