@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.domain import VALUE_MEASURES
-from shoplens.execution import Stored, store, task_count
+from shoplens.execution import Stored, store
 from shoplens.functions.columns import as_number
 from shoplens.operators.histories import value_measures
 
@@ -51,10 +51,10 @@ def _standardised(users: DataFrame) -> Stored:
         (F.col(name) - mean) / deviation if deviation and deviation > 0 else F.lit(0.0)
         for name, (mean, deviation) in complete.metrics.items()
     )
-    # K-means draws its start by position, so a fixed layout is what makes a rerun repeat itself.
-    laid_out = complete.df.repartition(
-        task_count(users.sparkSession, complete.rows), "row_order"
-    ).sortWithinPartitions("row_order")
+    # K-means draws its start by position. A layout that depends on the rows alone makes a rerun
+    # repeat itself, on any cluster.
+    n_parts = 1 + max(complete.rows // 2_000_000, min(complete.rows // 25_000, 15))
+    laid_out = complete.df.repartition(n_parts, "row_order").sortWithinPartitions("row_order")
     point = F.array(*(F.coalesce(score, F.lit(0.0)) for score in scores))
     return store(
         laid_out.select("row_order", "id", point.alias("point")),

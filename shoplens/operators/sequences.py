@@ -123,7 +123,7 @@ def later_purchase_pairs(
         facts.where("user_id IS NOT NULL")
         .groupBy(*by, "user_id", "ts", "category")
         .agg(F.count("*").alias("n"))
-        .withColumn("bought", epoch_micros(F.col("ts")) / _MICROS_PER_DAY),
+        .withColumn("bought", epoch_micros(F.col("ts"))),
         categories=F.collect_set("category"),
     )
 
@@ -138,6 +138,11 @@ def later_purchase_pairs(
         event(F.col("ts"), step=2, change=F.col("n"), role=0),
     ]
 
+    # Days and times of day are summed apart, as doubles would lose a short wait between them.
+    signed_pairs = F.expr("double(role * n * n_open)")
+    days, time = F.expr(f"bought div {_MICROS_PER_DAY}"), F.col("bought") % _MICROS_PER_DAY
+    waited = F.sum(signed_pairs * days) * _MICROS_PER_DAY + F.sum(signed_pairs * time)
+
     def tally(swept: DataFrame, totals: Mapping[int, str]) -> DataFrame:
         return (
             _per_other_category(swept.where("role != 0"), totals)
@@ -149,7 +154,7 @@ def later_purchase_pairs(
             )
             .agg(
                 F.expr("sum(n * n_open) FILTER (WHERE role = 1) AS count"),
-                F.expr("sum(role * n * n_open * bought) AS waited"),
+                waited.alias("waited"),
             )
             .groupBy(*by, "antecedent", "consequent")
             .agg(
@@ -165,7 +170,7 @@ def later_purchase_pairs(
         .agg(
             F.sum("count").alias("count"),
             F.sum("n_users").alias("n_users"),
-            (F.sum("waited") / F.sum("count")).alias("mean_gap_days"),
+            (F.sum("waited") / F.sum("count") / _MICROS_PER_DAY).alias("mean_gap_days"),
         )
     )
 

@@ -100,6 +100,12 @@ def test_days_are_whole_days_elapsed_not_calendar_days(spark):
     assert sequential_patterns(fact_table(spark, items), max_days=29).isEmpty()
 
 
+def test_the_shortest_wait_is_measured_exactly(spark):
+    midnight, moment = datetime(2024, 1, 2), timedelta(microseconds=1)
+    items = [(1, midnight - moment, 0, 0, "a"), (1, midnight, 1, 0, "b")]
+    assert later_purchase_pairs(fact_table(spark, items)).first() == ("a", "b", 1, 1, moment / DAY)
+
+
 def test_no_items_give_no_pairs(spark):
     assert sequential_patterns(fact_table(spark, [])).isEmpty()
     assert later_purchase_pairs(fact_table(spark, [])).isEmpty()
