@@ -5,13 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.execution import store, task_count
+from shoplens.execution import rows_per_task, store, task_count
 from shoplens.operators.combining import join_on
 
 _SLICE = "_slice"
 _MOST_SLICES = 50_000
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# One task sums this many rows sooner than they could be cut into slices.
+_NOT_WORTH_SLICING = 150_000
+
 
 def running_totals(
     df: DataFrame,
@@ -40,11 +43,11 @@ def running_totals(
         frame = own_frame if name in running else _ALL_ROWS
         return f"sum({terms[name]}) {_over([_SLICE, *by], order_by, frame)}"
 
-    n_slices = min(task_count(df.sparkSession, n_rows), _MOST_SLICES)
-    if n_slices == 1:
+    if n_rows <= min(_NOT_WORTH_SLICING, rows_per_task(df.sparkSession)):
         sliced = df.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
         return sliced.selectExpr(*df.columns, *(f"{within_slice(n)} AS {n}" for n in terms))
 
+    n_slices = min(task_count(df.sparkSession, n_rows), _MOST_SLICES)
     ranged = df.repartitionByRange(n_slices, *by, *order_by)
     # Range bounds come from a sample, so the slices are pinned before they are used twice.
     sliced = store(ranged.withColumn(_SLICE, F.spark_partition_id())).df
