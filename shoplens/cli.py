@@ -100,10 +100,10 @@ def _manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _merge_users(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     table, files = UserTable(spark, args.output), _files(spark, args)
-    if args.delivery is None:
+    if args.initial:
         table.create(files.read())
     elif files.all_have("row_order"):
-        table.merge(args.delivery, files.read())
+        table.merge(files.read())
     else:
         raise SystemExit("A delivery needs a row_order column, by which repeats are recognised.")
     return table.read().groupBy("origin").count()
@@ -168,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh-rules", "add to the stored baskets and mine them", _refresh_rules, *with_catalog)
 
     merge = add("merge-users", "keep a deduplicated user table current", _merge_users, *plain)
-    merge.add_argument("--delivery", help="the delivery's name; leave out to create the table")
+    merge.add_argument("--initial", action="store_true", help="create the table from this input")
 
     stream = add("stream", "follow a folder of arriving files", _stream, *plain)
     stream.add_argument("name", choices=STREAMS)

@@ -1,7 +1,5 @@
 """Stored daily baskets and their category rules, refreshed without rereading old user files."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.execution import store
@@ -40,7 +38,7 @@ class RuleStore:
             arrived = store(baskets)
             reopened = self.baskets().join(arrived.for_join(), _BASKET_KEY, "left_semi")
             baskets = merge_baskets(reopened.unionByName(arrived.df))
-        self._baskets.upsert(uuid.uuid4().hex, baskets)
+        self._baskets.upsert(baskets)
 
     def refresh(self, limits: MiningLimits = LIMITS["category"]) -> DataFrame:
         """Mine the stored baskets, and replace the rules once the new ones are complete."""

@@ -26,17 +26,15 @@ class UserTable:
     def create(self, users: DataFrame) -> None:
         """Start from a full export. Does nothing if that has been done."""
         firsts = deduplicate(users, n_rows=F.count("*")).withColumn("origin", F.lit(EXPORT_ORIGIN))
-        self._table.upsert("initial", firsts, receipts=users.select("row_order").limit(0))
+        self._table.upsert(firsts, "initial", receipts=users.select("row_order").limit(0))
 
-    def merge(self, name: str, delivery: DataFrame) -> None:
+    def merge(self, delivery: DataFrame) -> None:
         """Insert the new people of a delivery and raise the counts of the known ones.
 
         The table remembers which feed rows it has counted, so a redelivered row changes nothing,
-        under whatever ``name`` and in whatever order it comes. Only the people concerned are
-        rewritten, and the stored table is scanned but not shuffled unless the delivery is large.
+        whenever and in whichever delivery it comes. Only the people concerned are rewritten, and
+        the stored table is scanned but not shuffled unless the delivery is large.
         """
-        if self._table.has(name):
-            return
         known = self.read()
         arrived = store(delivery.dropDuplicates(["row_order"]))
         counted = self._table.receipts().join(
@@ -47,6 +45,8 @@ class UserTable:
             .select(present(delivery, known.columns))
             .withColumns({"n_rows": F.lit(1), "origin": F.lit(FEED_ORIGIN)})
         )
+        if not fresh.rows:
+            return
         concerned = join_on(
             known, store(fresh.df.select(*IDENTITY).distinct()).for_join(), IDENTITY, "left_semi"
         )
@@ -55,4 +55,4 @@ class UserTable:
             order_by=F.struct(F.col("origin") == FEED_ORIGIN, "row_order"),
             n_rows=F.sum("n_rows"),
         )
-        self._table.upsert(name, merged, receipts=fresh.df.select("row_order"))
+        self._table.upsert(merged, receipts=fresh.df.select("row_order"))

@@ -52,8 +52,8 @@ def fuzzy_duplicate_users(users: DataFrame) -> DataFrame:
     that has it. Matches chain. ``person`` is the smallest ``row_order`` of the group, and
     ``n_spellings`` the number of exact identities that it unites.
 
-    Spellings are never compared in pairs: two texts are one typo apart if dropping at most one
-    character from each makes them equal, so those shortened texts serve as shared keys.
+    Spellings are never compared in pairs: two texts count as one typo apart if dropping at most
+    one character from each makes them equal, so those shortened texts serve as shared keys.
     """
     spellings = store(
         users.groupBy(*IDENTITY)

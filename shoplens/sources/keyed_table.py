@@ -1,5 +1,6 @@
 """A stored Parquet table that takes upserts without being rewritten for each."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,7 @@ class KeyedTable:
     """One row per key, kept as a snapshot and the changed rows of later deliveries.
 
     An upsert writes only its own rows. Reading lays the changes over the snapshot, and after
-    ``compact_after`` upserts a new snapshot takes their place. Each upsert is named after its
-    delivery and is applied at most once.
+    ``compact_after`` upserts a new snapshot takes their place.
     """
 
     def __init__(
@@ -33,7 +33,7 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(versions(self._spark, self._root))
 
-    def has(self, delivery: str) -> bool:
+    def _has(self, delivery: str) -> bool:
         """Whether this delivery has been applied."""
         labels = {_SNAPSHOT + delivery, _CHANGES + delivery}
         return any(version.label in labels for version in versions(self._spark, self._root))
@@ -50,12 +50,16 @@ class KeyedTable:
         paths = (f"{version.path}/receipts" for version in versions(self._spark, self._root))
         return self._spark.read.parquet(*map(literal_path, paths))
 
-    def upsert(self, delivery: str, rows: DataFrame, receipts: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, delivery: str | None = None, receipts: DataFrame | None = None
+    ) -> None:
         """Insert or replace ``rows``, which hold each key at most once.
 
-        ``receipts`` records what the delivery consumed and is published together with its rows.
+        An upsert that names its ``delivery`` is applied at most once. ``receipts`` records what
+        the delivery consumed and is published together with its rows.
         """
-        if self.has(delivery):
+        delivery = delivery or uuid.uuid4().hex[:12]
+        if self._has(delivery):
             return
         live = self._live_versions()
         kind = _CHANGES if 0 < len(live) <= self._compact_after else _SNAPSHOT

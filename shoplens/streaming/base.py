@@ -140,7 +140,7 @@ class UpsertingJob(BatchWritingJob):
         return KeyedTable(self.spark, self.table_path, self.keys)
 
     def _write(self, batch: DataFrame, name: str) -> None:
-        self._table().upsert(name, batch)
+        self._table().upsert(batch, name)
 
     def result(self) -> DataFrame:
         return self._table().read()

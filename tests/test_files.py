@@ -174,7 +174,7 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
     for step, keys in enumerate([["a", "b", None], ["b", "c"], [None, "c"], ["a"], ["d"], []]):
         changes = dict.fromkeys(keys, step)
         rows = constant_table(spark, changes.items(), "key string, step int")
-        table.upsert(f"delivery{step}", rows)
-        table.upsert("delivery0", rows.selectExpr("key", "-1 AS step"))
+        table.upsert(rows, f"delivery{step}")
+        table.upsert(rows.selectExpr("key", "-1 AS step"), "delivery0")
         expected |= changes
         assert_rows(table.read(), expected.items())

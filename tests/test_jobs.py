@@ -131,10 +131,10 @@ def test_merged_users_do_not_depend_on_order_or_redelivery(spark, tmp_path):
     table = UserTable(spark, str(tmp_path))
     table.create(user_table(spark, [same_person_as(1, 50), same_person_as(1, 51)]))
     late = user_table(spark, [same_person_as(2, 9), same_person_as(2, 9), same_person_as(1, 50)])
-    table.merge("late", late)
-    table.merge("early", user_table(spark, [same_person_as(2, 3), same_person_as(2, 9)]))
-    table.merge("late", late)
-    table.merge("late-again", late.drop("address"))
+    table.merge(late)
+    table.merge(user_table(spark, [same_person_as(2, 3), same_person_as(2, 9)]))
+    table.merge(late)
+    table.merge(late.drop("address"))
     expected = [("user_records", 50, 1, 3), ("user_feed", 3, 2, 2)]
     assert_rows(table.read().select("origin", "row_order", "id", "n_rows"), expected)
 
@@ -142,7 +142,7 @@ def test_merged_users_do_not_depend_on_order_or_redelivery(spark, tmp_path):
         "age", F.raise_error("stopped").cast("int")
     )
     with pytest.raises(Exception, match="stopped"):
-        table.merge("stopped", failing)
+        table.merge(failing)
     assert_rows(table.read().select("origin", "row_order", "id", "n_rows"), expected)
 
 
@@ -162,3 +162,16 @@ def test_command_line_runs_a_job_on_files_without_row_numbers(spark, tmp_path, c
     main(["high-value", "--input", folder, "--output", str(tmp_path / "out")])
     assert "purchase_items_count" in capsys.readouterr().out
     assert csv_rows(f"{current(spark, str(tmp_path / 'out'))}/segment_summary")[0]["n_rows"] == "2"
+
+
+def test_command_line_merges_only_deliveries_that_number_their_rows(spark, tmp_path):
+    def merge_users(folder, *options):
+        main(["merge-users", "--input", folder, "--output", str(tmp_path / "table"), *options])
+
+    unnumbered = deliver(spark, tmp_path / "export", [user(0)], without=["row_order"])
+    merge_users(unnumbered, "--initial")
+    merge_users(deliver(spark, tmp_path / "feed", [user(0), user(1)]))
+    with pytest.raises(SystemExit, match="row_order"):
+        merge_users(unnumbered)
+    stored = UserTable(spark, str(tmp_path / "table")).read()
+    assert_rows(stored.select("id", "n_rows"), [(0, 2), (1, 1)])
