@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.execution import store
+from shoplens.functions import json_text
 from shoplens.operators.catalog import product_catalog
 from shoplens.sources.filesystem import literal_path
+from shoplens.sources.sinks import BYTE_ORDER_MARK
 
 
 class UnreadableCatalog(ValueError):
@@ -19,21 +21,24 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
     An unreadable catalog raises at once: going on would put every item in the unknown category.
     """
+    text, document = F.col("text"), F.col("document")
+    products = json_text.field(document, "products", "array<variant>")
+    is_sound = products.isNotNull() | (
+        document.isNotNull()
+        & json_text.opens_object(text)
+        & ~json_text.has_key(document, "products")
+    )
     try:
-        document = spark.read.json(
-            literal_path(path),
-            schema="products array<variant>",
-            multiLine=True,
-            mode="FAILFAST",
-            allowSingleQuotes=False,
-        )
-        entries = document.select(F.posexplode_outer("products").alias("entry_no", "entry"))
-        stored = store(
-            entries.withColumn("entry", F.to_json("entry")),
-            n_documents=F.count_if(F.coalesce("entry_no", F.lit(0)) == 0),
+        file = spark.read.text(literal_path(path), wholetext=True)
+        file = file.select(F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("text"))
+        entries = (
+            json_text.with_document(file, text, "document")
+            .where(is_sound)
+            .select(F.posexplode_outer(products).alias("entry_no", "entry"))
         )
+        stored = store(entries.withColumn("entry", F.to_json("entry")))
     except (PySparkException, Py4JJavaError) as problem:
         raise UnreadableCatalog(f"The product catalog at {path} cannot be read.") from problem
-    if stored.metrics["n_documents"] != 1:
-        raise UnreadableCatalog(f"The product catalog at {path} is not one JSON object.")
+    if not stored.rows:
+        raise UnreadableCatalog(f"The file {path} is not one JSON object with a list of products.")
     return product_catalog(stored.df)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from shoplens.execution import Stored, store
 from shoplens.sources.filesystem import literal_path
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 
 # RFC 4180 as spreadsheets expect it: quotes are doubled and blanks are kept.
 _CSV_DIALECT = {
@@ -33,7 +33,7 @@ def write_csv(table: DataFrame | Stored, path: str, order_by: Sequence[str | Col
         return False
     rows = stored.df.orderBy(*order_by) if order_by else stored.df
     first = rows.columns[0]
-    rows.withColumnRenamed(first, _BYTE_ORDER_MARK + first).write.options(**_CSV_DIALECT).csv(path)
+    rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.options(**_CSV_DIALECT).csv(path)
     return True
 
 

@@ -107,7 +107,9 @@ def test_the_catalog_is_read_from_one_document(spark, tmp_path, text, products):
     assert_rows(read_catalog(spark, str(tmp_path / "catalog.json")), products)
 
 
-@pytest.mark.parametrize("text", [None, "", CATALOG_DOCUMENT[:-9], "[{}, {}]"])
+@pytest.mark.parametrize(
+    "text", [None, "", CATALOG_DOCUMENT[:-9], CATALOG_DOCUMENT * 2, "[{}, {}]", '{"products": 5}']
+)
 def test_an_unreadable_catalog_is_an_error(spark, tmp_path, text):
     if text is not None:
         (tmp_path / "catalog.json").write_text(text)
