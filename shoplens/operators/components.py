@@ -59,22 +59,27 @@ def _leaders_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         np.concatenate(priorities), return_index=True, return_inverse=True
     )
     nodes = np.concatenate([src, dst])[first_seen]
-    ends = ends.reshape(2, -1)
-    leader = np.arange(len(nodes))
+    leader = smallest_connected(len(nodes), ends.reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+
+
+def smallest_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """The smallest node that each node reaches; the two rows of ``ends`` hold the edges."""
+    leader = np.arange(n_nodes)
     while (leader[ends[0]] != leader[ends[1]]).any():
         np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
         while (leader != leader[leader]).any():
             leader = leader[leader]
-    yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+    return leader
 
 
 def _choose_leaders(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
+    dealt = edges.coalesce(1) if n_tasks == 1 else edges.repartition(n_tasks, "src", "dst")
     return (
-        edges.repartition(n_tasks, "src", "dst")
-        .withColumns({"src_priority": priority("src"), "dst_priority": priority("dst")})
+        dealt.withColumns({"src_priority": priority("src"), "dst_priority": priority("dst")})
         .mapInArrow(_leaders_within_task, "node bigint, leader bigint")
         .groupBy("node")
         .agg(F.min_by("leader", priority("leader")).alias("leader"))
