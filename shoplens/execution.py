@@ -26,6 +26,7 @@ from shoplens.sources.filesystem import temporary_folder
 
 BROADCAST_BYTES_SETTING = "spark.shoplens.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.shoplens.rowsPerTask"
+STREAM_KEY_TASKS_SETTING = "spark.shoplens.streamKeyTasks"
 
 _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _CONCURRENT_ACTIONS = 8
@@ -43,6 +44,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, "2000000"))
 
 
+def stream_key_tasks(spark: SparkSession) -> int:
+    """Over how many tasks a stream spreads each key when it joins a table too large to broadcast."""
+    return int(spark.conf.get(STREAM_KEY_TASKS_SETTING, "8"))
+
+
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks that none gets too many rows, and enough to fill the cores if that pays."""
     to_fit_tasks = math.ceil(n_rows / rows_per_task(spark))
@@ -53,7 +59,7 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    Only a local session may run without the setting; it gets a temporary folder.
+    Only a local session may run without the setting; it gets a folder that ends with it.
     """
     context = spark.sparkContext
     root, folder = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -62,7 +68,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="shoplens-")
+        root = temporary_folder(spark, f"file:{tempfile.gettempdir()}")
     context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
@@ -97,8 +103,8 @@ class Stored:
 def store(df: DataFrame, **metrics: Column) -> Stored:
     """Compute ``df`` once into a reliable checkpoint, taking ``metrics`` in the same pass.
 
-    A result that turns out tiny is read back as one partition, which Spark can group and sort
-    without any further shuffle.
+    The result is read back in no more partitions than its size is worth. A tiny one has a single
+    partition, which Spark can group and sort without any further shuffle.
     """
     checkpoint_folder(df.sparkSession)
     return _measured(df, metrics, lambda observed: observed.checkpoint())
@@ -130,9 +136,10 @@ def _measured(
     )
     observed = observation.get
     n_rows, n_bytes = observed.pop("_rows"), observed.pop("_bytes")
-    if n_bytes <= _TINY_BYTES and task_count(df.sparkSession, n_rows) == 1:
-        saved = saved.coalesce(1)
-    return Stored(saved, n_rows, n_bytes, observed)
+    n_tasks = max(task_count(df.sparkSession, n_rows), math.ceil(n_bytes / _TINY_BYTES))
+    if n_tasks > 1:
+        n_tasks = max(n_tasks, df.sparkSession.sparkContext.defaultParallelism)
+    return Stored(saved.coalesce(n_tasks), n_rows, n_bytes, observed)
 
 
 def _row_bytes(schema: T.StructType) -> str:
