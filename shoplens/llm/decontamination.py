@@ -10,11 +10,12 @@ places where the window cannot fit (Xiao et al., 2008), and the rest is compared
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.execution import Stored, store
+from shoplens.execution import Stored, broadcast_bytes, store
 from shoplens.llm.corpus import KEY, ascii_words, texts, whole_text, without
 from shoplens.operators.combining import lookup
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_FILTER_ROW_BYTES = 24
 
 
 def benchmark_overlap(
@@ -35,18 +36,20 @@ def benchmark_overlap(
     from 0) and ``contaminated``: some words, and at least ``min_hit_percent``, are hit.
 
     Null and empty texts have no words and no windows. An item without an id hits words but is not
-    listed; repeated items count once.
+    listed; repeated items count once. Long texts are read whole, other columns are ignored, and
+    an empty table of documents gives an empty result.
     """
     item_windows = store(_windows(benchmark, window_words))
     window_shingles = store(
         _window_shingles(item_windows.df, shingle_words), widths=F.collect_set("width")
     )
     scanned = _scan(documents, window_shingles)
-    occurrences = scanned.where("is_known")
+    occurrences = scanned.where("may_be_known")
 
-    candidates = lookup(occurrences, _prefixes(window_shingles.df, occurrences), ["shingle"], "inner")
-    candidates = candidates.withColumn("start", F.col("position") - F.col("offset")).where(
-        "length <= n_words AND start BETWEEN 0 AND n_words - length"
+    candidates = (
+        lookup(occurrences, _prefixes(window_shingles.df, occurrences), ["shingle"], "inner")
+        .withColumn("start", F.col("position") - F.col("offset"))
+        .where("length <= n_words AND start BETWEEN 0 AND n_words - length")
     )
     hits = _verify(candidates, documents, item_windows)
 
@@ -103,12 +106,18 @@ def _window_shingles(item_windows: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _scan(documents: DataFrame, window_shingles: Stored) -> DataFrame:
-    """One pass over the corpus for the positions whose shingle ``is_known`` to the benchmark.
+    """One pass over the corpus for the positions whose shingle ``may_be_known`` to the benchmark.
 
+    They are told by a Bloom filter, which is cut to the size that may be broadcast: a larger
+    benchmark lets more strangers through, but never makes the corpus's shingles travel.
     The position that ``is_first`` in a row is kept in any case, to carry its ``n_words``.
     """
+    room = broadcast_bytes(documents.sparkSession) // _FILTER_ROW_BYTES
+    block = F.pmod("shingle", F.lit(max(1, min(window_shingles.rows, room)))).alias("block")
+    own_bits = " | ".join(f"shiftleft(1L, int(shingle >> {at} & 63))" for at in (46, 52, 58))
+    bloom = window_shingles.df.groupBy(block).agg(F.expr(f"bit_or({own_bits}) AS bits"))
+
     widths = window_shingles.metrics["widths"] or [1]
-    known = window_shingles.df.select("shingle", F.lit(True).alias("is_known")).distinct()
     shingles = (
         texts(documents)
         .select(*KEY, _words())
@@ -118,10 +127,20 @@ def _scan(documents: DataFrame, window_shingles: Stored) -> DataFrame:
             f"concat({', '.join(map(_shingles, widths))}) AS shingles",
         )
         .selectExpr(*KEY, "n_words", "posexplode_outer(shingles) AS (at, shingle)")
-        .withColumn("is_first", F.expr("coalesce(at, 0) = 0"))
     )
-    kept = lookup(shingles, known, ["shingle"]).where("is_known OR is_first")
-    return store(kept.withColumn("position", F.expr("try_mod(at, n_words)")).drop("at")).df
+    screened = (
+        shingles.select("*", block)
+        .join(F.broadcast(bloom), "block", "left")
+        .selectExpr(
+            *KEY,
+            "n_words",
+            "shingle",
+            "try_mod(at, n_words) AS position",
+            "coalesce(at, 0) = 0 AS is_first",
+            f"(({own_bits}) & ~bits) = 0 AS may_be_known",
+        )
+    )
+    return store(screened.where("may_be_known OR is_first")).df
 
 
 def _prefixes(window_shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -141,11 +160,11 @@ def _verify(candidates: DataFrame, documents: DataFrame, item_windows: Stored) -
     """Cut the candidate places out of their documents, and keep those that equal a window."""
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     places = candidates.groupBy(*KEY).agg(F.collect_set(span).alias("places"))
-    passage = "concat_ws(' ', slice(words, span.start + 1, span.end - span.start))"
+    passage = "concat_ws(' ', slice(words, span.start + 1, span.end - span.start)) AS passage"
     passages = (
         lookup(texts(documents), places, KEY, "inner")
         .select(*KEY, "places", _words())
-        .selectExpr(*KEY, f"inline(transform(places, span -> (span AS span, {passage} AS passage)))")
+        .selectExpr(*KEY, f"inline(transform(places, span -> (span AS span, {passage})))")
     )
     return (
         lookup(passages, item_windows, ["passage"], "inner")

@@ -31,7 +31,7 @@ def brute_force(doc_id, text, items):
 
 
 @pytest.mark.parametrize("is_huge", [False, True])
-def test_overlap_equals_brute_force(spark, is_huge):
+def test_overlap_equals_brute_force(spark, without_python, is_huge):
     long_item = prose(10, 40)
     items = [
         (2, long_item),
@@ -51,7 +51,7 @@ def test_overlap_equals_brute_force(spark, is_huge):
     for doc_id in range(40):
         quoted = (chance.choice(items)[1] or "").split()
         start = chance.choice([0, 0, 1, 5])
-        quote = chance.choice([" ", ", ", "\n"]).join(quoted[start : start + chance.randint(11, 30)])
+        quote = chance.choice([" ", ", ", "\n"]).join(quoted[start:][: chance.randint(11, 30)])
         before, after = (prose(doc_id + side, chance.choice([0, 3, 300])) for side in (100, 200))
         documents.append((doc_id, f"{before} {chance.choice([quote, quote.upper()])} {after}"))
 
