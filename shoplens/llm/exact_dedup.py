@@ -7,7 +7,7 @@ text that they seem to repeat.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.execution import store
+from shoplens.execution import store, store_columns
 from shoplens.functions.columns import column
 from shoplens.llm.corpus import KEY, only, texts, whole_text, without
 from shoplens.llm.digest_index import DigestIndex
@@ -16,8 +16,7 @@ from shoplens.operators.combining import lookup
 
 def index_history(history: DataFrame) -> DigestIndex:
     """Index the distinct texts of a corpus; the largest ``doc_id`` of equal texts is the winner."""
-    by_digest = texts(history).groupBy(_digest().alias("digest"))
-    return DigestIndex.build(by_digest.agg(F.max("doc_id").alias("winner")))
+    return _index(texts(history).select("doc_id", _digest().alias("digest")))
 
 
 def exact_duplicates(
@@ -33,15 +32,18 @@ def exact_duplicates(
     Returns ``doc_id``, ``keep_id``, ``group_size`` (the rows of ``documents`` with this text),
     ``kept``, ``text_sha256``, ``text_hash`` and ``n_rows``. Rows equal in id and text are reported
     once, with their number in ``n_rows``. Null equals the empty text; nothing else is normalised.
-    A null id loses against any other.
+    A null id loses against any other. Long texts are compared whole, other columns are ignored, and
+    an empty table gives an empty result.
     """
+    if history is None and index is not None:
+        raise ValueError("An index needs its history, against which texts are compared.")
+    digested = store(
+        texts(documents).groupBy(*KEY, _digest().alias("digest")).agg(F.count("*").alias("n_rows")),
+        middle_id=F.expr("min(doc_id) DIV 2 + max(doc_id) DIV 2"),
+    )
+    rows = digested.df
     if history is None:
-        if index is not None:
-            raise ValueError("An index needs its history, against which texts are compared.")
-        history = _upper_half(documents)
-    rows = store(
-        texts(documents).groupBy(*KEY, _digest().alias("digest")).agg(F.count("*").alias("n_rows"))
-    ).df
+        index = _index(rows.where(F.col("doc_id") > digested.metrics["middle_id"]))
     groups = store(rows.groupBy("digest").agg(*_largest_id_and_size()))
     probed = (index or index_history(history)).probe(groups)
     keep_id = F.when(F.col("is_member"), F.col("winner")).otherwise(F.col("keep_id"))
@@ -49,7 +51,8 @@ def exact_duplicates(
     contested = store(contested.select("digest", keep_id.alias("keep_id"), "is_member"))
 
     claims = lookup(rows.drop("n_rows"), contested, ["digest"], "inner")
-    settled = _compare_bytes(claims, contested.df, documents, history)
+    claimants = store_columns(lookup(texts(documents), claims, KEY, "inner")).df
+    settled = _compare_bytes(claimants, _kept_texts(claimants, history))
     is_alone = F.col("group_size").isNull()
     keep_id = F.when(is_alone, F.col("doc_id")).otherwise(F.col("keep_id"))
     return lookup(rows, settled, KEY).select(
@@ -89,32 +92,26 @@ def _largest_id_and_size() -> list[Column]:
     return [F.max("doc_id").alias("keep_id"), F.sum("n_rows").alias("group_size")]
 
 
-def _upper_half(documents: DataFrame) -> DataFrame:
-    low, high = texts(documents).agg(F.min("doc_id"), F.max("doc_id")).first()
-    return texts(documents).where(F.col("doc_id") > ((low or 0) + (high or 0)) // 2)
+def _index(digested: DataFrame) -> DigestIndex:
+    return DigestIndex.build(digested.groupBy("digest").agg(F.max("doc_id").alias("winner")))
 
 
-def _compare_bytes(
-    claims: DataFrame, contested: DataFrame, documents: DataFrame, history: DataFrame
-) -> DataFrame:
-    """Fetch each winner's text, and give each claimant its ``keep_id`` and ``group_size``.
+def _kept_texts(claimants: DataFrame, history: DataFrame | None) -> DataFrame:
+    """The ``kept_text`` of each contested ``digest``, found under its winner's id."""
+    kept = claimants.where("doc_id <=> keep_id").select("digest", "text")
+    if history is not None:
+        locators = claimants.where("is_member").selectExpr("keep_id AS doc_id", "digest").distinct()
+        found = lookup(texts(history), locators, ["doc_id"], "inner")
+        kept = kept.union(found.where(_digest() == F.col("digest")).select("digest", "text"))
+    return kept.groupBy("digest").agg(F.min("text").alias("kept_text"))
+
+
+def _compare_bytes(claimants: DataFrame, kept_texts: DataFrame) -> DataFrame:
+    """Give each claimant its ``keep_id`` and ``group_size``.
 
     A text that differs from its winner's, as when the history has changed since it was indexed,
     is no repeat. Such texts are grouped by their bytes instead.
     """
-
-    def fetch(table: DataFrame, winners: DataFrame) -> DataFrame:
-        located = texts(table).selectExpr("doc_id AS keep_id", "text")
-        found = lookup(located, winners.select("keep_id", "digest"), ["keep_id"], "inner")
-        return found.where(_digest() == F.col("digest")).selectExpr("digest", "text AS kept_text")
-
-    kept_texts = (
-        fetch(history, contested.where("is_member"))
-        .union(fetch(documents, contested.where("NOT is_member")))
-        .groupBy("digest")
-        .agg(F.min("kept_text").alias("kept_text"))
-    )
-    claimants = lookup(texts(documents), claims, KEY, "inner")
     compared = store(
         lookup(claimants, kept_texts, ["digest"])
         .selectExpr(*KEY, "digest", "keep_id AS winner", "nullif(text, kept_text) AS other_text")

@@ -51,7 +51,8 @@ def test_arrivals_are_checked_against_a_saved_index_and_the_bytes(spark, tmp_pat
     index_history(corpus(spark, history)).save(str(tmp_path / "index"))
     index = DigestIndex.load(spark, str(tmp_path / "index"))
     arrivals = [(10, "old"), (11, "new"), (12, "new"), (13, "since edited"), (14, "since edited")]
-    result = exact_duplicates(corpus(spark, arrivals), corpus(spark, [*history[:2], (3, "")]), index)
+    edited = corpus(spark, [*history[:2], (3, "")])
+    result = exact_duplicates(corpus(spark, arrivals), edited, index)
     assert_rows(
         result.select("doc_id", "keep_id", "kept"),
         [(10, 2, False), (11, 12, False), (12, 12, True), (13, 14, False), (14, 14, True)],
