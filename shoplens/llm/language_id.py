@@ -11,12 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.execution import send_with_tasks, store
 from shoplens.llm.arrays import factorized, find, flat_bytes, packed_ngrams
-from shoplens.llm.corpus import draw, texts, whole_text, without
+from shoplens.llm.corpus import KEY, draw, texts, whole_text
 from shoplens.operators.combining import lookup
 
 send_with_tasks(__name__)
@@ -26,7 +26,6 @@ UNDETERMINED = "und"
 _BEFORE_TEXT = ord("\n")
 _HIGHEST_ORDER = 6
 _LARGEST_MODEL_BYTES = 256 * 2**20
-_SCHEMA = "doc_id bigint, text_hash bigint, lang_pred string, score double, bits_per_byte double"
 
 # Per depth: the sorted contexts with their escape's bits, and the sorted context-and-byte
 # sequences with their byte's bits.
@@ -88,32 +87,10 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     and ``bits_per_byte`` its exact code length over the text's length. A tie goes to the first
     name. A text that is null or has no letter is ``und`` with score 0 and no code length, and so
     is every text if nothing was learned. Repeated rows and rows without an id each get a result.
+    Long texts are coded whole, other columns are ignored, and an empty table stays empty.
     """
-    order, names = models.order, np.array([*models.trees, UNDETERMINED], object)
-    trees = documents.sparkSession.sparkContext.broadcast(list(models.trees.values()))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            best, score, rate = np.full(len(batch), -1), np.zeros(len(batch)), np.zeros(len(batch))
-            if trees.value:
-                judged = np.flatnonzero(batch["has_letter"])
-                content, offsets = flat_bytes(batch["text"].take(judged))
-                bits = _code_lengths(trees.value, order, content, offsets)
-                best[judged] = bits.argmin(axis=0)
-                score[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-                rate[judged] = bits.min(axis=0) / np.diff(offsets)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "text_hash": batch["text_hash"],
-                    "lang_pred": pa.array(names[best], pa.string()),
-                    "score": score,
-                    "bits_per_byte": pa.array(rate, mask=best < 0),
-                }
-            )
-
-    has_letter = whole_text().rlike(r"\p{L}").alias("has_letter")
-    return texts(documents, has_letter).mapInArrow(predict, _SCHEMA)
+    prediction = _prediction(documents.sparkSession, models)
+    return texts(documents).select(*KEY, prediction.alias("found")).select(*KEY, "found.*")
 
 
 def keep_identified(
@@ -129,13 +106,33 @@ def keep_identified(
     was learned, only the texts without a letter go.
     """
     if not models.trees:
-        return documents.where(whole_text().rlike(r"\p{L}"))
-    rejected = identify_languages(documents, models).where(
-        (F.col("lang_pred") == UNDETERMINED)
-        | (F.col("score") < min_score)
-        | (F.col("bits_per_byte") > max_bits_per_byte)
-    )
-    return without(documents, rejected)
+        return documents.where(_has_letter())
+    found = _prediction(documents.sparkSession, models)
+    return documents.where((found.score >= min_score) & (found.bits_per_byte <= max_bits_per_byte))
+
+
+def _has_letter() -> Column:
+    return whole_text().rlike(r"\p{L}")
+
+
+def _prediction(spark: SparkSession, models: LanguageModels) -> Column:
+    order, names = models.order, np.array([*models.trees, UNDETERMINED], object)
+    trees = spark.sparkContext.broadcast(list(models.trees.values()))
+
+    @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
+    def predict(text: pa.Array, has_letter: pa.Array) -> pa.Array:
+        best, score, rate = np.full(len(text), -1), np.zeros(len(text)), np.zeros(len(text))
+        if trees.value:
+            judged = np.flatnonzero(has_letter)
+            content, offsets = flat_bytes(text.take(judged))
+            bits = _code_lengths(trees.value, order, content, offsets)
+            best[judged] = bits.argmin(axis=0)
+            score[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
+            rate[judged] = bits.min(axis=0) / np.diff(offsets)
+        fields = pa.array(names[best], pa.string()), pa.array(score), pa.array(rate, mask=best < 0)
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte"])
+
+    return predict(whole_text(), _has_letter())
 
 
 def _last_bytes(grams: np.ndarray, n: int) -> np.ndarray:

@@ -86,6 +86,7 @@ def test_the_smallest_sample_still_holds_every_language(spark):
 
 
 def test_without_labels_nothing_is_determined(spark):
-    models, documents = fit_languages(corpus(spark, [], LABELLED)), corpus(spark, [(1, "a"), (2, "1")])
+    models = fit_languages(corpus(spark, [], LABELLED))
+    documents = corpus(spark, [(1, "a"), (2, "1")])
     assert rows_of(identify_languages(documents, models), "lang_pred") == [("und",)] * 2
     assert rows_of(keep_identified(documents, models), "doc_id") == [(1,)]
