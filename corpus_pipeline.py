@@ -1,9 +1,13 @@
 """From raw documents to a training corpus, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and returns the rows
-of ``docs`` that it keeps, with all their columns unchanged. An empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and returns the
+rows of ``docs`` that it keeps, with all their columns unchanged. An empty table stays empty.
+
+Run it as ``spark-submit corpus_pipeline.py --data FOLDER --output FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.execution import scratch_folder
@@ -12,6 +16,7 @@ from shoplens.llm.exact_dedup import drop_exact_duplicates
 from shoplens.llm.language_id import fit_languages, keep_identified
 from shoplens.llm.mixing import sample_mix
 from shoplens.llm.simhash import drop_near_duplicates
+from shoplens.session import build_session
 from shoplens.sources.tables import read_table
 
 
@@ -68,3 +73,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare a training corpus from raw documents.")
+    parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the stages' results")
+    arguments = parser.parse_args()
+    corpus = run(build_session("corpus-pipeline"), arguments.data, arguments.output)
+    print(f"Kept {corpus.count()} documents.")

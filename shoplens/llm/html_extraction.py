@@ -40,6 +40,8 @@ Weights = Mapping[tuple[str, str], float]
 _DECLARED, _OUTSIDE = "declared", "outside"
 # A declared zone with a smaller share of the words is a teaser, and not believed.
 _LEAST_DECLARED_SHARE = 0.15
+# If this much prose is all furniture, a class like "sidebar-right" has named the whole page.
+_MUCH_PROSE_WORDS = 100
 
 # The share of tokens taken to be content before any label is seen: by zone, or else by kind.
 _ZONE_PRIORS = {_DECLARED: 0.995, _OUTSIDE: 0.02, FURNITURE: 0.005, INSET: 0.995}
@@ -52,7 +54,7 @@ def label_by_markup(pages: DataFrame, sample_pages: int = 5000) -> DataFrame:
     """Label the pages that mark their own content, with ``<article>``, ``<main>`` or the like.
 
     About ``sample_pages`` distinct pages are drawn by their hash. Returns their ``html`` with
-    ``content_start`` and ``content_end``, the offsets in it between which the content's tokens begin.
+    ``content_start`` and ``content_end``, the offsets between which the content's tokens begin.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +85,8 @@ def fit_weights(labelled: DataFrame, tag_cost: float = 8.0) -> Weights:
         seen = Counter()
         for batch in batches:
             for page, start, end in zip(*batch.to_pydict().values()):
-                seen.update((t.zone, t.kind, start <= t.position < end) for t in _zoned_tokens(page))
+                for token in _zoned_tokens(page):
+                    seen[token.zone, token.kind, start <= token.position < end] += 1
         if seen:
             columns = [*map(list, zip(*seen)), list(seen.values())]
             yield pa.record_batch(columns, ["zone", "kind", "is_content", "n"])
@@ -103,11 +106,12 @@ def fit_weights(labelled: DataFrame, tag_cost: float = 8.0) -> Weights:
         strength = _PRIOR_TOKENS + (n if zone == PLAIN else 0)
         return (n_content + strength * prior) / (n + strength)
 
-    weights = {}
-    for zone in [*_ZONE_PRIORS, PLAIN]:
-        weights |= {(zone, kind): content_share(zone, kind) for kind in _WORD_PRIORS}
-        weights |= {(zone, kind): tag_cost * (content_share(zone, kind) - 1) for kind in _TAG_PRIORS}
-    return weights
+    def weight(zone: str, kind: str) -> float:
+        share = content_share(zone, kind)
+        return share if kind in _WORD_PRIORS else tag_cost * (share - 1)
+
+    zones, kinds = [*_ZONE_PRIORS, PLAIN], [*_WORD_PRIORS, *_TAG_PRIORS]
+    return {(zone, kind): weight(zone, kind) for zone in zones for kind in kinds}
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
@@ -116,7 +120,8 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     Furniture that the stretch encloses, such as an advert between two paragraphs, is left out.
     Character references are decoded, white space becomes one blank, and so does the gap between
     blocks. A page that is null or has no content has an empty text. Of equally good stretches the
-    first wins. Every row is read on its own, so repeated rows each get their result.
+    first wins. Every row is read on its own, so repeated rows each get their result. Long
+    pages are read whole, other columns are ignored, and an empty table stays empty.
     """
     weights = dict(weights)
 
@@ -142,6 +147,10 @@ def best_stretch(scores: Iterable[float]) -> slice:
 def _zoned_tokens(page: str) -> list[Token]:
     """The page's tokens, with the narrowest believable content zone marked as declared."""
     found = list(tokens(page))
+    prose = [token for token in found if token.kind == PROSE and token.n_words]
+    is_all_furniture = all(token.zone in (FURNITURE, INSET) for token in prose)
+    if is_all_furniture and sum(token.n_words for token in prose) >= _MUCH_PROSE_WORDS:
+        found = list(tokens(page, trust_names=False))
     words = Counter()
     for token in found:
         words[token.zone] += token.n_words if token.kind != LINK_TEXT else 0

@@ -19,7 +19,8 @@ ARTICLE, MAIN, PLAIN, FURNITURE, INSET = "article", "main", "plain", "furniture"
 
 # Kinds of words, and of tags.
 PROSE, LONG_RUN, SHORT_RUN, LINK_TEXT = "prose", "long run", "short run", "link text"
-INLINE_TAG, PROSE_TAG, LIST_TAG, LINK_TAG, BOX_TAG = "<inline>", "<prose>", "<list>", "<link>", "<box>"
+INLINE_TAG, PROSE_TAG, LIST_TAG = "<inline>", "<prose>", "<list>"
+LINK_TAG, BOX_TAG = "<link>", "<box>"
 
 
 def _words(text: str) -> frozenset[str]:
@@ -81,8 +82,11 @@ class _Element(NamedTuple):
     furniture: str = ""
 
 
-def tokens(page: str) -> Iterator[Token]:
-    """The page's tokens in order. A tag that parts two blocks has a blank as its text."""
+def tokens(page: str, trust_names: bool = True) -> Iterator[Token]:
+    """The page's tokens in order. A tag that parts two blocks has a blank as its text.
+
+    Without ``trust_names``, ids and classes mean nothing, and only the elements declare zones.
+    """
     stack, n_open = [_Element()], Counter()
 
     def close(name: str) -> _Element:
@@ -111,9 +115,10 @@ def tokens(page: str) -> Iterator[Token]:
                 close("p")
             if stack[-1].block == name and name in _ENDS_ITS_LIKE:
                 close(name)
-            element = _opened(name, tag[3], stack[-1])
+            element = _opened(name, tag[3] if trust_names else "", stack[-1])
         zone = element.zone if element.furniture else stack[-1].zone
-        yield Token(tag.start(), zone, _tag_kind(name, stack[-1]), 0, "" if name in _INLINE else " ")
+        gap = "" if name in _INLINE else " "
+        yield Token(tag.start(), zone, _tag_kind(name, stack[-1]), 0, gap)
         if not tag[1] and name not in _VOID:
             stack.append(element)
             n_open[name] += 1

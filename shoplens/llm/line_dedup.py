@@ -34,9 +34,10 @@ def deduplicate_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     earlier line may be in the same document, and may itself be removed. Lines of only white space
     always stay. Above one edit all variants are joined, which suits only short lines.
 
-    Returns one row per input row: ``doc_id``, ``text_hash``, the remaining ``text``, ``n_lines`` and
-    ``removed_lines``, their numbers from 0. A null text is empty and has no lines. Rows equal in id
-    and text count as one document; rows that share only the id are ordered by ``text_hash``.
+    Returns one row per input row: ``doc_id``, ``text_hash``, the remaining ``text``, ``n_lines``
+    and ``removed_lines``, their numbers from 0. A null text is empty and has no lines. Rows equal
+    in id and text count as one document; rows that share only the id are ordered by ``text_hash``.
+    Long lines are compared whole, other columns are ignored, and an empty table stays empty.
     """
     if max_edits < 0:
         raise ValueError("The number of edits cannot be negative.")
@@ -52,9 +53,8 @@ def deduplicate_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
             F.expr(f"array({surroundings}) AS halves"),
         )
     ).df
-    distinct = store(
-        lines.groupBy("digest", "halves").agg(F.min("place").alias("place"), F.count("*").alias("n"))
-    ).df
+    copies = lines.groupBy("digest", "halves")
+    distinct = store(copies.agg(F.min("place").alias("place"), F.count("*").alias("n"))).df
     repeated = distinct.where("n > 1").selectExpr("digest", "place AS earliest")
     removed = (
         lookup(lines, repeated, ["digest"], "inner").where("place > earliest").select("place.*")
@@ -112,7 +112,8 @@ def _with_line(rows: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _suspect_blocks(distinct: DataFrame, documents: DataFrame) -> DataFrame:
     """Each ``piece`` of a line outside of which another line is equal to it."""
-    halves = distinct.selectExpr("place", "posexplode(halves) AS (choice, surroundings)").selectExpr(
+    halves = distinct.selectExpr("place", "posexplode(halves) AS (choice, surroundings)")
+    halves = halves.selectExpr(
         "place", "surroundings", "CAST(choice DIV 2 AS INT) AS extra", "choice % 2 AS half"
     )
     size, start, end = _half("extra", "half")

@@ -42,7 +42,8 @@ def cross_entropy_difference(
     Returns ``doc_id``, ``text_hash``, ``n_tokens``, ``target_loss`` and ``background_loss`` in bits
     per token, and ``score``, the first minus the second: the lower, the closer to the target. A
     null or empty text has no tokens and null losses. Rows equal in id and text all count towards
-    the background, and are reported once.
+    the background, and are reported once. Long texts are scored whole, other columns are ignored,
+    and an empty table of documents gives an empty result.
     """
     if not 1 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"The order must be between 1 and {_HIGHEST_ORDER}.")

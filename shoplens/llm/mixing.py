@@ -73,7 +73,8 @@ def calibrate_mix(
 
     Returns one row per input row: ``doc_id``, ``text_hash``, the target columns, ``n_tokens``,
     ``probability`` and ``selected``. Null is a value like any other. A text without tokens has
-    probability 0. The draw depends only on ``seed``, id and text, so repeated rows share their fate.
+    probability 0. The draw depends only on ``seed``, id and text, so repeated rows share a fate.
+    Long texts count whole, other columns are ignored, and an empty table stays empty.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("A mix needs a target, and a token share above 0 and at most 1.")
@@ -113,7 +114,7 @@ def _profile(
 ) -> DataFrame:
     """Each row's ``KEY``, its value in every margin and ``n_tokens``."""
     derived = [m for m, name in margins.items() if name == "topic" and topic_cues is not None]
-    given = (column(name).cast("string").alias(m) for m, name in margins.items() if m not in derived)
+    given = (column(margins[m]).cast("string").alias(m) for m in margins if m not in derived)
     rows = texts(documents, *given)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,11 +181,11 @@ def _rake_on_cluster(cells: Stored, margins: list[str], max_sweeps: int) -> tupl
     def capped(weight: str) -> Column:
         return F.least(weight, F.lit(1.0))
 
-    change = 0.0
+    change, drawn_tokens = 0.0, F.sum(F.col("tokens") * capped("weight"))
     for _ in range(max_sweeps):
         table = cells.df.withColumn("before", F.col("weight"))
         for margin in margins:
-            drawn = table.groupBy(margin).agg(F.sum(F.col("tokens") * capped("weight")).alias("drawn"))
+            drawn = table.groupBy(margin).agg(drawn_tokens.alias("drawn"))
             scaled = f"least(weight * {margin}_goal / if(drawn > 0, drawn, 1), {_LARGEST_WEIGHT}D)"
             cells = store(
                 lookup(table, drawn, [margin]).withColumn("weight", F.expr(scaled)).drop("drawn"),

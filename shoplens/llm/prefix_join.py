@@ -61,12 +61,12 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
                 else:
                     stack.append((key, label))
             labels = pa.array(found, pa.list_(batch["label"].type))
-            yield batch.filter(batch["label"].is_null()).select(passed_on).append_column(
-                "labels", labels
-            )
+            swept = batch.filter(batch["label"].is_null()).select(passed_on)
+            yield swept.append_column("labels", labels)
 
+    assigned = both.df.schema.toNullable().add("slices", T.ArrayType(T.IntegerType()))
     return (
-        both.df.mapInArrow(assign, both.df.schema.toNullable().add("slices", T.ArrayType(T.IntegerType())))
+        both.df.mapInArrow(assign, assigned)
         .select("*", F.explode("slices").alias("slice"))
         .drop("slices")
         .repartitionById(len(bounds) + 1, "slice")

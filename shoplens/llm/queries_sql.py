@@ -31,7 +31,8 @@ passages AS (
     FROM ahead JOIN (SELECT DISTINCT length FROM windows) ON length <= len(words)
 ),
 hit_words AS (
-    SELECT doc_id, CAST(item_id AS VARCHAR) AS item, unnest(range(position, position + length)) AS hit
+    SELECT doc_id, CAST(item_id AS VARCHAR) AS item,
+           unnest(range(position, position + length)) AS hit
     FROM passages JOIN windows USING (passage, length)
 ),
 hits AS (
@@ -55,7 +56,8 @@ WINDOW copies AS (PARTITION BY {_TEXT})
 URL_VERDICTS = f"""
 WITH rules(host, path, verdict) AS (VALUES {", ".join(map(repr, URL_RULES))}),
 parts AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS url
+    SELECT page_id,
+           regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS url
     FROM pages
 ),
 places AS (SELECT page_id, {_lower("url.host")} AS host, url.path AS path FROM parts)

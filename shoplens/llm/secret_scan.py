@@ -68,7 +68,8 @@ def find_secrets(
       identifier, lies in none of the spans above and has under ``max_chars_per_token``.
 
     Null and empty texts have no spans. Every row is scanned on its own, without a shuffle, so
-    repeated rows and rows without an id each get their result.
+    repeated rows and rows without an id each get their result. Long texts are scanned whole, other
+    columns are ignored, and an empty table stays empty.
     """
     vocabulary = share_vocabulary(documents.sparkSession, vocabulary_path, ENGLISH)
     candidate = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")

@@ -56,6 +56,7 @@ def near_duplicates(
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and empty texts link
     like any others. There is one row per input row; a component without any id has a null one.
+    Long texts are hashed whole, other columns are ignored, and an empty table stays empty.
     """
     return group_fingerprints(fingerprints(documents, shingle_words), max_distance)
 

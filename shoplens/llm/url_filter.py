@@ -28,7 +28,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     A rule (see ``RULE_SCHEMA``) fits its host and all subdomains, if the path starts with its own.
     The longest rule wins, then the longer host, then block over allow. Without a rule, ``rule`` is
     null and the verdict is ``default``. A rule's null path fits every path; a rule without a host
-    or a known verdict is ignored. Rows equal in id, host and path are reported once.
+    or a known verdict is ignored. Rows equal in id, host and path are reported once. Long URLs are
+    compared whole, other columns are ignored, and an empty table of pages gives an empty result.
     """
     rules = rules.select(
         _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
@@ -59,7 +60,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     return (
         fitting.groupBy(*_PAGE)
         .agg(F.max(F.array_max("labels")).alias("winner"))
-        .select(*_PAGE, "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict"))
+        .select(*_PAGE, "winner.rule", "winner.verdict")
+        .fillna({"verdict": default})
     )
 
 

@@ -28,6 +28,7 @@ LAYOUTS = [
     f"<table><tr><td>{MENU}<td>{BODY}<td><a href=x>{OTHER}</a></table>",
     f'<body class="has-sidebar"><form><article>{BODY}</article><aside><p>{ONE}</aside></form>',
     f'<article>{BODY}<section id="comments"><article><p>{ONE} {TWO}</article></section></article>',
+    f'<div class="sidebar-right"><article>{BODY}</article><div><p>{OTHER}</div></div>',
     f"<aside><article><p>{ONE}</article></aside><div>{BODY}</div><form>{OTHER}<input></form>",
     f"""<article><header><h1>The title</h1><span>By someone</span></header><p>{ONE}
         <div class="ad"><a href="#">{OTHER}</a></div><script>write("</article>")</script>

@@ -37,7 +37,7 @@ def edited(chance, line):
 
 
 @pytest.mark.parametrize(("edits", "is_huge"), [(0, False), (1, False), (1, True), (2, False)])
-def test_removal_equals_brute_force(spark, edits, is_huge):
+def test_removal_equals_brute_force(spark, without_python, edits, is_huge):
     chance = random.Random(edits)
     lines = ["", " ", "a", "ab", "aaaaaaaaa", *(prose(n, 1 + n % 6) for n in range(25))]
     for _ in range(500):

@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 
 from shoplens.llm import queries, queries_sql
+from shoplens.llm.__main__ import main
+from shoplens.sources.versions import current
 from tests.support import assert_matches_sql, data_folder
 
 
@@ -78,3 +80,8 @@ def test_the_mix_holds_half_the_tokens_and_favours_small_languages(spark):
     mix = run(spark, queries.source_mix)
     assert (mix.n_tokens * mix.probability).sum() == pytest.approx(mix.n_tokens.sum() / 2, 1e-3)
     assert mix.groupby("lang").probability.mean().idxmin() == mix.lang.mode()[0]
+
+
+def test_the_command_line_publishes_a_result(spark, tmp_path):
+    main(["secret_findings", "--data", data_folder("sf0.01"), "--output", str(tmp_path)])
+    assert spark.read.parquet(current(spark, str(tmp_path))).count() == len(table("documents"))

@@ -22,8 +22,8 @@ def judged(spark, pages, rules, **options):
 def test_hand_worked_urls(spark):
     long_path = "/es/" + "x" * 100_000
     cases = [
-        ("https://Blog.EXAMPLE.com/en/1?a#b", "blog.example.com", "/en/1", "example.com/en/", "block"),
-        ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("https://M.EXAMPLE.com/en/1?a#b", "m.example.com", "/en/1", "example.com/en/", "block"),
+        ("x://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?u=http://a.net/es/", "example.com", "", None, "allow"),
