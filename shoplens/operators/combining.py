@@ -1,18 +1,20 @@
 """Joins that survive hot keys, unions across layouts, and small constant tables."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shoplens.execution import Stored, rows_per_task, store
+from shoplens.execution import Stored, broadcast_bytes, rows_per_task, store, stream_key_tasks
 from shoplens.functions.columns import column
 
-# Any key outside the commonest 10,000 holds under 0.01% of the rows and needs no splitting.
-_SPLITTABLE_KEYS = 10_000
+_HOT_KEY_BYTES = 24
+# A list of this many hot keys is smaller than a task's own code, so it is never too large to send.
+_FEW_HOT_KEYS = 1000
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -55,32 +57,49 @@ def lookup(
     """``join_on`` for a large side in which one key may hold much of the data.
 
     The table is measured and, if small, broadcast. Otherwise the large side's keys are counted,
-    and each key too common for one task is salted over as many tasks as it needs.
+    and each key too common for one task is salted over as many tasks as it needs. A stream cannot
+    be counted, so all its keys are salted alike.
     """
     stored = table if isinstance(table, Stored) else store(table)
-    if stored.is_small or rows.isStreaming:
+    if stored.is_small:
         return join_on(rows, stored.for_join(), keys, how)
 
     key_hash = F.xxhash64(*map(column, keys))
-    hot_keys = (
-        rows.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias("_ways"))
-        .where("_ways > 1")
-        .orderBy(F.desc("_ways"), "_hot_key")
-        .limit(_SPLITTABLE_KEYS)
-    )
-    hot = store(hot_keys)
-    if not hot.rows:
+    if rows.isStreaming:
+        hot_keys, least_ways = None, stream_key_tasks(rows.sparkSession)
+    else:
+        hot_keys, least_ways = _hot_keys(rows, key_hash)
+    if hot_keys is None and least_ways == 1:
         return join_on(rows, stored.df, keys, how)
 
-    def salted(side, salt):
-        marked = side.join(F.broadcast(hot.df), key_hash == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_ways")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        if hot_keys is not None:
+            side = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
+        return side.withColumn("_salt", salt).drop("_hot_key", "_ways")
 
-    ways = F.coalesce("_ways", F.lit(1))
+    ways = F.lit(least_ways) if hot_keys is None else F.coalesce("_ways", F.lit(least_ways))
     # The salt comes from the row's content, so a retried task sends each row the same way.
     hashable = (column(name) for name, data_type in rows.dtypes if "map<" not in data_type)
     one_salt = F.pmod(F.xxhash64(*hashable), ways)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     joined = join_on(salted(rows, one_salt), salted(stored.df, every_salt), [*keys, "_salt"], how)
     return joined.drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> tuple[DataFrame | None, int]:
+    """A broadcastable list of keys with the tasks that each needs, and the tasks for any other.
+
+    If there are too many hot keys to list, all keys get so many tasks that few need more.
+    """
+    spark = rows.sparkSession
+    hot = store(
+        rows.groupBy(key_hash.alias("_hot_key"))
+        .agg(F.ceil(F.count("*") / rows_per_task(spark)).alias("_ways"))
+        .where("_ways > 1"),
+        ways=F.sum("_ways"),
+    )
+    if not hot.rows:
+        return None, 1
+    room = max(broadcast_bytes(spark) // _HOT_KEY_BYTES, _FEW_HOT_KEYS)
+    least_ways = 1 if hot.rows <= room else math.ceil(hot.metrics["ways"] / room)
+    return hot.df.where(F.col("_ways") > least_ways), least_ways

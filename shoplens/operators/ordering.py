@@ -4,13 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.execution import rows_per_task, store, task_count
-from shoplens.operators.combining import join_on
 
-_SLICE = "_slice"
-_MOST_SLICES = 50_000
+_SLICE, _CARRIED = "_slice", "_carried"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_SAMPLES_PER_SLICE = 200
 
 # One task sums this many rows sooner than they could be cut into slices.
 _NOT_WORTH_SLICING = 150_000
@@ -27,36 +27,39 @@ def running_totals(
 ) -> DataFrame:
     """Add sums up to each row (``running``) and over its whole group (``overall``).
 
-    Both map a new column's name to the SQL expression that is summed. ``with_ties`` makes a
-    running sum include all rows that are equal in the order.
+    Both map a new column's name to the SQL expression that is summed. ``order_by`` names columns,
+    which ascend. ``with_ties`` makes a running sum include all rows that are equal in them.
 
     A plain window would send each group through one task. Here the order is cut into equally
-    filled slices, each slice is summed by its own task, and a group that spans slices is stitched
-    together from the slices' subtotals. ``df`` is read twice, so it should come from a checkpoint,
-    which also gives ``n_rows``; that number only sizes the slices.
+    filled slices, and the rows are shuffled once, to their slice. The slices' subtotals are taken
+    before that shuffle, and reach a group that spans slices as one more row. ``df`` is scanned
+    three times, so it should be stored, which also gives ``n_rows``; that only sizes the slices.
     """
     overall = overall or {}
     terms = {**running, **overall}
     own_frame = f"{'RANGE' if with_ties else 'ROWS'} UNBOUNDED PRECEDING"
 
-    def within_slice(name: str) -> str:
+    def within_slice(name: str, term: str, order: Sequence[str]) -> str:
         frame = own_frame if name in running else _ALL_ROWS
-        return f"sum({terms[name]}) {_over([_SLICE, *by], order_by, frame)}"
+        return f"sum({term}) {_over([_SLICE, *by], order, frame)} AS {name}"
 
     if n_rows <= min(_NOT_WORTH_SLICING, rows_per_task(df.sparkSession)):
         sliced = df.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
-        return sliced.selectExpr(*df.columns, *(f"{within_slice(n)} AS {n}" for n in terms))
-
-    n_slices = min(task_count(df.sparkSession, n_rows), _MOST_SLICES)
-    ranged = df.repartitionByRange(n_slices, *by, *order_by)
-    # Range bounds come from a sample, so the slices are pinned before they are used twice.
-    sliced = store(ranged.withColumn(_SLICE, F.spark_partition_id())).df
-    summed = sliced.repartitionById(n_slices, _SLICE).selectExpr(
-        "*", *(f"{within_slice(name)} AS {name}" for name in terms)
+        sums = (within_slice(name, term, order_by) for name, term in terms.items())
+        return sliced.selectExpr(*df.columns, *sums)
+
+    sliced, n_slices = _with_slices(df, n_rows, [*by, *order_by])
+    sums = (
+        within_slice(name, f"if(_is_own, {term}, {_CARRIED}.{name})", ["_is_own", *order_by])
+        for name, term in terms.items()
     )
-    carried = _sums_of_other_slices(sliced, running, overall, by)
-    return join_on(summed, F.broadcast(carried), [_SLICE, *by], "left").selectExpr(
-        *df.columns, *(f"{name} + coalesce(_carried_{name}, 0) AS {name}" for name in terms)
+    return (
+        sliced.unionByName(_sums_of_other_slices(sliced, running, overall, by), True)
+        .repartitionById(n_slices, _SLICE)
+        .withColumn("_is_own", F.col(_CARRIED).isNull())
+        .selectExpr("_is_own", *df.columns, *sums)
+        .where("_is_own")
+        .drop("_is_own")
     )
 
 
@@ -65,6 +68,29 @@ def _over(by: Sequence[str], order_by: Sequence[str], frame: str) -> str:
     return f"OVER ({partition} ORDER BY {', '.join(order_by)} {frame})"
 
 
+def _with_slices(df: DataFrame, n_rows: int, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Number each row's slice, and tell how many there are.
+
+    The bounds come from a sample. They are fixed here, once, so that every scan and every retry
+    sees the same slices, and they travel with the tasks like those of Spark's own range shuffle.
+    """
+    key = F.struct(*keys)
+    fraction = min(1.0, task_count(df.sparkSession, n_rows) * _SAMPLES_PER_SLICE / n_rows)
+    stride = max(1, round(fraction * n_rows / task_count(df.sparkSession, n_rows)))
+    sample = df.select(*keys).sample(fraction, seed=0).repartition(1).sortWithinPartitions(*keys)
+    chosen = sample.where((F.monotonically_increasing_id() + 1) % stride == 0)
+    bounds = [bound for (bound,) in chosen.select(F.to_json(key)).collect()]
+
+    # A binary search, unrolled so that it is compiled: each step knows only its own bounds.
+    bounds_type = T.ArrayType(sample.schema)
+    sliced = df.withColumn(_SLICE, F.lit(0))
+    for step in (2**level for level in reversed(range(len(bounds).bit_length()))):
+        pivots = F.from_json(F.lit(f"[{','.join(bounds[step - 1 :: 2 * step])}]"), bounds_type)
+        is_beyond = F.coalesce(key > F.get(pivots, _SLICE), F.lit(False))
+        sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + is_beyond.cast("int"))
+    return sliced, len(bounds) + 1
+
+
 def _sums_of_other_slices(
     sliced: DataFrame, running: Mapping[str, str], overall: Mapping[str, str], by: Sequence[str]
 ) -> DataFrame:
@@ -82,10 +108,12 @@ def _sums_of_other_slices(
         _SLICE,
         *by,
         f"count(*) {throughout} AS _n_slices",
-        *(f"sum({name}) {before} AS _carried_{name}" for name in running),
-        *(f"sum({name}) {throughout} - {name} AS _carried_{name}" for name in overall),
+        *(f"sum({name}) {before} AS {name}" for name in running),
+        *(f"sum({name}) {throughout} - coalesce({name}, 0) AS {name}" for name in overall),
+    )
+    return carried.where("_n_slices > 1").select(
+        _SLICE, *by, F.struct(*running, *overall).alias(_CARRIED)
     )
-    return carried.where("_n_slices > 1").drop("_n_slices")
 
 
 def with_position(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

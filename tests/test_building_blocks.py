@@ -54,6 +54,26 @@ def test_salted_lookup_spreads_a_hot_key_over_tasks(spark):
     assert max(per_task.values()) < 1000
 
 
+def test_lookup_is_whole_with_more_hot_keys_than_can_be_listed(spark):
+    rows = spark.range(4500).select("id", F.expr("if(id < 3300, id % 1100, 0) AS key"))
+    table = spark.range(1100).selectExpr("id AS key", "-id AS found")
+    with as_if_huge(spark, rows_per_task=2):
+        assert lookup(rows, table, ["key"]).where("found = -key").count() == 4500
+
+
+def test_a_stream_spreads_a_hot_key_over_tasks(spark, tmp_path):
+    spark.range(3000).withColumn("key", F.lit(0)).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema("id bigint, key int").parquet(f"{tmp_path}/in")
+    table = spark.range(10).selectExpr("int(id) AS key", "1 AS found")
+    no_merging = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with as_if_huge(spark, rows_per_task=50), settings(spark, no_merging):
+        joined = lookup(stream, table, ["key"]).select("found", F.spark_partition_id().alias("n"))
+        writer = joined.writeStream.trigger(availableNow=True)
+        writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/log").awaitTermination()
+    per_task = Counter(spark.read.parquet(f"{tmp_path}/out").where("found = 1").collect())
+    assert per_task.total() == 3000 and max(per_task.values()) < 1500
+
+
 @pytest.mark.parametrize("rows_per_task", [13, 1000])
 def test_running_totals_continue_across_slices(spark, rows_per_task):
     rng = random.Random(3)
