@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from shoplens.execution import Stored, store, task_count
 from shoplens.operators.combining import join_on, lookup, union_tables
-from shoplens.operators.sampling import sample_rows
 
 ITEM_SEPARATOR = ", "
 
-# ln(2 × sets / risk) for a million sets and a one-in-a-million risk that any misses its bound.
-_HOEFFDING_EXPONENT = 28.4
-
 # Matches of short patterns are many and cheaper to find again than to store. Those of long ones
 # are stored now and then, so that no pass has to retrace more than this many levels.
 _LEVELS_PER_CHECKPOINT = 5
 
+# Rewriting the baskets without their infrequent members pays once those make up this share.
+_WORTH_TRIMMING_SHARE = 0.05
+
 
 def as_text(df: DataFrame) -> DataFrame:
     """Join the members of ``items``, ``antecedents`` and ``consequents`` into readable text."""
@@ -37,6 +36,7 @@ def grow_patterns(
     min_support: float | Column,
     by: Sequence[str] = (),
     repeats_allowed: bool = False,
+    narrow: Callable[[Stored], DataFrame] | None = None,
 ) -> DataFrame:
     """All frequent patterns of any length: ``by``, ``total``, ``pattern`` and ``freq``.
 
@@ -44,21 +44,23 @@ def grow_patterns(
     for each ``member`` that it can add next. The patterns of one length, a level, are numbered in
     column ``node``, so that records carry a number around and not a list.
 
-    A level is broadcast if it is small. If it is not, it holds so many frequent patterns that none
-    of them is a hot key, and a shuffle join spreads evenly.
+    ``narrow`` gets the frequent members, and gives the records that the later levels start from.
     """
 
     def frequent(counted: DataFrame, pattern: str, *steps: str) -> Stored:
         level = counted.where(F.col("freq") / F.col("total") >= min_support).selectExpr(
             *by, "total", f"{pattern} AS pattern", "freq", *steps
         )
-        return store(level.withColumn("node", F.monotonically_increasing_id()))
+        return store(level.withColumn("node", F.monotonically_increasing_id()), freq=F.sum("freq"))
+
+    def follow(offers: DataFrame, level: Stored, step: list[str]) -> DataFrame:
+        return lookup(offers, level.select(*step, "node"), step, "inner").drop(*step)
 
     freq = F.sum("weight").alias("freq")
-    offers = extend(records)
-    level = frequent(offers.groupBy(*by, "total", "member").agg(freq), "array(member)", "member")
-    step = [*by, "member"]
-    matches = join_on(offers, level.select(*step, "node").for_join(), step).drop(*step, "total")
+    counted = extend(records).groupBy(*by, "total", "member").agg(freq)
+    level = frequent(counted, "array(member)", "member")
+    offers = extend(narrow(level) if narrow else records)
+    matches = follow(offers, level, [*by, "member"]).drop("total")
     levels = [level.df]
 
     # A frequent set of k + 1 different members has k + 1 frequent subsets of size k.
@@ -68,9 +70,10 @@ def grow_patterns(
         step = ["parent", "member"]
         parents = level.select(*by, "total", "pattern", "node AS parent")
         offers = extend(matches.withColumnRenamed("node", "parent"))
+        # A parent has one row per member here, not per record, so it is no hot key.
         counted = offers.groupBy(*step).agg(freq).join(parents.for_join(), "parent")
         level = frequent(counted, "concat(pattern, array(member))", *step)
-        matches = offers.join(level.select(*step, "node").for_join(), step).drop(*step)
+        matches = follow(offers, level, step)
         levels.append(level.df)
     return union_tables(levels).select(*by, "total", "pattern", "freq")
 
@@ -88,6 +91,20 @@ def _weighted(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return baskets.groupBy(*by, members).agg(F.count("*").alias("weight"))
 
 
+def only_members(weighted: DataFrame, members: Stored, by: Sequence[str] = ()) -> DataFrame:
+    """Drop all other members from distinct, weighted baskets, and merge those that become equal."""
+    named = weighted.withColumn("basket", F.unhex(F.sha2(F.to_json("items"), 256)))
+    offers = named.withColumn("member", F.explode("items")).drop("items")
+    kept = lookup(offers, members, [*by, "member"], "left_semi")
+    others = [name for name in weighted.columns if name not in ("items", "weight")]
+    return (
+        kept.groupBy(*others, "weight", "basket")
+        .agg(F.sort_array(F.collect_list("member")).alias("items"))
+        .groupBy(*others, "items")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
 def frequent_itemsets(
     baskets: DataFrame, min_support: float | Column, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -98,7 +115,10 @@ def frequent_itemsets(
     """
     spark = baskets.sparkSession
     weighted = store(
-        _weighted(baskets, by), total=F.sum("weight"), steps=F.sum(F.size("items") ** 2 / 2)
+        _weighted(baskets, by),
+        total=F.sum("weight"),
+        members=F.sum(F.size("items") * F.col("weight")),
+        steps=F.sum(F.size("items") ** 2 / 2),
     )
     records = weighted.df.withColumn("passed", F.lit(0))
     if by:
@@ -106,11 +126,18 @@ def frequent_itemsets(
     else:
         records = records.withColumn("total", F.lit(weighted.metrics["total"]).cast("bigint"))
 
-    # Few baskets can be much work if they are long, and then deserve more tasks than their bytes.
-    n_tasks = task_count(spark, int(weighted.metrics["steps"] or 0))
-    if n_tasks > task_count(spark, weighted.rows):
-        records = records.repartition(n_tasks, "items").checkpoint()
-    patterns = grow_patterns(records, _later_members, min_support, by)
+    def narrow(singles: Stored) -> DataFrame:
+        n_frequent, n_members = singles.metrics["freq"] or 0, weighted.metrics["members"] or 0
+        narrowed = records
+        if n_frequent < (1 - _WORTH_TRIMMING_SHARE) * n_members:
+            narrowed = only_members(records, singles.select(*by, "member"), by)
+        # Few baskets can be much work if they are long, and deserve more tasks than their bytes.
+        n_tasks = task_count(spark, int(weighted.metrics["steps"] or 0))
+        if n_tasks > task_count(spark, weighted.rows):
+            narrowed = narrowed.repartition(n_tasks, "items")
+        return records if narrowed is records else narrowed.checkpoint()
+
+    patterns = grow_patterns(records, _later_members, min_support, by, narrow=narrow)
     return patterns.selectExpr(
         *by,
         "pattern AS items",
@@ -121,22 +148,6 @@ def frequent_itemsets(
     )
 
 
-def approx_frequent_itemsets(
-    baskets: DataFrame, min_support: float, error: float = 0.005, seed: int = 0
-) -> DataFrame:
-    """``frequent_itemsets`` of a sample whose supports are within ``error`` of the true ones.
-
-    Hoeffding's bound sizes the sample from the error alone, so mining costs the same for any
-    table; a table smaller than that sample is mined exactly. Baskets are drawn by their key
-    columns, that is, all but ``items``.
-    """
-    stored = store(baskets)
-    needed = _HOEFFDING_EXPONENT / (2 * error**2)
-    keys = [name for name in baskets.columns if name != "items"]
-    sample = sample_rows(stored.df, needed / max(stored.rows, needed), seed, keys)
-    return frequent_itemsets(sample, min_support).select("items", "size", "support")
-
-
 def maximal_itemsets(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The frequent sets that are part of no larger one. Every other follows from these."""
     extendable = itemsets.withColumn("member", F.explode("items")).select(

@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shoplens import session
 from shoplens.operators.baskets import product_baskets
-from shoplens.operators.combining import constant_table
+from shoplens.operators.combining import constant_table, lookup
 from shoplens.operators.itemsets import (
-    approx_frequent_itemsets,
     as_text,
     frequent_itemsets,
     maximal_itemsets,
@@ -162,11 +162,26 @@ def test_leaving_out_rare_products_changes_no_support(spark):
     )
 
 
-def test_sampled_supports_stay_within_their_error(spark):
-    rng = random.Random(11)
-    baskets = [[member for member in "abcd" if rng.random() < 0.55] for _ in range(20_000)]
-    truth = {part: n / len(baskets) for part, n in all_frequent(baskets, 0).items()}
-    sampled = approx_frequent_itemsets(basket_table(spark, baskets), 0.23, error=0.05)
-    found = dict(rows_of(sampled, "items", "support"))
-    assert set(found) == {part for part, support in truth.items() if support > 0.23}
-    assert 0 < max(abs(found[part] - truth[part]) for part in found) <= 0.05
+def test_supports_are_exact_however_many_baskets_there_are(spark):
+    baskets = spark.range(700_000).selectExpr("array('a', if(id % 7 = 0, 'b', NULL)) AS items")
+    found = dict(rows_of(frequent_itemsets(baskets, 0.1), "items", "freq"))
+    assert found == {("a",): 700_000, ("b",): 100_000, ("a", "b"): 100_000}
+
+
+def test_a_popular_pattern_is_spread_over_tasks_and_rare_members_are_trimmed(spark, monkeypatch):
+    rng, joins = random.Random(11), []
+    baskets = [["a", *rng.sample("bcdefghijklmno", 3), f"rare {number}"] for number in range(300)]
+    baskets += [["alone"], []]
+
+    def recording(offers, *arguments):
+        joins.append((offers, lookup(offers, *arguments)))
+        return joins[-1][1]
+
+    monkeypatch.setattr("shoplens.operators.itemsets.lookup", recording)
+    no_merging = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with as_if_huge(spark, rows_per_task=100), session.settings(spark, no_merging):
+        found = frequent_itemsets(basket_table(spark, baskets), 0.1)
+        assert dict(rows_of(found, "items", "freq")) == all_frequent(baskets, 0.1)
+        offers, matches = joins[1]
+        assert offers.where("member LIKE 'rare%'").isEmpty()
+        assert len(set(matches.where("member = 'a'").select(F.spark_partition_id()).collect())) > 1
