@@ -45,7 +45,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def stream_key_tasks(spark: SparkSession) -> int:
-    """Over how many tasks a stream spreads each key when it joins a table too large to broadcast."""
+    """Over how many tasks a stream spreads each key to join a table too large to broadcast."""
     return int(spark.conf.get(STREAM_KEY_TASKS_SETTING, "8"))
 
 

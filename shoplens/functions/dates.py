@@ -20,15 +20,19 @@ def parse_wall_clock(text: Column, other_formats: Sequence[str] = ()) -> Column:
 
     ``other_formats`` are Spark datetime patterns, tried in order on text that is not ISO.
     """
+    return F.coalesce(*wall_clock_readings(text, other_formats))
+
+
+def wall_clock_readings(text: Column, other_formats: Sequence[str]) -> list[Column]:
+    """The text read as ISO and then in each of the formats; null where it does not fit whole."""
+
+    def read(pattern: str) -> Column:
+        # Only the variant with a time zone can be tried; that without one would raise.
+        fits = F.year(F.try_to_timestamp(text, F.lit(pattern))).between(1, 9999)
+        return F.when(fits, F.to_timestamp_ntz(text, F.lit(pattern)))
+
     iso = F.regexp_extract(text, _ISO_WALL_CLOCK, 1).try_cast("timestamp_ntz")
-    others = (
-        F.when(
-            F.try_to_timestamp(text, F.lit(pattern)).isNotNull(),
-            F.to_timestamp_ntz(text, F.lit(pattern)),
-        )
-        for pattern in other_formats
-    )
-    return F.coalesce(iso, *others)
+    return [iso, *map(read, other_formats)]
 
 
 def epoch_micros(ts: Column) -> Column:

@@ -15,9 +15,15 @@ from shoplens.functions.columns import with_columns_once
 # The seal is an object with this key. It is drawn at random so that no cell can imitate it.
 _SEAL_KEY = f"s{secrets.token_hex(8)}"
 
+STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _with_seal(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_KEY}":0}}]'))
+
 
 def _framed(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_KEY}":0}}]')))
+    return F.try_parse_json(_with_seal(text))
 
 
 def _is_sealed(framed: Column) -> Column:
@@ -34,6 +40,25 @@ def opens_object(text: Column) -> Column:
     return text.rlike(r"\A\s*\{")
 
 
+def record(text: Column, fields: str) -> Column:
+    """Some ``fields`` of a JSON object; null if the text is no object or they have another type.
+
+    Unlike a document, the text is only streamed through. So it may be of any size, and may repeat
+    a key, of which the last value counts.
+    """
+    # Asking for the malformed text makes Spark give up the whole text at the first misfit.
+    layout = f"struct<pair: array<struct<{fields}, {_SEAL_KEY} int>>, _malformed: string>"
+    options = STRICT_OPTIONS | {"columnNameOfCorruptRecord": "_malformed"}
+    parsed = F.from_json(F.concat(F.lit('{"pair":'), _with_seal(text), F.lit("}")), layout, options)
+
+    def if_sound(one: Column) -> Column:
+        is_sealed = F.get(one["pair"], 1)[_SEAL_KEY].isNotNull() & one["_malformed"].isNull()
+        return F.when(is_sealed, one["pair"][0])
+
+    # The lambda is there to parse only once.
+    return F.transform(F.array(parsed), if_sound)[0]
+
+
 def with_document(df: DataFrame, text: Column, name: str) -> DataFrame:
     """Add column ``name``: the parsed text for use with ``field``, or null if it is invalid."""
     framed = F.col("_framed")

@@ -1,5 +1,7 @@
 """Report how gender, income and login behaviour are distributed in a delivery of user files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from shoplens.operators.distributions import (
 from shoplens.operators.histories import login_features
 from shoplens.operators.quantiles import ValueCounts
 from shoplens.sources.sinks import write_csv
-from shoplens.sources.user_files import UserFiles
+from shoplens.sources.user_files import UserFiles, on_readable_files
 from shoplens.sources.versions import publish
 
 
@@ -52,7 +54,10 @@ def report_distributions(
     All rows count, and the histories are parsed once for all outputs. What needs an absent column
     is left out. The returned table is the summary.
     """
-    files = UserFiles(spark, input_path, verify_pages)
+    return on_readable_files(spark, input_path, partial(_report, spark, output_dir), verify_pages)
+
+
+def _report(spark: SparkSession, output_dir: str, files: UserFiles) -> JobResult:
     users = files.read()
     measured = login_features(users)
     counts = ValueCounts(measured, numeric_columns(measured, CHART_BINS))

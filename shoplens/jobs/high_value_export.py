@@ -1,6 +1,7 @@
 """Export the high-value rows of a delivery of user files, with a report on the segment."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from shoplens.functions.columns import column
 from shoplens.jobs import JobResult
 from shoplens.operators.segments import Segment, describe_segment, drop_sensitive_columns
 from shoplens.sources.sinks import write_csv
-from shoplens.sources.user_files import UserFiles
+from shoplens.sources.user_files import UserFiles, on_readable_files
 from shoplens.sources.versions import publish
 
 logger = logging.getLogger(__name__)
@@ -30,7 +31,10 @@ def export_high_value_users(
     The input is taken as it is, so a user can appear several times. The returned table holds the
     exported rows.
     """
-    files = UserFiles(spark, input_path, verify_pages)
+    return on_readable_files(spark, input_path, partial(_export, spark, output_dir), verify_pages)
+
+
+def _export(spark: SparkSession, output_dir: str, files: UserFiles) -> JobResult:
     segment = Segment(files.read())
     exported = store(export_layout(segment.members))
     logger.info(

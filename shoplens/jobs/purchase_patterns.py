@@ -1,12 +1,13 @@
 """Mine everything about purchases from user files and the product catalog in one run."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.execution import concurrently, store, store_columns
+from shoplens.execution import Stored, concurrently, store, store_columns
 from shoplens.jobs import JobResult
 from shoplens.operators.combining import constant_table, union_tables
 from shoplens.operators.itemsets import as_text
@@ -14,11 +15,11 @@ from shoplens.operators.purchases import purchase_facts
 from shoplens.operators.rules import RULE_COUNTS
 from shoplens.operators.sales import high_price_payments, refund_rates
 from shoplens.operators.seasonality import calendar_counts, seasonality_matrices
-from shoplens.operators.sequences import sequential_patterns, top_sequences
+from shoplens.operators.sequences import category_names, sequential_patterns, top_sequences
 from shoplens.operators.shop_patterns import RULE_SETS, BasketPatterns
 from shoplens.sources.catalog_file import read_catalog
 from shoplens.sources.sinks import write_csv, write_listings
-from shoplens.sources.user_files import UserFiles
+from shoplens.sources.user_files import UserFiles, on_readable_files
 from shoplens.sources.versions import publish
 
 logger = logging.getLogger(__name__)
@@ -30,15 +31,28 @@ def mine_purchase_patterns(
     catalog_path: str,
     output_dir: str,
     verify_pages: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> JobResult:
     """Publish rules, listings, calendar matrices, sequences, payments and refund rates.
 
     The JSON is parsed once, into a stored fact table that all analyses read side by side.
     The returned table lists every finding as ``result, label, detail, count, value``.
     """
-    files = UserFiles(spark, input_path, verify_pages)
+    mine = partial(_mine, spark, catalog_path, output_dir, date_formats)
+    return on_readable_files(spark, input_path, mine, verify_pages)
+
+
+def _mine(
+    spark: SparkSession,
+    catalog_path: str,
+    output_dir: str,
+    date_formats: Sequence[str],
+    files: UserFiles,
+) -> JobResult:
     users, catalog = concurrently(spark, files.read, lambda: read_catalog(spark, catalog_path))
-    facts = store_columns(purchase_facts(users, catalog).drop("item_id"))
+    facts = store_columns(
+        purchase_facts(users, catalog, date_formats).drop("item_id"), categories=category_names()
+    )
     logger.info("Kept %d purchased items.", facts.rows)
     totals = constant_table(spark, [(facts.rows,)], "n_items bigint")
 
@@ -46,10 +60,8 @@ def mine_purchase_patterns(
         files.report_unreadable(run)
         *findings, _ = concurrently(
             spark,
-            *(
-                partial(analysis, facts.df, run)
-                for analysis in (_baskets, _sequences, _calendar, _payments, _refunds)
-            ),
+            *(partial(part, facts.df, run) for part in (_baskets, _calendar, _payments, _refunds)),
+            partial(_sequences, facts, run),
             lambda: write_csv(totals, f"{run}/report/totals"),
         )
     return JobResult(run, union_tables(findings))
@@ -100,7 +112,7 @@ def _baskets(facts: DataFrame, run: str) -> DataFrame:
     ).union(_findings(rules, "rule_set", "antecedents", "freq", "consequents", "confidence"))
 
 
-def _sequences(facts: DataFrame, run: str) -> DataFrame:
+def _sequences(facts: Stored, run: str) -> DataFrame:
     pairs = store(sequential_patterns(facts))
     write_csv(pairs, f"{run}/sequential_patterns", [F.desc("count"), "antecedent", "consequent"])
     write_csv(top_sequences(pairs.df), f"{run}/report/top_sequences", ["rank"])

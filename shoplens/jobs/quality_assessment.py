@@ -1,6 +1,7 @@
 """Profile a delivery of user files, clean it, profile the result and keep the evidence."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from shoplens.operators.cleaning import Cleaning
 from shoplens.operators.combining import union_labelled
 from shoplens.operators.quality import quality_findings, quality_profile, table_summary
 from shoplens.sources.sinks import write_json, write_parquet
-from shoplens.sources.user_files import UserFiles
+from shoplens.sources.user_files import UserFiles, on_readable_files
 from shoplens.sources.versions import publish
 
 logger = logging.getLogger(__name__)
@@ -23,9 +24,11 @@ class Assessment:
     the written table that is profiled.
     """
 
-    def __init__(self, users: DataFrame, cleaned_path: str | None = None):
+    def __init__(
+        self, users: DataFrame, cleaned_path: str | None = None, date_formats: Sequence[str] = ()
+    ):
         def clean_then_profile() -> DataFrame:
-            self.cleaning = Cleaning(users)
+            self.cleaning = Cleaning(users, date_formats=date_formats)
             self.cleaned = self.cleaning.cleaned
             if cleaned_path:
                 self.cleaned = write_cleaned(self.cleaning, cleaned_path, only_if_deleted=True)
@@ -39,7 +42,11 @@ class Assessment:
     def write_evidence(self, folder: str) -> None:
         """Write the profiles, both stages' columns, the cleaning log and the findings as JSON."""
         stages = {"raw": self.cleaning.users, "cleaned": self.cleaned}
-        columns = {stage: table_summary(users) for stage, users in stages.items()}
+        sizes = self.profiles.where("check_name = 'rows'")
+        columns = {
+            stage: table_summary(users, sizes.where(sizes.stage == stage))
+            for stage, users in stages.items()
+        }
         concurrently(
             self.profiles.sparkSession,
             lambda: write_json(self.profiles, f"{folder}/profiles"),
@@ -61,15 +68,22 @@ def write_cleaned(cleaning: Cleaning, path: str, only_if_deleted: bool = False)
 
 
 def assess_quality(
-    spark: SparkSession, input_path: str, output_dir: str, verify_pages: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    verify_pages: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> JobResult:
     """Publish ``cleaned_users``, if cleaning removed anything, and the evidence as JSON.
 
     The returned table holds both profiles.
     """
-    files = UserFiles(spark, input_path, verify_pages)
-    with publish(spark, output_dir) as run:
-        files.report_unreadable(run)
-        assessment = Assessment(files.read(), cleaned_path=f"{run}/cleaned_users")
-        assessment.write_evidence(run)
-    return JobResult(run, assessment.profiles)
+
+    def assess(files: UserFiles) -> JobResult:
+        with publish(spark, output_dir) as run:
+            files.report_unreadable(run)
+            assessment = Assessment(files.read(), f"{run}/cleaned_users", date_formats)
+            assessment.write_evidence(run)
+        return JobResult(run, assessment.profiles)
+
+    return on_readable_files(spark, input_path, assess, verify_pages)

@@ -36,12 +36,9 @@ class UserTable:
         the stored table is scanned but not shuffled unless the delivery is large.
         """
         known = self.read()
-        arrived = store(delivery.dropDuplicates(["row_order"]))
-        counted = self._table.receipts().join(
-            arrived.select("row_order").for_join(), "row_order", "left_semi"
-        )
+        arrived = store(delivery.dropDuplicates(["row_order"])).df
         fresh = store(
-            arrived.df.join(counted, "row_order", "left_anti")
+            self._table.receipts.unseen(arrived)
             .select(present(delivery, known.columns))
             .withColumns({"n_rows": F.lit(1), "origin": F.lit(FEED_ORIGIN)})
         )

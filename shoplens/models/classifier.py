@@ -4,14 +4,17 @@ import json
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.execution import store
 
-# The model has a weight for this many of the commonest tokens. Others, like unseen ones, weigh 0.
-VOCABULARY_SIZE = 1024
+# Every token is hashed to two weights, so that sharing one with another token does it no harm.
+_HASHES_PER_TOKEN = 2
+_WEIGHTS_PER_TOKEN = 16
+# Beyond this many, more tokens share each weight; none is ever left out.
+_MOST_WEIGHTS = 2**22
 
 # The penalty weighs as much as this many examples, so it fades as the data grows.
 PRIOR_EXAMPLES = 30.0
@@ -27,12 +30,17 @@ def coarse_log(value: Column) -> Column:
     return F.rint(10 * F.log1p(F.least(F.greatest(value, F.lit(0.0)), F.lit(1e12)))) / 10
 
 
+def _token_hashes() -> Column:
+    hashes = ", ".join(f"xxhash64({seed}, token)" for seed in range(_HASHES_PER_TOKEN))
+    return F.expr(f"flatten(transform(tokens, token -> array({hashes})))")
+
+
 class Classifier:
     """Learns a boolean ``label`` from the array column ``tokens`` and the columns ``numbers``.
 
     Equal examples are merged into one with a weight, so with coarse inputs the optimiser's many
-    passes run over far fewer rows than the table has. What it learns is a readable table of
-    weights, and scoring is a plain column expression that also works on streams.
+    passes run over far fewer rows than the table has. Tokens are hashed, so all of them count and
+    no vocabulary is gathered. Scoring is a plain column expression that also works on streams.
     """
 
     def __init__(self, examples: DataFrame, numbers: Sequence[str]):
@@ -46,35 +54,38 @@ class Classifier:
         self.base_rate = merged.metrics["base_rate"] or 0.0
         self.intercept = 0.0
         self.number_weights: dict[str, float] = {}
-        self.token_weights: dict[str, float] = {}
+        self.token_weights: list[float] = []
         if 0 < self.base_rate < 1:
             self._fit(merged.df, merged.metrics["n_examples"], numbers)
 
     def _fit(self, examples: DataFrame, n_examples: int, numbers: Sequence[str]) -> None:
-        uses = examples.select(F.explode("tokens").alias("token"), "weight")
-        counted = uses.groupBy("token").agg(F.sum("weight").alias("count"))
-        commonest = counted.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)
-        vocabulary = [row.token for row in commonest]
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "token_counts")
+        uses = examples.select(F.explode("tokens").alias("token"))
+        (n_tokens,) = uses.agg(F.approx_count_distinct("token")).first()
+        n_weights = min(2 ** (_WEIGHTS_PER_TOKEN * n_tokens).bit_length(), _MOST_WEIGHTS)
+        encoder = HashingTF(inputCol="hashes", outputCol="token_counts", numFeatures=n_weights)
         assembler = VectorAssembler(inputCols=[*numbers, "token_counts"], outputCol="features")
         learner = LogisticRegression(
             weightCol="weight", regParam=PRIOR_EXAMPLES / n_examples, tol=1e-4
         )
-        model = learner.fit(assembler.transform(encoder.transform(examples)))
+        hashed = examples.withColumn("hashes", _token_hashes())
+        model = learner.fit(assembler.transform(encoder.transform(hashed)))
 
         weights = model.coefficients.toArray().tolist()
         self.intercept = model.intercept
         self.number_weights = dict(zip(numbers, weights))
-        self.token_weights = dict(zip(vocabulary, weights[len(numbers) :]))
+        self.token_weights = weights[len(numbers) :]
 
     def chance(self) -> Column:
         """The label's estimated chance; the base rate if training saw only one outcome."""
         if not self.token_weights:
             return F.lit(self.base_rate)
-        weight_of = F.from_json(F.lit(json.dumps(self.token_weights)), "map<string, double>")
+        weights = F.from_json(F.lit(json.dumps(self.token_weights)), "array<double>")
+
+        def weight_of(token_hash: Column) -> Column:
+            # For a bigint, this is the place that HashingTF gives it.
+            return weights[F.pmod(F.hash(token_hash), F.lit(len(self.token_weights)))]
+
         log_odds = F.aggregate(
-            "tokens",
-            F.lit(self.intercept),
-            lambda total, name: total + F.coalesce(weight_of[name], F.lit(0.0)),
+            _token_hashes(), F.lit(self.intercept), lambda total, one: total + weight_of(one)
         ) + sum(F.col(name) * weight for name, weight in self.number_weights.items())
         return 1 / (1 + F.exp(-log_odds))

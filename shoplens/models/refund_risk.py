@@ -11,13 +11,14 @@ from shoplens.models.classifier import Classifier, coarse_log, token
 from shoplens.operators.purchases import is_refunded
 
 
-def refund_risk(facts: DataFrame, users: DataFrame, score_from: date) -> DataFrame:
+def refund_risk(facts: DataFrame, score_from: date) -> DataFrame:
     """Score each purchase from ``score_from`` on: ``row_order``, ``refunded`` and ``risk``.
 
-    The model sees a purchase's categories, value, size and payment method and its buyer's age. It
-    learns from earlier purchases only, so the status of a scored purchase affects no risk.
+    The model sees a purchase's categories, value, size and payment method and its buyer's ``age``,
+    which the facts must carry. It learns from earlier purchases only, so the status of a scored
+    purchase affects no risk.
     """
-    purchases = facts.groupBy("row_order").agg(
+    purchases = facts.groupBy("row_order", "age").agg(
         F.min(F.to_date("ts")).alias("day"),
         F.bool_or(is_refunded()).alias("label"),
         F.collect_set(token("category", F.col("category"))).alias("categories"),
@@ -28,9 +29,7 @@ def refund_risk(facts: DataFrame, users: DataFrame, score_from: date) -> DataFra
     decade = F.floor(as_number("age") / 10)
     tokens = F.concat("categories", F.array(token("method", F.col("method")), token("age", decade)))
     examples = store(
-        purchases.join(users.select("row_order", "age"), "row_order").select(
-            "row_order", "day", "label", "value", "size", tokens.alias("tokens")
-        )
+        purchases.select("row_order", "day", "label", "value", "size", tokens.alias("tokens"))
     ).df
     is_later = F.col("day") >= score_from
     classifier = Classifier(examples.where(~is_later), numbers=["value", "size"])

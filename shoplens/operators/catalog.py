@@ -13,18 +13,15 @@ def product_catalog(entries: DataFrame) -> DataFrame:
     """Reduce catalog entries (``entry_no``, JSON ``entry``) to ``item_id, category, price``.
 
     Entries without an id are skipped. Ids compare as text, so 7 and "7" are one product, and a
-    product's last entry replaces its earlier ones whole.
+    product's last entry replaces its earlier ones whole. Of a repeated key, the last value counts.
     """
-    document = F.col("document")
-    products = with_columns_once(
-        json_text.with_document(entries, F.col("entry"), "document"),
-        {
-            "item_id": json_text.field(document, "id", "string"),
-            "category": F.coalesce(json_text.field(document, "category", "string"), F.lit(UNKNOWN)),
-            "price": F.coalesce(json_text.number(document, "price"), F.lit(0.0)),
-        },
-    )
-    listed = products.where("item_id IS NOT NULL").select(
-        "entry_no", "item_id", "category", "price"
+    fields = json_text.record(F.col("entry"), "id variant, category variant, price variant")
+    products = with_columns_once(entries, {"product": fields}).select(
+        "entry_no",
+        F.col("product.id").try_cast("string").alias("item_id"),
+        F.coalesce(F.col("product.category").try_cast("string"), F.lit(UNKNOWN)).alias("category"),
+        # A cast would also take "42" and true; their JSON text fails.
+        F.coalesce(F.to_json("product.price").try_cast("double"), F.lit(0.0)).alias("price"),
     )
+    listed = products.where("item_id IS NOT NULL")
     return deduplicate(listed, ["item_id"], order_by=-F.col("entry_no")).drop("entry_no")

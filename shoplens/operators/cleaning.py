@@ -18,8 +18,9 @@ from shoplens.domain import (
     REQUIRED_COLUMNS,
     SPARSE_SHARE,
 )
-from shoplens.execution import store
+from shoplens.execution import store_columns
 from shoplens.functions.columns import (
+    any_of,
     as_number,
     column,
     first_that_holds,
@@ -114,13 +115,19 @@ class Cleaning:
     In order: keep each person's first row, drop sparse columns, drop incomplete rows, parse the
     dates, null outlying ages, drop rows with outlying incomes. Each step's statistics come from
     the rows that reach it. The table is shuffled once, to deduplicate; every later step is a
-    filter or projection over that checkpoint.
+    filter or projection that reads only its own columns of the stored result. ``date_formats``
+    lists Spark datetime patterns for dates that are not ISO.
     """
 
-    def __init__(self, users: DataFrame, sparse_share: float = SPARSE_SHARE):
+    def __init__(
+        self, users: DataFrame, sparse_share: float = SPARSE_SHARE, date_formats: Sequence[str] = ()
+    ):
         self.users = users
-        firsts = store(
-            deduplicate(users, _copies=F.count("*")),
+        # With this stored beside them, only the cleaned table has to read the long histories.
+        lacking = [F.when(c.fails, c.subject) for c in missing_checks(users, REQUIRED_COLUMNS)]
+        lacking = F.array_compact(F.array(*lacking).cast("array<string>"))
+        firsts = store_columns(
+            deduplicate(users, _copies=F.count("*")).withColumn("_missing", lacking),
             missing=_missing_counts(users),
             n_rows=F.sum("_copies"),
         )
@@ -129,8 +136,14 @@ class Cleaning:
         self.sparse_columns = _too_sparse(
             users, firsts.metrics["missing"], firsts.rows, sparse_share
         )
-        self._candidates = parse_dates(firsts.df.drop("_copies", *self.sparse_columns))
-        self._complete = drop_incomplete_rows(self._candidates)
+        self._candidates = parse_dates(
+            firsts.df.drop("_copies", *self.sparse_columns), other_formats=date_formats
+        )
+        self._lacks = {
+            f"missing_{name}": F.array_contains("_missing", name)
+            for name in present(self._candidates, REQUIRED_COLUMNS)
+        }
+        self._complete = self._candidates.where(~any_of(self._lacks.values())).drop("_missing")
         self.fences = column_fences(
             self._complete, numeric_columns(self._complete, OUTLIER_COLUMNS)
         )
@@ -156,10 +169,7 @@ class Cleaning:
 
     def _judged(self) -> DataFrame:
         """The deduplicated rows with the ``_reason`` for removing each; null if it survives."""
-        reasons = {
-            f"missing_{check.subject}": check.fails
-            for check in missing_checks(self._candidates, REQUIRED_COLUMNS)
-        }
+        reasons = dict(self._lacks)
         if "income" in self.fences:
             reasons["income_outlier"] = self.fences["income"].excludes(as_number("income"))
         return self._candidates.withColumn("_reason", first_that_holds(reasons))

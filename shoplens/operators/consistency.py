@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.domain import IDENTITY
-from shoplens.execution import store
+from shoplens.domain import IDENTITY, UNKNOWN
+from shoplens.execution import Stored, store
 from shoplens.functions.columns import present, text_cells
+from shoplens.functions.dates import parse_wall_clock
 from shoplens.operators.cleaning import parse_dates
 from shoplens.operators.combining import lookup
-from shoplens.operators.histories import purchase_features
+from shoplens.operators.histories import History, with_history_fields
+from shoplens.operators.purchases import with_products
 
 # What should be the same in all rows of one user id.
 STABLE_COLUMNS = (*IDENTITY, "gender", "country", "phone_number", "registration_date")
@@ -47,28 +49,43 @@ def conflicting_profiles(users: DataFrame, columns: Sequence[str] = STABLE_COLUM
 
 
 def contradictory_purchases(
-    users: DataFrame, facts: DataFrame, price_tolerance: float = PRICE_TOLERANCE
+    users: DataFrame, catalog: DataFrame | Stored, price_tolerance: float = PRICE_TOLERANCE
 ) -> DataFrame:
     """One row per purchase and ``issue``: what its row states against what its items show.
 
     The high-value selection trusts a row's own category and average price, whereas the purchase
-    analyses take both from the catalog. Prices are compared only if every item has one.
+    analyses take both from the catalog. Categories and prices are each compared only if the
+    catalog has them for every item: an unknown item may well be of the stated category.
     """
-    bought = facts.groupBy("row_order").agg(
-        F.min(F.to_date("ts")).alias("day"),
-        F.collect_set("category").alias("categories"),
-        F.when(F.min("price") > 0, F.avg("price")).alias("catalog_price"),
+
+    def fields(purchase: History) -> dict[str, Column]:
+        return {
+            "day": F.to_date(parse_wall_clock(purchase.text("purchase_date"))),
+            "stated_category": purchase.text("categories"),
+            "avg_price": purchase.number("avg_price"),
+            "item_ids": purchase.item_ids(),
+        }
+
+    stated = ["row_order", "id", "registration_date", "day", "stated_category", "avg_price"]
+    items = (
+        with_history_fields(parse_dates(users, ["registration_date"]), "purchase_history", fields)
+        .where("day IS NOT NULL")
+        .select(*stated, F.explode(F.array_compact("item_ids")).alias("item_id"))
+    )
+    bought = (
+        with_products(items, catalog)
+        .groupBy(*stated)
+        .agg(
+            F.bool_and(~F.col("category").isin(F.col("stated_category"), UNKNOWN)).alias("absent"),
+            F.when(F.min("price") > 0, F.avg("price")).alias("catalog_price"),
+        )
     )
-    stated = parse_dates(purchase_features(users), ["registration_date"])
     price_gap = F.abs(F.col("avg_price") - F.col("catalog_price"))
     issues = {
-        "category_not_bought": ~F.array_contains("categories", F.col("purchase_category")),
+        "category_not_bought": F.col("absent"),
         "price_differs": price_gap > price_tolerance * F.col("catalog_price"),
         "before_registration": F.col("day") < F.to_date("registration_date"),
     }
     found = F.array(*(F.when(condition, name) for name, condition in issues.items()))
-    return (
-        stated.join(bought, "row_order")
-        .select("row_order", "id", F.explode(found).alias("issue"))
-        .where("issue IS NOT NULL")
-    )
+    listed = bought.select("row_order", "id", F.explode(found).alias("issue"))
+    return listed.where("issue IS NOT NULL")

@@ -29,6 +29,11 @@ class JsonHistory:
     def text(self, key: str) -> Column:
         return json_text.field(self._document, key, "string")
 
+    def string(self, key: str) -> Column:
+        """Like ``text``, but null for a number or anything else that is no string."""
+        as_json = F.to_json(json_text.field(self._document, key, "variant"))
+        return F.when(as_json.startswith('"'), self.text(key))
+
     def number(self, key: str) -> Column:
         return json_text.number(self._document, key)
 
@@ -64,6 +69,9 @@ class StructHistory:
     def text(self, key: str) -> Column:
         return self._field(key, T.DataType, "string")
 
+    def string(self, key: str) -> Column:
+        return self._field(key, T.StringType, "string")
+
     def number(self, key: str) -> Column:
         return F.nanvl(self._field(key, T.NumericType, "double"), F.lit(None))
 

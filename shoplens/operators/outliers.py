@@ -19,10 +19,13 @@ def outlier_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     Without ``columns`` every numeric column is checked; absent and other columns are skipped.
     ``pct`` refers to all rows, including those where the value is missing.
     """
-    measures = _measures(df, columns)
-    counts = ValueCounts(df, measures)
+    return outliers_among(ValueCounts(df, _measures(df, columns)))
+
+
+def outliers_among(counts: ValueCounts) -> DataFrame:
+    """``outlier_stats`` of values that have already been counted."""
     quartiles = counts.statistics.selectExpr("measure", "p25 AS q1", "p75 AS q3")
-    return _count_outside(counts.with_missing, quartiles, measures)
+    return _count_outside(counts.with_missing, quartiles, counts.measures)
 
 
 def approx_outlier_stats(

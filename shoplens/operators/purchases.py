@@ -1,4 +1,9 @@
-"""From user rows to purchases to the item-level fact table. Everything here works on streams."""
+"""From user rows to purchases to the item-level fact table. Everything here works on streams.
+
+Dates are read as ISO text only, unless ``date_formats`` lists further Spark datetime patterns.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.domain import REFUND_STATUSES, UNKNOWN
 from shoplens.execution import Stored
 from shoplens.functions.columns import first_that_holds
-from shoplens.functions.dates import parse_wall_clock
+from shoplens.functions.dates import parse_wall_clock, wall_clock_readings
 from shoplens.operators.combining import lookup
 from shoplens.operators.histories import History, with_history_fields
 
@@ -23,34 +28,42 @@ def _count_ids(item_ids: Column) -> Column:
     return F.coalesce(F.array_size(F.array_compact(item_ids)), F.lit(0))
 
 
-def parse_purchases(users: DataFrame) -> DataFrame:
-    """One typed purchase per user row whose history has a readable date; other rows are skipped.
-
-    ``item_ids`` has a null for each element without an id, and ``n_items`` counts the others.
-    """
+def with_purchase(users: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Add the columns of ``parse_purchases`` to every row; ``ts`` is null if it has no purchase."""
 
     def fields(purchase: History) -> dict[str, Column]:
         return {
-            "ts": parse_wall_clock(purchase.text("purchase_date")),
+            "ts": parse_wall_clock(purchase.text("purchase_date"), date_formats),
             "payment_method": F.coalesce(purchase.text("payment_method"), F.lit(UNKNOWN)),
             "payment_status": F.coalesce(purchase.text("payment_status"), F.lit(UNKNOWN)),
             "item_ids": purchase.item_ids(),
         }
 
+    parsed = with_history_fields(users, "purchase_history", fields, on_demand=_PAYMENT_COLUMNS)
+    return parsed.withColumns({"user_id": F.col("id"), "n_items": _count_ids(F.col("item_ids"))})
+
+
+def parse_purchases(
+    users: DataFrame, date_formats: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """One typed purchase per user row whose history has a readable date; other rows are skipped.
+
+    ``item_ids`` has a null for each element without an id, and ``n_items`` counts the others.
+    ``carry`` names columns of the user row to keep.
+    """
     return (
-        with_history_fields(users, "purchase_history", fields, on_demand=_PAYMENT_COLUMNS)
+        with_purchase(users, date_formats)
         .where("ts IS NOT NULL")
-        .withColumns({"user_id": F.col("id"), "n_items": _count_ids(F.col("item_ids"))})
-        .select("row_order", *_PURCHASE_COLUMNS, "n_items", "item_ids")
+        .select("row_order", *_PURCHASE_COLUMNS, "n_items", "item_ids", *carry)
     )
 
 
-def explode_items(purchases: DataFrame) -> DataFrame:
+def explode_items(purchases: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per item with an id, repeats included. ``item_pos`` counts skipped elements too."""
     return (
         purchases.select("*", F.posexplode("item_ids").alias("item_pos", "item_id"))
         .where("item_id IS NOT NULL")
-        .select("row_order", "item_pos", *_PURCHASE_COLUMNS, "item_id")
+        .select(*carry, "row_order", "item_pos", *_PURCHASE_COLUMNS, "item_id")
     )
 
 
@@ -59,12 +72,19 @@ def with_products(items: DataFrame, catalog: DataFrame | Stored) -> DataFrame:
     return lookup(items, catalog, ["item_id"]).fillna({"category": UNKNOWN, "price": 0.0})
 
 
-def purchase_facts(users: DataFrame, catalog: DataFrame | Stored) -> DataFrame:
+def purchase_facts(
+    users: DataFrame,
+    catalog: DataFrame | Stored,
+    date_formats: Sequence[str] = (),
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Every purchased item with its buyer, time, payment, category and price."""
-    return with_products(explode_items(parse_purchases(users)), catalog)
+    return with_products(explode_items(parse_purchases(users, date_formats, carry), carry), catalog)
 
 
-def rejected_purchases(users: DataFrame) -> DataFrame:
+def rejected_purchases(
+    users: DataFrame, date_formats: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """The user rows that add no item to the fact table, each with the first ``reason`` why."""
 
     def fields(purchase: History) -> dict[str, Column]:
@@ -74,7 +94,7 @@ def rejected_purchases(users: DataFrame) -> DataFrame:
             "invalid_json": ~purchase.is_readable(),
             "not_object": ~purchase.is_record(),
             "no_date": F.coalesce(date, F.lit("")) == "",
-            "bad_date": parse_wall_clock(date).isNull(),
+            "bad_date": parse_wall_clock(date, date_formats).isNull(),
             "no_items": _count_ids(purchase.item_ids()) == 0,
         }
         return {"reason": first_that_holds(reasons)}
@@ -82,5 +102,37 @@ def rejected_purchases(users: DataFrame) -> DataFrame:
     return (
         with_history_fields(users, "purchase_history", fields)
         .where("reason IS NOT NULL")
-        .select("row_order", "id", "reason", "purchase_history")
+        .select(*carry, "row_order", "id", "reason", "purchase_history")
+    )
+
+
+def purchase_date_readings(users: DataFrame, formats: Mapping[str, str]) -> DataFrame:
+    """How each purchase's ``date_text`` is read, to try a list of formats before a job uses it.
+
+    ``formats`` maps a name to a pattern. ``date_format`` is 'ISO', the name of the first format
+    that fits, or null. A date is ``ambiguous`` if a later format gives another time.
+    """
+
+    def fields(purchase: History) -> dict[str, Column]:
+        date = purchase.string("purchase_date")
+        return {
+            "date_text": date,
+            "readings": F.array(*wall_clock_readings(date, list(formats.values()))),
+            "n_items": _count_ids(purchase.item_ids()),
+        }
+
+    fits = {name: F.col("readings")[n].isNotNull() for n, name in enumerate(["ISO", *formats])}
+    times = F.array_distinct(F.array_compact("readings"))
+    return (
+        with_history_fields(users, "purchase_history", fields)
+        .where("date_text IS NOT NULL")
+        .select(
+            "row_order",
+            F.col("id").alias("user_id"),
+            "date_text",
+            first_that_holds(fits).alias("date_format"),
+            F.get(times, 0).alias("ts"),
+            (F.size(times) > 1).alias("ambiguous"),
+            F.when(F.size(times) > 0, F.col("n_items")).otherwise(0).alias("n_items"),
+        )
     )

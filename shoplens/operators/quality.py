@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.domain import HISTORY_COLUMNS, IDENTITY, LINEAGE_COLUMNS, REQUIRED_COLUMNS
+from shoplens.execution import Stored, store
 from shoplens.functions.columns import (
     any_of,
     as_number,
     column,
     is_missing,
+    numeric_columns,
     present,
     with_columns_once,
 )
@@ -21,8 +24,8 @@ from shoplens.functions.json_text import is_invalid_json
 from shoplens.functions.ratios import percent
 from shoplens.operators.combining import union_tables
 from shoplens.operators.duplicates import deduplicate, duplicate_stats
-from shoplens.operators.outliers import outlier_stats
-from shoplens.operators.quantiles import column_fences
+from shoplens.operators.outliers import outliers_among
+from shoplens.operators.quantiles import ValueCounts, column_fences
 
 logger = logging.getLogger(__name__)
 
@@ -94,24 +97,35 @@ def content_flags(users: DataFrame) -> dict[str, Column]:
     }
 
 
-def count_failures(users: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    """Run all ``checks`` in one scan: ``check_name``, ``subject``, ``count``, ``pct`` of rows."""
+def count_failures(users: DataFrame, checks: Sequence[RowCheck], weight: str = "1") -> DataFrame:
+    """Run all ``checks`` in one scan: ``check_name``, ``subject``, ``count``, ``pct`` of rows.
+
+    ``weight`` is SQL for the number of rows that each one stands for.
+    """
+
+    def count(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.expr(weight))), F.lit(0))
+
     results = F.array(
-        *(F.struct(F.lit(c.name), F.lit(c.subject), F.count_if(c.fails)) for c in checks)
+        *(F.struct(F.lit(c.name), F.lit(c.subject), count(c.fails)) for c in checks)
     ).cast("array<struct<check_name: string, subject: string, count: bigint>>")
     return (
-        users.agg(results.alias("results"), F.count("*").alias("n_rows"))
+        users.agg(results.alias("results"), count(F.lit(True)).alias("n_rows"))
         .select(F.inline("results"), "n_rows")
         .withColumn("pct", percent(F.col("count"), F.col("n_rows")))
         .drop("n_rows")
     )
 
 
-def table_summary(users: DataFrame) -> DataFrame:
-    """One row per data column with its type, beside the table's numbers of rows and columns."""
+def table_summary(users: DataFrame, size: DataFrame | None = None) -> DataFrame:
+    """One row per data column with its type, beside the table's numbers of rows and columns.
+
+    ``size`` is one row with the ``count`` of rows, where that is known already.
+    """
     columns = _typed_columns(users)
     layout = F.array(*(F.struct(F.lit(name), F.lit(dtype)) for name, dtype in columns))
-    return users.agg(F.count("*").alias("n_rows")).select(
+    size = users.groupBy().count() if size is None else size
+    return size.selectExpr("count AS n_rows").select(
         F.inline(layout.cast("array<struct<column_name: string, data_type: string>>")),
         "n_rows",
         F.lit(len(columns)).alias("n_columns"),
@@ -151,8 +165,26 @@ def invalid_json_cells(users: DataFrame) -> DataFrame:
     )
 
 
+def _tally(users: DataFrame, checks: Sequence[RowCheck], measures: Sequence[str]) -> Stored:
+    """Count, in one scan, the values of the measures and the kinds of rows.
+
+    A kind of row has no ``measure``, but a ``gender`` and in ``failed`` a 0 or 1 for each check.
+    """
+    nothing = F.lit(None)
+    gender = column("gender").cast("string") if "gender" in users.columns else nothing
+    failed = F.concat(F.lit(""), *(F.when(check.fails, "1").otherwise("0") for check in checks))
+    cells = [F.struct(F.lit(name), as_number(name), nothing, nothing) for name in measures]
+    cells.append(F.struct(nothing, nothing, gender, failed))
+    cell_type = "struct<measure: string, value: double, gender: string, failed: string>"
+    stacked = users.select(F.inline(F.array(*(cell.cast(cell_type) for cell in cells))))
+    return store(stacked.groupBy(stacked.columns).agg(F.count("*").alias("n")), n_cells=F.sum("n"))
+
+
 def quality_profile(users: DataFrame) -> DataFrame:
-    """All checks as one table: ``check_name``, ``subject``, ``count``, ``pct`` and the fences."""
+    """All checks as one table: ``check_name``, ``subject``, ``count``, ``pct`` and the fences.
+
+    The table is scanned once for the duplicates, and once for everything else.
+    """
     logger.info("Profiling the columns %s", ", ".join(map(" ".join, _typed_columns(users))))
     checks = [
         RowCheck("rows", "table", F.lit(True)),
@@ -162,19 +194,31 @@ def quality_profile(users: DataFrame) -> DataFrame:
         *email_checks(users),
         *json_checks(users),
     ]
-    n_columns = len(data_columns(users))
+    measures = numeric_columns(users, OUTLIER_COLUMNS)
+    tally = _tally(users, checks, measures)
+    n_rows = (tally.metrics["n_cells"] or 0) // (len(measures) + 1)
+    kinds = tally.df.where("measure IS NULL")
+    values = tally.df.where("measure IS NOT NULL").select("measure", "value", "n")
+    recorded = [
+        check._replace(fails=F.expr(f"substr(failed, {place}, 1) = '1'"))
+        for place, check in enumerate(checks, start=1)
+    ]
     parts = [
-        count_failures(users, checks)
+        count_failures(kinds, recorded, weight="n")
         .where("check_name != 'missing' OR count > 0")
         .selectExpr(
             "check_name",
             "subject",
-            f"if(check_name = 'columns', {n_columns}, count) AS count",
+            f"if(check_name = 'columns', {len(data_columns(users))}, count) AS count",
             "if(check_name IN ('rows', 'columns'), NULL, pct) AS pct",
         ),
-        outlier_stats(users, OUTLIER_COLUMNS).selectExpr(
+        outliers_among(ValueCounts(replace(tally, df=values), measures)).selectExpr(
             "'outliers' AS check_name", "measure AS subject", "count", "pct", "lower", "upper"
         ),
+        kinds.where("gender IS NOT NULL")
+        .groupBy(F.col("gender").alias("subject"))
+        .agg(F.sum("n").alias("count"), percent(F.sum("n"), F.lit(n_rows)).alias("pct"))
+        .withColumn("check_name", F.lit("gender_value")),
     ]
     if set(IDENTITY) <= set(users.columns):
         parts.append(
@@ -182,12 +226,6 @@ def quality_profile(users: DataFrame) -> DataFrame:
                 "'duplicates' AS check_name", "'table' AS subject", "count", "pct"
             )
         )
-    if "gender" in users.columns:
-        parts.append(
-            distinct_values(users, "gender").selectExpr(
-                "'gender_value' AS check_name", "value AS subject", "count", "pct"
-            )
-        )
     return union_tables(parts)
 
 

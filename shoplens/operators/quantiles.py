@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.execution import store
+from shoplens.execution import Stored, store
 from shoplens.functions.columns import as_number
 from shoplens.operators.ordering import running_totals
 
@@ -62,13 +62,19 @@ def value_at(position: Column) -> Column:
 
 
 class ValueCounts:
-    """How often each value of some measures occurs: one scan that serves all their statistics."""
+    """How often each value of some measures occurs: one scan that serves all their statistics.
 
-    def __init__(self, df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()):
+    In place of the rows it also takes their stored counts, with the columns of ``with_missing``.
+    """
+
+    def __init__(self, df: DataFrame | Stored, measures: Sequence[str], by: Sequence[str] = ()):
         self.measures = tuple(measures)
         self.keys = (*by, "measure")
-        values = stack_measures(df, measures, by)
-        self._stored = store(values.groupBy(*self.keys, "value").agg(F.count("*").alias("n")))
+        if isinstance(df, Stored):
+            self._stored = df
+        else:
+            values = stack_measures(df, measures, by)
+            self._stored = store(values.groupBy(*self.keys, "value").agg(F.count("*").alias("n")))
 
     @property
     def is_empty(self) -> bool:

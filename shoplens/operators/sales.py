@@ -4,16 +4,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.execution import Stored
+from shoplens.functions.dates import GRAINS, period_label
 from shoplens.operators.combining import lookup
 from shoplens.operators.purchases import is_refunded
 
 HIGH_PRICE = 5000
+COUNTER_KEY = ("counter", "period", "label")
 
 
 def is_high_priced(threshold: float = HIGH_PRICE) -> Column:
     return F.col("price") > threshold
 
 
+def counted_under() -> Column:
+    """The ``COUNTER_KEY`` of an item for each kind of counter; a null label if it is in none."""
+
+    def counter(name: str, label: Column, period: Column) -> Column:
+        return F.struct(F.lit(name), period, label).cast(
+            "struct<counter: string, period: string, label: string>"
+        )
+
+    category, day, always = F.col("category"), F.to_date("ts"), F.lit("")
+    return F.array(
+        *(counter(grain, category, period_label(grain, day)) for grain in GRAINS),
+        counter("total", category, always),
+        counter("refunded", F.when(is_refunded(), category), always),
+        counter("high_price", F.when(is_high_priced(), F.col("payment_method")), always),
+    )
+
+
+def purchase_counters(facts: DataFrame) -> DataFrame:
+    """Items per category by calendar period, in total and refunded; high-priced ones per method."""
+    keys = facts.select(F.inline(counted_under())).where("label IS NOT NULL")
+    return keys.groupBy(*COUNTER_KEY).count()
+
+
 def high_price_payments(facts: DataFrame, threshold: float = HIGH_PRICE) -> DataFrame:
     """Items with a catalog price strictly above ``threshold``, counted per payment method."""
     return facts.where(is_high_priced(threshold)).groupBy("payment_method").count()

@@ -8,6 +8,7 @@ through a user who holds most of the data.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +42,14 @@ def _sweep(
     events: Sequence[Column],
     order_by: Sequence[str],
     tally: Callable[[DataFrame, Mapping[int, str]], DataFrame],
+    with_ties: bool = False,
 ) -> DataFrame:
     """Expand each item into ``events``, keep count of the open items, and ``tally`` the pairs.
 
     An event is a struct with a ``change`` to the open items of its category, which goes by a
     number, its ``code``. ``tally`` gets the events and, by code, the names of their running totals.
     It returns ``antecedent`` and ``consequent`` as codes, which are turned back into names.
+    ``with_ties`` lets events that are equal in the order happen at once, not one after the other.
     """
     categories = sorted(items.metrics["categories"]) or [UNKNOWN]
     names = F.lit(categories)
@@ -60,7 +63,7 @@ def _sweep(
     for first in codes[::_CATEGORIES_PER_PASS]:
         totals = {code: f"open_{code}" for code in codes[first : first + _CATEGORIES_PER_PASS]}
         changes = {name: f"if(code = {code}, change, 0)" for code, name in totals.items()}
-        swept = running_totals(timeline, n_events, order_by, changes, with_ties=True)
+        swept = running_totals(timeline, n_events, order_by, changes, with_ties=with_ties)
         passes.append(tally(swept, totals))
     return union_tables(passes).withColumns(
         {side: F.get(names, side) for side in ("antecedent", "consequent")}
@@ -77,8 +80,13 @@ def _per_other_category(df: DataFrame, totals: Mapping[int, str]) -> DataFrame:
     )
 
 
+def category_names() -> Column:
+    """The metric ``categories`` that stored facts need, to be swept without being stored again."""
+    return F.collect_set("category")
+
+
 def sequential_patterns(
-    facts: DataFrame,
+    facts: DataFrame | Stored,
     max_days: int = MAX_WHOLE_DAYS,
     include_same_time: bool = True,
     by: Sequence[str] = (),
@@ -88,12 +96,14 @@ def sequential_patterns(
     Every earlier item pairs with every later one, and days are whole days of elapsed time. Items
     bought at one moment pair in row and list order, unless ``include_same_time`` is off.
     """
+    table = facts.df if isinstance(facts, Stored) else facts
     if not include_same_time:
-        return later_purchase_pairs(facts, max_days, by).drop("n_users", "mean_gap_days")
-    items = store(
-        facts.where("user_id IS NOT NULL").select(*by, *SEQUENCE_COLUMNS),
-        categories=F.collect_set("category"),
-    )
+        return later_purchase_pairs(table, max_days, by).drop("n_users", "mean_gap_days")
+    table = table.where("user_id IS NOT NULL").select(*by, *SEQUENCE_COLUMNS)
+    if isinstance(facts, Stored) and "categories" in facts.metrics:
+        items = replace(facts, df=table)
+    else:
+        items = store(table, categories=category_names())
     events = [
         F.struct(F.col("ts").alias("at"), F.lit(1).alias("change")),
         F.struct(_closing_time(max_days).alias("at"), F.lit(-1).alias("change")),
@@ -124,7 +134,7 @@ def later_purchase_pairs(
         .groupBy(*by, "user_id", "ts", "category")
         .agg(F.count("*").alias("n"))
         .withColumn("bought", epoch_micros(F.col("ts"))),
-        categories=F.collect_set("category"),
+        categories=category_names(),
     )
 
     def event(at: Column, step: int, change: Column, role: int) -> Column:
@@ -165,7 +175,7 @@ def later_purchase_pairs(
         )
 
     return (
-        _sweep(items, events, [*by, "user_id", "at", "step"], tally)
+        _sweep(items, events, [*by, "user_id", "at", "step"], tally, with_ties=True)
         .groupBy(*by, "antecedent", "consequent")
         .agg(
             F.sum("count").alias("count"),
@@ -175,20 +185,27 @@ def later_purchase_pairs(
     )
 
 
+def with_stretch(facts: DataFrame, max_days: int = MAX_WHOLE_DAYS) -> DataFrame:
+    """Add the ``stretch`` of time, so long that an item pairs only within the adjoining ones."""
+    return facts.withColumn("stretch", F.floor(F.unix_date(F.to_date("ts")) / (max_days + 1)))
+
+
 def added_pairs(known: DataFrame, arrived: DataFrame, max_days: int = MAX_WHOLE_DAYS) -> DataFrame:
     """What ``arrived`` facts add to the ``sequential_patterns`` of the ``known`` ones.
 
     Only known items of the same users and adjoining stretches of time can gain pairs. Those are
-    counted with and without the arrivals.
+    counted with and without the arrivals. If ``known`` was stored ``with_stretch`` of the same
+    ``max_days``, its scan skips the files that hold only other stretches.
     """
-    stretch = F.floor(F.unix_date(F.to_date("ts")) / (max_days + 1))
-    adjoining = F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")
+    adjoining = F.expr("explode(sequence(stretch - 1, stretch + 1)) AS stretch")
     reached = store(
-        arrived.select("user_id", adjoining).distinct(), first_day=F.min("stretch") * (max_days + 1)
+        with_stretch(arrived, max_days).select("user_id", adjoining).distinct(),
+        stretches=F.collect_set("stretch"),
+    )
+    placed = known if "stretch" in known.columns else with_stretch(known, max_days)
+    placed = placed.select(*SEQUENCE_COLUMNS, "stretch").where(
+        F.col("stretch").isin(reached.metrics["stretches"])
     )
-    # A plain bound on `ts` lets the scan skip the files that hold only older items.
-    since = F.date_from_unix_date(F.lit(reached.metrics["first_day"])).cast("timestamp_ntz")
-    placed = known.where(F.col("ts") >= since).select(*SEQUENCE_COLUMNS, stretch.alias("stretch"))
     near = store(lookup(placed, reached, ["user_id", "stretch"], "left_semi").drop("stretch")).df
     sides = {"with": near.unionByName(arrived.select(*SEQUENCE_COLUMNS)), "without": near}
     return (

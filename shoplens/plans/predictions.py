@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.domain import HISTORY_COLUMNS
 from shoplens.models import clusters, demand, lookalikes, next_category, refund_risk
+from shoplens.operators.purchases import purchase_facts
 from shoplens.plans import inputs
 
 REFUND_HOLDOUT_START = date(2024, 7, 1)
@@ -14,15 +15,15 @@ FORECAST_START = date(2024, 10, 1)
 
 def user_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of the cleaned users, learned from the five value measures."""
-    cleaned = inputs.cleaning_of(spark, data_dir, "id", *HISTORY_COLUMNS).cleaned
-    return clusters.value_clusters(cleaned)
+    cleaning = inputs.cleaning_of(spark, data_dir, "id", *HISTORY_COLUMNS)
+    return clusters.value_clusters(cleaning.in_full_layout(cleaning.cleaned))
 
 
 def refund_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refund risk of each later purchase, learned from the earlier ones."""
-    return refund_risk.refund_risk(
-        inputs.facts(spark, data_dir), inputs.users(spark, data_dir), REFUND_HOLDOUT_START
-    )
+    users, catalog = inputs.users_to_parse(spark, data_dir), inputs.catalog(spark, data_dir)
+    facts = purchase_facts(users, catalog, carry=["age"])
+    return refund_risk.refund_risk(facts, REFUND_HOLDOUT_START)
 
 
 def high_value_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.execution import scratch_folder, store
+from shoplens.execution import scratch_folder, store, store_columns
 from shoplens.jobs.purchase_patterns import write_matrices
 from shoplens.operators import baskets, loyalty, purchases, sales, seasonality
 from shoplens.operators.itemsets import as_text
@@ -33,7 +33,7 @@ def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchased item with its category and price. The number of items is logged."""
-    facts = store(inputs.facts(spark, data_dir))
+    facts = store_columns(inputs.facts(spark, data_dir))
     logger.info("Kept %d purchased items.", facts.rows)
     return facts.df
 

@@ -107,4 +107,4 @@ def conflicting_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def contradictory_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases whose stated category, price or date does not fit their items or their buyer."""
     users = inputs.users_to_parse(spark, data_dir)
-    return consistency.contradictory_purchases(users, inputs.facts(spark, data_dir))
+    return consistency.contradictory_purchases(users, inputs.catalog(spark, data_dir))

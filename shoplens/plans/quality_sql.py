@@ -165,7 +165,7 @@ CONTRADICTORY_PURCHASES = statement(
     FACTS,
     "stated AS (FROM measured JOIN facts USING (row_order))",
     f"""SELECT row_order, id, 'category_not_bought' AS issue FROM stated
-GROUP BY row_order, id HAVING bool_and(category != purchase_category)
+GROUP BY row_order, id HAVING bool_and(category != purchase_category AND category != '未知')
 UNION ALL SELECT row_order, id, 'price_differs' FROM stated GROUP BY row_order, id, avg_price
 HAVING bool_and(price > 0) AND abs(avg_price / avg(price) - 1) > 0.3
 UNION ALL SELECT DISTINCT row_order, id, 'before_registration' FROM stated

@@ -2,7 +2,7 @@
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.execution import store
@@ -19,26 +19,31 @@ class UnreadableCatalog(ValueError):
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 file of the form ``{"products": [...]}`` as in ``product_catalog``.
 
+    The list is only split here; each entry is then judged alone, so an odd one spoils no other.
     An unreadable catalog raises at once: going on would put every item in the unknown category.
     """
-    text, document = F.col("text"), F.col("document")
-    products = json_text.field(document, "products", "array<variant>")
-    is_sound = products.isNotNull() | (
-        document.isNotNull()
-        & json_text.opens_object(text)
-        & ~json_text.has_key(document, "products")
-    )
     try:
         file = spark.read.text(literal_path(path), wholetext=True)
         file = file.select(F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("text"))
-        entries = (
-            json_text.with_document(file, text, "document")
-            .where(is_sound)
-            .select(F.posexplode_outer(products).alias("entry_no", "entry"))
+        # An element that is a string comes back unquoted, and might spell an object. With the
+        # escapes blanked, it can hold no quote.
+        without_escapes = F.regexp_replace("text", r"\\.", "_")
+        elements = F.arrays_zip(
+            _elements(F.col("text")).alias("entry"), _elements(without_escapes).alias("outline")
+        )
+        entries = store(
+            file.select(F.posexplode_outer(elements)).selectExpr(
+                "pos AS entry_no", """if(contains(col.outline, '"'), col.entry, NULL) AS entry"""
+            )
         )
-        stored = store(entries.withColumn("entry", F.to_json("entry")))
     except (PySparkException, Py4JJavaError) as problem:
         raise UnreadableCatalog(f"The product catalog at {path} cannot be read.") from problem
-    if not stored.rows:
-        raise UnreadableCatalog(f"The file {path} is not one JSON object with a list of products.")
-    return product_catalog(stored.df)
+    if not entries.rows:
+        raise UnreadableCatalog(f"The product catalog at {path} is empty.")
+    return product_catalog(entries.df)
+
+
+def _elements(text: Column) -> Column:
+    """The text of each element of the ``products`` list."""
+    unreadable = F.raise_error("The file is not one JSON object with a list of products.")
+    return F.coalesce(json_text.record(text, "products array<string>"), unreadable)["products"]

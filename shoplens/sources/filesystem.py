@@ -3,13 +3,15 @@
 import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_STATUS = re.compile(r"\{path=(.*?); isDirectory=(?:true|false; length=(\d+));", re.S)
+
 
 class Entry(NamedTuple):
     path: str
@@ -32,10 +34,12 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     handle, filesystem = _open(spark, path)
     if not filesystem.exists(handle):
         return []
-    return sorted(
-        Entry(status.getPath().toString(), status.isFile(), status.getLen())
-        for status in filesystem.listStatus(handle)
-    )
+    statuses = filesystem.listStatus(handle)
+    # Asking for each field would take several calls into the JVM per file, and this takes one.
+    described = _STATUS.findall(spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(statuses))
+    if len(described) == len(statuses):
+        return sorted(Entry(path, bool(size), int(size or 0)) for path, size in described)
+    return sorted(Entry(s.getPath().toString(), s.isFile(), s.getLen()) for s in statuses)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -50,12 +54,21 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(handle).getLength()
 
 
+@contextmanager
+def _as_os_error() -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as problem:
+        raise OSError(problem.java_exception.toString()) from problem
+
+
 class HadoopFile(io.RawIOBase):
     """A seekable binary file, for reading small parts such as a footer."""
 
     def __init__(self, spark: SparkSession, file: Entry):
         handle, filesystem = _open(spark, file.path)
-        self._stream = filesystem.open(handle)
+        with _as_os_error():
+            self._stream = filesystem.open(handle)
         self._size = file.size
         self._position = 0
 
@@ -68,11 +81,9 @@ class HadoopFile(io.RawIOBase):
         return self._position
 
     def readinto(self, buffer: bytearray) -> int:
-        try:
+        with _as_os_error():
             self._stream.seek(self._position)
             content = self._stream.readNBytes(len(buffer))
-        except Py4JJavaError as problem:
-            raise OSError(problem.java_exception.toString()) from problem
         buffer[: len(content)] = content
         self._position += len(content)
         return len(content)
@@ -81,6 +92,12 @@ class HadoopFile(io.RawIOBase):
         self._stream.close()
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    (old, old_system), (new, new_system) = _open(spark, source), _open(spark, target)
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(old_system, old, new_system, new, False, False, new_system.getConf())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears whole or not at all. Fails if it exists."""
     handle, filesystem = _open(spark, path)
@@ -99,6 +116,22 @@ def new_folder(spark: SparkSession, parent: str, prefix: str, suffix: str) -> It
         raise
 
 
+def write_if_wanted(spark: SparkSession, path: str, write: Callable[[str], bool]) -> bool:
+    """Let ``write`` fill a draft beside ``path``, which gets that name if it returns true."""
+    target, filesystem = _open(spark, path)
+    if filesystem.exists(target):
+        raise FileExistsError(f"{path} exists already.")
+    draft_path = f"{path.rstrip('/')}.draft-{uuid.uuid4().hex[:12]}"
+    draft, _ = _open(spark, draft_path)
+    try:
+        is_wanted = write(draft_path)
+        if is_wanted and not filesystem.rename(draft, target):
+            raise OSError(f"Could not rename {draft_path} to {path}.")
+        return is_wanted
+    finally:
+        filesystem.delete(draft, True)
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """The path of a new, uniquely named subfolder, which is removed when the application ends."""
     path = f"{parent}/temporary-{uuid.uuid4().hex}"

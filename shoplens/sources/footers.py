@@ -1,24 +1,25 @@
-"""Reading the footers of a delivery's Parquet files.
+"""Inspecting a delivery's Parquet files: their footers and, on request, all their pages.
 
-Many footers are read by the executors. Python tasks cannot use Hadoop's file systems and go
-through Arrow's instead, so where Arrow cannot reach the files, or where there are only a few, the
-footers are fetched through Hadoop by threads of this process.
+The executors do this unless there is very little to read. Python tasks cannot use Hadoop's file
+systems and go through Arrow's; where Arrow cannot reach the files, Spark hands it their bytes.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs, parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shoplens.execution import concurrently, send_with_tasks
+from shoplens.execution import concurrently, send_with_tasks, store
 from shoplens.operators.combining import constant_table
-from shoplens.sources.filesystem import Entry, HadoopFile
+from shoplens.sources.filesystem import Entry, HadoopFile, literal_path
 
 send_with_tasks(__name__)
 
@@ -27,38 +28,75 @@ _FOOTER_SCHEMA = (
     f"{_LISTING_SCHEMA}, n_rows bigint, columns array<string>, layout binary, error string"
 )
 
-# Reading this many footers takes less time than starting the tasks that would share the work.
+# Reading this much takes less time than starting the tasks that would share the work.
 _FEW_FILES = 64
+_FEW_BYTES = 2**20
+
+# Spark hands over a file's bytes as one value, which has to fit in memory.
+_LARGEST_HANDED_FILE = 2**29
 
 # A passing fault of the storage must not make a healthy file look damaged.
 _ATTEMPTS = 3
 
+_FAILED_READ = re.compile(r"\[FAILED_READ_FILE\S* Encountered error while reading file (\S+)\.")
+
 
 def read_footers(
     spark: SparkSession, files: Sequence[Entry], verify_pages: bool = False
 ) -> DataFrame:
     """One row per file: its rows, columns and ``layout``, or the ``error`` that reading it gave.
 
-    ``layout`` is the serialised Arrow schema. With ``verify_pages`` all data is decoded too, which
-    is always left to the executors.
+    ``layout`` is the serialised Arrow schema. With ``verify_pages`` all data is decoded too.
     """
-    listing = [(file.path, file.name, file.size) for file in files]
-    if verify_pages or (len(files) > _FEW_FILES and _arrow_reaches(files[0].path)):
-        schema = to_arrow_schema(T.StructType.fromDDL(_FOOTER_SCHEMA))
-        return constant_table(spark, listing, _LISTING_SCHEMA).mapInArrow(
-            partial(_add_footers, schema, verify_pages), _FOOTER_SCHEMA
-        )
-    footers = concurrently(
-        spark, *(partial(_footer, partial(HadoopFile, spark, file)) for file in files)
+    n_bytes = sum(file.size for file in files) if verify_pages else 0
+    if len(files) <= _FEW_FILES and n_bytes <= _FEW_BYTES:
+        return _read_here(spark, files, verify_pages)
+
+    schema = to_arrow_schema(T.StructType.fromDDL(_FOOTER_SCHEMA))
+    inspect = partial(_add_footers, schema, verify_pages)
+    if _arrow_reaches(files[0].path):
+        listing = constant_table(spark, map(_listed, files), _LISTING_SCHEMA)
+        return listing.mapInArrow(inspect, _FOOTER_SCHEMA)
+
+    handed = [literal_path(file.path) for file in files if file.size <= _LARGEST_HANDED_FILE]
+    # A file is one row here, so ignoring it leaves no part of it. It is looked at again below.
+    contents = spark.read.load(handed, "binaryFile", ignoreCorruptFiles=True).select(
+        "path", scanned_file_name().alias("file_name"), F.col("length").alias("n_bytes"), "content"
     )
-    return constant_table(spark, map(tuple.__add__, listing, footers), _FOOTER_SCHEMA).coalesce(1)
+    footers = store(contents.mapInArrow(inspect, _FOOTER_SCHEMA)).df
+    inspected = {row.path for row in footers.select("path").toLocalIterator()}
+    others = [file for file in files if file.path not in inspected]
+    return footers.union(_read_here(spark, others, verify_pages))
+
+
+def file_that_failed(problem: Exception) -> str | None:
+    """The path of the file that Spark could not read, if that is what went wrong."""
+    found = _FAILED_READ.search(str(problem))
+    return unquote(found[1]) if found else None
+
+
+def scanned_file_name() -> Column:
+    """The name of a scanned row's file. Spark percent-encodes it, but leaves '+' as it is."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
 
+def _listed(file: Entry) -> tuple:
+    return file.path, file.name, file.size
 
-def _footer(open_file: Callable[[], BinaryIO], verify_pages: bool = False) -> tuple:
-    """Rows, columns, layout and error. A file that cannot even be opened raises."""
+
+def _read_here(spark: SparkSession, files: Sequence[Entry], verify_pages: bool) -> DataFrame:
+    def inspect(file: Entry) -> tuple:
+        return *_listed(file), *_footer(partial(HadoopFile, spark, file), verify_pages)
+
+    footers = concurrently(spark, *(partial(inspect, file) for file in files))
+    return constant_table(spark, footers, _FOOTER_SCHEMA).coalesce(1)
+
+
+def _footer(open_file: Callable[[], BinaryIO], verify_pages: bool) -> tuple:
+    """Rows, columns, layout and error."""
     for _ in range(_ATTEMPTS):
-        with open_file() as source:
-            try:
+        try:
+            with open_file() as source:
                 file = parquet.ParquetFile(
                     source, coerce_int96_timestamp_unit="us", page_checksum_verification=True
                 )
@@ -66,31 +104,39 @@ def _footer(open_file: Callable[[], BinaryIO], verify_pages: bool = False) -> tu
                     file.scan_contents()
                 layout = file.schema_arrow.remove_metadata()
                 return file.metadata.num_rows, layout.names, layout.serialize().to_pybytes(), None
-            except (pa.ArrowException, OSError) as problem:
-                error = str(problem)
+        except MemoryError:
+            raise
+        except (pa.ArrowException, OSError) as problem:
+            error = str(problem)
     return None, None, None, error
 
 
 def _add_footers(
     schema: pa.Schema, verify_pages: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def inspect(file: dict) -> dict:
+        if "content" in file:
+            open_file = partial(pa.BufferReader, file.pop("content"))
+        else:
+            open_file = partial(_open_with_arrow, file["path"])
+        return dict(zip(schema.names, (*file.values(), *_footer(open_file, verify_pages))))
+
     for batch in batches:
-        rows = (
-            (*file.values(), *_footer(partial(_open_with_arrow, file["path"]), verify_pages))
-            for file in batch.to_pylist()
-        )
-        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        yield pa.RecordBatch.from_pylist(list(map(inspect, batch.to_pylist())), schema)
+
+
+def _arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def _open_with_arrow(path: str) -> pa.NativeFile:
-    uri = quote(path.replace("s3a://", "s3://", 1), safe=":/@")
-    filesystem, inner_path = fs.FileSystem.from_uri(uri)
+    filesystem, inner_path = _arrow_location(path)
     return filesystem.open_input_file(inner_path)
 
 
 def _arrow_reaches(path: str) -> bool:
     try:
-        _open_with_arrow(path).close()
+        filesystem, inner_path = _arrow_location(path)
+        return filesystem.get_file_info(inner_path).type != fs.FileType.NotFound
     except (pa.ArrowException, OSError):
         return False
-    return True

@@ -1,6 +1,5 @@
 """A stored Parquet table that takes upserts without being rewritten for each."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,9 @@ from pyspark.sql import functions as F
 from shoplens.execution import store
 from shoplens.operators.combining import join_on, union_tables
 from shoplens.operators.duplicates import deduplicate
-from shoplens.sources.filesystem import literal_path
-from shoplens.sources.versions import Version, publish, versions
+from shoplens.sources.filesystem import create_marker, list_entries, literal_path
+from shoplens.sources.growing_table import GrowingTable
+from shoplens.sources.versions import Version, is_published, latest, newest_first, publish
 
 _SNAPSHOT, _CHANGES = "snapshot.", "changes."
 
@@ -19,7 +19,8 @@ class KeyedTable:
     """One row per key, kept as a snapshot and the changed rows of later deliveries.
 
     An upsert writes only its own rows. Reading lays the changes over the snapshot, and after
-    ``compact_after`` upserts a new snapshot takes their place.
+    ``compact_after`` upserts a new snapshot takes their place. ``receipts`` holds the ``row_order``
+    of every row that the deliveries have consumed, if each of them was given its own.
     """
 
     def __init__(
@@ -29,14 +30,18 @@ class KeyedTable:
         self._root = root
         self._keys = list(keys)
         self._compact_after = compact_after
+        self.receipts = GrowingTable(spark, root, "receipts", sort_key="row_order")
 
     def exists(self) -> bool:
-        return bool(versions(self._spark, self._root))
+        return latest(self._spark, self._root) is not None
+
+    def _attempts_folder(self, delivery: str) -> str:
+        return f"{self._root}/_deliveries/{delivery}"
 
     def _has(self, delivery: str) -> bool:
         """Whether this delivery has been applied."""
-        labels = {_SNAPSHOT + delivery, _CHANGES + delivery}
-        return any(version.label in labels for version in versions(self._spark, self._root))
+        attempts = list_entries(self._spark, self._attempts_folder(delivery))
+        return any(is_published(self._spark, self._root, attempt.name) for attempt in attempts)
 
     def read(self) -> DataFrame:
         """The table as of its last complete upsert."""
@@ -45,11 +50,6 @@ class KeyedTable:
             raise FileNotFoundError(f"No table has been written to {self._root} yet.")
         return self._overlay([self._rows(version) for version in live])
 
-    def receipts(self) -> DataFrame:
-        """The receipts of all deliveries so far; each must have been given some."""
-        paths = (f"{version.path}/receipts" for version in versions(self._spark, self._root))
-        return self._spark.read.parquet(*map(literal_path, paths))
-
     def upsert(
         self, rows: DataFrame, delivery: str | None = None, receipts: DataFrame | None = None
     ) -> None:
@@ -58,23 +58,27 @@ class KeyedTable:
         An upsert that names its ``delivery`` is applied at most once. ``receipts`` records what
         the delivery consumed and is published together with its rows.
         """
-        delivery = delivery or uuid.uuid4().hex[:12]
-        if self._has(delivery):
+        if delivery and self._has(delivery):
             return
         live = self._live_versions()
         kind = _CHANGES if 0 < len(live) <= self._compact_after else _SNAPSHOT
         if live and kind == _SNAPSHOT:
             rows = self._overlay([*map(self._rows, live), store(rows).df])
-        with publish(self._spark, self._root, kind + delivery) as path:
+        with publish(self._spark, self._root, kind + (delivery or "unnamed")) as path:
+            if delivery:
+                version_name = path.rpartition("/")[2]
+                create_marker(self._spark, f"{self._attempts_folder(delivery)}/{version_name}")
             rows.write.parquet(f"{path}/rows")
             if receipts is not None:
-                receipts.write.parquet(f"{path}/receipts")
+                self.receipts.add(receipts, path)
 
     def _live_versions(self) -> list[Version]:
         """The newest snapshot and the changes after it."""
         live: list[Version] = []
-        for version in versions(self._spark, self._root):
-            live = [version] if version.label.startswith(_SNAPSHOT) else [*live, version]
+        for version in newest_first(self._spark, self._root):
+            live.insert(0, version)
+            if version.label.startswith(_SNAPSHOT):
+                break
         return live
 
     def _rows(self, version: Version) -> DataFrame:

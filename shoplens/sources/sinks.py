@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.execution import Stored, store
-from shoplens.sources.filesystem import literal_path
+from shoplens.execution import Stored
+from shoplens.sources.filesystem import literal_path, write_if_wanted
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -28,13 +28,20 @@ def write_csv(table: DataFrame | Stored, path: str, order_by: Sequence[str | Col
     Sorted rows continue from one part file to the next. An empty table gets no file; the return
     value says whether anything was written.
     """
-    stored = table if isinstance(table, Stored) else store(table)
-    if not stored.rows:
-        return False
-    rows = stored.df.orderBy(*order_by) if order_by else stored.df
-    first = rows.columns[0]
-    rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.options(**_CSV_DIALECT).csv(path)
-    return True
+    rows = table.df if isinstance(table, Stored) else table
+    rows = rows.orderBy(*order_by) if order_by else rows
+    rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
+    if isinstance(table, Stored):
+        if table.rows:
+            rows.write.options(**_CSV_DIALECT).csv(path)
+        return table.rows > 0
+
+    def write_and_count(draft: str) -> bool:
+        written = Observation()
+        rows.observe(written, F.count("*").alias("n")).write.options(**_CSV_DIALECT).csv(draft)
+        return written.get["n"] > 0
+
+    return write_if_wanted(rows.sparkSession, path, write_and_count)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

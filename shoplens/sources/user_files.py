@@ -1,81 +1,100 @@
 """Reading a delivered folder of Parquet files whose layouts may differ and which may be damaged.
 
 Spark's own options lose data silently here: schema merging rejects a column that is bigint in one
-file and double in another, and ``ignoreCorruptFiles`` then skips the healthy file. So every footer
-is inspected first, and the files are read layout by layout.
+file and double in another, and ``ignoreCorruptFiles`` then skips the healthy file, or keeps a part
+of a damaged one. So every file is inspected first, and the files are read layout by layout.
 """
 
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cached_property, partial
+from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shoplens.execution import store
-from shoplens.functions.columns import column, is_floating
+from shoplens.execution import Stored, checkpoint_folder, concurrently, store
+from shoplens.functions.columns import column, first_that_holds, is_floating
 from shoplens.functions.dates import from_epoch_nanos
 from shoplens.operators.combining import lookup, union_tables
 from shoplens.operators.ordering import running_totals
-from shoplens.sources.filesystem import Entry, list_entries, literal_path, qualified
-from shoplens.sources.footers import read_footers
+from shoplens.sources.filesystem import (
+    Entry,
+    copy_file,
+    list_entries,
+    literal_path,
+    qualified,
+    temporary_folder,
+)
+from shoplens.sources.footers import file_that_failed, read_footers, scanned_file_name
 from shoplens.sources.sinks import write_csv
 from shoplens.sources.tables import spread
 
 logger = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 # pandas stores a frame's unnamed index in such columns. They are no data.
 _PANDAS_INDEX = re.compile(r"__index_level_\d+__")
 
+# Spark's readers pass over names that start like this, so such a file is read through a copy.
+_HIDDEN_NAME = "^[_.]"
+_COPY_PREFIX = "copy-of-"
+
 
 class NoUsableFiles(ValueError):
     """A delivery holds no Parquet file that can be read."""
 
 
-class UserFiles:
-    """A single Parquet file, or the '.parquet' files directly in a folder.
+class ParquetFiles:
+    """Some files, of which each counts whole or is logged and listed in ``unreadable``.
 
-    Unreadable files are logged and left out; subfolders, other extensions and, as everywhere in
-    Spark, names that start with '_' or '.' are ignored. With ``verify_pages`` the inspection reads
-    whole files, so that damage behind an intact footer also skips the file instead of failing the
-    job.
+    Without ``verify_pages`` only the footers are inspected, so damage behind an intact one shows
+    when the rows are read. A file that lacks one of the ``required`` columns is unreadable too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, verify_pages: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        files: Sequence[Entry],
+        verify_pages: bool = True,
+        required: Sequence[str] = (),
+    ):
         self._spark = spark
+        lacks = {f"There is no column {n}.": ~F.array_contains("columns", n) for n in required}
         footers = store(
-            read_footers(spark, _parquet_files(spark, path), verify_pages),
-            n_files=F.count("n_rows"),
-            n_rows=F.sum("n_rows"),
+            read_footers(spark, files, verify_pages).withColumn(
+                "error", F.coalesce("error", first_that_holds(lacks))
+            ),
+            n_files=F.expr("count_if(error IS NULL)"),
+            n_numbered=F.expr("count_if(error IS NULL AND array_contains(columns, 'row_order'))"),
+            n_rows=F.expr("sum(if(error IS NULL, n_rows, 0))"),
             n_bytes=F.sum("n_bytes"),
         )
         self.n_files, self.n_rows, self._n_bytes = (
             footers.metrics[name] for name in ("n_files", "n_rows", "n_bytes")
         )
+        self.are_numbered = footers.metrics["n_numbered"] == self.n_files
         self.n_unreadable = footers.rows - self.n_files
-        self.unreadable = footers.df.where("error IS NOT NULL").select("path", "file_name", "error")
+        self.outcomes = footers.df.select("path", "file_name", "error")
+        self.unreadable = self.outcomes.where("error IS NOT NULL")
         self._usable = footers.df.where("error IS NULL")
         if self.n_unreadable:
             for skipped in self.unreadable.toLocalIterator():
                 logger.warning("Skipping unreadable file %s: %s", skipped.path, skipped.error)
-        if not self.n_files:
-            raise NoUsableFiles(f"There is no readable Parquet file at {path}.")
-        logger.info("%s holds %d rows in %d readable files.", path, self.n_rows, self.n_files)
 
     def report_unreadable(self, folder: str) -> None:
         """List the files that were left out, if any, in ``unreadable_files`` below ``folder``."""
         if self.n_unreadable:
             write_csv(self.unreadable, f"{folder}/unreadable_files", ["file_name"])
 
-    def all_have(self, name: str) -> bool:
-        """Whether every readable file has this column."""
-        return self._usable.where(~F.array_contains("columns", name)).isEmpty()
-
     def manifest(self) -> DataFrame:
         """Each readable file with its rows, the delivery's total and its column names."""
         return self._usable.select(
@@ -85,17 +104,21 @@ class UserFiles:
             F.array_join("columns", ", ").alias("column_names"),
         )
 
-    def read(self) -> DataFrame:
+    def read(self, name_column: str | None = None) -> DataFrame:
         """All rows, with columns matched by name and NaN as null.
 
         Differing numeric types widen; a column whose types differ otherwise becomes text, and JSON
-        text if it is a struct. Files without ``row_order`` and ``source_file`` get them from their
-        name and each row's place, so that "first" means the same in every run.
+        text if it is a struct. A file's name goes into ``name_column``, and into ``source_file`` if
+        it has none. Unless all files have a ``row_order``, all rows are numbered by file name and
+        place, so that "first" means the same in every run.
         """
-        layouts = self._usable.groupBy("layout").agg(F.sort_array(F.collect_list("path")))
+        is_hidden = F.col("file_name").rlike(_HIDDEN_NAME)
+        groups = defaultdict(list)
+        for path, *kind in self._usable.select("path", "layout", is_hidden).toLocalIterator():
+            groups[tuple(kind)].append(path)
         parts = [
-            self._read_layout(pa.ipc.read_schema(pa.py_buffer(layout)), paths)
-            for layout, paths in sorted(layouts.collect(), key=lambda row: row[1])
+            self._read_group(sorted(paths), *kind, name_column)
+            for kind, paths in sorted(groups.items(), key=lambda group: min(group[1]))
         ]
         untyped = _without_common_type(parts)
         rows = union_tables(_as_text(part, untyped) for part in parts)
@@ -105,48 +128,89 @@ class UserFiles:
         )
         return spread(rows, self._n_bytes)
 
-    def _read_layout(self, layout: pa.Schema, paths: Sequence[str]) -> DataFrame:
-        reader = self._spark.read
+    def _read_group(
+        self, paths: Sequence[str], schema: bytes, are_hidden: bool, name_column: str | None
+    ) -> DataFrame:
+        file_name = scanned_file_name()
+        if are_hidden:
+            paths = self._visible_copies(paths)
+            file_name = F.substr(file_name, F.lit(len(_COPY_PREFIX) + 1))
+
+        layout, reader = pa.ipc.read_schema(pa.py_buffer(schema)), self._spark.read
         # Spark refuses the nanosecond timestamps that pandas writes, but reads them as numbers.
         in_nanos = [f.name for f in layout if pa.types.is_timestamp(f.type) and f.type.unit == "ns"]
         if in_nanos:
             fields = (f.with_type(pa.int64()) if f.name in in_nanos else f for f in layout)
             reader = reader.schema(from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True))
-        rows = self._with_lineage(reader.parquet(*map(literal_path, paths)))
+        rows = reader.parquet(*map(literal_path, paths))
+        if name_column:
+            rows = rows.withColumn(name_column, file_name)
+        rows = self._with_lineage(rows, file_name)
         return rows.drop(*filter(_PANDAS_INDEX.fullmatch, layout.names)).withColumns(
             {name: from_epoch_nanos(column(name)) for name in in_nanos}
             | {field.name: F.lit(None) for field in layout if pa.types.is_null(field.type)}
         )
 
-    def _with_lineage(self, rows: DataFrame) -> DataFrame:
-        # Spark reports file names percent-encoded, but leaves '+' as it is.
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    def _visible_copies(self, paths: Sequence[str]) -> list[str]:
+        folder = temporary_folder(self._spark, checkpoint_folder(self._spark))
+        copies = [f"{folder}/{_COPY_PREFIX}{path.rpartition('/')[2]}" for path in paths]
+        copying = (partial(copy_file, self._spark, *pair) for pair in zip(paths, copies))
+        concurrently(self._spark, *copying)
+        return copies
+
+    def _with_lineage(self, rows: DataFrame, file_name: Column) -> DataFrame:
         if "source_file" not in rows.columns:
             rows = rows.select(file_name.alias("source_file"), "*")
-        if "row_order" not in rows.columns:
-            placed = rows.withColumns({"_file": file_name, "_row": F.col("_metadata.row_index")})
-            rows = lookup(placed, self._first_rows, ["_file"]).select(
-                F.expr("_first_row + _row AS row_order"), *map(column, rows.columns)
-            )
-        return rows
+        if self.are_numbered:
+            return rows
+        placed = rows.withColumns({"_file": file_name, "_row": F.col("_metadata.row_index")})
+        return lookup(placed, self._first_rows, ["_file"]).select(
+            F.expr("_first_row + _row AS row_order"), *map(column, rows.drop("row_order").columns)
+        )
 
     @cached_property
-    def _first_rows(self) -> DataFrame:
+    def _first_rows(self) -> Stored:
         """The number of each file's first row, with the files in the order of their names."""
         sizes = self._usable.select("file_name", "n_rows")
         counted = running_totals(sizes, self.n_files, ["file_name"], {"upto": "n_rows"})
-        return counted.selectExpr("file_name AS _file", "upto - n_rows AS _first_row")
-
-
-def _parquet_files(spark: SparkSession, path: str) -> list[Entry]:
-    itself = qualified(spark, path)
-    return [
-        entry
-        for entry in list_entries(spark, path)
-        if entry.is_file
-        and (entry.name.endswith(".parquet") or entry.path == itself)
-        and not entry.name.startswith(("_", "."))
-    ]
+        return store(counted.selectExpr("file_name AS _file", "upto - n_rows AS _first_row"))
+
+
+class UserFiles(ParquetFiles):
+    """A single Parquet file, or the '.parquet' files directly in a folder; one must be readable."""
+
+    def __init__(self, spark: SparkSession, path: str, verify_pages: bool = True):
+        itself = qualified(spark, path)
+        files = [
+            entry
+            for entry in list_entries(spark, path)
+            if entry.is_file and (entry.name.endswith(".parquet") or entry.path == itself)
+        ]
+        super().__init__(spark, files, verify_pages)
+        if not self.n_files:
+            raise NoUsableFiles(f"There is no readable Parquet file at {path}.")
+        logger.info("%s holds %d rows in %d readable files.", path, self.n_rows, self.n_files)
+
+
+def on_readable_files(
+    spark: SparkSession, path: str, job: Callable[[UserFiles], Result], verify_pages: bool = False
+) -> Result:
+    """Run a job on a delivery, without first reading all of it just to find it healthy.
+
+    If a file fails under the job, all pages are verified and the job runs again without the damaged
+    files, so it must leave nothing behind when it fails. Damage in columns that the job does not
+    read does it no harm, and is found only with ``verify_pages``.
+    """
+    files = UserFiles(spark, path, verify_pages)
+    try:
+        return job(files)
+    except (PySparkException, Py4JJavaError) as problem:
+        if verify_pages or not file_that_failed(problem):
+            raise
+        verified = UserFiles(spark, path)
+        if verified.n_unreadable == files.n_unreadable:
+            raise
+    return job(verified)
 
 
 def _without_common_type(parts: Iterable[DataFrame]) -> set[str]:

@@ -4,6 +4,9 @@ Every write goes to a new subfolder and counts only once an empty marker file na
 run therefore leaves nothing that a reader sees, and no rename is needed (object stores have no
 atomic one). A failing run removes its own subfolder; earlier versions are never touched. One
 writer at a time is assumed.
+
+The markers lie in a tree with a hundred entries per folder, so finding a version does not get
+slower as they pile up.
 """
 
 import re
@@ -24,21 +27,52 @@ class Version(NamedTuple):
     path: str
 
 
-def versions(spark: SparkSession, root: str) -> list[Version]:
-    """The complete versions of a folder, oldest first."""
-    found = []
-    for marker in list_entries(spark, f"{root}/{_MARKERS}"):
-        number, _, label = marker.name.split("-", 2)
-        found.append(Version(int(number), label, f"{root}/{marker.name}"))
-    return sorted(found)
+def _marker_folder(root: str, number: int) -> str:
+    return f"{root}/{_MARKERS}/{number // 10_000:02d}/{number // 100 % 100:02d}"
+
+
+def _version(root: str, marker: str) -> Version:
+    number, _, label = marker.split("-", 2)
+    return Version(int(number), label, f"{root}/{marker}")
+
+
+def newest_first(spark: SparkSession, root: str) -> Iterator[Version]:
+    """The complete versions of a folder. Older ones are listed only when they are reached."""
+
+    def below(folder: str) -> Iterator[Version]:
+        entries = list_entries(spark, folder)
+        for entry in sorted(entries, key=lambda entry: -int(entry.name.partition("-")[0])):
+            yield from [_version(root, entry.name)] if entry.is_file else below(entry.path)
+
+    return below(f"{root}/{_MARKERS}")
+
+
+def latest(spark: SparkSession, root: str) -> Version | None:
+    return next(newest_first(spark, root), None)
+
+
+def numbered(spark: SparkSession, root: str, number: int) -> Version:
+    """The complete version with this number; they count from 1, without gaps."""
+    markers = list_entries(spark, _marker_folder(root, number))
+    (name,) = (marker.name for marker in markers if marker.name.startswith(f"{number:06d}-"))
+    return _version(root, name)
+
+
+def is_published(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the subfolder of this name became a complete version."""
+    return bool(list_entries(spark, f"{_marker_folder(root, _version(root, name).number)}/{name}"))
 
 
 def current(spark: SparkSession, root: str) -> str:
     """The path of the newest complete version."""
-    published = versions(spark, root)
-    if not published:
-        raise FileNotFoundError(f"Nothing has been published in {root} yet.")
-    return published[-1].path
+    if version := latest(spark, root):
+        return version.path
+    raise FileNotFoundError(f"Nothing has been published in {root} yet.")
+
+
+def count_versions(spark: SparkSession, root: str) -> int:
+    version = latest(spark, root)
+    return version.number if version else 0
 
 
 @contextmanager
@@ -46,7 +80,7 @@ def publish(spark: SparkSession, root: str, label: str = "run") -> Iterator[str]
     """Give a new path to write into, and make it the current version if the block succeeds."""
     if not re.fullmatch(r"[\w.-]+", label):
         raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', unlike {label!r}.")
-    number = 1 + max((version.number for version in versions(spark, root)), default=0)
+    number = 1 + count_versions(spark, root)
     with new_folder(spark, root, prefix=f"{number:06d}", suffix=label) as name:
         yield f"{root}/{name}"
-    create_marker(spark, f"{root}/{_MARKERS}/{name}")
+    create_marker(spark, f"{_marker_folder(root, number)}/{name}")

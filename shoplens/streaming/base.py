@@ -7,14 +7,20 @@ watermark: nothing is dropped for being late, and state is kept for good.
 import threading
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from shoplens.domain import FEED_SCHEMA
+from shoplens.operators.combining import constant_table
 from shoplens.session import settings
+from shoplens.sources.filesystem import list_entries
+from shoplens.sources.footers import file_that_failed, scanned_file_name
+from shoplens.sources.growing_table import GrowingTable
 from shoplens.sources.keyed_table import KeyedTable
-from shoplens.sources.versions import current, publish, versions
+from shoplens.sources.user_files import ParquetFiles
+from shoplens.sources.versions import current, latest, publish
 
 # State that is never dropped would outgrow the heap, so RocksDB holds it.
 _STATE_SETTINGS = {
@@ -28,23 +34,34 @@ _STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
+def _follow_folder(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default a file is ignored if it is a week older than the newest one seen.
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, pathGlobFilter="*.parquet", maxFileAge="36500d"
+    )
+
+
+def required_row_order() -> Column:
+    """Stops a job at a row without a number: all such rows would look like redeliveries."""
+    return F.coalesce("row_order", F.raise_error("A delivered row has no row_order."))
+
+
 def read_deliveries(
     spark: SparkSession, folder: str, schema: str = FEED_SCHEMA, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream.
+    """The rows of the Parquet files that arrive in a folder, as a stream.
 
-    A job that needs ``row_order`` stops at a row without one: all such rows would look like
-    redeliveries of each other.
+    A name that starts with '_' or '.' marks a file that is still being written.
     """
-    unnumbered = F.raise_error("A delivered row has no row_order.")
-    return (
-        spark.readStream.schema(schema)
-        .options(maxFilesPerTrigger=files_per_batch, pathGlobFilter="*.parquet")
-        # By default a file is ignored if it is a week older than the newest one seen.
-        .option("maxFileAge", "36500d")
-        .parquet(folder)
-        .withColumn("row_order", F.coalesce("row_order", unnumbered))
-    )
+    rows = _follow_folder(spark, files_per_batch).schema(schema).parquet(folder)
+    return rows.withColumn("row_order", required_row_order())
+
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``path`` and ``length`` of the files of ``read_deliveries``, none of which is opened."""
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    listing = _follow_folder(spark, files_per_batch).load(folder, "binaryFile", layout)
+    return listing.select("path", "length")
 
 
 def without_redeliveries(rows: DataFrame) -> DataFrame:
@@ -55,13 +72,16 @@ def without_redeliveries(rows: DataFrame) -> DataFrame:
 class StreamJob(ABC):
     """A stream with its checkpoint and its result table in one folder.
 
-    Started again on the same folder, a job goes on where it stopped.
+    Started again on the same folder, a job goes on where it stopped. A damaged file fails its
+    batch before anything of that is stored; ``run`` then lists the file and repeats the batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.table_path = f"{folder}/table"
+        self._skipped_path = f"{folder}/unreadable_files"
+        self._skipped = GrowingTable(spark, self._skipped_path, "files", sort_key="file_name")
 
     @abstractmethod
     def transform(self, deliveries: DataFrame) -> DataFrame:
@@ -81,8 +101,11 @@ class StreamJob(ABC):
         """Look for files at an interval such as '1 minute', or stop after those already there.
 
         ``state_partitions`` defaults to ``spark.sql.shuffle.partitions`` and is fixed for good by
-        the first start.
+        the first start. The ``unreadable_files`` are left out.
         """
+        if latest(self.spark, self._skipped_path):
+            names = [file.file_name for file in self.unreadable_files().toLocalIterator()]
+            deliveries = deliveries.where(~scanned_file_name().isin(names))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self._sink(self.transform(deliveries).writeStream)
@@ -93,11 +116,39 @@ class StreamJob(ABC):
         with _STARTING, settings(self.spark, _STATE_SETTINGS | sizing):
             return writer.start()
 
+    def run(
+        self, deliveries: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> None:
+        """``start``, wait, and carry on past every file that proves to be damaged."""
+        while True:
+            try:
+                self.start(deliveries, every, state_partitions).awaitTermination()
+                return
+            except StreamingQueryException as problem:
+                path = file_that_failed(problem)
+                if not (path and self._set_aside(path)):
+                    raise
+
     def catch_up(self, deliveries: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived and return the result."""
-        self.start(deliveries, state_partitions=state_partitions).awaitTermination()
+        self.run(deliveries, state_partitions=state_partitions)
         return self.result()
 
+    def unreadable_files(self) -> DataFrame:
+        """The ``path``, ``file_name`` and ``error`` of each file that the job has left out."""
+        if latest(self.spark, self._skipped_path):
+            return self._skipped.read()
+        return constant_table(self.spark, [], "path string, file_name string, error string")
+
+    def _set_aside(self, path: str) -> bool:
+        """List a file as unreadable, unless it is healthy after all or is listed already."""
+        suspect = ParquetFiles(self.spark, list_entries(self.spark, path))
+        if suspect.unreadable.join(self.unreadable_files(), "file_name", "left_anti").isEmpty():
+            return False
+        with publish(self.spark, self._skipped_path) as version:
+            self._skipped.add(suspect.unreadable, version)
+        return True
+
 
 class AppendingJob(StreamJob):
     """Appends rows through Spark's file sink, whose log makes each batch count exactly once."""
@@ -123,7 +174,8 @@ class BatchWritingJob(StreamJob):
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch{batch_id}"
-        if any(version.label.endswith(name) for version in versions(self.spark, self.table_path)):
+        last = latest(self.spark, self.table_path)
+        if last and last.label.endswith(name):
             # Spark saves a batch's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

@@ -1,15 +1,22 @@
 """Streams about purchases: facts, counters, baskets, refund windows and sequence counts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.execution import store
-from shoplens.functions.dates import GRAINS, period_label
 from shoplens.operators.baskets import category_baskets
 from shoplens.operators.purchases import is_refunded, purchase_facts
-from shoplens.operators.sales import is_high_priced
-from shoplens.operators.sequences import SEQUENCE_COLUMNS, added_pairs, sequential_patterns
-from shoplens.sources.versions import current, publish, versions
+from shoplens.operators.sales import purchase_counters
+from shoplens.operators.sequences import (
+    SEQUENCE_COLUMNS,
+    added_pairs,
+    sequential_patterns,
+    with_stretch,
+)
+from shoplens.sources.growing_table import GrowingTable
+from shoplens.sources.versions import current, latest, publish
 from shoplens.streaming.base import (
     AppendingJob,
     BatchWritingJob,
@@ -23,12 +30,15 @@ from shoplens.streaming.base import (
 class PurchaseStream(StreamJob):
     """A job over the items of arriving purchases. The catalog is fixed while the job runs."""
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, catalog: DataFrame, date_formats: Sequence[str] = ()
+    ):
         super().__init__(spark, folder)
         self._catalog = store(catalog)
+        self._date_formats = date_formats
 
     def all_facts(self, deliveries: DataFrame) -> DataFrame:
-        return purchase_facts(deliveries, self._catalog)
+        return purchase_facts(deliveries, self._catalog, self._date_formats)
 
     def new_facts(self, deliveries: DataFrame) -> DataFrame:
         """The facts of rows that have not been delivered before."""
@@ -56,25 +66,7 @@ class PurchaseCounters(PurchaseStream, ReplacingJob):
     """Running item counts by calendar period, in total, refunded and high-priced."""
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
-        def counter(name: str, label: Column, period: Column) -> Column:
-            return F.struct(F.lit(name), period, label).cast(
-                "struct<counter: string, period: string, label: string>"
-            )
-
-        category, day, always = F.col("category"), F.to_date("ts"), F.lit("")
-        counters = F.array(
-            *(counter(grain, category, period_label(grain, day)) for grain in GRAINS),
-            counter("total", category, always),
-            counter("refunded", F.when(is_refunded(), category), always),
-            counter("high_price", F.when(is_high_priced(), F.col("payment_method")), always),
-        )
-        return (
-            self.all_facts(deliveries)
-            .select(F.inline(counters))
-            .where("label IS NOT NULL")
-            .groupBy("counter", "period", "label")
-            .count()
-        )
+        return purchase_counters(self.all_facts(deliveries))
 
 
 class RefundWindows(PurchaseStream, ReplacingJob):
@@ -112,18 +104,20 @@ class SequenceCounts(PurchaseStream, BatchWritingJob):
     output_mode = "append"
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
-        return self.new_facts(deliveries.where("id IS NOT NULL")).select(*SEQUENCE_COLUMNS)
+        facts = self.new_facts(deliveries.where("id IS NOT NULL"))
+        return with_stretch(facts.select(*SEQUENCE_COLUMNS))
+
+    @property
+    def items(self) -> GrowingTable:
+        return GrowingTable(self.spark, self.table_path, "items", sort_key="stretch")
 
     def _write(self, batch: DataFrame, name: str) -> None:
-        earlier = [version.path for version in versions(self.spark, self.table_path)]
-        read_items = self.spark.read.schema(batch.schema).parquet
+        is_first = latest(self.spark, self.table_path) is None
         with publish(self.spark, self.table_path, name) as path:
-            batch.write.parquet(f"{path}/items")
-            arrived = read_items(f"{path}/items")
-            if earlier:
-                known = read_items(*(f"{folder}/items" for folder in earlier))
+            arrived = self.items.add(batch, path)
+            if not is_first:
                 counts = (
-                    added_pairs(known, arrived)
+                    added_pairs(self.items.read(), arrived)
                     .unionByName(self.result())
                     .groupBy("antecedent", "consequent")
                     .agg(F.sum("count").alias("count"))

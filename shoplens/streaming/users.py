@@ -12,7 +12,7 @@ from shoplens.operators.duplicates import deduplicate
 from shoplens.operators.histories import login_features
 from shoplens.operators.quality import content_flags
 from shoplens.operators.segments import Segment, Thresholds, high_value_users
-from shoplens.sources.versions import publish, versions
+from shoplens.sources.versions import latest, publish
 from shoplens.streaming.base import AppendingJob, ReplacingJob, UpsertingJob, without_redeliveries
 
 
@@ -82,8 +82,8 @@ class HighValueArrivals(AppendingJob):
 
     def _fixed_thresholds(self, baseline: DataFrame) -> Thresholds:
         root = f"{self.folder}/thresholds"
-        if stored := versions(self.spark, root):
-            return dict(self.spark.read.parquet(stored[0].path).collect())
+        if stored := latest(self.spark, root):
+            return dict(self.spark.read.parquet(stored.path).collect())
         thresholds = Segment(baseline).thresholds
         table = constant_table(self.spark, thresholds.items(), "measure string, mean double")
         with publish(self.spark, root) as path:

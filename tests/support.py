@@ -3,11 +3,14 @@
 import json
 import math
 import os
+import stat
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.domain import USER_SCHEMA
@@ -79,6 +82,20 @@ def user_table(spark: SparkSession, rows: Iterable[dict], schema: str = USER_SCH
     return constant_table(spark, [tuple(row.values()) for row in rows], schema)
 
 
+def write_torn_file(table: pa.Table, path: Path) -> None:
+    """A made-up file whose footer and first row are intact, and whose other pages are not."""
+    parquet.write_table(table, path, row_group_size=1, use_dictionary=False)
+    metadata, content = parquet.read_metadata(path), path.read_bytes()
+    start = metadata.row_group(1).column(0).data_page_offset
+    end = len(content) - metadata.serialized_size - 8
+    path.write_bytes(content[:start] + b"\xff" * (end - start) + content[end:])
+
+
+def write_unopenable_file(path: Path) -> None:
+    """A made-up directory entry that is listed as a file, but that no user can open."""
+    os.mknod(path, stat.S_IFSOCK | 0o600)
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order; arrays become tuples."""
     collected = (df.select(*columns) if columns else df).collect()

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import json
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -11,13 +13,16 @@ from pyarrow import parquet
 
 from shoplens.operators.combining import constant_table
 from shoplens.session import settings
+from shoplens.sources import footers, versions
 from shoplens.sources.catalog_file import UnreadableCatalog, read_catalog
+from shoplens.sources.filesystem import list_entries
+from shoplens.sources.growing_table import GrowingTable
 from shoplens.sources.keyed_table import KeyedTable
 from shoplens.sources.sinks import read_csv, write_csv, write_listings
 from shoplens.sources.user_files import NoUsableFiles, UserFiles
 from shoplens.sources.versions import current, publish
-from tests.small_shop import CATALOG_DOCUMENT, PRODUCTS
-from tests.support import assert_rows
+from tests.small_shop import CATALOG_DOCUMENT, PRODUCTS, U
+from tests.support import assert_rows, rows_of, write_torn_file, write_unopenable_file
 
 NO_MERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -83,13 +88,31 @@ def test_a_single_file_is_accepted_whatever_its_extension(spark, tmp_path):
     assert_rows(UserFiles(spark, str(path)).read(), [(7, "original")])
 
 
-def test_damage_behind_an_intact_footer_is_found_on_request(spark, tmp_path):
-    write_file(tmp_path / "good.parquet", n=[1])
-    damaged = tmp_path / "damaged.parquet"
-    write_file(damaged, n=list(range(5000)))
-    content = damaged.read_bytes()
-    damaged.write_bytes(content[:4] + b"\xff" * 200 + content[204:])
-    assert_rows(UserFiles(spark, str(tmp_path), verify_pages=True).read().select("n"), [(1,)])
+@pytest.mark.parametrize(("n_bytes", "arrow_reaches"), [(9, True), (2**21, True), (2**21, False)])
+def test_torn_and_unopenable_files_are_reported_and_hidden_names_are_read(
+    spark, tmp_path, monkeypatch, n_bytes, arrow_reaches
+):
+    monkeypatch.setattr(footers, "_arrow_reaches", lambda path: arrow_reaches)
+    write_file(tmp_path / "a +%.parquet", n=[3], ballast=[os.urandom(n_bytes)])
+    write_file(tmp_path / "_b.parquet", n=[2])
+    write_file(tmp_path / ".c.parquet", n=[1])
+    write_torn_file(pa.table({"n": [8, 9]}), tmp_path / "torn.parquet")
+    write_unopenable_file(tmp_path / "locked.parquet")
+
+    files = UserFiles(spark, str(tmp_path))
+    assert_rows(
+        files.read().select("row_order", "source_file", "n"),
+        [(0, ".c.parquet", 1), (1, "_b.parquet", 2), (2, "a +%.parquet", 3)],
+    )
+    assert rows_of(files.manifest(), "total_rows") == [(3,)] * 3
+    assert rows_of(files.unreadable, "file_name") == [("locked.parquet",), ("torn.parquet",)]
+
+
+def test_all_rows_are_numbered_anew_if_any_file_has_no_numbers(spark, tmp_path):
+    write_file(tmp_path / "a.parquet", n=[0, 1])
+    write_file(tmp_path / "b.parquet", n=[2, 3], row_order=[0, 1])
+    rows = UserFiles(spark, str(tmp_path)).read()
+    assert_rows(rows.select("row_order", "n"), [(n, n) for n in range(4)])
 
 
 def test_a_delivery_without_a_usable_file_is_an_error(spark, tmp_path):
@@ -107,8 +130,28 @@ def test_the_catalog_is_read_from_one_document(spark, tmp_path, text, products):
     assert_rows(read_catalog(spark, str(tmp_path / "catalog.json")), products)
 
 
+def test_each_catalog_entry_is_judged_alone(spark, tmp_path):
+    entries = [
+        '{"id": 2, "name": "x", "name": "y", "price": 1, "price": 2.5}',
+        json.dumps('{"id": 3}'),
+        json.dumps({"id": 'a"\\', "category": "电", "price": "4"}),
+        '[{"id": 5}], 6, null, {"id": null}',
+    ]
+    (tmp_path / "catalog.json").write_text(f'{{"products": [{", ".join(entries)}]}}')
+    assert_rows(
+        read_catalog(spark, str(tmp_path / "catalog.json")), [("2", U, 2.5), ('a"\\', "电", 0.0)]
+    )
+
+
+def test_a_catalog_too_large_for_one_parsed_value_is_read(spark, tmp_path):
+    products = [{"id": n, "description": "x" * 100_000} for n in range(1400)]
+    assert (tmp_path / "catalog.json").write_text(json.dumps({"products": products})) > 2**27
+    assert read_catalog(spark, str(tmp_path / "catalog.json")).count() == len(products)
+
+
 @pytest.mark.parametrize(
-    "text", [None, "", CATALOG_DOCUMENT[:-9], CATALOG_DOCUMENT * 2, "[{}, {}]", '{"products": 5}']
+    "text",
+    [None, "", CATALOG_DOCUMENT[:-9], CATALOG_DOCUMENT * 2, "[{}, {}]", '{"products": 5}', "null"],
 )
 def test_an_unreadable_catalog_is_an_error(spark, tmp_path, text):
     if text is not None:
@@ -135,7 +178,15 @@ def test_awkward_text_survives_csv(spark, tmp_path):
 
 def test_an_empty_table_gets_no_csv(spark, tmp_path):
     assert not write_csv(spark.range(0), str(tmp_path / "out"))
-    assert not (tmp_path / "out").exists()
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_csv_export_is_written_once_and_replaces_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    assert write_csv(spark.range(3), str(tmp_path / "out"))
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(5), str(tmp_path / "out"))
+    assert read_csv(spark, str(tmp_path / "out"), "id bigint").count() == 3
 
 
 def test_listings_stay_in_order_across_part_files(spark, tmp_path):
@@ -180,3 +231,28 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
         table.upsert(rows.selectExpr("key", "-1 AS step"), "delivery0")
         expected |= changes
         assert_rows(table.read(), expected.items())
+
+
+def test_the_newest_of_many_versions_is_found_without_listing_all(spark, tmp_path, monkeypatch):
+    for _ in range(203):
+        with publish(spark, str(tmp_path)) as newest:
+            pass
+    listed = []
+
+    def recording(spark, path):
+        listed.extend(entries := list_entries(spark, path))
+        return entries
+
+    monkeypatch.setattr(versions, "list_entries", recording)
+    assert current(spark, str(tmp_path)) == newest
+    assert len(listed) < 10
+
+
+def test_a_growing_table_keeps_every_row_in_few_folders(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path), "rows", sort_key="id")
+    for delivery in range(17):
+        with publish(spark, str(tmp_path)) as path:
+            table.add(spark.range(delivery, 34, 17, 1), path)
+    assert_rows(table.read(), [(n,) for n in range(34)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert_rows(table.unseen(spark.range(30, 36)), [(34,), (35,)])

@@ -50,10 +50,10 @@ def test_a_purchase_is_checked_against_its_items_and_its_buyer(spark):
     histories = [
         purchase("2020-01-01", [1, 2], categories="C", avg_price=3110),
         purchase("2019-12-31", [1, 2], categories="F", avg_price=3200),
-        purchase("2024-01-01", [1, "unlisted"], avg_price=1),
+        purchase("2024-01-01", [1, "unlisted"], categories="F", avg_price=1),
     ]
     users = user_table(spark, [user(n, purchase_history=text) for n, text in enumerate(histories)])
     assert_rows(
-        contradictory_purchases(users, purchase_facts(users, small_shop.catalog(spark)), 0.01),
+        contradictory_purchases(users, small_shop.catalog(spark), 0.01),
         [(1, 1, "category_not_bought"), (1, 1, "price_differs"), (1, 1, "before_registration")],
     )

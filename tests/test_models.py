@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.domain import VALUE_MEASURES
 from shoplens.execution import store
+from shoplens.models.classifier import Classifier
 from shoplens.models.clusters import value_clusters
 from shoplens.models.demand import demand_forecast
 from shoplens.models.lookalikes import high_value_lookalikes
@@ -63,6 +64,13 @@ def test_equal_rows_share_a_cluster_and_incomplete_ones_have_none(spark):
     assert value_clusters(table.drop("login_history")).isEmpty()
 
 
+def test_clusters_show_an_id_that_cleaning_dropped_as_null(spark, tmp_path):
+    rows = [user(n, id=n or None, income=0.1) for n in range(6)]
+    user_table(spark, rows).write.parquet(f"{tmp_path}/user_records.parquet")
+    clustered = predictions.user_value_clusters(spark, str(tmp_path))
+    assert rows_of(clustered, "row_order", "id") == [(n, None) for n in range(6)]
+
+
 def test_refund_risk_ranks_later_purchases_without_seeing_their_status(spark, folder, facts):
     scored = predictions.refund_risk_model(spark, folder).collect()
     assert area_under_roc((row.refunded, row.risk) for row in scored) >= 0.70
@@ -70,15 +78,22 @@ def test_refund_risk_ranks_later_purchases_without_seeing_their_status(spark, fo
     start = predictions.REFUND_HOLDOUT_START
     status = F.when(F.to_date("ts") < start, F.col("payment_status")).otherwise("已退款")
     altered = facts.withColumn("payment_status", status)
-    blind = refund_risk(altered, inputs.users(spark, folder), start)
+    blind = refund_risk(altered.join(inputs.users(spark, folder), "row_order"), start)
     risks = {row.row_order: row.risk for row in scored}
     assert dict(rows_of(blind, "row_order", "risk")) == pytest.approx(risks, abs=1e-6)
 
 
 def test_risk_is_defined_without_anything_to_learn_from(spark):
-    users = small_shop.users(spark)
-    scored = refund_risk(purchase_facts(users, small_shop.catalog(spark)), users, date(2020, 1, 1))
-    assert rows_of(scored, "risk") == [(0.0,)] * 5
+    facts = purchase_facts(small_shop.users(spark), small_shop.catalog(spark), carry=["age"])
+    assert rows_of(refund_risk(facts, date(2020, 1, 1)), "risk") == [(0.0,)] * 5
+
+
+def test_every_one_of_many_tokens_counts(spark):
+    examples = spark.range(1500 * 200).selectExpr(
+        "id % 2 = 0 AS label", "array('token ' || id % 1500) AS tokens"
+    )
+    scored = examples.distinct().withColumn("chance", Classifier(examples, numbers=[]).chance())
+    assert all(abs(row.chance - row.label) < 0.1 for row in scored.collect())
 
 
 def test_lookalikes_are_found_from_the_profile_alone(spark, folder):

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoplens.cli import analyses
@@ -17,18 +18,23 @@ from tests.support import as_if_huge, data_folder
 def plans_of(spark, monkeypatch, capsys):
     """The plan of an analysis, after the plans of everything that it stores on the way."""
     frame = type(spark.range(0))
-    checkpoint = frame.checkpoint
+    checkpoint, write_parquet = frame.checkpoint, DataFrameWriter.parquet
 
     def explained_checkpoint(df):
         df.explain("formatted")
         return checkpoint(df)
 
+    def explained_write(writer, path):
+        writer._df.explain("formatted")
+        write_parquet(writer, path)
+
     def explained(name):
         capsys.readouterr()
         analyses()[name](spark, data_folder("sf0.01")).explain("formatted")
         return capsys.readouterr().out
 
     monkeypatch.setattr(frame, "checkpoint", explained_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
     return explained
 
 
@@ -79,3 +85,21 @@ def test_one_huge_group_is_summed_by_equally_loaded_tasks(spark):
         placed = summed.where("place = id + 1").select(F.spark_partition_id()).collect()
     assert len(placed) == 40_000
     assert max(Counter(placed).values()) < 6000
+
+
+def test_a_running_total_shuffles_its_rows_once(spark, capsys):
+    rows = spark.range(1000).withColumn("payload", F.col("id") * 2)
+    with as_if_huge(spark, rows_per_task=100):
+        running_totals(rows, 1000, ["id"], {"place": "1"}).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("payload" in columns for columns in shuffled) == 1
+
+
+def test_the_fences_read_no_column_that_they_do_not_need(plans_of):
+    (fences,) = (plan for plan in plans_of("clean_users").split("== Phys") if "measure#" in plan)
+    read = re.search(r"ReadSchema: struct<(.*)>", fences)[1]
+    assert set(re.findall(r"(\w+):", read)) == {"age", "income", "_missing"}
+
+
+def test_the_quality_job_scans_the_raw_table_three_times(plans_of):
+    assert len(re.findall(r"Location: .*user_records", plans_of("quality_assessment_job"))) == 3

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from shoplens.execution import store
 from shoplens.operators import baskets, sales, seasonality
-from shoplens.operators.purchases import parse_purchases, purchase_facts, rejected_purchases
+from shoplens.operators.purchases import (
+    parse_purchases,
+    purchase_date_readings,
+    purchase_facts,
+    rejected_purchases,
+)
 from shoplens.operators.sequences import sequential_patterns
+from shoplens.plans import purchases as purchase_plans
 from tests.small_shop import U, catalog, users
-from tests.support import assert_rows, purchase, rows_of, user, user_table
+from tests.support import assert_rows, data_folder, purchase, rows_of, user, user_table
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +119,37 @@ def test_buyer_estimates_are_close_and_ignore_repeats(spark):
     assert all(row.buyers == pytest.approx(row.n_items, rel=0.04) for row in once.collect())
     twice = seasonality.approx_distinct_buyers(many.union(many).repartition(3))
     assert rows_of(twice, "period", "buyers") == rows_of(once, "period", "buyers")
+
+
+def test_the_number_of_items_kept_is_reported(spark, caplog):
+    with caplog.at_level("INFO", "shoplens"):
+        stored = purchase_plans.purchase_facts(spark, data_folder("sf0.001"))
+    assert f"Kept {stored.count()} purchased items." in caplog.messages
+
+
+def test_other_date_formats_count_only_when_they_are_given(spark):
+    rows = user_table(spark, [user(0, purchase_history=purchase("2024/03/05", [1]))])
+    assert purchase_facts(rows, catalog(spark)).isEmpty()
+    assert rows_of(rejected_purchases(rows), "reason") == [("bad_date",)]
+    assert purchase_facts(rows, catalog(spark), ["yyyy/MM/dd"]).first().ts == datetime(2024, 3, 5)
+    assert rejected_purchases(rows, ["yyyy/MM/dd"]).isEmpty()
+
+
+def test_a_date_is_read_by_the_first_format_that_fits_it_whole(spark):
+    formats = {
+        "long": "yyyy/MM/dd HH:mm:ss",
+        "month first": "MM/dd/yyyy",
+        "day first": "dd/MM/yyyy",
+    }
+    expected = [
+        ("2024-03-05", "ISO", datetime(2024, 3, 5), False, 1),
+        ("05/03/2024", "month first", datetime(2024, 5, 3), True, 1),
+        ("03/03/2024", "month first", datetime(2024, 3, 3), False, 1),
+        ("13/03/2024", "day first", datetime(2024, 3, 13), False, 1),
+        ("2024/03/10 02:30:00", "long", datetime(2024, 3, 10, 2, 30), False, 1),
+    ]
+    unreadable = ["5/3/2024", " 05/03/2024", "02/30/2024", "01/01/0000", "2024/03/10 24:00:00", ""]
+    expected += [(text, None, None, False, 0) for text in unreadable]
+    dates = [row[0] for row in expected] + [20240305, None]
+    rows = user_table(spark, [user(0, purchase_history=purchase(text, [1])) for text in dates])
+    assert_rows(purchase_date_readings(rows, formats).drop("row_order", "user_id"), expected)

@@ -1,5 +1,7 @@
 """Profiling, deduplicating and cleaning small hand-built tables with made-up flaws."""
 
+from datetime import datetime
+
 from shoplens.operators.cleaning import Cleaning, drop_sparse_columns, trimmed_for_cleaning
 from shoplens.operators.combining import constant_table, union_labelled
 from shoplens.operators.duplicates import deduplicate, duplicate_rows, duplicate_stats
@@ -167,3 +169,15 @@ def test_a_file_of_only_duplicates_is_reported_but_not_flawed(spark):
         quality_by_file(user_table(spark, rows)),
         [("users.parquet", 2, 0, 0, 1, 1, 0, 0, 50.0), ("copy", 1, 1, 0, 0, 0, 0, 0, 0.0)],
     )
+
+
+def test_a_profile_reports_each_column_with_its_type(spark, caplog):
+    with caplog.at_level("INFO", "shoplens"):
+        quality_profile(user_table(spark, [user(0)]).select("row_order", "age", "is_active"))
+    assert "Profiling the columns age int, is_active boolean" in caplog.messages
+
+
+def test_cleaning_reads_the_date_formats_that_it_is_given(spark):
+    rows = user_table(spark, [user(0, last_login="2024/03/05")])
+    cleaned = Cleaning(rows, date_formats=["yyyy/MM/dd"]).cleaned
+    assert cleaned.first().last_login == datetime(2024, 3, 5)

@@ -94,6 +94,11 @@ def test_a_huge_single_moment_is_counted_without_forming_its_pairs(spark):
     assert sequential_patterns(items, include_same_time=False).isEmpty()
 
 
+def test_items_equal_in_everything_pair_once(spark):
+    items = [(1, datetime(2024, 1, 1), 7, 0, "a")] * 3
+    assert_rows(sequential_patterns(fact_table(spark, items)), [("a", "a", 3)])
+
+
 def test_days_are_whole_days_elapsed_not_calendar_days(spark):
     items = [(1, datetime(2024, 1, 1, 23), 0, 0, "a"), (1, datetime(2024, 2, 1, 22), 1, 0, "b")]
     assert_rows(sequential_patterns(fact_table(spark, items)), [("a", "b", 1)])
