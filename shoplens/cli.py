@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.jobs.catalog_revision import ItemStore, revise_catalog
 from shoplens.jobs.distribution_report import report_distributions
 from shoplens.jobs.high_value_export import export_high_value_users
+from shoplens.jobs.purchase_archive import archive_purchases
 from shoplens.jobs.purchase_patterns import mine_purchase_patterns
 from shoplens.jobs.quality_assessment import assess_quality
 from shoplens.jobs.rule_refresh import RuleStore
@@ -33,6 +35,7 @@ from shoplens.sources.versions import publish
 from shoplens.streaming import purchases as purchase_streams
 from shoplens.streaming import users as user_streams
 from shoplens.streaming.base import read_deliveries
+from shoplens.streaming.intake import take_in_feed
 
 logger = logging.getLogger(__name__)
 
@@ -65,6 +68,20 @@ _PATH_HELP = {
     "output": "the folder that results are published in",
     "data": "a folder of named Parquet tables",
 }
+_OPTIONS = {
+    "verify_pages": {
+        "action": "store_true",
+        "help": "first read whole files, to find damage in columns that the job does not use too",
+    },
+    "date_formats": {
+        "nargs": "+",
+        "default": (),
+        "metavar": "PATTERN",
+        "help": "patterns such as yyyy/MM/dd, tried in order on dates that are not ISO",
+    },
+    "months": {"nargs": "+", "help": "build only these months again, such as 2024-3"},
+    "every": {"help": "like '1 minute'; leave out to catch up and stop"},
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -81,28 +98,44 @@ def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _options_of(job: Callable) -> list[str]:
+    return [name for name in _OPTIONS if name in inspect.signature(job).parameters]
+
+
 def _batch_job(job: Callable, *paths: str) -> Command:
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-        result = job(spark, *(getattr(args, path) for path in paths), args.verify_pages)
+        options = {name: getattr(args, name) for name in _options_of(job)}
+        result = job(spark, *(getattr(args, path) for path in paths), **options)
         logger.info("Published %s", result.path)
         return result.table
 
     return run
 
 
-def _files(spark: SparkSession, args: argparse.Namespace) -> UserFiles:
-    return UserFiles(spark, args.input, args.verify_pages)
+def _facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    users, catalog = UserFiles(spark, args.input).read(), read_catalog(spark, args.catalog)
+    return purchase_facts(users, catalog, args.date_formats)
 
 
 def _manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _files(spark, args).manifest()
+    return UserFiles(spark, args.input).manifest()
+
+
+def _store_items(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    item_store = ItemStore(spark, args.output)
+    item_store.create(_facts(spark, args))
+    return item_store.counters()
+
+
+def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return take_in_feed(spark, args.input, args.catalog, args.output, args.date_formats, args.every)
 
 
 def _merge_users(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    table, files = UserTable(spark, args.output), _files(spark, args)
+    table, files = UserTable(spark, args.output), UserFiles(spark, args.input)
     if args.initial:
         table.create(files.read())
-    elif files.all_have("row_order"):
+    elif files.are_numbered:
         table.merge(files.read())
     else:
         raise SystemExit("A delivery needs a row_order column, by which repeats are recognised.")
@@ -111,7 +144,7 @@ def _merge_users(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh_rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     rule_store = RuleStore(spark, args.output)
-    rule_store.add(purchase_facts(_files(spark, args).read(), read_catalog(spark, args.catalog)))
+    rule_store.add(_facts(spark, args))
     return rule_store.refresh()
 
 
@@ -123,12 +156,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
     kind = STREAMS[args.name]
     if issubclass(kind, purchase_streams.PurchaseStream):
-        job = kind(spark, args.output, read_catalog(spark, required("catalog")))
+        job = kind(spark, args.output, read_catalog(spark, required("catalog")), args.date_formats)
     elif kind is user_streams.HighValueArrivals:
         job = kind(spark, args.output, UserFiles(spark, required("baseline")).read())
     else:
         job = kind(spark, args.output)
-    job.start(read_deliveries(spark, args.input), args.every).awaitTermination()
+    job.run(read_deliveries(spark, args.input), args.every)
     return job.result()
 
 
@@ -144,20 +177,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoplens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, purpose: str, run: Command, *paths: str) -> argparse.ArgumentParser:
+    def add(name: str, purpose: str, run: Command, *arguments: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(run=run)
-        for path in paths:
-            command.add_argument(f"--{path}", required=True, help=_PATH_HELP[path])
+        for argument in arguments:
+            how = _OPTIONS.get(argument) or {"required": True, "help": _PATH_HELP[argument]}
+            command.add_argument(f"--{argument.replace('_', '-')}", **how)
         command.add_argument("--show", type=int, default=20, help="result rows to print")
-        if "input" in paths and run is not _stream:
-            command.add_argument(
-                "--verify-pages", action="store_true", help="read whole files to find damaged ones"
-            )
         return command
 
     def add_job(name: str, purpose: str, job: Callable, *paths: str) -> None:
-        add(name, purpose, _batch_job(job, *paths), *paths)
+        add(name, purpose, _batch_job(job, *paths), *paths, *_options_of(job))
 
     plain, with_catalog = ("input", "output"), ("input", "catalog", "output")
     add("manifest", "list a delivery's files, rows and columns", _manifest, "input")
@@ -165,16 +195,21 @@ def _parser() -> argparse.ArgumentParser:
     add_job("distributions", "compute the numbers behind the charts", report_distributions, *plain)
     add_job("high-value", "export the high-value users", export_high_value_users, *plain)
     add_job("patterns", "mine all purchase patterns", mine_purchase_patterns, *with_catalog)
-    add("refresh-rules", "add to the stored baskets and mine them", _refresh_rules, *with_catalog)
+    add_job("archive", "archive all items by month", archive_purchases, *with_catalog)
+    add_job("revise-catalog", "correct the stored items", revise_catalog, "output", "catalog")
+
+    of_purchases = (*with_catalog, "date_formats")
+    add("store-items", "store the items and their counters", _store_items, *of_purchases)
+    add("refresh-rules", "add to the stored baskets and mine them", _refresh_rules, *of_purchases)
+    add("intake", "take in arriving files, and keep a ledger", _intake, *of_purchases, "every")
 
     merge = add("merge-users", "keep a deduplicated user table current", _merge_users, *plain)
     merge.add_argument("--initial", action="store_true", help="create the table from this input")
 
-    stream = add("stream", "follow a folder of arriving files", _stream, *plain)
+    stream = add("stream", "follow a folder of files", _stream, *plain, "date_formats", "every")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--catalog", help=_PATH_HELP["catalog"])
     stream.add_argument("--baseline", help="the user files that high-value thresholds come from")
-    stream.add_argument("--every", help="like '1 minute'; leave out to catch up and stop")
 
     analyse = add("analyse", "run one ready-made analysis", _analyse, "data")
     analyse.add_argument("name", choices=analyses(), metavar="name", help="one of those below")

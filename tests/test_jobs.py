@@ -8,18 +8,36 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.cli import main
+from shoplens.jobs.catalog_revision import ItemStore, revise_catalog
 from shoplens.jobs.distribution_report import report_distributions
 from shoplens.jobs.high_value_export import export_high_value_users
+from shoplens.jobs.purchase_archive import (
+    ArchiveMismatch,
+    archive_purchases,
+    check_items,
+    read_archive,
+)
 from shoplens.jobs.purchase_patterns import mine_purchase_patterns
 from shoplens.jobs.quality_assessment import assess_quality
 from shoplens.jobs.rule_refresh import RuleStore
 from shoplens.jobs.user_table import UserTable
 from shoplens.operators.baskets import category_baskets
 from shoplens.operators.purchases import purchase_facts
+from shoplens.operators.sales import purchase_counters
 from shoplens.operators.shop_patterns import rules_of_kind
+from shoplens.sources.catalog_file import UnreadableCatalog, read_catalog
 from shoplens.sources.versions import current
 from tests import small_shop
-from tests.support import assert_rows, login, purchase, rows_of, user, user_table
+from tests.support import (
+    assert_rows,
+    login,
+    purchase,
+    rows_of,
+    user,
+    user_table,
+    write_torn_file,
+    write_unopenable_file,
+)
 
 
 def deliver(spark, folder: Path, rows, without=()) -> str:
@@ -41,6 +59,34 @@ def json_rows(folder) -> list[dict]:
     return [json.loads(line) for part in parts for line in part.read_text("utf-8").splitlines()]
 
 
+@pytest.fixture
+def catalog_file(tmp_path) -> str:
+    (tmp_path / "catalog.json").write_text(small_shop.CATALOG_DOCUMENT)
+    return str(tmp_path / "catalog.json")
+
+
+@pytest.mark.parametrize(
+    ("job", "evidence", "measure"),
+    [
+        (assess_quality, "columns", "n_rows"),
+        (report_distributions, "files", "total_rows"),
+        (export_high_value_users, "segment_summary", "n_rows"),
+        (mine_purchase_patterns, "report/totals", "n_items"),
+    ],
+)
+def test_a_job_uses_no_row_of_a_damaged_file(spark, tmp_path, catalog_file, job, evidence, measure):
+    folder = deliver(spark, tmp_path / "in", [user(0), user(1)])
+    write_torn_file(user_table(spark, [user(2), user(3)]).toArrow(), Path(folder, "torn.parquet"))
+    write_unopenable_file(Path(folder, "locked.parquet"))
+    catalog = [catalog_file] if job is mine_purchase_patterns else []
+    run = job(spark, folder, *catalog, str(tmp_path / "out"))
+
+    counted = csv_rows(f"{run.path}/{evidence}") + json_rows(f"{run.path}/{evidence}")
+    assert {int(row[measure]) for row in counted} == {2}
+    reported = spark.read.csv(f"{run.path}/unreadable_files", header=True, multiLine=True)
+    assert rows_of(reported, "file_name") == [("locked.parquet",), ("torn.parquet",)]
+
+
 def test_quality_job_writes_data_only_if_it_removed_something(spark, tmp_path):
     output = str(tmp_path / "out")
     evidence = {"profiles", "columns", "cleaning_log", "findings"}
@@ -175,3 +221,50 @@ def test_command_line_merges_only_deliveries_that_number_their_rows(spark, tmp_p
         merge_users(unnumbered)
     stored = UserTable(spark, str(tmp_path / "table")).read()
     assert_rows(stored.select("id", "n_rows"), [(0, 2), (1, 1)])
+
+
+def test_the_archive_is_rebuilt_by_month_and_checked(spark, tmp_path, catalog_file):
+    root, slashed = str(tmp_path / "out"), user(8, purchase_history=purchase("2024/02/05", [1]))
+    folder = deliver(spark, tmp_path / "in", [*small_shop.ROWS, slashed])
+    first = archive_purchases(spark, folder, catalog_file, root)
+    totals = {
+        "2024-1": (3, 5, 1, 3, 23200.0),
+        "2024-2": (1, 1, 1, 0, 200.0),
+        "2024-10": (1, 2, 1, 0, 6000.0),
+        "none": (4, 0, 0, 0, 0.0),
+    }
+    assert_rows(first.table.drop("source_file"), [(month, *row) for month, row in totals.items()])
+    with pytest.raises(ArchiveMismatch, match="2024-10"):
+        check_items(read_archive(spark, root).where("item_id != '99'"), first.table)
+
+    paths = ["--input", folder, "--catalog", catalog_file, "--output", root]
+    main(["archive", *paths, "--months", "2024-2", "none", "--date-formats", "yyyy/MM/dd"])
+    assert all(first.path in file for file in read_archive(spark, root, ["2024-1"]).inputFiles())
+    facts = purchase_facts(spark.read.parquet(folder), small_shop.catalog(spark), ["yyyy/MM/dd"])
+    assert rows_of(read_archive(spark, root), *facts.columns) == rows_of(facts)
+
+
+def test_a_catalog_revision_moves_items_between_counters(spark, tmp_path):
+    folder, revision = str(tmp_path / "store"), tmp_path / "revision.json"
+    stored = ItemStore(spark, folder)
+    stored.create(purchase_facts(small_shop.users(spark), small_shop.catalog(spark)))
+    with pytest.raises(UnreadableCatalog):
+        revise_catalog(spark, folder, str(revision))
+
+    products = [{"id": n, "category": "E", "price": price} for n, price in ((1, 6000), (3, 5001))]
+    revision.write_text(json.dumps({"products": products}))
+    moved = revise_catalog(spark, folder, str(revision)).table
+    assert_rows(
+        moved.where("counter IN ('total', 'high_price')").drop("counter", "period"),
+        [
+            *[("E", 4, 5, 0, 1), ("C", 2, 0, 2, 0), ("F", 1, 0, 1, 0), (small_shop.U, 1, 3, 0, 2)],
+            *[("card", 3, 3, 0, 0), ("cash", 0, 1, 0, 1), (small_shop.U, 1, 1, 0, 0)],
+        ],
+    )
+    facts = purchase_facts(small_shop.users(spark), read_catalog(spark, str(revision)))
+    assert rows_of(stored.items()) == rows_of(facts)
+    assert rows_of(stored.counters()) == rows_of(purchase_counters(facts))
+
+    files = stored.items().inputFiles()
+    again = revise_catalog(spark, folder, str(revision)).table
+    assert again.where("n_left + n_entered > 0").isEmpty() and stored.items().inputFiles() == files

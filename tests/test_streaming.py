@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,10 +11,12 @@ from shoplens.domain import FEED_SCHEMA
 from shoplens.operators.baskets import category_baskets
 from shoplens.operators.purchases import purchase_facts
 from shoplens.operators.sequences import sequential_patterns
+from shoplens.sources import growing_table
 from shoplens.streaming import purchases, users
-from shoplens.streaming.base import read_deliveries
+from shoplens.streaming.base import arriving_files, read_deliveries
+from shoplens.streaming.intake import FeedIntake
 from tests import small_shop
-from tests.support import assert_rows, login, purchase, rows_of, user, user_table
+from tests.support import assert_rows, login, purchase, rows_of, user, user_table, write_torn_file
 
 ROWS = small_shop.ROWS
 FIRST_DAY = datetime(2025, 1, 2)
@@ -31,18 +34,19 @@ def run_with_crash(spark, tmp_path):
     """
     arrivals, folder = str(tmp_path / "arrivals"), tmp_path / "job"
 
-    def catch_up(make_job, deliveries):
+    def catch_up(make_job, deliveries, source):
         for rows in deliveries:
             dated = [row | {"exported_at": row.get("exported_at", FIRST_DAY)} for row in rows]
             user_table(spark, dated, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(arrivals)
-        stream = read_deliveries(spark, arrivals, files_per_batch=1)
+        stream = source(spark, arrivals, files_per_batch=1)
         return make_job(str(folder)).catch_up(stream, state_partitions=2)
 
-    def run(make_job, deliveries):
-        catch_up(make_job, deliveries[:-1])
-        for record in (folder / "checkpoint" / "commits").glob(f"*{len(deliveries) - 2}*"):
+    def run(make_job, deliveries, source=read_deliveries):
+        catch_up(make_job, deliveries[:-1], source)
+        commits = folder / "checkpoint" / "commits"
+        for record in commits.glob(f"*{max(commits.glob('[0-9]')).name}*"):
             record.unlink()
-        return catch_up(make_job, deliveries[-1:])
+        return catch_up(make_job, deliveries[-1:], source)
 
     return run
 
@@ -61,6 +65,38 @@ def test_facts_are_stored_exactly_once(spark, run_with_crash, facts):
     assert rows_of(stored) == rows_of(facts)
 
 
+@pytest.fixture
+def damaged_files(spark, tmp_path):
+    (arrivals := tmp_path / "arrivals").mkdir()
+    (arrivals / "junk +1%.parquet").write_bytes(b"made up, and no Parquet at all")
+    write_torn_file(user_table(spark, [user(20), user(21)]).toArrow(), arrivals / "torn.parquet")
+    return [("junk +1%.parquet",), ("torn.parquet",)]
+
+
+def test_a_stream_reports_damaged_files_and_goes_on(
+    spark, tmp_path, run_with_crash, facts, damaged_files
+):
+    make_job = with_catalog(spark, purchases.FactTable)
+    assert rows_of(run_with_crash(make_job, UNORDERED)) == rows_of(facts)
+    assert rows_of(make_job(f"{tmp_path}/job").unreadable_files(), "file_name") == damaged_files
+
+
+def test_the_intake_accounts_for_every_file_and_row(
+    spark, tmp_path, run_with_crash, facts, damaged_files
+):
+    make_job = with_catalog(spark, FeedIntake)
+    ledger = run_with_crash(make_job, UNORDERED, arriving_files)
+    assert_rows(
+        ledger.select("status", "n_rows", "n_redelivered", "n_rejected", "n_accepted", "n_items"),
+        [("loaded", 3, 1, 0, 2, 3), ("loaded", 5, 0, 3, 2, 3), ("loaded", 3, 2, 0, 1, 2)]
+        + [("unreadable", 0, 0, 0, 0, 0)] * 2,
+    )
+    job = make_job(f"{tmp_path}/job")
+    assert rows_of(job.items()) == rows_of(facts)
+    assert rows_of(job.quarantine(), "reason") == [("invalid_json",), ("no_date",), ("no_items",)]
+    assert rows_of(job.unreadable_files(), "file_name") == damaged_files
+
+
 def test_rows_without_a_number_stop_the_stream(spark, run_with_crash):
     with pytest.raises(StreamingQueryException, match="no row_order"):
         run_with_crash(with_catalog(spark, purchases.FactTable), [[user(1, row_order=None)], []])
@@ -71,9 +107,14 @@ def test_a_late_purchase_reopens_its_basket(spark, run_with_crash, facts):
     assert rows_of(stored) == rows_of(category_baskets(facts))
 
 
-def test_a_late_purchase_pairs_with_items_on_both_sides(spark, run_with_crash, facts):
-    stored = run_with_crash(with_catalog(spark, purchases.SequenceCounts), UNORDERED)
-    assert rows_of(stored) == rows_of(sequential_patterns(facts))
+def test_a_late_purchase_pairs_with_items_on_both_sides(
+    spark, tmp_path, monkeypatch, run_with_crash, facts
+):
+    monkeypatch.setattr(growing_table, "_MERGED_AT_ONCE", 2)
+    make_job = with_catalog(spark, purchases.SequenceCounts)
+    assert rows_of(run_with_crash(make_job, UNORDERED)) == rows_of(sequential_patterns(facts))
+    files = make_job(f"{tmp_path}/job").items.read().inputFiles()
+    assert len({Path(file).parent for file in files}) < len(UNORDERED)
 
 
 def test_each_item_lies_in_seven_refund_windows(spark, run_with_crash, facts):
