@@ -30,18 +30,15 @@ _HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
 # Hex lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 _DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
-# Strings that look random but are public: digests, bare or named, UUIDs, ULIDs and numbers.
-_HARMLESS = re.compile(
-    "|".join(
-        [
-            *(rf"(?:0x)?[0-9a-fA-F]{{{length}}}" for length in _DIGEST_LENGTHS),
-            r"(?:md5|sha\d+)-.+",
-            r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-            r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
-            r"[0-9+/_TZ-]+",
-        ]
-    )
-)
+# Strings that look random but are public: digests, bare or named, UUIDs, ULIDs, numbers and times.
+_PUBLIC_SHAPES = [
+    *(rf"(?:0x)?[0-9a-fA-F]{{{length}}}" for length in _DIGEST_LENGTHS),
+    r"(?:md5|sha\d+)-.+",
+    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+    r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
+    r"[0-9]+(?:T[0-9]+Z?)?",
+]
+_PUBLIC_PART = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(_PUBLIC_SHAPES)})(?![A-Za-z0-9])")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _VOWEL = re.compile("[aeiouy]", re.I)
 
@@ -64,8 +61,8 @@ def find_secrets(
     - ``assign``: a word such as "password", its ``=`` or ``:`` and a value of 6 or more characters.
     - ``access``: a cloud access key id.
     - ``hex``: 24 or more lower-case hex digits.
-    - ``random``: a run of ``min_length`` or more key characters that is no known digest or
-      identifier, lies in none of the spans above and has under ``max_chars_per_token``.
+    - ``random``: a run of key characters, outside the spans above, that without its known digests
+      and identifiers still has ``min_length`` of them and under ``max_chars_per_token``.
 
     Null and empty texts have no spans. Every row is scanned on its own, without a shuffle, so
     repeated rows and rows without an id each get their result. Long texts are scanned whole, other
@@ -79,7 +76,8 @@ def find_secrets(
         encoding = tokenizer(vocabulary.value)
 
         def is_random(run: str) -> bool:
-            if _HARMLESS.fullmatch(run) or _is_identifier(run):
+            run = _PUBLIC_PART.sub("", run)
+            if len(run) < min_length or _is_identifier(run):
                 return False
             # Vocabularies know few words in capitals, which would make shouting look like noise.
             spelling = run.lower() if run.isalpha() and run.isupper() else run

@@ -49,6 +49,8 @@ def test_digests_identifiers_and_long_words_are_no_noise(spark):
     harmless = [
         HEX.upper(),
         "123e4567-e89b-12d3-a456-426614174000",
+        "orders/id_123e4567-e89b-12d3-a456-426614174000",
+        f"org/commit/{HEX}",
         f"sha384-{NOISE * 2}",
         "2024-01-01T000000Z/1234567890",
         "AbstractSingletonProxyFactoryBean",
