@@ -14,7 +14,7 @@ from shoplens.execution import scratch_folder
 from shoplens.llm.decontamination import drop_contaminated
 from shoplens.llm.exact_dedup import drop_exact_duplicates
 from shoplens.llm.language_id import fit_languages, keep_identified
-from shoplens.llm.mixing import sample_mix
+from shoplens.llm.mixing import Mix
 from shoplens.llm.simhash import drop_near_duplicates
 from shoplens.session import build_session
 from shoplens.sources.tables import read_table
@@ -48,7 +48,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source or language is a value of its own. Wordless texts are never drawn.
     """
-    return sample_mix(docs)
+    return Mix(docs).sample()
 
 
 STAGES = [

@@ -6,7 +6,7 @@ which each of its documents is drawn.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.execution import Stored, send_with_tasks, store
 from shoplens.functions.columns import column, value_for
 from shoplens.llm.arrays import flat_bytes
-from shoplens.llm.corpus import KEY, draw, only, texts
+from shoplens.llm.corpus import KEY, draw, texts, whole_text
 from shoplens.operators.combining import lookup
 
 send_with_tasks(__name__)
@@ -54,15 +54,8 @@ _TOLERANCE = 1e-6
 _LARGEST_WEIGHT = 1e12
 
 
-def calibrate_mix(
-    documents: DataFrame,
-    targets: Mapping[str, Target] = DEFAULT_TARGETS,
-    token_share: float = 0.5,
-    seed: int = 0,
-    topic_cues: Mapping[str, str] | None = TOPIC_CUES,
-    max_sweeps: int = 200,
-) -> DataFrame:
-    """Decide which documents form a sample of ``token_share`` of the tokens with the target mix.
+class Mix:
+    """The weights that draw ``token_share`` of a corpus's tokens in the target proportions.
 
     ``targets`` maps each column to ``Tempered`` or to relative weights of its values; a value
     without a weight is not drawn. ``topic`` is found by ``topic_cues``, or read from the column if
@@ -71,76 +64,98 @@ def calibrate_mix(
     No document is drawn twice. A value with too few tokens for its target is taken whole, and the
     others keep their proportions. If the margins contradict each other, the first one prevails.
 
-    Returns one row per input row: ``doc_id``, ``text_hash``, the target columns, ``n_tokens``,
-    ``probability`` and ``selected``. Null is a value like any other. A text without tokens has
-    probability 0. The draw depends only on ``seed``, id and text, so repeated rows share a fate.
-    Long texts count whole, other columns are ignored, and an empty table stays empty.
+    Null is a value like any other. A text without tokens has probability 0. The draw depends only
+    on ``seed``, id and text, so repeated rows share a fate. Long texts count whole, other columns
+    are ignored, and an empty table stays empty.
     """
-    if not targets or not 0 < token_share <= 1:
-        raise ValueError("A mix needs a target, and a token share above 0 and at most 1.")
-    margins = [f"margin_{i}" for i in range(len(targets))]
-    rows = store(_profile(documents, dict(zip(margins, targets)), topic_cues)).df
+
+    def __init__(
+        self,
+        documents: DataFrame,
+        targets: Mapping[str, Target] = DEFAULT_TARGETS,
+        token_share: float = 0.5,
+        seed: int = 0,
+        topic_cues: Mapping[str, str] | None = TOPIC_CUES,
+        max_sweeps: int = 200,
+    ):
+        if not targets or not 0 < token_share <= 1:
+            raise ValueError("A mix needs a target, and a token share above 0 and at most 1.")
+        self._documents, self._seed = documents, seed
+        self._names = {f"margin_{number}": name for number, name in enumerate(targets)}
+        self._values = [_value(name, topic_cues).alias(m) for m, name in self._names.items()]
+        n_tokens = F.arrow_udf(_token_counts, "bigint")(whole_text()).alias("n_tokens")
+        self._rows = store(texts(documents, *self._values, n_tokens).drop("text")).df
+        goals = dict(zip(self._names, targets.values()))
+        self._weights = store(_fit(self._rows, goals, token_share, max_sweeps))
+
+    def decisions(self) -> DataFrame:
+        """Each row's ``KEY``, target columns, ``n_tokens``, ``probability`` and ``selected``."""
+        decided = self._decided(self._rows, F.col("n_tokens") > 0)
+        values = (F.col(margin).alias(name) for margin, name in self._names.items())
+        return decided.select(*KEY, *values, "n_tokens", "probability", "selected")
+
+    def sample(self) -> DataFrame:
+        """The selected rows, unchanged. They are picked in the scan, not by a join on their ids."""
+        row = F.struct(*map(column, self._documents.columns)).alias("row")
+        rows = texts(self._documents, *self._values, row)
+        decided = self._decided(rows, F.col("text").rlike(r"[^\x00-\x20]"))
+        return decided.where("selected").select("row.*")
+
+    def _decided(self, rows: DataFrame, has_tokens: Column) -> DataFrame:
+        return (
+            lookup(rows, self._weights, list(self._names))
+            .withColumn("probability", F.when(has_tokens, _capped("weight")).otherwise(0.0))
+            .withColumn("selected", draw(self._seed, *KEY) < F.col("probability"))
+        )
+
+
+def _value(name: str, topic_cues: Mapping[str, str] | None) -> Column:
+    """A row's value in the margin of this name."""
+
+    @F.arrow_udf("string")
+    def topic(text: pa.Array) -> pa.Array:
+        topics = pa.repeat(GENERAL_TOPIC, len(text))
+        for label, cue in reversed(topic_cues.items()):
+            has_cue = pc.match_substring_regex(text, cue, ignore_case=True)
+            topics = pc.if_else(has_cue, label, topics)
+        return topics
+
+    is_derived = name == "topic" and topic_cues is not None
+    return topic(whole_text()) if is_derived else column(name).cast("string")
+
+
+def _token_counts(text: pa.Array) -> pa.Array:
+    content, offsets = flat_bytes(text)
+    is_gap = content <= ord(" ")
+    follows_gap = np.append(True, is_gap)
+    follows_gap[offsets] = True
+    starts = np.flatnonzero(follows_gap[:-1] & ~is_gap)
+    return pa.array(np.diff(np.searchsorted(starts, offsets)))
+
+
+def _capped(weight: str) -> Column:
+    return F.least(weight, F.lit(1.0))
+
+
+def _fit(
+    rows: DataFrame, targets: Mapping[str, Target], token_share: float, max_sweeps: int
+) -> DataFrame:
+    """Each cell's values and its raked ``weight``."""
     cells = store(
-        rows.where("n_tokens > 0").groupBy(*margins).agg(F.sum("n_tokens").alias("tokens")),
+        rows.where("n_tokens > 0").groupBy(*targets).agg(F.sum("n_tokens").alias("tokens")),
         tokens=F.sum("tokens"),
     )
     budget = token_share * (cells.metrics["tokens"] or 0)
     with_goals = cells.df.withColumn("weight", F.lit(float(token_share)))
-    for margin, target in zip(margins, targets.values()):
+    for margin, target in targets.items():
         with_goals = lookup(with_goals, _goals(cells.df, margin, target, budget), [margin])
     cells = store(with_goals)
 
     rake = _rake_in_memory if cells.is_small else _rake_on_cluster
-    raked, change = rake(cells, margins[::-1], max_sweeps)
+    raked, change = rake(cells, list(reversed(targets)), max_sweeps)
     if change > _TOLERANCE:
         logging.getLogger(__name__).warning("The mix still moved by %g in its last sweep.", change)
-    probability = F.expr("if(n_tokens > 0, least(weight, 1D), 0D)")
-    return lookup(rows, raked.select(*margins, "weight"), margins).select(
-        *KEY,
-        *(F.col(margin).alias(name) for margin, name in zip(margins, targets)),
-        "n_tokens",
-        probability.alias("probability"),
-        (draw(seed, *KEY) < probability).alias("selected"),
-    )
-
-
-def sample_mix(documents: DataFrame, **options) -> DataFrame:
-    """The rows, unchanged, that ``calibrate_mix`` selects."""
-    return only(documents, calibrate_mix(documents, **options).where("selected"))
-
-
-def _profile(
-    documents: DataFrame, margins: Mapping[str, str], topic_cues: Mapping[str, str] | None
-) -> DataFrame:
-    """Each row's ``KEY``, its value in every margin and ``n_tokens``."""
-    derived = [m for m, name in margins.items() if name == "topic" and topic_cues is not None]
-    given = (column(margins[m]).cast("string").alias(m) for m in margins if m not in derived)
-    rows = texts(documents, *given)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for margin in derived:
-                batch = batch.append_column(margin, _topics(batch["text"], topic_cues))
-            yield batch.append_column("n_tokens", _token_counts(batch["text"])).drop_columns("text")
-
-    layout = rows.drop("text").selectExpr("*", *(f"'' AS {m}" for m in derived), "0L AS n_tokens")
-    return rows.mapInArrow(describe, layout.schema.toNullable())
-
-
-def _topics(text: pa.Array, cues: Mapping[str, str]) -> pa.Array:
-    topics = pa.repeat(GENERAL_TOPIC, len(text))
-    for topic, cue in reversed(cues.items()):
-        topics = pc.if_else(pc.match_substring_regex(text, cue, ignore_case=True), topic, topics)
-    return topics
-
-
-def _token_counts(text: pa.Array) -> pa.Array:
-    content, offsets = flat_bytes(text)
-    is_gap = content <= ord(" ")
-    follows_gap = np.append(True, is_gap)
-    follows_gap[offsets] = True
-    starts = np.flatnonzero(follows_gap[:-1] & ~is_gap)
-    return pa.array(np.diff(np.searchsorted(starts, offsets)))
+    return raked.select(*targets, "weight")
 
 
 def _goals(cells: DataFrame, margin: str, target: Target, budget: float) -> DataFrame:
@@ -177,11 +192,7 @@ def _rake_in_memory(cells: Stored, margins: list[str], max_sweeps: int) -> tuple
 
 def _rake_on_cluster(cells: Stored, margins: list[str], max_sweeps: int) -> tuple[DataFrame, float]:
     """The same sweeps as joins, for margins with very many values, such as web domains."""
-
-    def capped(weight: str) -> Column:
-        return F.least(weight, F.lit(1.0))
-
-    change, drawn_tokens = 0.0, F.sum(F.col("tokens") * capped("weight"))
+    change, drawn_tokens = 0.0, F.sum(F.col("tokens") * _capped("weight"))
     for _ in range(max_sweeps):
         table = cells.df.withColumn("before", F.col("weight"))
         for margin in margins:
@@ -189,7 +200,7 @@ def _rake_on_cluster(cells: Stored, margins: list[str], max_sweeps: int) -> tupl
             scaled = f"least(weight * {margin}_goal / if(drawn > 0, drawn, 1), {_LARGEST_WEIGHT}D)"
             cells = store(
                 lookup(table, drawn, [margin]).withColumn("weight", F.expr(scaled)).drop("drawn"),
-                change=F.max(F.abs(capped("weight") - capped("before"))),
+                change=F.max(F.abs(_capped("weight") - _capped("before"))),
             )
             table = cells.df
         change = cells.metrics["change"] or 0.0

@@ -13,7 +13,7 @@ from shoplens.llm.html_extraction import extract_main_text, fit_weights, label_b
 from shoplens.llm.language_id import fit_languages, identify_languages
 from shoplens.llm.line_dedup import deduplicate_lines
 from shoplens.llm.lm_scoring import cross_entropy_difference
-from shoplens.llm.mixing import calibrate_mix
+from shoplens.llm.mixing import Mix
 from shoplens.llm.secret_scan import PATTERN_KINDS, find_secrets
 from shoplens.llm.simhash import near_duplicates
 from shoplens.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
@@ -71,7 +71,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability and draw for a half-sized, more even corpus."""
-    return calibrate_mix(read_table(spark, data_dir, "documents")).drop("text_hash")
+    return Mix(read_table(spark, data_dir, "documents")).decisions().drop("text_hash")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

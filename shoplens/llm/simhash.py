@@ -173,6 +173,7 @@ def _tiles(keyed: DataFrame, tile_rows: int) -> DataFrame:
         .selectExpr(
             "bucket", "least(part, other) AS low", "greatest(part, other) AS high", "fingerprint"
         )
+        # Lists made before the shuffle would be no smaller than their rows.
         .repartition("bucket", "low", "high")
         .groupBy("bucket", "low", "high")
         .agg(F.collect_list("fingerprint").alias("members"))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from shoplens.llm.mixing import Tempered, calibrate_mix, sample_mix
+from shoplens.llm.mixing import Mix, Tempered
 from tests.llm.samples import corpus, odd_rows
 from tests.support import as_if_huge, assert_rows, rows_of
 
@@ -30,7 +30,7 @@ def test_all_margins_are_met_at_once(skewed):
         "lang": {"en": 0.5, "de": 0.5},
         "topic": {"a": 0.6, "b": 0.4},
     }
-    mix = calibrate_mix(skewed, targets, token_share=0.4, topic_cues=None).toPandas()
+    mix = Mix(skewed, targets, token_share=0.4, topic_cues=None).decisions().toPandas()
     assert (mix.n_tokens * mix.probability).sum() == pytest.approx(0.4 * mix.n_tokens.sum(), 1e-4)
     for margin, target in targets.items():
         assert shares(mix, margin, "probability") == pytest.approx(target, abs=1e-4)
@@ -39,7 +39,7 @@ def test_all_margins_are_met_at_once(skewed):
 
 def test_a_scarce_value_is_taken_whole_and_an_unnamed_one_not_at_all(skewed):
     targets = {"source": {"books": 8, "web": 1, "news": 1}, "lang": {"en": 1}}
-    mix = calibrate_mix(skewed, targets, token_share=0.2).toPandas()
+    mix = Mix(skewed, targets, token_share=0.2).decisions().toPandas()
     assert set(mix[mix.lang == "de"].probability) == {0}
     assert set(mix[(mix.lang == "en") & (mix.source == "books")].probability) == {1}
     by_source = shares(mix, "source", "probability")
@@ -48,16 +48,17 @@ def test_a_scarce_value_is_taken_whole_and_an_unnamed_one_not_at_all(skewed):
 
 def test_raking_by_joins_gives_the_same_draw(spark, skewed):
     options = {"targets": {"source": Tempered(0), "lang": Tempered(0.5)}, "max_sweeps": 2}
-    expected = rows_of(calibrate_mix(skewed, **options))
+    expected = rows_of(Mix(skewed, **options).decisions())
     with as_if_huge(spark, 1000):
-        assert_rows(calibrate_mix(skewed.repartition(5), **options), expected)
+        assert_rows(Mix(skewed.repartition(5), **options).decisions(), expected)
 
 
 def test_odd_rows_topics_and_token_counts(spark):
     rows = [(*row, None, None) for row in odd_rows()]
     rows += [(1, "All Rights Reserved.", "web", "en"), (2, "x = 1", "web", None)]
     documents = corpus(spark, rows, "doc_id bigint, text string, source string, lang string")
-    mix = calibrate_mix(documents).collect()
+    fitted = Mix(documents)
+    mix = fitted.decisions().collect()
     assert sorted(row.n_tokens for row in mix) == sorted(
         len((row[1] or "").encode().split()) for row in rows
     )
@@ -66,6 +67,7 @@ def test_odd_rows_topics_and_token_counts(spark):
         2: "software",
     }
     assert all((row.probability > 0) == (row.n_tokens > 0) for row in mix)
+    assert_rows(fitted.sample().select("doc_id"), [(row.doc_id,) for row in mix if row.selected])
 
-    everything = sample_mix(documents, targets={"source": Tempered(1)}, token_share=1)
+    everything = Mix(documents, {"source": Tempered(1)}, token_share=1).sample()
     assert_rows(everything, rows_of(documents.where(r"text RLIKE '\\S'")))
