@@ -4,12 +4,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from shoplens.execution import send_with_tasks
 
 send_with_tasks(__name__)
 
-_WINDOW = 2**20
+_WINDOW = 2**19
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch is copied several times outside the heap, where Spark's default would take up most of
+    an executor's spare memory.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.execution import send_with_tasks
+from shoplens.llm.arrays import use_small_batches
 from shoplens.llm.corpus import draw, whole_text
 from shoplens.llm.html_tokens import (
     ARTICLE,
@@ -123,6 +124,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     first wins. Every row is read on its own, so repeated rows each get their result. Long
     pages are read whole, other columns are ignored, and an empty table stays empty.
     """
+    use_small_batches(pages.sparkSession)
     weights = dict(weights)
 
     @F.arrow_udf("string")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.execution import send_with_tasks, store
-from shoplens.llm.arrays import factorized, find, flat_bytes, packed_ngrams
+from shoplens.llm.arrays import factorized, find, flat_bytes, packed_ngrams, use_small_batches
 from shoplens.llm.corpus import KEY, draw, texts, whole_text
 from shoplens.operators.combining import lookup
 
@@ -49,6 +49,7 @@ def fit_languages(
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"The order must be between 0 and {_HIGHEST_ORDER}.")
+    use_small_batches(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), whole_text()).where(
         "lang IS NOT NULL AND text != ''"
     )
@@ -116,6 +117,7 @@ def _has_letter() -> Column:
 
 
 def _prediction(spark: SparkSession, models: LanguageModels) -> Column:
+    use_small_batches(spark)
     order, names = models.order, np.array([*models.trees, UNDETERMINED], object)
     trees = spark.sparkContext.broadcast(list(models.trees.values()))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.execution import Stored, broadcast_bytes, send_with_tasks, store
-from shoplens.llm.arrays import factorized, find, flat_bytes, packed_ngrams
+from shoplens.llm.arrays import factorized, find, flat_bytes, packed_ngrams, use_small_batches
 from shoplens.llm.corpus import KEY, texts, whole_text
 from shoplens.llm.vocabulary import MULTILINGUAL, share_vocabulary, tokenizer
 from shoplens.operators.combining import lookup
@@ -52,6 +52,7 @@ def cross_entropy_difference(
     if n_types > _BEFORE_TEXT:
         raise ValueError(f"The vocabulary may have at most {_BEFORE_TEXT} tokens.")
 
+    use_small_batches(documents.sparkSession)
     corpus = store(_tokenized(texts(documents), vocabulary)).df
     counts = store(
         _ngram_counts(_tokenized(target.select(whole_text()), vocabulary), order)

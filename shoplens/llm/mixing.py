@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.execution import Stored, send_with_tasks, store
 from shoplens.functions.columns import column, value_for
-from shoplens.llm.arrays import flat_bytes
+from shoplens.llm.arrays import flat_bytes, use_small_batches
 from shoplens.llm.corpus import KEY, draw, texts, whole_text
 from shoplens.operators.combining import lookup
 
@@ -80,6 +80,7 @@ class Mix:
     ):
         if not targets or not 0 < token_share <= 1:
             raise ValueError("A mix needs a target, and a token share above 0 and at most 1.")
+        use_small_batches(documents.sparkSession)
         self._documents, self._seed = documents, seed
         self._names = {f"margin_{number}": name for number, name in enumerate(targets)}
         self._values = [_value(name, topic_cues).alias(m) for m, name in self._names.items()]

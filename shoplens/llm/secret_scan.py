@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shoplens.execution import send_with_tasks
+from shoplens.llm.arrays import use_small_batches
 from shoplens.llm.corpus import KEY, texts
 from shoplens.llm.vocabulary import ENGLISH, share_vocabulary, tokenizer
 
@@ -68,6 +69,7 @@ def find_secrets(
     repeated rows and rows without an id each get their result. Long texts are scanned whole, other
     columns are ignored, and an empty table stays empty.
     """
+    use_small_batches(documents.sparkSession)
     vocabulary = share_vocabulary(documents.sparkSession, vocabulary_path, ENGLISH)
     candidate = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
     anything = "|".join(p.pattern for p in (_ASSIGNMENT, _ACCESS_KEY, _HEX_RUN, candidate))

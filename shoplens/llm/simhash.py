@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.execution import Stored, rows_per_task, send_with_tasks, store
-from shoplens.llm.arrays import windows
+from shoplens.llm.arrays import use_small_batches, windows
 from shoplens.llm.corpus import KEY, ascii_words, texts, without
 from shoplens.llm.golay import INDEX_BITS, MOST_NEARBY, WORD_BITS, nearby_codewords
 from shoplens.operators.combining import lookup
@@ -38,6 +38,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     over half of the XXH64 hashes of the shingles, repeats included. A text with fewer words than a
     shingle is one shingle, and one without words has fingerprint 0.
     """
+    use_small_batches(documents.sparkSession)
     starts = f"sequence(1, greatest(size(words) - {shingle_words - 1}, 1))"
     shingle = f"concat_ws(' ', slice(words, start, {shingle_words}))"
     hashes = f"if(size(words) = 0, array(), transform({starts}, start -> xxhash64({shingle})))"
