@@ -10,7 +10,7 @@ from shoplens.execution import send_with_tasks
 
 send_with_tasks(__name__)
 
-_WINDOW = 2**19
+_STRETCH = 2**19
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -32,7 +32,7 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def windows(offsets: np.ndarray, size: int = _WINDOW) -> Iterator[tuple[slice, np.ndarray]]:
+def _stretches(offsets: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
     """Cut rows that lie end to end into stretches, each with the row of every position.
 
     A stretch may end inside a row, so memory does not grow with the longest one.
@@ -44,13 +44,13 @@ def windows(offsets: np.ndarray, size: int = _WINDOW) -> Iterator[tuple[slice, n
 
 
 def packed_ngrams(
-    symbols: np.ndarray, offsets: np.ndarray, n: int, padding: int, size: int = _WINDOW
+    symbols: np.ndarray, offsets: np.ndarray, n: int, padding: int, size: int = _STRETCH
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each stretch, the row of every symbol and the n-gram that ends with it, as one integer.
 
     The symbol itself is in the lowest bits. ``padding`` stands for what precedes a row.
     """
-    for stretch, rows in windows(offsets, size):
+    for stretch, rows in _stretches(offsets, size):
         positions = np.arange(stretch.start, stretch.stop)
         depth = positions - offsets[rows]
         ngrams = symbols[stretch].astype(np.int64)

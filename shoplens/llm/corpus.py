@@ -1,7 +1,5 @@
 """Identifying documents, drawing repeatable samples and applying decisions to a corpus."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +22,6 @@ def texts(documents: DataFrame, *others: str | Column) -> DataFrame:
     )
 
 
-def ascii_words(text: Column, pattern: str) -> Column:
-    """The matches of ``pattern`` after lower-casing A-Z and no other letter."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    # translate() is several times slower than lower(), which would also change other letters.
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
-    return F.regexp_extract_all(lowered, F.lit(pattern), 0)
-
-
 def draw(seed: int | str, *columns: str | Column) -> Column:
     """A number in [0, 1) that looks random, but is the same in every run and on every retry."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)

@@ -7,11 +7,13 @@ joined, which keeps common phrases from making candidates. Length and position t
 places where the window cannot fit (Xiao et al., 2008), and the rest is compared word for word.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.execution import Stored, broadcast_bytes, store
-from shoplens.llm.corpus import KEY, ascii_words, texts, whole_text, without
+from shoplens.llm.corpus import KEY, texts, whole_text, without
 from shoplens.operators.combining import lookup
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -71,7 +73,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int
 
 
 def _words() -> Column:
-    return ascii_words(whole_text(), _WORD).alias("words")
+    text = whole_text()
+    # translate() is several times slower than lower(), which would also change other letters.
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

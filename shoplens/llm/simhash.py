@@ -7,28 +7,33 @@ is missed, and a bucket passes on only enough links to keep its members connecte
 """
 
 import math
+import re
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from shoplens.execution import Stored, rows_per_task, send_with_tasks, store
-from shoplens.llm.arrays import use_small_batches, windows
-from shoplens.llm.corpus import KEY, ascii_words, texts, without
+from shoplens.llm.arrays import use_small_batches
+from shoplens.llm.corpus import KEY, texts, without
 from shoplens.llm.golay import INDEX_BITS, MOST_NEARBY, WORD_BITS, nearby_codewords
 from shoplens.operators.combining import lookup
 from shoplens.operators.components import connected_components, smallest_connected
 
 send_with_tasks(__name__)
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_HASH_SEED = 42
+# A text is split into words, and its hashes are counted, piece by piece.
+_TEXT_PIECE = re.compile(rb".{1,65536}\S*", re.S)
+_HASHES_PER_PIECE = 2**15
+
 _SEGMENTS = (range(0, 23), range(23, 46), range(46, 64))
 _LARGEST_DISTANCE = 2 * len(_SEGMENTS) - 1
 _TILE_ROWS = 1024
-_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -39,15 +44,13 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     shingle is one shingle, and one without words has fingerprint 0.
     """
     use_small_batches(documents.sparkSession)
-    starts = f"sequence(1, greatest(size(words) - {shingle_words - 1}, 1))"
-    shingle = f"concat_ws(' ', slice(words, start, {shingle_words}))"
-    hashes = f"if(size(words) = 0, array(), transform({starts}, start -> xxhash64({shingle})))"
-    return (
-        texts(documents)
-        .select(*KEY, ascii_words(F.col("text"), _WORD).alias("words"))
-        .selectExpr(*KEY, f"{hashes} AS hashes")
-        .mapInArrow(_vote, "doc_id bigint, text_hash bigint, fingerprint bigint")
-    )
+
+    @F.arrow_udf("bigint")
+    def fingerprint(text: pa.Array) -> pa.Array:
+        hashes = (_shingle_hashes(one.as_py(), shingle_words) for one in text.cast(pa.binary()))
+        return pa.array(map(_majority, hashes), pa.int64())
+
+    return texts(documents).select(*KEY, fingerprint("text").alias("fingerprint"))
 
 
 def near_duplicates(
@@ -91,19 +94,21 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     )
 
 
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n_hashes = batch["hashes"].value_lengths().to_numpy()
-        hash_bytes = batch["hashes"].flatten().to_numpy().view(np.uint8).reshape(-1, 8)
-        votes = np.zeros((len(batch), 8, 8), np.int64)
-        for stretch, rows in windows(np.cumsum([0, *n_hashes], dtype=np.int64)):
-            voters, first_cell = votes[rows[0] : rows[-1] + 1], 256 * (rows - rows[0])
-            for byte, values in enumerate(hash_bytes[stretch].T):
-                seen = np.bincount(first_cell + values, minlength=256 * len(voters))
-                voters[:, byte] += seen.reshape(-1, 256) @ _BITS_OF_BYTE
-        majority = 2 * votes.reshape(-1, 64) > n_hashes[:, None]
-        packed = np.packbits(majority, bitorder="little").view("<i8")
-        yield batch.select(KEY).append_column("fingerprint", pa.array(packed))
+def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """Bytes, unlike strings, split and change case by ASCII rules alone."""
+    width = min(shingle_words, len(text.split(maxsplit=shingle_words)))
+    words = chain.from_iterable(piece[0].lower().split() for piece in _TEXT_PIECE.finditer(text))
+    shingles = zip(*(islice(copy, skipped, None) for skipped, copy in enumerate(tee(words, width))))
+    return np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED)), "<u8")
+
+
+def _majority(hashes: np.ndarray) -> int:
+    """The bits that are set in over half of the hashes, as a signed number."""
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _HASHES_PER_PIECE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_PER_PIECE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > len(hashes)).view("<i8").item()
 
 
 def _tables(n_prints: int, max_distance: int, tile_rows: int) -> list[tuple[range, bool, int]]:
