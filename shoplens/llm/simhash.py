@@ -13,7 +13,7 @@ from itertools import chain, combinations, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -33,7 +33,7 @@ _HASHES_PER_PIECE = 2**15
 
 _SEGMENTS = (range(0, 23), range(23, 46), range(46, 64))
 _LARGEST_DISTANCE = 2 * len(_SEGMENTS) - 1
-_TILE_ROWS = 1024
+_PART_ROWS = 1024
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -81,12 +81,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     distinct = store(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     )
-    leaders = connected_components(_links(distinct, max_distance))
-    shared = store(
-        lookup(distinct.df, leaders.selectExpr("node AS fingerprint", "leader"), ["fingerprint"])
-        .where("n > 1 OR leader IS NOT NULL")
-        .selectExpr("fingerprint", "first", "coalesce(leader, fingerprint) AS leader")
-    ).df
+    linked = _with_leader(distinct.df, _links(distinct, max_distance))
+    shared = store(linked.where("n > 1 OR is_linked").select("fingerprint", "first", "leader")).df
     smallest = shared.groupBy("leader").agg(F.min("first").alias("component_id"))
     components = lookup(shared, smallest, ["leader"]).select("fingerprint", "component_id")
     return lookup(prints, components, ["fingerprint"]).withColumn(
@@ -111,7 +107,7 @@ def _majority(hashes: np.ndarray) -> int:
     return np.packbits(2 * votes > len(hashes)).view("<i8").item()
 
 
-def _tables(n_prints: int, max_distance: int, tile_rows: int) -> list[tuple[range, bool, int]]:
+def _tables(n_prints: int, max_distance: int, bucket_rows: int) -> list[tuple[range, bool, int]]:
     """Each hash table's segment, whether it is decoded, and a mask of other bits that must agree.
 
     A decoded segment takes two errors to spoil and a plain one takes one; together they take more
@@ -126,7 +122,7 @@ def _tables(n_prints: int, max_distance: int, tile_rows: int) -> list[tuple[rang
         errors_left -= 1 + is_decoded
         n_keys = 2**INDEX_BITS / MOST_NEARBY if is_decoded else 2 ** len(segment)
         others = [bit for bit in range(64) if bit not in segment]
-        lacking_bits = min(math.log2(max(1, n_prints / n_keys / tile_rows)), len(others) / 2)
+        lacking_bits = min(math.log2(max(1, n_prints / n_keys / bucket_rows)), len(others) / 2)
         n_equal = math.ceil(lacking_bits * max(1, max_distance) / (len(others) - lacking_bits))
         n_blocks = n_equal + max_distance
         blocks = [sum(1 << bit for bit in others[i::n_blocks]) for i in range(n_blocks)]
@@ -134,10 +130,8 @@ def _tables(n_prints: int, max_distance: int, tile_rows: int) -> list[tuple[rang
     return tables
 
 
-def _links(distinct: Stored, max_distance: int) -> DataFrame:
-    """Edges ``src``, ``dst`` that connect the fingerprints exactly as all their links would."""
-    tile_rows = min(_TILE_ROWS, rows_per_task(distinct.df.sparkSession))
-    tables = _tables(distinct.rows, max_distance, tile_rows)
+def _keyed(distinct: DataFrame, tables: list[tuple[range, bool, int]]) -> DataFrame:
+    """Each ``fingerprint`` once for every ``bucket`` that it belongs to."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,39 +147,79 @@ def _links(distinct: Stored, max_distance: int) -> DataFrame:
                     }
                 )
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            edges = [_spanning_edges(m.values.to_numpy(), max_distance) for m in batch["members"]]
-            yield pa.record_batch(list(np.concatenate(edges, axis=1)), ["src", "dst"])
-
-    keyed = (
-        distinct.df.select("fingerprint")
+    return (
+        distinct.select("fingerprint")
         .mapInArrow(deal, "key bigint, equal_bits bigint, fingerprint bigint")
         .select(F.xxhash64("key", "equal_bits").alias("bucket"), "fingerprint")
     )
-    return _tiles(keyed, tile_rows).mapInArrow(verify, "src bigint, dst bigint")
 
 
-def _tiles(keyed: DataFrame, tile_rows: int) -> DataFrame:
-    """Bounded lists of ``members``, such that any two fingerprints of a bucket share a list.
+def _links(distinct: Stored, max_distance: int) -> DataFrame:
+    """Edges ``src``, ``dst`` that connect the fingerprints exactly as all their links would.
 
-    A crowded bucket is cut into parts, and every two parts form a list of their own.
+    A crowded bucket is cut into parts. Comparing within the parts already connects most of a
+    family of near copies, and only what remains apart has to be compared across them.
     """
-    crowded = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    return (
-        lookup(keyed, crowded.where("parts > 2"), ["bucket"])
-        .withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.col("parts")))
-        .withColumn("other", F.expr("explode_outer(array_remove(sequence(0, parts - 1), part))"))
-        .selectExpr(
-            "bucket", "least(part, other) AS low", "greatest(part, other) AS high", "fingerprint"
+    part_rows = min(_PART_ROWS, rows_per_task(distinct.df.sparkSession))
+    keyed = _keyed(distinct.df, _tables(distinct.rows, max_distance, part_rows))
+    sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+    crowded = store(sizes.where("parts > 2"))
+    placed = lookup(keyed, crowded, ["bucket"])
+    edges = _verified(placed.withColumn("tile", _part_of("parts")), max_distance)
+    if not crowded.rows:
+        return edges
+    edges = store(edges).df
+    members = _with_leader(placed.where("parts IS NOT NULL"), edges).drop("parts", "is_linked")
+    return edges.union(_verified(_tiles_across(store(members).df, part_rows), max_distance))
+
+
+def _part_of(n_parts: str) -> Column:
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), F.col(n_parts))
+
+
+def _with_leader(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add whether a row's fingerprint ``is_linked``, and the ``leader`` of its component."""
+    leaders = connected_components(edges).selectExpr("node AS fingerprint", "leader")
+    return lookup(rows, leaders, ["fingerprint"]).withColumns(
+        {"is_linked": F.col("leader").isNotNull(), "leader": F.coalesce("leader", "fingerprint")}
+    )
+
+
+def _tiles_across(members: DataFrame, part_rows: int) -> DataFrame:
+    """Put every two parts of a bucket in a ``tile``, unless both are of its largest component."""
+    plans = (
+        members.groupBy("bucket", "leader")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.expr("max_by(leader, (count, leader)) AS largest"),
+            F.expr(f"ceil(max(count) / {part_rows}) AS core_parts"),
+            F.expr(f"ceil((sum(count) - max(count)) / {part_rows}) AS loose_parts"),
         )
-        # Lists made before the shuffle would be no smaller than their rows.
-        .repartition("bucket", "low", "high")
-        .groupBy("bucket", "low", "high")
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where("size(members) > 1")
-        .select("members")
     )
+    is_core, n_loose = F.col("leader") == F.col("largest"), F.col("loose_parts")
+    part = F.when(is_core, n_loose + _part_of("core_parts")).otherwise(_part_of("loose_parts"))
+    n_partners = F.when(is_core, n_loose).otherwise(n_loose + F.col("core_parts"))
+    return (
+        lookup(members, plans.where(n_loose > 0), ["bucket"], "inner")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .where(F.col("partner") != part)
+        .withColumn("tile", F.sort_array(F.array(part, "partner")))
+    )
+
+
+def _verified(members: DataFrame, max_distance: int) -> DataFrame:
+    """Compare the fingerprints within each ``tile`` of a ``bucket``, whose size is bounded."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = [_spanning_edges(p.values.to_numpy(), max_distance) for p in batch["prints"]]
+            yield pa.record_batch(list(np.concatenate(edges, axis=1)), ["src", "dst"])
+
+    # Lists made before the shuffle would be no smaller than their rows.
+    tiles = members.repartition("bucket", "tile").groupBy("bucket", "tile")
+    lists = tiles.agg(F.collect_list("fingerprint").alias("prints")).select("prints")
+    return lists.where("size(prints) > 1").mapInArrow(verify, "src bigint, dst bigint")
 
 
 def _spanning_edges(prints: np.ndarray, max_distance: int) -> np.ndarray:
