@@ -47,7 +47,12 @@ def join_on(
 ) -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, in which null equals null."""
     aliases = {key: f"_right_{position}" for position, key in enumerate(keys)}
-    matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    # Where one side has no nulls, plain equality means the same and makes a shorter join key.
+    never_null = {field.name for field in right.schema if not field.nullable}
+    matches = [
+        column(key) == F.col(alias) if key in never_null else column(key).eqNullSafe(F.col(alias))
+        for key, alias in aliases.items()
+    ]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
