@@ -20,6 +20,7 @@ from shoplens.llm.html_tokens import (
     FURNITURE,
     INLINE_TAG,
     INSET,
+    ITEM_TAG,
     LINK_TAG,
     LINK_TEXT,
     LIST_TAG,
@@ -35,24 +36,36 @@ from shoplens.llm.html_tokens import (
 
 send_with_tasks(__name__)
 
+_LABEL_COLUMNS = ["html", "content_start", "content_end"]
+
 Weights = Mapping[tuple[str, str], float]
 
-# Where a page declares its content, these take the place of the zones article, main and plain.
-_DECLARED, _OUTSIDE = "declared", "outside"
+# Zones and a kind that only the whole page tells: its declared article, all that lies outside its
+# declared content, and prose in another style of box than its longest stretch of prose.
+_DECLARED, _OUTSIDE, _STRAY_PROSE = "declared", "outside", "stray prose"
 # A declared zone with a smaller share of the words is a teaser, and not believed.
 _LEAST_DECLARED_SHARE = 0.15
 # If this much prose is all furniture, a class like "sidebar-right" has named the whole page.
 _MUCH_PROSE_WORDS = 100
 
-# The share of tokens taken to be content before any label is seen: by zone, or else by kind.
+# The share of tokens taken to be content before any label is seen: by zone and kind, by zone, or
+# else by kind.
+_PRIORS = {(_DECLARED, LINK_TEXT): 0.2, (_DECLARED, LINK_TAG): 0.9}
 _ZONE_PRIORS = {_DECLARED: 0.995, _OUTSIDE: 0.02, FURNITURE: 0.005, INSET: 0.995}
-_WORD_PRIORS = {PROSE: 0.9, LONG_RUN: 0.8, SHORT_RUN: 0.3, LINK_TEXT: 0.05}
-_TAG_PRIORS = {INLINE_TAG: 0.98, PROSE_TAG: 0.96, LIST_TAG: 0.8, LINK_TAG: 0.1, BOX_TAG: 0.1}
+_WORD_PRIORS = {PROSE: 0.9, LONG_RUN: 0.8, _STRAY_PROSE: 0.25, SHORT_RUN: 0.3, LINK_TEXT: 0.05}
+_TAG_PRIORS = {
+    INLINE_TAG: 0.98,
+    PROSE_TAG: 0.96,
+    ITEM_TAG: 0.96,
+    LIST_TAG: 0.8,
+    LINK_TAG: 0.1,
+    BOX_TAG: 0.1,
+}
 _PRIOR_TOKENS = 50
 
 
 def label_by_markup(pages: DataFrame, sample_pages: int = 5000) -> DataFrame:
-    """Label the pages that mark their own content, with ``<article>``, ``<main>`` or the like.
+    """Label the pages that mark their own article, by its element or by a class such as "post".
 
     About ``sample_pages`` distinct pages are drawn by their hash. Returns their ``html`` with
     ``content_start`` and ``content_end``, the offsets between which the content's tokens begin.
@@ -60,13 +73,9 @@ def label_by_markup(pages: DataFrame, sample_pages: int = 5000) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, ends = [], []
-            for page in batch["html"]:
-                inside = [t.position for t in _zoned_tokens(page.as_py()) if t.zone == _DECLARED]
-                starts.append(inside[0] if inside else None)
-                ends.append(inside[-1] + 1 if inside else None)
-            batch = batch.append_column("content_start", pa.array(starts, pa.int64()))
-            yield batch.append_column("content_end", pa.array(ends, pa.int64())).drop_null()
+            for page in batch["html"].to_pylist():
+                if content := _declared_content(_zoned_tokens(page)):
+                    yield pa.record_batch([[page], [content.start], [content.stop]], _LABEL_COLUMNS)
 
     is_drawn = draw("page sample", "html") < sample_pages / max(1, pages.count())
     sample = pages.select(whole_text("html")).where(is_drawn).distinct()
@@ -93,7 +102,7 @@ def fit_weights(labelled: DataFrame, tag_cost: float = 8.0) -> Weights:
             yield pa.record_batch(columns, ["zone", "kind", "is_content", "n"])
 
     counted = (
-        labelled.select("html", "content_start", "content_end")
+        labelled.select(*_LABEL_COLUMNS)
         .dropna()
         .mapInArrow(count, "zone string, kind string, is_content boolean, n bigint")
         .rollup("kind", "zone")
@@ -102,7 +111,8 @@ def fit_weights(labelled: DataFrame, tag_cost: float = 8.0) -> Weights:
     counts = {(row.zone, row.kind): (row.n_content, row.n) for row in counted.collect()}
 
     def content_share(zone: str, kind: str) -> float:
-        prior = _ZONE_PRIORS.get(zone) or (_WORD_PRIORS | _TAG_PRIORS)[kind]
+        by_kind = (_WORD_PRIORS | _TAG_PRIORS)[kind]
+        prior = _PRIORS.get((zone, kind)) or _ZONE_PRIORS.get(zone, by_kind)
         n_content, n = counts.get((None if zone == PLAIN else zone, kind), (0, 0))
         strength = _PRIOR_TOKENS + (n if zone == PLAIN else 0)
         return (n_content + strength * prior) / (n + strength)
@@ -146,24 +156,53 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
+def _declared_content(found: list[Token]) -> range:
+    """The offsets of the declared article, without the lists of links at its two ends."""
+    inside = [token for token in found if token.zone == _DECLARED]
+    words = [token.position for token in inside if token.n_words and token.kind != LINK_TEXT]
+    if not words:
+        return range(0)
+    links = [token.position for token in inside if token.kind in (LINK_TEXT, LINK_TAG)]
+    start = max([inside[0].position, *(at + 1 for at in links if at < words[0])])
+    return range(start, min([inside[-1].position + 1, *(at for at in links if at > words[-1])]))
+
+
 def _zoned_tokens(page: str) -> list[Token]:
-    """The page's tokens, with the narrowest believable content zone marked as declared."""
+    """The page's tokens, with the zones and kinds that depend on their surroundings."""
     found = list(tokens(page))
     prose = [token for token in found if token.kind == PROSE and token.n_words]
     is_all_furniture = all(token.zone in (FURNITURE, INSET) for token in prose)
     if is_all_furniture and sum(token.n_words for token in prose) >= _MUCH_PROSE_WORDS:
         found = list(tokens(page, trust_names=False))
-    words = Counter()
+
+    by_zone, by_box = Counter(), Counter()
     for token in found:
-        words[token.zone] += token.n_words if token.kind != LINK_TEXT else 0
-    enough = max(1, _LEAST_DECLARED_SHARE * (words[ARTICLE] + words[MAIN] + words[PLAIN]))
+        if token.n_words and token.kind != LINK_TEXT and token.zone not in (FURNITURE, INSET):
+            by_zone[token.zone] += token.n_words
+            by_box[token.box] += token.n_words
+    roles = _roles(by_zone)
+    main_style = max(by_box, key=by_box.get).style if by_box else None
+
+    def kind(place: int, token: Token) -> str:
+        if token.kind in (PROSE, LONG_RUN) and token.box.style != main_style:
+            return _STRAY_PROSE
+        neighbours = found[max(place - 1, 0) : place + 2] if token.kind == ITEM_TAG else ()
+        return LINK_TAG if any(other.kind == LINK_TAG for other in neighbours) else token.kind
+
+    return [
+        token._replace(zone=roles.get(token.zone, token.zone), kind=kind(place, token))
+        for place, token in enumerate(found)
+    ]
+
+
+def _roles(words: Mapping[str, int]) -> dict[str, str]:
+    """What each zone stands for, going by the narrowest declaration that can be believed."""
+    enough = max(1, _LEAST_DECLARED_SHARE * sum(words.values()))
     if words[ARTICLE] >= enough:
-        roles = {ARTICLE: _DECLARED, MAIN: _OUTSIDE, PLAIN: _OUTSIDE}
-    elif words[ARTICLE] + words[MAIN] >= enough:
-        roles = {ARTICLE: _DECLARED, MAIN: _DECLARED, PLAIN: _OUTSIDE}
-    else:
-        roles = {ARTICLE: PLAIN, MAIN: PLAIN}
-    return [t._replace(zone=roles[t.zone]) if t.zone in roles else t for t in found]
+        return {ARTICLE: _DECLARED, MAIN: _OUTSIDE, PLAIN: _OUTSIDE}
+    if words[ARTICLE] + words[MAIN] >= enough:
+        return {ARTICLE: PLAIN, MAIN: PLAIN, PLAIN: _OUTSIDE}
+    return {ARTICLE: PLAIN, MAIN: PLAIN}
 
 
 def _main_text(page: str, weights: Weights) -> str:

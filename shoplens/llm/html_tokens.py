@@ -19,8 +19,8 @@ ARTICLE, MAIN, PLAIN, FURNITURE, INSET = "article", "main", "plain", "furniture"
 
 # Kinds of words, and of tags.
 PROSE, LONG_RUN, SHORT_RUN, LINK_TEXT = "prose", "long run", "short run", "link text"
-INLINE_TAG, PROSE_TAG, LIST_TAG = "<inline>", "<prose>", "<list>"
-LINK_TAG, BOX_TAG = "<link>", "<box>"
+INLINE_TAG, PROSE_TAG, ITEM_TAG = "<inline>", "<prose>", "<item>"
+LIST_TAG, LINK_TAG, BOX_TAG = "<list>", "<link>", "<box>"
 
 
 def _words(text: str) -> frozenset[str]:
@@ -36,8 +36,8 @@ _INLINE = _words(
 )
 _HEADINGS = _words("h1 h2 h3 h4 h5 h6")
 _PROSE = _HEADINGS | _words("p blockquote pre br hr figure figcaption")
-_LISTS = _words("ul ol li dl dt dd table caption thead tbody tfoot tr td th")
-_ENDS_ITS_LIKE = _words("li dt dd tr td th")
+_LISTS = _words("ul ol dl table caption thead tbody tfoot")
+_ITEMS = _words("li dt dd tr td th")
 _FURNITURE_ELEMENTS = _words("nav header footer aside form menu dialog button")
 
 # Words by which ids, classes and roles name the parts of a page.
@@ -48,7 +48,8 @@ _FURNITURE_NAMES = _words(
     "pagination popup promo recommended related replies reply respond search share sharing side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
-_MAIN_NAMES = _words("article content entry main post story")
+_ARTICLE_NAMES = _words("article entry post story")
+_MAIN_NAMES = _words("content main")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -66,12 +67,20 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _LONG_RUN_WORDS = 20
 
 
+class Box(NamedTuple):
+    """A container. Those with equal tags and attributes all the way up share their ``style``."""
+
+    style: int = 0
+    position: int = 0
+
+
 class Token(NamedTuple):
     position: int
     zone: str
     kind: str
     n_words: int
     text: str
+    box: Box
 
 
 class _Element(NamedTuple):
@@ -80,6 +89,7 @@ class _Element(NamedTuple):
     block: str = ""
     in_link: bool = False
     furniture: str = ""
+    box: Box = Box()
 
 
 def tokens(page: str, trust_names: bool = True) -> Iterator[Token]:
@@ -113,12 +123,12 @@ def tokens(page: str, trust_names: bool = True) -> Iterator[Token]:
         else:
             if stack[-1].block == "p" and name not in _INLINE and name != "br":
                 close("p")
-            if stack[-1].block == name and name in _ENDS_ITS_LIKE:
+            if stack[-1].block == name and name in _ITEMS:
                 close(name)
-            element = _opened(name, tag[3] if trust_names else "", stack[-1])
+            element = _opened(name, tag[3] if trust_names else "", tag.start(), stack[-1])
         zone = element.zone if element.furniture else stack[-1].zone
         gap = "" if name in _INLINE else " "
-        yield Token(tag.start(), zone, _tag_kind(name, stack[-1]), 0, gap)
+        yield Token(tag.start(), zone, _tag_kind(name, stack[-1]), 0, gap, stack[-1].box)
         if not tag[1] and name not in _VOID:
             stack.append(element)
             n_open[name] += 1
@@ -134,7 +144,7 @@ def _run(position: int, text: str, parent: _Element) -> Token:
         kind = LINK_TEXT
     else:
         kind = LONG_RUN if n_words >= _LONG_RUN_WORDS else SHORT_RUN
-    return Token(position, parent.zone, kind, n_words, text)
+    return Token(position, parent.zone, kind, n_words, text, parent.box)
 
 
 def _tag_kind(name: str, parent: _Element) -> str:
@@ -142,10 +152,12 @@ def _tag_kind(name: str, parent: _Element) -> str:
         return LINK_TAG if name == "a" and parent.block not in _PROSE else INLINE_TAG
     if name in _PROSE:
         return PROSE_TAG
+    if name in _ITEMS:
+        return ITEM_TAG
     return LIST_TAG if name in _LISTS else BOX_TAG
 
 
-def _opened(name: str, attributes: str, parent: _Element) -> _Element:
+def _opened(name: str, attributes: str, position: int, parent: _Element) -> _Element:
     """A new element, with the zone that it declares or inherits."""
     names = set()
     if attributes and name not in ("html", "body"):
@@ -166,7 +178,11 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
         zone, furniture = ARTICLE, ""
     elif name in _HEADINGS and (zone, furniture) == (INSET, "header"):
         zone, furniture = ARTICLE, ""
+    elif zone in (PLAIN, MAIN) and names & _ARTICLE_NAMES:
+        zone = ARTICLE
     elif zone == PLAIN and names & _MAIN_NAMES:
         zone = MAIN
     block = parent.block if name in _INLINE else name
-    return _Element(name, zone, block, parent.in_link or name == "a", furniture)
+    is_box = name == "td" or _tag_kind(name, parent) == BOX_TAG
+    box = Box(hash((parent.box.style, name, attributes)), position) if is_box else parent.box
+    return _Element(name, zone, block, parent.in_link or name == "a", furniture, box)

@@ -18,6 +18,7 @@ LABELLED = "html string, content_start bigint, content_end bigint"
 ONE, TWO, OTHER = prose(1, 60), prose(2, 45), prose(3, 12)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 BODY = f"<h1>The title</h1><p>{ONE}<p>{TWO}</p><p>End.</p>"
+REMARKS = f'<div class="k"><b>Reader</b><p>{OTHER} {OTHER} {OTHER}</p></div>' * 6
 TEXT = f"The title {ONE} {TWO} End."
 
 LAYOUTS = [
@@ -25,6 +26,9 @@ LAYOUTS = [
     f"<main><div>{MENU}</div><article>{BODY}</article><div><p>{OTHER}</p></div></main>",
     f'<div class="cookie-notice"><p>{OTHER}</div><div id="mainContent">{BODY}</div><p>{OTHER}',
     f'<div class="a1">{MENU}</div><div class="b2">{BODY}</div><div class="c3">{OTHER}</div>',
+    f'<main><div class="i">{BODY}</div><div class="j"><h3>Said</h3>{REMARKS}</div></main>',
+    f"<section><h1>The title</h1><p>{ONE}</section><section><p>{TWO}<p>End.</section>{REMARKS}",
+    f"<article>{MENU}{BODY}{MENU}</article>",
     f"<table><tr><td>{MENU}<td>{BODY}<td><a href=x>{OTHER}</a></table>",
     f'<body class="has-sidebar"><form><article>{BODY}</article><aside><p>{ONE}</aside></form>',
     f'<article>{BODY}<section id="comments"><article><p>{ONE} {TWO}</article></section></article>',
@@ -80,6 +84,7 @@ def test_references_white_space_and_broken_markup(spark, weights):
         f"<p>huge &#{'9' * 5000};": "huge �",
         "<div>" * 20_000 + "deep": "deep",
         f"<article><p>{long_text}": long_text,
+        f"<p>{ONE}<ul><li>a<li>b<li>c</ul><p>{TWO}": f"{ONE} a b c {TWO}",
         "bare text": "bare text",
         f"<title>Only</title><nav>{MENU}</nav><script>never closed": "",
         "": "",
