@@ -77,10 +77,9 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _slice_bounds(rows: Stored) -> list[tuple[str, float]]:
     """Cuts from a repeatable sample of a fixed size per slice; they affect only the balance."""
-    n_slices = task_count(rows.df.sparkSession, rows.rows)
-    if n_slices == 1:
-        return []
-    is_sampled = draw("bounds", "key", "tiebreak") < n_slices * _SAMPLES_PER_SLICE / rows.rows
+    spark = rows.df.sparkSession
+    n_slices = max(task_count(spark, rows.rows), spark.sparkContext.defaultParallelism)
+    is_sampled = draw("bounds", "key", "tiebreak") * rows.rows < n_slices * _SAMPLES_PER_SLICE
     sampled = rows.df.where(is_sampled).select(F.left("key", F.lit(_BOUND_CHARS)), "tiebreak")
     sample = sorted(map(tuple, sampled.distinct().collect()))
     step = max(1, len(sample) // n_slices)
