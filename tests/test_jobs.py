@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.cli import main
+from shoplens.domain import IDENTITY
 from shoplens.jobs.catalog_revision import ItemStore, revise_catalog
 from shoplens.jobs.distribution_report import report_distributions
 from shoplens.jobs.high_value_export import export_high_value_users
@@ -26,6 +27,7 @@ from shoplens.operators.purchases import purchase_facts
 from shoplens.operators.sales import purchase_counters
 from shoplens.operators.shop_patterns import rules_of_kind
 from shoplens.sources.catalog_file import UnreadableCatalog, read_catalog
+from shoplens.sources.keyed_table import KeyedTable
 from shoplens.sources.versions import current
 from tests import small_shop
 from tests.support import (
@@ -173,7 +175,8 @@ def same_person_as(number, row_order):
     return user(number, row_order=row_order)
 
 
-def test_merged_users_do_not_depend_on_order_or_redelivery(spark, tmp_path):
+def test_merged_users_do_not_depend_on_order_or_redelivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shoplens.sources.growing_table._MERGED_AT_ONCE", 2)
     table = UserTable(spark, str(tmp_path))
     table.create(user_table(spark, [same_person_as(1, 50), same_person_as(1, 51)]))
     late = user_table(spark, [same_person_as(2, 9), same_person_as(2, 9), same_person_as(1, 50)])
@@ -183,6 +186,9 @@ def test_merged_users_do_not_depend_on_order_or_redelivery(spark, tmp_path):
     table.merge(late.drop("address"))
     expected = [("user_records", 50, 1, 3), ("user_feed", 3, 2, 2)]
     assert_rows(table.read().select("origin", "row_order", "id", "n_rows"), expected)
+    receipts = KeyedTable(spark, str(tmp_path), IDENTITY).receipts.read()
+    assert_rows(receipts, [(3,), (9,), (50,)])
+    assert len({Path(file).parent for file in receipts.inputFiles()}) == 2
 
     failing = user_table(spark, [user(4)]).repartition(2).withColumn(
         "age", F.raise_error("stopped").cast("int")

@@ -73,11 +73,13 @@ def damaged_files(spark, tmp_path):
     return [("junk +1%.parquet",), ("torn.parquet",)]
 
 
+@pytest.mark.parametrize("kind", [purchases.FactTable, purchases.DailyBaskets])
 def test_a_stream_reports_damaged_files_and_goes_on(
-    spark, tmp_path, run_with_crash, facts, damaged_files
+    spark, tmp_path, run_with_crash, facts, damaged_files, kind
 ):
-    make_job = with_catalog(spark, purchases.FactTable)
-    assert rows_of(run_with_crash(make_job, UNORDERED)) == rows_of(facts)
+    make_job = with_catalog(spark, kind)
+    expected = facts if kind is purchases.FactTable else category_baskets(facts)
+    assert rows_of(run_with_crash(make_job, UNORDERED)) == rows_of(expected)
     assert rows_of(make_job(f"{tmp_path}/job").unreadable_files(), "file_name") == damaged_files
 
 
