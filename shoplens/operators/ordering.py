@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.execution import rows_per_task, store, task_count
+from shoplens.operators.combining import join_on
 
 _SLICE, _CARRIED = "_slice", "_carried"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _SAMPLES_PER_SLICE = 200
+_FEW_SLICES = 1000
 
 # One task sums this many rows sooner than they could be cut into slices.
 _NOT_WORTH_SLICING = 150_000
@@ -32,34 +34,28 @@ def running_totals(
 
     A plain window would send each group through one task. Here the order is cut into equally
     filled slices, and the rows are shuffled once, to their slice. The slices' subtotals are taken
-    before that shuffle, and reach a group that spans slices as one more row. ``df`` is scanned
+    beside that shuffle, and stitch together a group that spans slices. ``df`` is scanned
     three times, so it should be stored, which also gives ``n_rows``; that only sizes the slices.
     """
     overall = overall or {}
     terms = {**running, **overall}
     own_frame = f"{'RANGE' if with_ties else 'ROWS'} UNBOUNDED PRECEDING"
 
-    def within_slice(name: str, term: str, order: Sequence[str]) -> str:
+    def within_slice(name: str) -> str:
         frame = own_frame if name in running else _ALL_ROWS
-        return f"sum({term}) {_over([_SLICE, *by], order, frame)} AS {name}"
+        return f"sum({terms[name]}) {_over([_SLICE, *by], order_by, frame)} AS {name}"
 
     if n_rows <= min(_NOT_WORTH_SLICING, rows_per_task(df.sparkSession)):
         sliced = df.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
-        sums = (within_slice(name, term, order_by) for name, term in terms.items())
-        return sliced.selectExpr(*df.columns, *sums)
+        return sliced.selectExpr(*df.columns, *map(within_slice, terms))
 
     sliced, n_slices = _with_slices(df, n_rows, [*by, *order_by])
-    sums = (
-        within_slice(name, f"if(_is_own, {term}, {_CARRIED}.{name})", ["_is_own", *order_by])
-        for name, term in terms.items()
-    )
-    return (
-        sliced.unionByName(_sums_of_other_slices(sliced, running, overall, by), True)
-        .repartitionById(n_slices, _SLICE)
-        .withColumn("_is_own", F.col(_CARRIED).isNull())
-        .selectExpr("_is_own", *df.columns, *sums)
-        .where("_is_own")
-        .drop("_is_own")
+    summed = sliced.repartitionById(n_slices, _SLICE).selectExpr("*", *map(within_slice, terms))
+    carried = _sums_of_other_slices(sliced, running, overall, by)
+    # Two rows per slice of so few slices are small for certain; more of them are measured.
+    carried = F.broadcast(carried) if n_slices <= _FEW_SLICES else store(carried).for_join()
+    return join_on(summed, carried, [_SLICE, *by], "left").selectExpr(
+        *df.columns, *(f"{name} + coalesce({_CARRIED}.{name}, 0) AS {name}" for name in terms)
     )
 
 
