@@ -10,6 +10,7 @@ tasks; the other n-grams are joined.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ _MODELS = ("target", "background")
 _TOKEN_BITS = 16
 _BEFORE_TEXT = 2**_TOKEN_BITS - 1
 _HIGHEST_ORDER = 64 // _TOKEN_BITS
+_TOKENS_SCHEMA = "doc_id bigint, text_hash bigint, tokens binary"
+_COUNTS_SCHEMA = "ngram bigint, n bigint"
 
 
 def cross_entropy_difference(
@@ -53,11 +56,16 @@ def cross_entropy_difference(
         raise ValueError(f"The vocabulary may have at most {_BEFORE_TEXT} tokens.")
 
     use_small_batches(documents.sparkSession)
-    corpus = store(_tokenized(texts(documents), vocabulary)).df
+    tokenize, count = partial(_tokenize, vocabulary), partial(_count_ngrams, order)
+    corpus = store(texts(documents).mapInArrow(tokenize, _TOKENS_SCHEMA)).df
+    # Two map steps in a row would take two Python workers, and their memory, for each task.
+    in_target = target.select(whole_text()).mapInArrow(
+        lambda batches: count(tokenize(batches)), _COUNTS_SCHEMA
+    )
+    in_corpus = corpus.select("tokens").mapInArrow(count, _COUNTS_SCHEMA)
     counts = store(
-        _ngram_counts(_tokenized(target.select(whole_text()), vocabulary), order)
-        .selectExpr("ngram", "n AS target", "0L AS background")
-        .union(_ngram_counts(corpus, order).selectExpr("ngram", "0L", "n"))
+        in_target.selectExpr("ngram", "n AS target", "0L AS background")
+        .union(in_corpus.selectExpr("ngram", "0L", "n"))
         .groupBy("ngram")
         .agg(*(F.sum(model).alias(model) for model in _MODELS))
     ).df
@@ -74,17 +82,13 @@ def cross_entropy_difference(
     )
 
 
-def _tokenized(rows: DataFrame, vocabulary: Broadcast) -> DataFrame:
+def _tokenize(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` by ``tokens``: its token ids, two bytes each."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizer(vocabulary.value)
-        for batch in batches:
-            ids = (encoding.encode_to_numpy(text.as_py()) for text in batch["text"])
-            tokens = pa.array([row.astype("<u2").tobytes() for row in ids], pa.binary())
-            yield batch.append_column("tokens", tokens).drop_columns("text")
-
-    return rows.mapInArrow(encode, rows.drop("text").schema.toNullable().add("tokens", "binary"))
+    encoding = tokenizer(vocabulary.value)
+    for batch in batches:
+        ids = (encoding.encode_to_numpy(text.as_py()) for text in batch["text"])
+        tokens = pa.array([row.astype("<u2").tobytes() for row in ids], pa.binary())
+        yield batch.append_column("tokens", tokens).drop_columns("text")
 
 
 def _ngrams(tokens: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -92,13 +96,10 @@ def _ngrams(tokens: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarr
     return packed_ngrams(content.view("<u2"), offsets // 2, order, _BEFORE_TEXT)
 
 
-def _ngram_counts(tokenized: DataFrame, order: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, ngrams in _ngrams(batch["tokens"], order):
-                yield pa.record_batch(list(np.unique(ngrams, return_counts=True)), ["ngram", "n"])
-
-    return tokenized.select("tokens").mapInArrow(count, "ngram bigint, n bigint")
+def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, ngrams in _ngrams(batch["tokens"], order):
+            yield pa.record_batch(list(np.unique(ngrams, return_counts=True)), ["ngram", "n"])
 
 
 def _probabilities(counts: DataFrame, order: int, n_types: int) -> DataFrame:
@@ -168,16 +169,16 @@ def _summed_bits(corpus: DataFrame, costs: Stored, order: int) -> DataFrame:
                 [*passed.columns, *sums, lists], [*passed.column_names, *bits_columns, "rare"]
             )
 
-    partial = store(
+    presummed = store(
         corpus.selectExpr(*KEY, "length(tokens) DIV 2 AS n_tokens", "tokens").mapInArrow(
             add_up,
             "doc_id bigint, text_hash bigint, n_tokens bigint, "
             "target_bits double, background_bits double, rare array<bigint>",
         )
     ).df
-    parts = partial.drop("rare").withColumn("n_rows", F.lit(1))
+    parts = presummed.drop("rare").withColumn("n_rows", F.lit(1))
     if not costs.is_small:
-        rare = partial.select(*KEY, F.explode("rare").alias("ngram"))
+        rare = presummed.select(*KEY, F.explode("rare").alias("ngram"))
         joined = lookup(rare, costs, ["ngram"], "inner").select(*KEY, *bits_columns)
         parts = parts.unionByName(joined, allowMissingColumns=True)
     summed = ["n_rows", "n_tokens", *bits_columns]

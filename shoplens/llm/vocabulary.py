@@ -17,8 +17,8 @@ MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 
 _LARGEST_FILE_BYTES = 16 * 2**20
 
-# Merging is quadratic in the length of a piece, so an endless run is cut into several pieces.
-_PIECE = r" ?\p{L}{1,40}| ?\p{N}{1,20}| ?[^\s\p{L}\p{N}]{1,20}|\s{1,20}"
+# Without look-ahead or counted repeats, this is a small automaton that never backtracks.
+_PIECE = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 
 
 def share_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> Broadcast:

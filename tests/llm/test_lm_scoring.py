@@ -60,6 +60,12 @@ def test_losses_equal_brute_force(spark, encoding, order, room):
         assert_rows(result.drop("text_hash"), expected)
 
 
+@pytest.mark.parametrize("unit", ["kalomi", "1234567", "=-", " \n", "語"])
+def test_an_endless_run_is_tokenized_whole(encoding, unit):
+    text = unit * (1_000_000 // len(unit))
+    assert encoding.decode(encoding.encode_ordinary(text)) == text
+
+
 def test_empty_tables(spark, encoding):
     nothing, one = corpus(spark, []), corpus(spark, [(1, "some text")])
     assert cross_entropy_difference(nothing, one).isEmpty()
