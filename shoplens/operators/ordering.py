sequential_patterns: size running-total slices by their width

Symptom: sequential_patterns spilled to disk in the stage that keeps a running total per category, and held more in each task as the input grew.
Evidence: each event got a column per category before it was sorted, and the window buffered the whole slice again; slices were sized by rows alone. On 0.06 GB that stage spilled 4 MB, with 252 MB in its largest task.
Fix: running_totals sorts the rows while they are narrow, and gives a slice fewer rows the more sums each carries, also inside one user.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 962 -> 570 s, shuffle 0.47 -> 0.35 GB, spill 0.40 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 671 -> 76 MB; at 6 GB of input CPU 2989 -> 2171 s, shuffle 2.82 -> 2.16 GB, spill 3.19 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 772 -> 236 MB; with hot keys, at 1 GB of input CPU 1003 -> 678 s, shuffle 0.47 -> 0.35 GB, spill 0.43 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 671 -> 76 MB.

@@ -1,5 +1,6 @@
 """Running totals and rankings over groups of any size."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,9 @@ _FEW_SLICES = 1000
 # One task sums this many rows sooner than they could be cut into slices.
 _NOT_WORTH_SLICING = 150_000
 
+# A window holds its whole slice, with a column per sum. So many sums weigh as much as a plain row.
+_SUMS_PER_ROW = 4
+
 
 def running_totals(
     df: DataFrame,
@@ -36,6 +40,7 @@ def running_totals(
     filled slices, and the rows are shuffled once, to their slice. The slices' subtotals are taken
     beside that shuffle, and stitch together a group that spans slices. ``df`` is scanned
     three times, so it should be stored, which also gives ``n_rows``; that only sizes the slices.
+    The more sums there are, the fewer rows a slice gets.
     """
     overall = overall or {}
     terms = {**running, **overall}
@@ -49,8 +54,14 @@ def running_totals(
         sliced = df.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
         return sliced.selectExpr(*df.columns, *map(within_slice, terms))
 
-    sliced, n_slices = _with_slices(df, n_rows, [*by, *order_by])
-    summed = sliced.repartitionById(n_slices, _SLICE).selectExpr("*", *map(within_slice, terms))
+    n_tasks = task_count(df.sparkSession, n_rows * math.ceil(len(terms) / _SUMS_PER_ROW))
+    sliced, n_slices = _with_slices(df, n_rows, n_tasks, [*by, *order_by])
+    # Left to the window, the sort would come after the rows have been widened by their terms.
+    summed = (
+        sliced.repartitionById(n_slices, _SLICE)
+        .sortWithinPartitions(_SLICE, *by, *order_by)
+        .selectExpr("*", *map(within_slice, terms))
+    )
     carried = _sums_of_other_slices(sliced, running, overall, by)
     # Two rows per slice of so few slices are small for certain; more of them are measured.
     carried = F.broadcast(carried) if n_slices <= _FEW_SLICES else store(carried).for_join()
@@ -64,15 +75,17 @@ def _over(by: Sequence[str], order_by: Sequence[str], frame: str) -> str:
     return f"OVER ({partition} ORDER BY {', '.join(order_by)} {frame})"
 
 
-def _with_slices(df: DataFrame, n_rows: int, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """Number each row's slice, and tell how many there are.
+def _with_slices(
+    df: DataFrame, n_rows: int, n_tasks: int, keys: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """Number each row's slice, and tell how many there are: about one per task.
 
     The bounds come from a sample. They are fixed here, once, so that every scan and every retry
     sees the same slices, and they travel with the tasks like those of Spark's own range shuffle.
     """
     key = F.struct(*keys)
-    fraction = min(1.0, task_count(df.sparkSession, n_rows) * _SAMPLES_PER_SLICE / n_rows)
-    stride = max(1, round(fraction * n_rows / task_count(df.sparkSession, n_rows)))
+    fraction = min(1.0, n_tasks * _SAMPLES_PER_SLICE / n_rows)
+    stride = max(1, round(fraction * n_rows / n_tasks))
     sample = df.select(*keys).sample(fraction, seed=0).repartition(1).sortWithinPartitions(*keys)
     chosen = sample.where((F.monotonically_increasing_id() + 1) % stride == 0)
     bounds = [bound for (bound,) in chosen.select(F.to_json(key)).collect()]

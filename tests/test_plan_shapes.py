@@ -95,6 +95,22 @@ def test_a_running_total_shuffles_its_rows_once(spark, capsys):
     assert sum("payload" in columns for columns in shuffled) == 1
 
 
+def test_a_running_total_sorts_its_rows_before_it_widens_them(spark, capsys):
+    sums = {f"sum_{n}": f"id % {n + 2}" for n in range(20)}
+    with as_if_huge(spark, rows_per_task=500):
+        running_totals(spark.range(1000), 1000, ["id"], sums).explain("formatted")
+    assert re.findall(r"\) Sort\nInput \[(\d+)\]: \[id#", capsys.readouterr().out) == ["2"]
+
+
+def test_a_task_takes_fewer_rows_if_each_carries_many_sums(spark):
+    sums = {f"times_{n}": str(n) for n in range(20)}
+    with as_if_huge(spark, rows_per_task=4000):
+        summed = running_totals(spark.range(8000), 8000, ["id"], sums)
+        placed = summed.where("times_19 = 19 * (id + 1)").select(F.spark_partition_id()).collect()
+    assert len(placed) == 8000
+    assert max(Counter(placed).values()) < 1200
+
+
 def test_the_fences_read_no_column_that_they_do_not_need(plans_of):
     (fences,) = (plan for plan in plans_of("clean_users").split("== Phys") if "measure#" in plan)
     read = re.search(r"ReadSchema: struct<(.*)>", fences)[1]

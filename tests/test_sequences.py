@@ -81,6 +81,15 @@ def test_any_number_of_categories_is_counted(spark):
     )
 
 
+def test_null_and_repeated_keys_pair_alike_across_slices(spark):
+    items = random_items(5, categories="abcdefghi", purchases=100) * 2
+    with as_if_huge(spark, rows_per_task=200):
+        assert_rows(
+            sequential_patterns(fact_table(spark, items)),
+            [(*pair, n) for pair, n in pair_counts(items).items()],
+        )
+
+
 def test_a_huge_single_moment_is_counted_without_forming_its_pairs(spark):
     n = 200_000
     items = spark.range(n).selectExpr(
