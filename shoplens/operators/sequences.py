purchase_patterns_job: sweep only busy users, join the others

Symptom: purchase_patterns_job spilled while counting sequences, where its tasks held two events with a running total per category for every item of every user.
Evidence: on 0.06 GB all 6 MB of spill came from the sweep's window over 4,095,558 events, with 252 MB in its largest task; only 664,324 of these events belong to users with over 200 items.
Fix: sequential_patterns counts the pairs of users with up to 200 items by a self-join of narrow rows over one shuffle, and sweeps only the busier ones, so a hot user is still split over tasks. An item without a time or category pairs with nothing on either path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1600 -> 1227 s, shuffle 1.16 -> 1.04 GB, spill 0.54 -> 0.00 GB, read 1.23 -> 1.18 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 738 -> 135 MB; at 6 GB of input CPU 4785 -> 3747 s, shuffle 6.78 -> 6.11 GB, spill 5.92 -> 2.84 GB, read 7.26 -> 7.01 GB, longest task 83 -> 43 s, peak JVM execution memory of a task 738 -> 571 MB; with hot keys, at 1 GB of input CPU 1345 -> 1186 s, shuffle 1.16 -> 1.04 GB, spill 0.60 -> 0.00 GB, read 1.23 -> 1.19 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 705 -> 135 MB.

@@ -5,16 +5,19 @@ it has become too old to pair. Along the order of these events, a running total
 how many items are open, which is how many pairs a new item completes. Every user's events sum to
 zero, so one running total serves all users, and ``running_totals`` cuts it into equal slices even
 through a user who holds most of the data.
+
+That sweep pays for a column per category on every event. So ``sequential_patterns`` keeps it for
+busy users, whose pairs are too many to form, and simply joins the few items of any other user.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.domain import UNKNOWN
-from shoplens.execution import Stored, store
+from shoplens.execution import Stored, rows_per_task, store, task_count
 from shoplens.functions.dates import epoch_micros
 from shoplens.operators.combining import lookup, union_labelled, union_tables
 from shoplens.operators.itemsets import grow_patterns
@@ -31,12 +34,34 @@ _MICROS_PER_DAY = 86_400_000_000
 # One pass keeps a running-total column for this many categories; more take further passes.
 _CATEGORIES_PER_PASS = 64
 
+# A user with more items is busy. This bounds a join's comparisons per item, and its rows per key.
+_FEW_ITEMS = 200
+
+# Both sides of a join hold an item and it makes many pairs, so it weighs as much as so many rows.
+_ROWS_PER_JOINED_ITEM = 16
+
 
 def _closing_time(max_days: int) -> Column:
     """The first moment that is more than ``max_days`` whole days after ``ts``."""
     return F.expr(f"ts + INTERVAL {max_days + 1} DAYS")
 
 
+def _categories(items: Stored) -> list[str]:
+    return sorted(items.metrics["categories"]) or [UNKNOWN]
+
+
+def _with_codes(items: Stored) -> DataFrame:
+    """Replace ``category`` by a number, its ``code``, which is cheaper to shuffle and to sort."""
+    position = F.array_position(F.lit(_categories(items)), F.col("category"))
+    return items.df.withColumn("code", (position - 1).cast("int")).drop("category")
+
+
+def _with_names(pairs: DataFrame, items: Stored) -> DataFrame:
+    """Turn the codes in ``antecedent`` and ``consequent`` back into the categories of ``items``."""
+    names = F.lit(_categories(items))
+    return pairs.withColumns({side: F.get(names, side) for side in ("antecedent", "consequent")})
+
+
 def _sweep(
     items: Stored,
     events: Sequence[Column],
@@ -51,23 +76,15 @@ def _sweep(
     It returns ``antecedent`` and ``consequent`` as codes, which are turned back into names.
     ``with_ties`` lets events that are equal in the order happen at once, not one after the other.
     """
-    categories = sorted(items.metrics["categories"]) or [UNKNOWN]
-    names = F.lit(categories)
-    timeline = (
-        items.df.withColumn("code", (F.array_position(names, F.col("category")) - 1).cast("int"))
-        .select("*", F.inline(F.array(*events)))
-        .drop("category", "ts")
-    )
-    codes, n_events = range(len(categories)), items.rows * len(events)
+    timeline = _with_codes(items).select("*", F.inline(F.array(*events))).drop("ts")
+    codes, n_events = range(len(_categories(items))), items.rows * len(events)
     passes = []
     for first in codes[::_CATEGORIES_PER_PASS]:
         totals = {code: f"open_{code}" for code in codes[first : first + _CATEGORIES_PER_PASS]}
         changes = {name: f"if(code = {code}, change, 0)" for code, name in totals.items()}
         swept = running_totals(timeline, n_events, order_by, changes, with_ties=with_ties)
         passes.append(tally(swept, totals))
-    return union_tables(passes).withColumns(
-        {side: F.get(names, side) for side in ("antecedent", "consequent")}
-    )
+    return _with_names(union_tables(passes), items)
 
 
 def _per_other_category(df: DataFrame, totals: Mapping[int, str]) -> DataFrame:
@@ -85,6 +102,46 @@ def category_names() -> Column:
     return F.collect_set("category")
 
 
+def _swept_pairs(items: Stored, max_days: int, by: Sequence[str]) -> DataFrame:
+    """Count pairs without forming them, in time that is linear in the items of any user."""
+    events = [
+        F.struct(F.col("ts").alias("at"), F.lit(1).alias("change")),
+        F.struct(_closing_time(max_days).alias("at"), F.lit(-1).alias("change")),
+    ]
+
+    def tally(swept: DataFrame, totals: Mapping[int, str]) -> DataFrame:
+        # An item that has just opened is among the open ones, but does not pair with itself.
+        sums = (f"sum({name} - int(code = {code})) AS {name}" for code, name in totals.items())
+        completed = swept.where("change = 1").groupBy(*by, "code").agg(*map(F.expr, sums))
+        return _per_other_category(completed, totals).selectExpr(
+            *by, "other AS antecedent", "code AS consequent", "n_open AS count"
+        )
+
+    return _sweep(items, events, [*by, "user_id", "at", "change", "row_order", "item_pos"], tally)
+
+
+def _joined_pairs(items: Stored, max_days: int, by: Sequence[str]) -> DataFrame:
+    """Count the pairs of users with few items by a self-join, whose sides share one shuffle."""
+    n_tasks = task_count(items.df.sparkSession, items.rows * _ROWS_PER_JOINED_ITEM)
+    # Numbering lets equal items pair once. The code makes both sides number them alike.
+    in_order = Window.partitionBy("user_id").orderBy("ts", "row_order", "item_pos", "code")
+    placed = (
+        _with_codes(items)
+        .repartition(n_tasks, "user_id")
+        .withColumns({"place": F.row_number().over(in_order), "closes": _closing_time(max_days)})
+    )
+    is_pair = [
+        F.expr("a.user_id = b.user_id AND a.place < b.place AND b.ts < a.closes"),
+        *(F.expr(f"a.{key} <=> b.{key}") for key in by),
+    ]
+    pairs = (
+        placed.alias("a")
+        .join(placed.hint("merge").alias("b"), is_pair)
+        .selectExpr(*(f"a.{key}" for key in by), "a.code AS antecedent", "b.code AS consequent")
+    )
+    return _with_names(pairs.groupBy(*by, "antecedent", "consequent").count(), items)
+
+
 def sequential_patterns(
     facts: DataFrame | Stored,
     max_days: int = MAX_WHOLE_DAYS,
@@ -99,25 +156,26 @@ def sequential_patterns(
     table = facts.df if isinstance(facts, Stored) else facts
     if not include_same_time:
         return later_purchase_pairs(table, max_days, by).drop("n_users", "mean_gap_days")
-    table = table.where("user_id IS NOT NULL").select(*by, *SEQUENCE_COLUMNS)
+    can_pair = "user_id IS NOT NULL AND ts IS NOT NULL AND category IS NOT NULL"
+    table = table.where(can_pair).select(*by, *SEQUENCE_COLUMNS)
     if isinstance(facts, Stored) and "categories" in facts.metrics:
         items = replace(facts, df=table)
     else:
         items = store(table, categories=category_names())
-    events = [
-        F.struct(F.col("ts").alias("at"), F.lit(1).alias("change")),
-        F.struct(_closing_time(max_days).alias("at"), F.lit(-1).alias("change")),
-    ]
-
-    def tally(swept: DataFrame, totals: Mapping[int, str]) -> DataFrame:
-        # An item that has just opened is among the open ones, but does not pair with itself.
-        sums = (f"sum({name} - int(code = {code})) AS {name}" for code, name in totals.items())
-        completed = swept.where("change = 1").groupBy(*by, "code").agg(*map(F.expr, sums))
-        return _per_other_category(completed, totals).selectExpr(
-            *by, "other AS antecedent", "code AS consequent", "n_open AS count"
-        )
 
-    return _sweep(items, events, [*by, "user_id", "at", "change", "row_order", "item_pos"], tally)
+    is_busy = F.col("count") > min(_FEW_ITEMS, rows_per_task(table.sparkSession))
+    busy_users = store(items.df.groupBy("user_id").count().where(is_busy).select("user_id"))
+    busy = store(
+        lookup(items.df, busy_users, ["user_id"], "left_semi"), categories=category_names()
+    )
+    others = lookup(items.df, busy_users, ["user_id"], "left_anti")
+    ordinary = replace(items, df=others, rows=items.rows - busy.rows)
+    return (
+        _swept_pairs(busy, max_days, by)
+        .unionByName(_joined_pairs(ordinary, max_days, by))
+        .groupBy(*by, "antecedent", "consequent")
+        .agg(F.sum("count").alias("count"))
+    )
 
 
 def later_purchase_pairs(

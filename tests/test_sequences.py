@@ -4,9 +4,11 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations, product
+from unittest.mock import Mock
 
 import pytest
 
+from shoplens.operators import sequences
 from shoplens.operators.combining import constant_table
 from shoplens.operators.sequences import (
     added_pairs,
@@ -51,6 +53,14 @@ def pair_counts(items):
     return Counter({pair: len(found) for pair, found in all_pairs(items).items()})
 
 
+@pytest.fixture
+def swept_events(monkeypatch):
+    """Tells how many events have been given running totals."""
+    spy = Mock(wraps=sequences.running_totals)
+    monkeypatch.setattr(sequences, "running_totals", spy)
+    return lambda: sum(call.args[0].count() for call in spy.call_args_list)
+
+
 @pytest.mark.parametrize("rows_per_task", [37, 100_000])
 def test_pairs_equal_brute_force(spark, rows_per_task):
     items = random_items(1)
@@ -90,6 +100,44 @@ def test_null_and_repeated_keys_pair_alike_across_slices(spark):
         )
 
 
+@pytest.mark.parametrize("categories", ["abc", [f"c{n}" for n in range(100)]])
+def test_only_busy_users_are_swept(spark, swept_events, categories):
+    items = random_items(6, categories, purchases=300)
+    assert_rows(
+        sequential_patterns(fact_table(spark, items)),
+        [(*pair, n) for pair, n in pair_counts(items).items()],
+    )
+    n_passes = 1 if categories == "abc" else 2
+    assert swept_events() == n_passes * 2 * sum(item[0] == 1 for item in items)
+
+
+@pytest.mark.parametrize("copies", [2, 150])
+def test_odd_items_count_alike_for_ordinary_and_busy_users(spark, copies):
+    ts = datetime(2024, 1, 1)
+    items = [(0, ts, None, None, ""), (0, ts, 1, 0, "a"), (0, ts, 2, 0, "b")]
+    unpaired = [(None, ts, 1, 1, "a"), (0, None, 1, 2, "a"), (0, ts, 1, 3, None)]
+    facts = fact_table(spark, (items + unpaired) * copies)
+    facts = facts.selectExpr("*", "if(row_order = 2, 'web', NULL) AS shop")
+    among_copies = copies * (copies - 1) // 2
+    assert_rows(
+        sequential_patterns(facts, by=["shop"]),
+        [
+            (None, "", "", among_copies),
+            (None, "", "a", copies**2),
+            (None, "a", "a", among_copies),
+            ("web", "b", "b", among_copies),
+        ],
+    )
+
+
+def test_both_sides_of_the_join_share_one_shuffle(spark, capsys):
+    with as_if_huge(spark, rows_per_task=1000):
+        pairs = sequential_patterns(fact_table(spark, random_items(7)))
+        pairs.collect()
+    pairs.explain()
+    assert "ReusedExchange [user_id" in capsys.readouterr().out
+
+
 def test_a_huge_single_moment_is_counted_without_forming_its_pairs(spark):
     n = 200_000
     items = spark.range(n).selectExpr(
