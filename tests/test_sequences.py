@@ -183,6 +183,26 @@ def test_arrivals_add_exactly_the_missing_pairs(spark):
     )
 
 
+@pytest.mark.parametrize("rows_per_task", [150, 100_000])
+def test_known_items_are_swept_once_with_null_users_and_repeats(spark, swept_events, rows_per_task):
+    items = random_items(8, purchases=300)
+    known = [item for item in items if item[2] % 3]
+    arrived = [item for item in items if not item[2] % 3] + known[:40]
+    with as_if_huge(spark, rows_per_task):
+        assert_rows(
+            added_pairs(fact_table(spark, known), fact_table(spark, arrived)),
+            [(*pair, n) for pair, n in (pair_counts(known + arrived) - pair_counts(known)).items()],
+        )
+    assert swept_events() == 2 * sum(item[0] == 1 for item in known + arrived)
+
+
+def test_either_the_known_items_or_the_arrivals_may_be_empty(spark):
+    items = random_items(9)
+    some, none = fact_table(spark, items), fact_table(spark, [])
+    assert added_pairs(some, none).isEmpty()
+    assert_rows(added_pairs(none, some), [(*pair, n) for pair, n in pair_counts(items).items()])
+
+
 def test_tied_sequences_rank_by_their_text(spark):
     rows = [("b", "a", 2), ("a", "b", 2), ("c", "c", 3)]
     pairs = constant_table(spark, rows, "antecedent string, consequent string, count bigint")
